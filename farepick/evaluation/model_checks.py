@@ -11,8 +11,10 @@ from farepick.functions.sql import array_of, extend, stack
 from farepick.learning.scoring import Scorer
 from farepick.operators.carriers import POPULARITY_FEATURES
 from farepick.operators.search_features import MEDIAN_DEVIATIONS, MINIMUM_FLAGS, RANK_FEATURES
-from farepick.operators.skew import Skew
+from farepick.operators.skew import settle
+from farepick.operators.vectors import FeatureVectors
 from farepick.schema import CATEGORICAL_COLUMNS, COMPANY, ID, LABEL, PROFILE, SCORE, SEARCH
+from farepick.sources.workspace import materialize
 
 FEATURE_FAMILIES = {
     "none": (),
@@ -23,20 +25,18 @@ FEATURE_FAMILIES = {
     "within_search": (*RANK_FEATURES, *MINIMUM_FLAGS, *MEDIAN_DEVIATIONS),
 }
 
-_KEYS = (ID, SEARCH, LABEL)
-
 
 def family_knockout(
-    validation: DataFrame, nodes: DataFrame, families: Mapping[str, Sequence[str]] = FEATURE_FAMILIES
+    validation: FeatureVectors, nodes: DataFrame, families: Mapping[str, Sequence[str]] = FEATURE_FAMILIES
 ) -> DataFrame:
-    """The hit rate when one family of features at a time is missing at scoring time, from one scan of the table."""
-    scored = Scorer(nodes).score(validation, _KEYS, without=list(families.values()))
-    hits = count_hits(scored, {name: f"scores[{no}]" for no, name in enumerate(families)}, skew=Skew(validation))
+    """The hit rate when one family of features at a time is missing at scoring time, from one pass over the offers."""
+    scored = settle(Scorer(nodes).score(validation, without=list(families.values())))
+    hits = count_hits(scored, {name: f"scores[{no}]" for no, name in enumerate(families)})
     long = stack(hits, {name: name for name in families}, "family", "n_hits", keep=["n_searches"])
     return extend(long.select("family", "n_searches", "n_hits"), HIT_RATE)
 
 
-def learning_curves(validation: DataFrame, nodes: DataFrame, every: int = 4) -> DataFrame:
+def learning_curves(validation: FeatureVectors, nodes: DataFrame, every: int = 4) -> DataFrame:
     """Each member's NDCG@3 with only its trees up to a ``tree_no``: the multiples of ``every``, and its last.
 
     Each tree is applied once. Trees are summed from one reported point to the next, and those sums are accumulated.
@@ -46,7 +46,8 @@ def learning_curves(validation: DataFrame, nodes: DataFrame, every: int = 4) ->
     trees = extend(trees, {"point": "min(point) OVER (PARTITION BY member_no ORDER BY tree_no DESC)"})
     scorer = Scorer(nodes.join(trees, ["member_no", "tree_no"]), by=["member_no", "point"])
 
-    scored = scorer.score(validation, _KEYS, cumulative=True)
-    curves = ndcg(scored.selectExpr(*_KEYS, f"posexplode(scores) AS (place, {SCORE})"), by=["place"], labels=validation)
+    scored = materialize(scorer.score(validation, cumulative=True))
+    long = scored.selectExpr(ID, SEARCH, LABEL, f"posexplode(scores) AS (place, {SCORE})")
     member_no, tree_no = (f"CAST({array_of(key[part] for key in scorer.groups)}[place] AS INT)" for part in (0, 1))
+    curves = ndcg(long, by=["place"], labels=scored)
     return curves.selectExpr(f"{member_no} AS member_no", f"{tree_no} AS tree_no", "n_searches", "ndcg")

@@ -53,6 +53,11 @@ def feature_values(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return np.where(values == MISSING_NUMBER, np.nan, values)
 
 
+def matrix_of(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """A column of equally long arrays of doubles as a matrix with one row each, and NaN for null."""
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
 def list_column(matrix: np.ndarray) -> pa.ListArray:
     """Turn each row of a matrix into one array value."""
     n_rows, width = matrix.shape

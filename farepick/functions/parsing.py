@@ -38,7 +38,9 @@ def minutes_of(text: str) -> str:
         # The leading zero keeps an absent part castable; a failing cast costs an exception per row.
         number = f"try_cast(concat('0', regexp_extract({text}, r'{pattern}', 1)) AS BIGINT)"
         total = f"try_add({total}, try_multiply({number}, {minutes}L))"
-    return f"coalesce({total}, 0L)"
+    # Nearly all durations are plain HH:MM:SS, which one match settles.
+    plain = f"CAST(substr({text}, 1, 2) AS INT) * 60L + CAST(substr({text}, 4, 2) AS INT)"
+    return rf"IF({text} RLIKE r'^\d\d:\d\d:', {plain}, coalesce({total}, 0L))"
 
 
 def rounded_hour(hour: str, step: int) -> str:

@@ -51,6 +51,8 @@ class Ensemble:
 
     def joined_by(self, other: Ensemble) -> Ensemble:
         """This ensemble followed by the members of another, of any tree family."""
+        if self.routes_newcomers or other.routes_newcomers:
+            raise ValueError("An ensemble that routes newcomers cannot take further members")
         last_member, last_node = self.nodes.selectExpr("max(member_no)", "max(node_id)").first()
         first_member, first_node = other.nodes.selectExpr("min(member_no)", "min(node_id)").first()
         shifted = {link: f"{link} + {last_node + 1 - first_node}L" for link in _NODE_LINKS}

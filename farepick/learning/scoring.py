@@ -8,7 +8,8 @@ reaches no leaf, or a leaf without a value, scores 0.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from farepick.functions.batches import feature_values, list_column, numbers
-from farepick.functions.sql import aggregate, extend, quoted, union_all
+from farepick.functions.batches import list_column, matrix_of, numbers
+from farepick.functions.sql import aggregate, extend, union_all
 from farepick.operators.skew import settle
-from farepick.schema import DOUBLE, ID, SCORE, SEARCH
+from farepick.operators.vectors import FEATURES, FeatureVectors
+from farepick.schema import DOUBLE, MISSING_NUMBER, SCORE
 from farepick.sources.workspace import materialize
 
 # About 150 MB of arrays in each Python worker.
@@ -34,7 +36,7 @@ class Scorer:
     """Applies trees to feature tables, summing the trees that share the node columns ``by`` into one score each.
 
     Up to ``max_nodes`` nodes are broadcast and nothing is shuffled. A larger ensemble is applied in several parts of
-    about that size, whose sums are then added up by ``Id``.
+    about that size, whose sums are then added up per offer.
     """
 
     def __init__(self, nodes: DataFrame, by: Sequence[str] = (), max_nodes: int = MAX_BROADCAST_NODES):
@@ -44,61 +46,58 @@ class Scorer:
         self._n_parts = math.ceil(sum(row[-1] for row in sizes) / max_nodes)
 
     def score(
-        self, table: DataFrame, keep: Sequence[str], without: Sequence[Sequence[str]] = ((),), cumulative: bool = False
+        self, vectors: FeatureVectors, without: Sequence[Collection[str]] = ((),), cumulative: bool = False
     ) -> DataFrame:
-        """Per offer, the ``keep`` columns and an array ``scores`` with one element for each of ``groups``.
+        """Per offer, its keys and an array ``scores`` with one element for each of ``groups``.
 
         ``without`` lists sets of features to treat as missing; the scores for each set follow one another.
         With ``cumulative``, a group's score includes the earlier groups that share its first ``by`` column.
         """
         if self._n_parts <= 1:
-            return self._score_part(table, self._nodes, list(keep), without, cumulative)
-        table, carried, partial = settle(table), list(dict.fromkeys([ID, *keep])), []
+            return self._score_part(vectors, self._nodes, without, cumulative)
+        vectors, partial = replace(vectors, rows=settle(vectors.rows)), []
         for part in range(self._n_parts):
             nodes = self._nodes.where(f"pmod(hash(member_no, tree_no), {self._n_parts}) = {part}")
-            scored = materialize(self._score_part(table, nodes, carried, without, cumulative))
+            scored = materialize(self._score_part(vectors, nodes, without, cumulative))
             partial.append(extend(scored, {"part": str(part)}))
         # Parts are added in a fixed order, so that equal features give exactly equal scores.
         parts = "sort_array(collect_list(struct(part, scores))).scores"
         zeros = f"array_repeat(0D, {len(self.groups) * len(without)})"
         sums = f"aggregate({parts}, {zeros}, (total, more) -> zip_with(total, more, (a, b) -> a + b))"
-        return aggregate(union_all(partial), carried, {"scores": sums}).select(*keep, "scores")
+        return aggregate(union_all(partial), vectors.keys, {"scores": sums})
 
     def _score_part(
-        self, table: DataFrame, nodes: DataFrame, keep: list[str], without: Sequence[Sequence[str]], cumulative: bool
+        self, vectors: FeatureVectors, nodes: DataFrame, without: Sequence[Collection[str]], cumulative: bool
     ) -> DataFrame:
-        groups = self.groups
-        features, forest = _flatten(nodes.drop("gain", "cover").toArrow(), table.columns, self._by, groups)
-        shared = table.sparkSession.sparkContext.broadcast(forest)
+        groups, features, keys = self.groups, list(vectors.types), vectors.keys
+        forest = _flatten(nodes.drop("gain", "cover").toArrow(), features, self._by, groups)
+        shared = nodes.sparkSession.sparkContext.broadcast(forest)
         hidden_rows = [np.array([*(name in names for name in features), True]) for names in without]
         continuing = [no for no in range(1, len(groups)) if cumulative and groups[no][0] == groups[no - 1][0]]
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matrix = np.stack([*(feature_values(batch, name) for name in features), np.full(len(batch), np.nan)])
+                matrix = np.full((len(features) + 1, batch.num_rows), np.nan)
+                values = matrix_of(batch, FEATURES).T
+                np.copyto(matrix[:-1], values, where=values != MISSING_NUMBER)
                 sums = np.stack([_sum_trees(shared.value, matrix, hidden, len(groups)) for hidden in hidden_rows])
                 for group in continuing:
                     sums[:, group] += sums[:, group - 1]
-                yield batch.select(keep).append_column("scores", list_column(np.concatenate(sums).T))
+                yield batch.select(keys).append_column("scores", list_column(np.concatenate(sums).T))
 
-        result = StructType([*(table.schema[name] for name in keep), StructField("scores", ArrayType(DOUBLE))])
-        return table.selectExpr(*map(quoted, dict.fromkeys([*keep, *features]))).mapInArrow(score_batches, result)
+        result = StructType([*(vectors.rows.schema[name] for name in keys), StructField("scores", ArrayType(DOUBLE))])
+        return vectors.rows.mapInArrow(score_batches, result)
 
 
-def score_members(
-    table: DataFrame, nodes: DataFrame, keep: Sequence[str] = (ID, SEARCH), max_nodes: int = MAX_BROADCAST_NODES
-) -> DataFrame:
-    """Per offer, the ``keep`` columns, each member's score in ``scores``, and their sum as ``pred_score``."""
-    scored = Scorer(nodes, ["member_no"], max_nodes).score(table, keep)
+def score_members(vectors: FeatureVectors, nodes: DataFrame, max_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
+    """Per offer, its keys, each member's score in ``scores``, and their sum as ``pred_score``."""
+    scored = Scorer(nodes, ["member_no"], max_nodes).score(vectors)
     return extend(scored, {SCORE: "aggregate(scores, 0D, (total, score) -> total + score)"})
 
 
-def _flatten(
-    nodes: pa.Table, columns: Sequence[str], by: Sequence[str], groups: Sequence[tuple]
-) -> tuple[list[str], Forest]:
-    """The features that the nodes test, and the nodes as arrays. Broken links lead to an added leaf of value 0."""
+def _flatten(nodes: pa.Table, features: Sequence[str], by: Sequence[str], groups: Sequence[tuple]) -> Forest:
+    """The nodes as arrays. Broken links lead to an added leaf of value 0, unknown features to an added last one."""
     nodes = nodes.sort_by("node_id")
-    features = sorted(set(nodes["feature"].unique().to_pylist()) & set(columns))
     sink = nodes.num_rows
 
     def places(values: pa.ChunkedArray, among: pa.Array, default: int) -> np.ndarray:
@@ -107,7 +106,7 @@ def _flatten(
     roots = np.flatnonzero(nodes["node_no"].to_numpy() == 0)
     group_no = {group: place for place, group in enumerate(groups)}
     node_ids = nodes["node_id"].combine_chunks()
-    return features, {
+    return {
         "roots": roots,
         "group": np.array([group_no[tuple(root[name] for name in by)] for root in nodes.take(roots).to_pylist()]),
         "is_leaf": np.append(nodes["feature"].is_null().to_numpy(), True).astype(bool),

@@ -4,37 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from farepick.operators.offer_features import add_fare_features, add_itinerary_features, add_time_features
-from farepick.operators.search_features import add_search_features
+from farepick.operators.offer_features import add_fare_features, add_time_features, flight_count
+from farepick.operators.search_features import search_features
 from farepick.operators.skew import Skew, with_group_aggregates
 from farepick.schema import ID, LABEL, LEG_TIMES, MEASURES, SEARCH, segment_columns
 
 BOOKING_CONTEXT = (ID, SEARCH, "requestDate", "profileId", "companyID")
 
+_DETAILS = (
+    *BOOKING_CONTEXT[2:],
+    *LEG_TIMES,
+    "legs0_segments0_seatsAvailable",
+    *segment_columns("baggageAllowance_quantity", "cabinClass", segments=[0]),
+    *(f"miniRules{rule}_{name}" for rule in (0, 1) for name in ("monetaryAmount", "statusInfos")),
+)
+
 # The raw columns that ``find_bookings`` reads.
 BOOKING_INPUTS = (
-    *BOOKING_CONTEXT,
+    ID,
+    SEARCH,
     LABEL,
     "totalPrice",
-    *LEG_TIMES,
     "legs0_duration",
     "legs1_duration",
-    "legs0_segments0_seatsAvailable",
-    "legs1_segments0_departureFrom_airport_iata",
-    *segment_columns("baggageAllowance_quantity", "cabinClass", segments=[0]),
     *segment_columns("marketingCarrier_code"),
-    *(f"miniRules{rule}_{name}" for rule in (0, 1) for name in ("monetaryAmount", "statusInfos")),
+    *_DETAILS,
 )
 
 
 def find_bookings(offers: DataFrame, skew: Skew | None = None) -> DataFrame:
     """One row per booked raw offer, with its context and its ``MEASURES``.
 
-    Ranks and deviations are taken over all offers of the search; what needs only the row is computed after filtering.
+    Ranks and deviations are taken over all offers of the search, but the unbooked ones bring only their price and
+    travel time into the shuffle. What needs just the booked row is computed afterwards.
     """
-    compared = add_search_features(add_itinerary_features(offers), skew or Skew(offers))
-    booked = add_fare_features(add_time_features(compared.where(f"{LABEL} = 1")))
-    return booked.selectExpr(*BOOKING_CONTEXT, *MEASURES)
+    flights = flight_count(offers, "marketingCarrier_code")
+    details = {"booking": f"IF({LABEL} = 1, struct({', '.join(_DETAILS)}, {flights} AS l0_seg), NULL)"}
+    booked = search_features(offers, details, skew).where("booking IS NOT NULL").selectExpr("*", "booking.*")
+    return add_fare_features(add_time_features(booked)).selectExpr(*BOOKING_CONTEXT, *MEASURES)
 
 
 def find_anchored_bookings(offers: DataFrame, skew: Skew | None = None) -> DataFrame:

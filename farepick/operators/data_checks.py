@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from farepick.functions.sql import aggregate, array_of, extend, quoted, stack, text_literal, union_all
+from farepick.functions.sql import aggregate, array_of, extend, quoted, text_literal, union_all
 from farepick.operators.missing import unless_missing
 from farepick.operators.skew import Skew
+from farepick.operators.vectors import FEATURES, FeatureVectors
 from farepick.schema import ID, LABEL, SEARCH
 
 _CONTEXT = ("profileId", "companyID", "requestDate")
@@ -70,32 +71,31 @@ def column_profile(rows: DataFrame, max_null_share: float = 0.9) -> DataFrame:
     return profile.selectExpr("column_name", "n_rows", "n_null", "null_share", "is_constant", uninformative)
 
 
-def _feature_values(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per offer and feature: the feature's ``place`` and its ``value``, null where it is missing."""
-    values = array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in features)
-    return extend(table.selectExpr(f"posexplode({values}) AS (place, value)"), {"value": unless_missing("value")})
+def _summarise_features(vectors: FeatureVectors, summary: Mapping[str, str]) -> DataFrame:
+    """Per ``feature``, aggregates of its ``value``, which is null where it is missing."""
+    values = vectors.rows.selectExpr(f"posexplode({FEATURES}) AS (place, value)")
+    summaries = aggregate(extend(values, {"value": unless_missing("value")}), ["place"], summary)
+    return summaries.selectExpr(f"{array_of(map(text_literal, vectors.types))}[place] AS feature", *summary)
 
 
-def _feature_name(features: Sequence[str]) -> str:
-    return f"{array_of(map(text_literal, features))}[place] AS feature"
-
-
-def feature_skew(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, its missing share, mean and extremes in the training table next to those at scoring time."""
-    summary = {"missing_share": "avg(IF(value IS NULL, 1D, 0D))", "mean": "avg(value)"}
-    summary |= {"min": "min(value)", "max": "max(value)"}
+def feature_skew(training: FeatureVectors, scoring: FeatureVectors) -> DataFrame:
+    """Per feature, its missing share, mean and extremes in training next to those at scoring time."""
+    summary = {
+        "missing_share": "(count(*) - count(value)) / count(*)",
+        "mean": "avg(value)",
+        "min": "min(value)",
+        "max": "max(value)",
+    }
     trained, scored = (
-        aggregate(_feature_values(table, features), ["place"], {f"{side}_{name}": sql for name, sql in summary.items()})
-        for side, table in (("train", training), ("scoring", scoring))
+        _summarise_features(vectors, {f"{side}_{name}": sql for name, sql in summary.items()})
+        for side, vectors in (("train", training), ("scoring", scoring))
     )
-    both = trained.join(scored, "place", "full")
-    return both.selectExpr(_feature_name(features), *both.columns[1:])
+    return trained.join(scored, "feature", "full")
 
 
-def equal_frequency_cuts(rows: DataFrame, features: Sequence[str], n_bins: int = 256, accuracy: int = 2_000) -> DataFrame:
+def equal_frequency_cuts(vectors: FeatureVectors, n_bins: int = 256, accuracy: int = 2_000) -> DataFrame:
     """Per feature, the ``n_bins - 1`` cut points of its non-missing values, within ``1 / accuracy`` in rank."""
     shares = array_of(f"{cut / n_bins}D" for cut in range(1, n_bins))
-    sketch = {"n_values": "count(*)", "cuts": f"percentile_approx(value, {shares}, {accuracy})"}
-    sketches = aggregate(_feature_values(rows, features).where("value IS NOT NULL"), ["place"], sketch)
-    cuts = sketches.selectExpr(_feature_name(features), "n_values", "posexplode(cuts) AS (cut, cut_value)")
+    sketch = {"n_values": "count(value)", "cuts": f"percentile_approx(value, {shares}, {accuracy})"}
+    cuts = _summarise_features(vectors, sketch).selectExpr("*", "posexplode(cuts) AS (cut, cut_value)")
     return cuts.selectExpr("feature", "cut + 1 AS cut_no", "n_values", "cut_value")

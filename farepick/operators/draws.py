@@ -7,7 +7,7 @@ The lowest tickets win, and the only thing to find is the highest winning one.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -37,8 +37,13 @@ def share_of(total: int, share: float) -> int:
     return math.floor(total * Fraction(str(share)))
 
 
-def winning_limits(tickets: DataFrame, quotas: Sequence[Quota], margin: float = 7.0) -> list[int]:
-    """The highest winning ticket of each draw, from rows of ``draw`` (a place in ``quotas``) and ``ticket``.
+def winning_limits(
+    tickets_up_to: Callable[[Sequence[int]], DataFrame], quotas: Sequence[Quota], margin: float = 7.0
+) -> list[int]:
+    """The highest winning ticket of each draw.
+
+    ``tickets_up_to`` gives rows of ``draw``, a place in ``quotas``, and ``ticket``. It is told the highest ticket of
+    interest in each draw, and may leave higher ones out.
 
     Tickets are uniform, so the limit lies within a few standard deviations of a known point. Tickets below that band
     are only counted, and just the band, of the order of the square root of the winners, is sorted. Should a limit
@@ -47,18 +52,20 @@ def winning_limits(tickets: DataFrame, quotas: Sequence[Quota], margin: float =
     if any(not 0 < quota.winners <= quota.candidates for quota in quotas):
         raise ValueError("Every draw needs at least one winner, and no more winners than candidates")
     lows, highs = zip(*(_band(quota, margin) for quota in quotas))
-    low, high, winners = (
-        f"{array_of(f'{number}L' for number in numbers)}[draw]" for numbers in (lows, highs, [q.winners for q in quotas])
-    )
+    low, high, winners = _of_draw(lows), _of_draw(highs), _of_draw([quota.winners for quota in quotas])
     banded = {"n_below": f"count_if(ticket < {low})", "band": f"collect_list(IF(ticket >= {low}, ticket, NULL))"}
-    bands = aggregate(tickets.where(f"ticket <= {high}"), ["draw"], banded)
+    bands = aggregate(tickets_up_to(highs).where(f"ticket <= {high}"), ["draw"], banded)
     found = dict(bands.selectExpr("draw", f"get(sort_array(band), CAST({winners} - n_below - 1 AS INT))").collect())
     limits = [found.get(draw) for draw in range(len(quotas))]
     if None not in limits:
         return limits
-    if all(high - low == _N_TICKETS - 1 for low, high in zip(lows, highs)):
+    if max(lows) == _LOWEST_TICKET and min(highs) == _LOWEST_TICKET + _N_TICKETS - 1:
         raise ValueError("A draw has fewer tickets than winners")
-    return winning_limits(tickets, quotas, 4 * margin + 1)
+    return winning_limits(tickets_up_to, quotas, 4 * margin + 1)
+
+
+def _of_draw(numbers: Sequence[int]) -> str:
+    return f"{array_of(f'{number}L' for number in numbers)}[draw]"
 
 
 def _band(quota: Quota, margin: float) -> tuple[int, int]:

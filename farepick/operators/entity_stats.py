@@ -12,6 +12,9 @@ from farepick.operators.ordering import value_counts
 from farepick.operators.skew import Skew
 from farepick.schema import COMPANY, MEASURES, MISSING_NUMBER, PROFILE, SEARCH, STATISTICS, Entity
 
+# The packed statistics of an entity that has none: all missing, the counts too.
+NO_STATISTICS = f"array_repeat({MISSING_NUMBER}D, {len(MEASURES) * len(STATISTICS)})"
+
 _AS_DOUBLES = {measure: f"CAST({measure} AS DOUBLE)" for measure in MEASURES}
 _MOMENTS = {"count": "count({})", "mean": "avg({})", "std": "stddev_samp({})"}
 
@@ -82,14 +85,9 @@ def lookup_search_counts(offers: DataFrame, counts: DataFrame, skew: Skew | None
 
 
 def pack_stats(stats: DataFrame, entity: Entity) -> DataFrame:
-    """Fold the columns of ``entity_stats`` into the array ``entity.packed``."""
-    return stats.selectExpr(entity.key, f"{array_of(entity.features)} AS {entity.packed}")
-
-
-def unpacked_features(entity: Entity, empty_count: int = MISSING_NUMBER) -> dict[str, str]:
-    """Expressions that spread ``entity.packed`` over named columns, with the missing marker for nulls."""
-    fills = [empty_count if statistic == "count" else MISSING_NUMBER for _ in MEASURES for statistic in STATISTICS]
-    return {name: f"coalesce({entity.packed}[{place}], {fills[place]}D)" for place, name in enumerate(entity.features)}
+    """Fold the columns of ``entity_stats`` into the array ``entity.packed``, with the missing marker for nulls."""
+    packed = f"transform({array_of(entity.features)}, value -> coalesce(value, {MISSING_NUMBER}D))"
+    return stats.selectExpr(entity.key, f"{packed} AS {entity.packed}")
 
 
 def lookup_entity_stats(

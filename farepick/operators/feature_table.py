@@ -2,36 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
-from farepick.functions.sql import array_of, quoted
-from farepick.operators.carriers import add_carrier_popularity
-from farepick.operators.entity_stats import add_own_search_counts, lookup_entity_stats, unpacked_features
-from farepick.operators.history import booking_history
+from farepick.functions.sql import array_of, extend
+from farepick.operators.carriers import POPULARITY_FEATURES, add_carrier_popularity
+from farepick.operators.entity_stats import NO_STATISTICS, add_own_search_counts, lookup_entity_stats
+from farepick.operators.history import EMPTY_HISTORY, booking_history
 from farepick.operators.missing import filled, unless_missing
-from farepick.operators.offer_features import add_itinerary_features, add_ticket_features
+from farepick.operators.offer_features import OFFER_FEATURES, OFFER_INPUTS, add_offer_features
 from farepick.operators.ordering import number_rows
-from farepick.operators.search_features import add_search_features, search_boundaries
+from farepick.operators.search_features import SEARCH_FEATURES, search_boundaries, search_features
 from farepick.operators.skew import Skew
-from farepick.operators.vocabulary import apply_vocabulary
+from farepick.operators.vectors import FEATURES, FeatureVectors, as_doubles
+from farepick.operators.vocabulary import category_array, encode_array
 from farepick.schema import (
     CATEGORICAL_COLUMNS,
     COMPANY,
+    DOUBLE,
     ENTITIES,
     ID,
+    INT,
     LABEL,
     LABELLED_OFFERS,
     LEG_TIMES,
+    LONG,
     MEASURES,
     PROFILE,
     SEARCH,
     SEGMENT_ATTRIBUTES,
     segment_columns,
 )
-from farepick.sources.fitted_state import FittedState
+from farepick.sources.fitted_state import Encodings, FittedState
 
 TRAINING_KEYS = (ID, SEARCH, LABEL, "requestDate", "profileId")
 
@@ -69,50 +73,83 @@ def profile_history_features(statistics: Collection[str] = ("count", "mean", "st
     return [PROFILE.feature(measure, statistic) for measure in MEASURES for statistic in statistics]
 
 
-def training_features(offers: DataFrame, bookings: DataFrame, state: FittedState, skew: Skew | None = None) -> DataFrame:
-    """The training table of the offers that ``state`` was fitted on; each search sees only earlier ``bookings``.
+def stored_features(table: DataFrame) -> FeatureVectors:
+    """The features of a stored training or validation table."""
+    return FeatureVectors.of(table, feature_names(table))
+
+
+def training_features(
+    offers: DataFrame, bookings: DataFrame, encodings: Encodings, skew: Skew | None = None
+) -> FeatureVectors:
+    """The features of the offers that ``encodings`` were fitted on; each search sees only earlier ``bookings``.
 
     Lookups by traveller and carrier come first, so the shuffle by search is the last one. History then joins in
-    place, and the table is written with each search's rows together, where its repeated values compress away.
+    place, and a table is written with each search's rows together, where its repeated values compress away.
     """
-    skew, booking_skew = skew or Skew(offers), Skew(bookings)
-    rows = add_carrier_popularity(add_own_search_counts(offers, state.search_counts, skew), state.carrier_rates, skew)
-    rows = add_ticket_features(add_search_features(add_itinerary_features(rows), skew))
-    rows = apply_vocabulary(rows, state.vocabulary, categorical_columns(offers), skew)
+    skew, booking_skew, layout = skew or Skew(offers), Skew(bookings), _Layout(offers, TRAINING_KEYS)
+    rows = add_carrier_popularity(layout.narrow(offers), encodings.carrier_rates, skew)
+    rows = layout.compare(add_own_search_counts(rows, encodings.search_counts, skew), encodings.vocabulary, skew)
     of_profiles, of_companies = (booking_history(bookings, entity, booking_skew) for entity in ENTITIES)
     rows = skew.join(rows, of_profiles.join(of_companies, SEARCH, "full"), SEARCH)
-    history = unpacked_features(PROFILE, empty_count=0) | unpacked_features(COMPANY, empty_count=0)
-    return _finish(rows, TRAINING_KEYS, history)
+    return layout.assemble(extend(rows, {PROFILE.key: filled(PROFILE.key, LONG)}), EMPTY_HISTORY)
 
 
 def scoring_features(
     offers: DataFrame, state: FittedState, keys: Sequence[str] = (ID, SEARCH), skew: Skew | None = None
-) -> DataFrame:
-    """The same features for offers that ``state`` was not fitted on. Their labels are never read."""
-    skew = skew or Skew(offers)
-    rows = add_carrier_popularity(offers, state.carrier_rates, skew)
-    rows = add_ticket_features(add_search_features(add_itinerary_features(rows), skew))
-    rows = lookup_entity_stats(rows, state.profile_stats, state.company_stats, state.search_counts, skew)
-    rows = apply_vocabulary(rows, state.vocabulary, categorical_columns(offers), skew)
-    return _finish(rows, keys, unpacked_features(PROFILE) | unpacked_features(COMPANY))
-
-
-def _finish(rows: DataFrame, keys: Sequence[str], history: Mapping[str, str]) -> DataFrame:
-    """Keep the keys and the features, in name order, with the missing marker for null numbers."""
-    columns = {field.name: filled(field.name, field.dataType) for field in rows.schema} | dict(history)
-    features = sorted(set(columns) - NOT_FEATURES - {entity.packed for entity in ENTITIES})
-    return rows.selectExpr(*(f"{columns[name]} AS {quoted(name)}" for name in [*keys, *features]))
-
-
-def ranking_matrix(table: DataFrame, offers: DataFrame, skew: Skew | None = None) -> DataFrame:
-    """Lay a feature table out for export: searches in key order, and ``features`` with null for missing.
-
-    The feature names are in that column's metadata, which Parquet keeps. ``offers`` holds the same keys as ``table``
-    but is cheaper to read, so the searches' boundaries are computed from it.
+) -> FeatureVectors:
+    """The same features for offers that ``state`` was not fitted on. Their labels are never used."""
+    skew, layout, encodings = skew or Skew(offers), _Layout(offers, keys), state.encodings
+    rows = add_carrier_popularity(layout.narrow(offers), encodings.carrier_rates, skew)
+    rows = layout.compare(rows, encodings.vocabulary, skew)
+    rows = lookup_entity_stats(rows, state.profile_stats, state.company_stats, encodings.search_counts, skew)
+    return layout.assemble(rows, NO_STATISTICS)
+
+
+class _Layout:
+    """The steps that training and scoring share, so that both give their features the same names, order and types."""
+
+    def __init__(self, offers: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._categorical = categorical_columns(offers)
+        self._copied = [name for name in feature_names(offers) if name not in (*self._categorical, *OFFER_FEATURES)]
+        self._types = {name: offers.schema[name].dataType for name in self._copied}
+        self._carried = list(dict.fromkeys([*keys, ID, SEARCH, PROFILE.key, COMPANY.key]))
+
+    def narrow(self, offers: DataFrame) -> DataFrame:
+        """Right after the scan, fold the columns that are only passed on into two arrays."""
+        inputs = (name for name in OFFER_INPUTS if name in offers.columns)
+        copied, categories = as_doubles(self._copied), category_array(offers, self._categorical)
+        return offers.selectExpr(*self._carried, *inputs, f"{copied} AS _copied", f"{categories} AS _codes")
+
+    def compare(self, rows: DataFrame, vocabulary: DataFrame, skew: Skew) -> DataFrame:
+        """Shuffle by search, with the rest of each offer as one struct; then derive and encode its own features."""
+        rest = {"_rest": f"struct({', '.join(name for name in rows.columns if name not in (ID, SEARCH))})"}
+        featured = add_offer_features(search_features(rows, rest, skew).selectExpr("*", "_rest.*"))
+        derived = (*OFFER_FEATURES, *SEARCH_FEATURES, *POPULARITY_FEATURES)
+        self._types |= {name: featured.schema[name].dataType for name in derived}
+        passed = [*self._carried, "_copied", "_codes", *{"ranker_count"} & set(rows.columns)]
+        folded = featured.selectExpr(*passed, f"{as_doubles(derived)} AS _derived")
+        return encode_array(folded, "_codes", self._categorical, vocabulary)
+
+    def assemble(self, rows: DataFrame, no_history: str) -> FeatureVectors:
+        """Concatenate all parts; ``no_history`` stands in where an entity's packed statistics are null."""
+        parts = ["_copied", "_derived", "CAST(_codes AS ARRAY<DOUBLE>)", as_doubles(["ranker_count"])]
+        types = self._types | dict.fromkeys(self._categorical, INT) | {"ranker_count": LONG}
+        for entity in ENTITIES:
+            parts.append(f"coalesce({entity.packed}, {no_history})")
+            types |= dict.fromkeys(entity.features, DOUBLE)
+        return FeatureVectors(rows.selectExpr(*self._keys, f"concat({', '.join(parts)}) AS {FEATURES}"), types)
+
+
+def ranking_matrix(vectors: FeatureVectors, offers: DataFrame, skew: Skew | None = None) -> DataFrame:
+    """Lay training features out for export: searches in key order, and ``features`` with null for missing.
+
+    The feature names are in that column's metadata, which Parquet keeps. ``offers`` holds the same keys as
+    ``vectors`` but is cheaper to read, so the searches' boundaries are computed from it.
     """
-    skew, names = skew or Skew(offers), feature_names(table)
-    values = array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in names)
-    rows = table.selectExpr(ID, SEARCH, LABEL, f"transform({values}, x -> {unless_missing('x')}) AS features")
-    placed = skew.join(number_rows(rows, SEARCH, [ID], "_place", skew), search_boundaries(offers), SEARCH)
-    matrix = placed.selectExpr(ID, SEARCH, LABEL, "group_start + _place AS row_no", "group_no", "group_size", "features")
-    return matrix.withMetadata("features", {"names": names})
+    skew = skew or Skew(offers)
+    placed = skew.join(number_rows(vectors.rows, SEARCH, [ID], "_place", skew), search_boundaries(offers), SEARCH)
+    by_name = f"transform({array_of(vectors.places(vectors.names))}, place -> {unless_missing(f'{FEATURES}[place]')})"
+    layout = ("group_start + _place AS row_no", "group_no", "group_size")
+    matrix = placed.selectExpr(ID, SEARCH, LABEL, *layout, f"{by_name} AS {FEATURES}")
+    return matrix.withMetadata(FEATURES, {"names": vectors.names})

@@ -31,7 +31,7 @@ RETRACT, READ, RESTORE, ADD = range(4)
 TIMELINE_ORDER = ("instant", f"step = {ADD}", SEARCH, "step", ID)
 SERIES = ("entity", "measure")
 
-_EMPTY_HISTORY = array_of("0D" if name == "count" else f"{MISSING_NUMBER}D" for _ in MEASURES for name in STATISTICS)
+EMPTY_HISTORY = array_of("0D" if name == "count" else f"{MISSING_NUMBER}D" for _ in MEASURES for name in STATISTICS)
 
 
 def booking_history(bookings: DataFrame, entity: Entity, skew: Skew | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def booking_history(bookings: DataFrame, entity: Entity, skew: Skew | None = Non
 def for_all_searches(history: DataFrame, offers: DataFrame, entity: Entity) -> DataFrame:
     """One history per search of ``offers``; where there is none, counts are 0 and the rest is marked missing."""
     searches = offers.select(SEARCH).distinct().join(history, SEARCH, "left")
-    return extend(searches, {entity.packed: f"coalesce({entity.packed}, {_EMPTY_HISTORY})"})
+    return extend(searches, {entity.packed: f"coalesce({entity.packed}, {EMPTY_HISTORY})"})
 
 
 def timeline(bookings: DataFrame, entity: Entity) -> DataFrame:

@@ -65,10 +65,11 @@ def inject_missing(rows: DataFrame, share: float = MIN_MISSING_SHARE, seed: int
     replacements = {name: filled(name, rows.schema[name].dataType) for name in blankable_columns(rows)}
     if short:
         names = [column.column_name for column in short]
-        limits = winning_limits(_tickets(rows, names, seed), [Quota(c.shortfall, c.n_present) for c in short])
-        for name, limit in zip(names, limits):
+        quotas = [Quota(column.shortfall, column.n_present) for column in short]
+        for name, limit in zip(names, winning_limits(lambda _: _tickets(rows, names, seed), quotas)):
             marker = f"CAST({MISSING_NUMBER} AS {rows.schema[name].dataType.simpleString()})"
-            replacements[name] = f"IF({ticket(seed, _column_key(name), ID)} <= {limit}L, {marker}, {replacements[name]})"
+            is_drawn = f"{ticket(seed, _column_key(name), ID)} <= {limit}L"
+            replacements[name] = f"IF({is_drawn}, {marker}, {replacements[name]})"
     return rows.selectExpr(*(f"{replacements.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
 
 

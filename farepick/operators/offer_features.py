@@ -44,6 +44,28 @@ OFFER_FEATURES = (
     *SEGMENT_FEATURES,
 )
 
+# The raw columns that those features are derived from.
+OFFER_INPUTS = (
+    *LEG_TIMES,
+    "legs0_duration",
+    "legs1_duration",
+    "legs1_segments0_departureFrom_airport_iata",
+    *segment_columns("duration", "marketingCarrier_code"),
+    *segment_columns("baggageAllowance_quantity", "cabinClass", segments=[0]),
+    *(f"miniRules{rule}_{name}" for rule in (0, 1) for name in ("monetaryAmount", "statusInfos")),
+    "totalPrice",
+    "taxes",
+    "frequentFlyer",
+    "isVip",
+    "corporateTariffCode",
+    "pricingInfo_isAccessTP",
+    "searchRoute",
+)
+
+_TRIP_MINUTES = "coalesce(try_add({}, {}), 0L)"
+# ``total_duration`` straight from the texts of raw offers.
+RAW_TRIP_MINUTES = _TRIP_MINUTES.format(minutes_of("legs0_duration"), minutes_of("legs1_duration"))
+
 
 def _available(offers: DataFrame, columns: Iterable[str]) -> list[str]:
     present = set(offers.columns)
@@ -62,26 +84,26 @@ def add_time_features(offers: DataFrame) -> DataFrame:
     return extend(offers, features).drop(*parsed.values())
 
 
+def flight_count(offers: DataFrame, attribute: str, legs: Iterable[int] = LEGS) -> str:
+    """How many flights of raw offers have an attribute. Columns that the input lacks count as null."""
+    return count_present(_available(offers, segment_columns(attribute, legs=legs)))
+
+
 def add_itinerary_features(offers: DataFrame, count_filled_durations: bool = False) -> DataFrame:
     """Turn the duration texts into minutes, count the flights, and flag one-way and direct trips.
 
-    A flight counts if its duration text is not null; columns that the input lacks count as null.
-    ``count_filled_durations`` counts after null durations have become 0 instead, so that no trip is direct. It is
-    there for models that were trained on such counts.
+    A flight counts if its duration text is not null. ``count_filled_durations`` counts after null durations have
+    become 0 instead, so that no trip is direct. It is there for models that were trained on such counts.
     """
-    durations = _available(offers, DURATIONS)
-    parsed = {column: minutes_of(column) for column in durations}
-    counts = {"l0_seg": count_present(_available(offers, segment_columns("marketingCarrier_code")))}
-    for leg in LEGS:
-        flights = _available(offers, segment_columns("duration", legs=[leg]))
-        if count_filled_durations:
-            flights = [parsed.get(column, column) for column in flights]
-        counts[f"n_segments_leg{leg}"] = count_present(flights)
+    parsed = {column: minutes_of(column) for column in _available(offers, DURATIONS)}
+    counts = {"l0_seg": flight_count(offers, "marketingCarrier_code")}
+    counts |= {f"n_segments_leg{leg}": flight_count(offers, "duration", [leg]) for leg in LEGS}
+    counted = extend(extend(offers, parsed), counts) if count_filled_durations else extend(offers, parsed | counts)
 
     one_way = "(legs1_duration = 0 OR legs1_segments0_departureFrom_airport_iata IS NULL)"
     direct_return = f"n_segments_leg1 = 1 AND NOT {one_way}"
     trip = {
-        "total_duration": "coalesce(try_add(legs0_duration, legs1_duration), 0L)",
+        "total_duration": _TRIP_MINUTES.format("legs0_duration", "legs1_duration"),
         "duration_ratio": "IF(legs1_duration > 0, legs0_duration / (legs1_duration + 1D), 1D)",
         "is_one_way": flag(one_way),
         "total_segments": "n_segments_leg0 + n_segments_leg1",
@@ -89,7 +111,7 @@ def add_itinerary_features(offers: DataFrame, count_filled_durations: bool = Fal
         "is_direct_leg1": flag(direct_return),
         "both_direct": flag(f"n_segments_leg0 = 1 AND {direct_return}"),
     }
-    return extend(extend(offers, parsed | counts), trip)
+    return extend(counted, trip)
 
 
 def add_price_features(offers: DataFrame) -> DataFrame:
@@ -150,13 +172,8 @@ def add_route_carrier_flags(
     )
 
 
-def add_ticket_features(offers: DataFrame) -> DataFrame:
-    """Add every single-offer feature but the itinerary's, which the within-search features need first."""
-    for add in (add_time_features, add_price_features, add_traveller_features, add_fare_features):
-        offers = add(offers)
-    return add_route_carrier_flags(offers)
-
-
 def add_offer_features(offers: DataFrame) -> DataFrame:
     """Add every single-offer feature."""
-    return add_ticket_features(add_itinerary_features(offers))
+    for add in (add_price_features, add_traveller_features, add_fare_features, add_route_carrier_flags):
+        offers = add(offers)
+    return add_time_features(add_itinerary_features(offers))

@@ -26,16 +26,25 @@ def cap_groups(
     The shift is drawn per search from the inclusive range ``shifts``, by default -2 to ``cap // 5 - 1``, so that
     thinned searches do not all have one size. The draw itself reads only the keys.
     """
+    return keep_drawn(rows, draw_limits(rows, cap, shifts, seed), seed, skew or Skew(rows))
+
+
+def draw_limits(rows: DataFrame, cap: int, shifts: tuple[int, int] | None, seed: int) -> DataFrame:
+    """The highest drawn ticket of each search that ``cap_groups`` thins."""
     lowest, highest = shifts or (-2, cap // 5 - 1)
     if lowest > highest or cap + lowest < 1:
         raise ValueError(f"Cannot draw {cap} offers shifted by {lowest} to {highest}")
-    own_ticket = ticket(seed, ID)
     n_drawn = f"{cap + lowest} + pmod({ticket(seed, SEARCH)}, {highest - lowest + 1})"
-    tickets = rows.selectExpr(SEARCH, f"{own_ticket} AS ticket")
+    tickets = rows.selectExpr(SEARCH, f"{ticket(seed, ID)} AS ticket")
     front = first_rows(tickets, [SEARCH], ["ticket"], cap + max(highest, 1), "place")
     limits = aggregate(front, [SEARCH], {"n": "count(*)", "_limit": f"max(IF(place <= {n_drawn}, ticket, NULL))"})
-    limited = (skew or Skew(rows)).join(rows, materialize(limits.where(f"n > {cap}").drop("n")), SEARCH)
-    return limited.where(f"_limit IS NULL OR {own_ticket} <= _limit OR {LABEL} = 1").drop("_limit")
+    return materialize(limits.where(f"n > {cap}").drop("n"))
+
+
+def keep_drawn(rows: DataFrame, limits: DataFrame, seed: int, skew: Skew) -> DataFrame:
+    """Apply ``draw_limits`` to any frame with the same offers."""
+    kept = f"_limit IS NULL OR {ticket(seed, ID)} <= _limit OR {LABEL} = 1"
+    return skew.join(rows, limits, SEARCH).where(kept).drop("_limit")
 
 
 def drop_random_groups(rows: DataFrame, frac: float, key: str = SEARCH, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -47,5 +56,5 @@ def drop_random_groups(rows: DataFrame, frac: float, key: str = SEARCH, seed: in
     if n_groups == 0:
         return rows
     tickets = extend(groups, {"draw": "0", "ticket": ticket(seed, key)})
-    [limit] = winning_limits(tickets, [Quota(max(1, share_of(n_groups, frac)), n_groups)])
+    [limit] = winning_limits(lambda _: tickets, [Quota(max(1, share_of(n_groups, frac)), n_groups)])
     return rows.where(f"{ticket(seed, key)} > {limit}L")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from farepick.functions.quantiles import counted_value_at, quartiles
-from farepick.functions.sql import aggregate, extend, flag, stack
+from farepick.functions.sql import aggregate, extend, flag, named, stack
+from farepick.operators.offer_features import RAW_TRIP_MINUTES, flight_count
 from farepick.operators.ordering import running_totals, value_counts
 from farepick.operators.skew import Skew, spread_join, with_group_aggregates
-from farepick.schema import SEARCH
+from farepick.schema import ID, SEARCH
 from farepick.sources.workspace import materialize
 
 # Searches of up to this many offers are too easy to count in the quality measures.
@@ -17,8 +20,9 @@ SMALL_SEARCH = 10
 RANK_FEATURES = ("price_rank", "price_pct_rank", "duration_rank")
 MINIMUM_FLAGS = ("is_cheapest", "is_min_segments", "is_direct_cheapest")
 MEDIAN_DEVIATIONS = ("price_from_median", "duration_from_median")
+SEARCH_FEATURES = ("group_size_log", *RANK_FEATURES, *MINIMUM_FLAGS, *MEDIAN_DEVIATIONS)
 
-_COMPARED = {"price": "totalPrice", "duration": "CAST(total_duration AS DOUBLE)"}
+_COMPARED = {"price": "totalPrice", "duration": f"CAST({RAW_TRIP_MINUTES} AS DOUBLE)"}
 
 # The plain aggregates of a search, under the compared value whose sort they can share.
 _SUMMARIES = {
@@ -27,7 +31,7 @@ _SUMMARIES = {
         "_price_std": "stddev_samp(_price)",
         "_lowest_price": "min(_price)",
         "_lowest_direct_price": "min(_direct_price)",
-        "_fewest_flights": "min(l0_seg)",
+        "_fewest_flights": "min(_flights)",
         "group_size": "count(*)",
     },
     "duration": {"_duration_std": "stddev_samp(_duration)"},
@@ -37,22 +41,24 @@ _FEATURES = {
     "group_size_log": "log1p(group_size)",
     "price_pct_rank": "try_divide(price_rank, _n_prices)",
     "is_cheapest": flag("_price = _lowest_price"),
-    "is_min_segments": flag("l0_seg = _fewest_flights"),
+    "is_min_segments": flag("_flights = _fewest_flights"),
     "is_direct_cheapest": flag("coalesce(_direct_price = _lowest_direct_price, false)"),
     **{f"{name}_from_median": f"(_{name} - _{name}_median) / (_{name}_std + 1)" for name in _COMPARED},
 }
 
 
-def add_search_features(offers: DataFrame, skew: Skew | None = None) -> DataFrame:
-    """Add each offer's standing in its search by price, travel time and number of flights.
+def search_features(offers: DataFrame, keep: Mapping[str, str] | None = None, skew: Skew | None = None) -> DataFrame:
+    """Each raw offer's keys, the expressions in ``keep``, and its standing in its search as ``SEARCH_FEATURES``.
 
-    The input needs the itinerary features. Tied values share the mean of their positions, and deviations from the
-    median are scaled by the search's sample standard deviation plus one.
+    Tied values share the mean of their positions, and deviations from the median are scaled by the search's sample
+    standard deviation plus one.
     """
     compared = {f"_{name}": sql for name, sql in _COMPARED.items()}
-    rows = extend(offers, compared | {"_direct_price": "IF(is_direct_leg0 = 1, totalPrice, NULL)"})
+    compared["_flights"] = flight_count(offers, "marketingCarrier_code")
+    compared["_direct_price"] = f"IF({flight_count(offers, 'duration', [0])} = 1, totalPrice, NULL)"
+    rows = offers.select(ID, SEARCH, *named({**(keep or {}), **compared}))
     rows = extend((skew or Skew(offers)).route(rows, SEARCH, _compare_in_windows, _compare_by_counting), _FEATURES)
-    return rows.drop(*(name for name in set(rows.columns) - set(offers.columns) if name.startswith("_")))
+    return rows.selectExpr(ID, SEARCH, *(keep or ()), *SEARCH_FEATURES)
 
 
 def _compare_in_windows(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from farepick.sources.workspace import materialize
 GROUP_LIMIT_SETTING = "spark.farepick.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 250_000
 
+_BYTES_PER_ROW, _BYTES_PER_VALUE = 4, 0.25
 _MAX_LISTED_KEYS = 2_000
 _SAMPLED_ROWS_AT_LIMIT = 200
 _SALT = "_salt"
@@ -32,11 +33,17 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def fits_one_task(rows: DataFrame, bytes_per_row: int = 64) -> bool:
-    """Whether each source of ``rows`` takes no more space than ``group_limit`` stored rows. This starts no job."""
-    allowance = group_limit(rows.sparkSession) * bytes_per_row
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(place).stats().sizeInBytes() <= allowance for place in range(sources.size()))
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether each source of ``rows`` takes no more space than ``group_limit`` well-compressed rows would.
+
+    This goes by the sizes that the planner already knows, so it starts no job. An unknown size counts as large.
+    """
+    limit, leaves = group_limit(rows.sparkSession), rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    return all(
+        source.stats().sizeInBytes() <= limit * (_BYTES_PER_ROW + _BYTES_PER_VALUE * source.output().size())
+        for source in sources
+    )
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -5,18 +5,18 @@ Categories are compared as exact text, numbers in decimal. Null and the missing
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from farepick.functions.batches import list_column
-from farepick.functions.sql import aggregate, extend, quoted, stack, text_literal
+from farepick.functions.sql import aggregate, array_of, extend, is_one_of, quoted, stack, text_literal
 from farepick.operators.ordering import number_rows
-from farepick.operators.skew import Skew, fits_one_task, settle
+from farepick.operators.skew import fits_one_task, settle, spread_join
 from farepick.schema import CATEGORICAL_COLUMNS, MISSING_NUMBER, MISSING_TEXT
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -61,29 +61,52 @@ def new_entries(vocabulary: DataFrame, offers: DataFrame, columns: Sequence[str]
     return unseen.join(first_free, "column_name", "left").selectExpr(*_ENTRY, "code + coalesce(first_free, 0) AS code")
 
 
+def category_array(rows: DataFrame, columns: Sequence[str]) -> str:
+    """An array of the categories in some columns."""
+    return array_of(category_texts(rows, columns).values())
+
+
 def apply_vocabulary(
     rows: DataFrame,
     vocabulary: DataFrame,
     columns: Sequence[str] = CATEGORICAL_COLUMNS,
-    skew: Skew | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Replace categories by their codes; missing and unlisted values get the missing marker.
+    """Replace categories by their codes; missing and unlisted values get the missing marker."""
+    others = [quoted(name) for name in rows.columns if name not in columns]
+    packed = rows.selectExpr(*others, f"{category_array(rows, columns)} AS _codes")
+    codes = {name: f"get(_codes, {place}) AS {quoted(name)}" for place, name in enumerate(columns)}
+    coded = encode_array(packed, "_codes", columns, vocabulary, max_broadcast_bytes)
+    return coded.selectExpr(*(codes.get(name, quoted(name)) for name in rows.columns))
+
+
+def encode_array(
+    rows: DataFrame,
+    array: str,
+    columns: Sequence[str],
+    vocabulary: DataFrame,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Turn the ``category_array`` of some columns into the array of their codes.
 
     The shortest code lists, up to ``max_broadcast_bytes`` in all, are broadcast and applied in one pass, where a join
-    per column would copy every wide row dozens of times. Each remaining column gets a salted join.
+    per column would copy every row dozens of times. Each remaining column gets a salted join.
     """
-    texts = category_texts(rows, columns)
     small = _columns_within(vocabulary, columns, max_broadcast_bytes)
-    skew = skew or Skew(rows)
-    for name in (name for name in columns if name not in small):
-        rows = _encode_by_join(rows, vocabulary, name, texts[name], skew)
-    return _encode_by_broadcast(rows, vocabulary, {name: texts[name] for name in small}) if small else rows
+    coded = rows.withColumn("_found", _broadcast_lookup(vocabulary, columns, small)(F.expr(array)))
+    joined = {place: name for place, name in enumerate(columns) if name not in small}
+    for place, name in joined.items():
+        entries = vocabulary.where(f"column_name = {text_literal(name)}")
+        entries, category = entries.selectExpr("category AS _category", "code AS _code"), {"_category": f"{array}[{place}]"}
+        coded = spread_join(extend(coded, category), entries, ["_category"], keys_from=extend(rows, category))
+        patched = f"transform(_found, (code, place) -> IF(place = {place}, coalesce(_code, code), code))"
+        coded = extend(coded, {"_found": patched}).drop("_category", "_code")
+    return extend(coded, {array: "_found"}).drop("_found")
 
 
 def _columns_within(vocabulary: DataFrame, columns: Sequence[str], budget: int) -> list[str]:
     """The columns whose code lists fit the budget together, smallest first."""
-    if budget >= MAX_BROADCAST_BYTES and fits_one_task(vocabulary, bytes_per_row=4):
+    if budget >= MAX_BROADCAST_BYTES and fits_one_task(vocabulary):
         return list(columns)
     size = {"n_bytes": f"sum(octet_length(category) + {_BYTES_PER_ENTRY})"}
     wanted = vocabulary.where(F.col("column_name").isin(list(columns)))
@@ -92,31 +115,26 @@ def _columns_within(vocabulary: DataFrame, columns: Sequence[str], budget: int)
     return [name for name, total in zip(by_size, np.cumsum([sizes[name] for name in by_size])) if total <= budget]
 
 
-def _encode_by_broadcast(rows: DataFrame, vocabulary: DataFrame, texts: dict[str, str]) -> DataFrame:
-    names = ", ".join(map(text_literal, texts))
-    entries = vocabulary.where(f"column_name IN ({names})").select(*_ENTRY, "code").toArrow()
-    mappings: dict[str, dict[str, int]] = {name: {} for name in texts}
+def _broadcast_lookup(vocabulary: DataFrame, columns: Sequence[str], small: Sequence[str]) -> Callable[[Column], Column]:
+    """A function from arrays of categories to arrays of codes that knows the code lists of the ``small`` columns."""
+    entries = vocabulary.where(is_one_of("column_name", small)).select(*_ENTRY, "code").toArrow()
+    mappings: dict[str, dict[str, int]] = {name: {} for name in columns}
     for name, category, code in zip(*entries.to_pydict().values()):
         mappings[name][category] = code
-    shared = rows.sparkSession.sparkContext.broadcast(list(mappings.values()))
-
-    def encode(*columns: pa.Array) -> pa.Array:
-        codes = []
-        for column, mapping in zip(columns, shared.value):
-            distinct = column.dictionary_encode(null_encoding="encode")
-            of_distinct = [mapping.get(category, MISSING_NUMBER) for category in distinct.dictionary.to_pylist()]
-            codes.append(np.array(of_distinct, dtype=np.int32)[distinct.indices.to_numpy()])
-        return list_column(np.column_stack(codes))
-
-    coded = rows.withColumn("_codes", F.arrow_udf(encode, "array<int>")(*map(F.expr, texts.values())))
-    return extend(coded, {name: f"_codes[{place}]" for place, name in enumerate(texts)}).drop("_codes")
-
-
-def _encode_by_join(rows: DataFrame, vocabulary: DataFrame, name: str, text: str, skew: Skew) -> DataFrame:
-    entries = vocabulary.where(f"column_name = {text_literal(name)}")
-    typed = extend(entries, {name: f"try_cast(category AS {rows.schema[name].dataType.simpleString()})"})
-    codes = typed.where(f"{text} = category").selectExpr(quoted(name), "code AS _code")
-    return extend(skew.join(rows, codes, name), {name: f"coalesce(_code, {MISSING_NUMBER})"}).drop("_code")
+    shared = vocabulary.sparkSession.sparkContext.broadcast(list(mappings.values()))
+
+    def encode(categories: pa.Array) -> pa.Array:
+        cells = categories.flatten().dictionary_encode(null_encoding="encode")
+        texts, numbers = cells.dictionary.to_pylist(), cells.indices.to_numpy().reshape(-1, len(columns))
+        codes = np.empty_like(numbers)
+        for place, mapping in enumerate(shared.value):
+            used = np.flatnonzero(np.bincount(numbers[:, place]))
+            code_of = np.empty(len(texts), dtype=np.int32)
+            code_of[used] = [mapping.get(texts[number], MISSING_NUMBER) for number in used.tolist()]
+            codes[:, place] = code_of[numbers[:, place]]
+        return list_column(codes)
+
+    return F.arrow_udf(encode, "array<int>")
 
 
 def coverage_report(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +12,19 @@ from farepick.operators.entity_stats import entity_stats, search_counts
 from farepick.operators.feature_table import categorical_columns, scoring_features, training_features
 from farepick.operators.skew import Skew
 from farepick.operators.splitting import Split, split_by_position
+from farepick.operators.vectors import FeatureVectors
 from farepick.operators.vocabulary import fit_vocabulary
 from farepick.plans.settings import Settings
-from farepick.schema import COMPANY, ID, LABEL, PROFILE, SEARCH
+from farepick.schema import COMPANY, ID, LABEL, PROFILE, SEARCH, Entity
 from farepick.session import run_together
-from farepick.sources.fitted_state import FittedState, load_state
-from farepick.sources.inputs import read_offers
+from farepick.sources.fitted_state import Encodings, FittedState
+from farepick.sources.inputs import read_offers, read_vocabulary
 from farepick.sources.outputs import save_table
 from farepick.sources.workspace import materialize
 
 VALIDATION_KEYS = (ID, SEARCH, LABEL)
 
 
-class Fit(NamedTuple):
-    """The state as loaded from storage, and the bookings it was fitted on."""
-
-    state: FittedState
-    bookings: DataFrame
-
-
 class PreparedTables(NamedTuple):
     """The feature tables as loaded from storage; there is no validation table without a holdout."""
 
@@ -39,45 +32,58 @@ class PreparedTables(NamedTuple):
     validation: DataFrame | None = None
 
 
-def fit_state(offers: DataFrame, settings: Settings, keep_vocabulary: bool = False, skew: Skew | None = None) -> Fit:
-    """Fit and save the statistics and the code list. ``keep_vocabulary`` leaves the saved codes to a saved model."""
-    spark = offers.sparkSession
+class Fitter:
+    """Fits state on labelled offers and saves it. Every table is returned as loaded from storage.
 
-    def saving(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        return lambda: save_table(build(), f"{settings.statistics}/{name}")
+    With ``keep_vocabulary`` the code list is only read, as a saved model that relies on its codes requires.
+    """
 
-    def fit_entities() -> DataFrame:
-        bookings = materialize(find_anchored_bookings(offers, skew))
-        run_together(
-            spark,
-            saving("profile_stats", lambda: entity_stats(bookings, PROFILE)),
-            saving("company_stats", lambda: entity_stats(bookings, COMPANY)),
+    def __init__(self, offers: DataFrame, settings: Settings, keep_vocabulary: bool = False, skew: Skew | None = None):
+        self._offers, self._settings, self._spark = offers, settings, offers.sparkSession
+        self._skew = skew or Skew(offers)
+        self.bookings, *encodings = run_together(
+            self._spark,
+            lambda: materialize(find_anchored_bookings(offers, self._skew)),
+            lambda: self._save("search_counts", search_counts(offers)),
+            lambda: self._save("carrier_rates", carrier_rates(offers)),
+            lambda: read_vocabulary(self._spark, settings.vocabulary) if keep_vocabulary else self._fit_vocabulary(),
         )
-        return bookings
+        self.encodings = Encodings(*encodings)
+
+    def training_features(self) -> FeatureVectors:
+        """The features of the labelled offers themselves."""
+        return training_features(self._offers, self.bookings, self.encodings, self._skew)
+
+    def fit_for_scoring(self) -> FittedState:
+        """Complete the state with the statistics over all bookings, which only other offers may see."""
+
+        def fit(entity: Entity) -> DataFrame:
+            return self._save(f"{entity.name}_stats", entity_stats(self.bookings, entity))
+
+        return FittedState(*run_together(self._spark, lambda: fit(PROFILE), lambda: fit(COMPANY)), self.encodings)
+
+    def _fit_vocabulary(self) -> DataFrame:
+        return save_table(fit_vocabulary(self._offers, categorical_columns(self._offers)), self._settings.vocabulary)
 
-    jobs = [
-        fit_entities,
-        saving("search_counts", lambda: search_counts(offers)),
-        saving("carrier_rates", lambda: carrier_rates(offers)),
-    ]
-    if not keep_vocabulary:
-        jobs.append(lambda: save_table(fit_vocabulary(offers, categorical_columns(offers)), settings.vocabulary))
-    bookings, *_ = run_together(spark, *jobs)
-    return Fit(load_state(spark, settings.statistics, settings.vocabulary), bookings)
+    def _save(self, name: str, table: DataFrame) -> DataFrame:
+        return save_table(table, f"{self._settings.statistics}/{name}")
 
 
 def prepare_split(split: Split, settings: Settings, skew: Skew | None = None) -> PreparedTables:
     """Fit on the training side alone, and write the feature table of each side that there is."""
-    state, bookings = fit_state(split.train, settings, skew=skew)
+    fitter = Fitter(split.train, settings, skew=skew)
 
     def write_training() -> DataFrame:
-        return save_table(training_features(split.train, bookings, state, skew), settings.training_table)
+        return save_table(fitter.training_features().table(), settings.training_table, dictionaries=False)
 
-    def write_validation() -> DataFrame:
-        return save_table(scoring_features(split.validation, state, VALIDATION_KEYS, skew), settings.validation_table)
+    def fit_and_write_validation() -> DataFrame | None:
+        state = fitter.fit_for_scoring()
+        if split.validation is None:
+            return None
+        features = scoring_features(split.validation, state, VALIDATION_KEYS, skew)
+        return save_table(features.table(), settings.validation_table, dictionaries=False)
 
-    jobs = [write_training] if split.validation is None else [write_training, write_validation]
-    return PreparedTables(*run_together(split.train.sparkSession, *jobs))
+    return PreparedTables(*run_together(split.train.sparkSession, write_training, fit_and_write_validation))
 
 
 def prepare(spark: SparkSession, settings: Settings, holdout_cut: int | float | None = None) -> PreparedTables:

@@ -11,7 +11,7 @@ from farepick.operators.reranking import hour_penalty
 from farepick.operators.skew import Skew
 from farepick.plans.settings import Settings
 from farepick.plans.train import apply_ensemble
-from farepick.schema import ID, SEARCH
+from farepick.schema import SEARCH
 from farepick.sources.fitted_state import FittedState, load_state
 from farepick.sources.inputs import read_unlabelled_offers
 from farepick.sources.outputs import save_ranking
@@ -20,7 +20,7 @@ from farepick.sources.workspace import materialize
 
 def score_offers(offers: DataFrame, state: FittedState, ensemble: Ensemble, skew: Skew | None = None) -> DataFrame:
     """Give raw offers the members' ``scores`` and the combined ``pred_score``."""
-    return apply_ensemble(scoring_features(offers, state, skew=skew), ensemble, (ID, SEARCH))
+    return apply_ensemble(scoring_features(offers, state, skew=skew), ensemble)
 
 
 def rank_raw_offers(offers: DataFrame, state: FittedState, ensemble: Ensemble, diversify: bool = False) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +24,14 @@ from farepick.learning.params import (
     RankerParams,
 )
 from farepick.learning.scoring import score_members
+from farepick.learning.training_data import Sampling, build_training_data
 from farepick.operators.cold_start import route_scores
-from farepick.operators.feature_table import profile_history_features
-from farepick.operators.missing import inject_missing
+from farepick.operators.feature_table import profile_history_features, stored_features
+from farepick.operators.missing import MIN_MISSING_SHARE
 from farepick.operators.reranking import OUTBOUND_HOURS
-from farepick.operators.sampling import DEFAULT_CAP, cap_groups
-from farepick.operators.skew import settle
-from farepick.plans.prepare import VALIDATION_KEYS
+from farepick.operators.vectors import FeatureVectors
 from farepick.plans.settings import Settings
+from farepick.session import run_together
 from farepick.sources.outputs import save_table
 
 logger = logging.getLogger(__name__)
@@ -37,21 +39,20 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Recipe:
-    """Which rankers to train, and on what sample: searches thinned to ``cap``, with or without added gaps."""
+    """Which rankers to train, on what sample of the training table, and how their scores are combined."""
 
     members: tuple[RankerParams, ...]
-    cap: int = DEFAULT_CAP
-    adds_gaps: bool = False
+    sampling: Sampling = Sampling()
     routes_newcomers: bool = False
 
 
 _FOR_NEWCOMERS = replace(PAIRWISE_RANKER, hidden_features=tuple(profile_history_features()))
 
 RECIPES = {
-    "ensemble": Recipe(ENSEMBLE_MEMBERS, adds_gaps=True),
+    "ensemble": Recipe(ENSEMBLE_MEMBERS, Sampling(missing_share=MIN_MISSING_SHARE)),
     "pairwise": Recipe((PAIRWISE_RANKER,)),
     "ndcg": Recipe((NDCG_RANKER,)),
-    "leafwise": Recipe((LEAFWISE_RANKER,), cap=LEAFWISE_CAP),
+    "leafwise": Recipe((LEAFWISE_RANKER,), Sampling(cap=LEAFWISE_CAP)),
     "cold-start": Recipe((_FOR_NEWCOMERS, PAIRWISE_RANKER), routes_newcomers=True),
 }
 
@@ -63,30 +64,40 @@ class Trained(NamedTuple):
     validation_scores: DataFrame | None = None
 
 
-def apply_ensemble(table: DataFrame, ensemble: Ensemble, keys: tuple[str, ...]) -> DataFrame:
-    """Score a feature table, keeping ``keys`` and the features that routing and re-ranking go by."""
-    scored = score_members(table, ensemble.nodes, [*keys, "ranker_count", *OUTBOUND_HOURS])
+def apply_ensemble(vectors: FeatureVectors, ensemble: Ensemble) -> DataFrame:
+    """Score offers, keeping their keys and the features that routing and re-ranking go by."""
+    scored = score_members(vectors.with_columns(["ranker_count", *OUTBOUND_HOURS]), ensemble.nodes)
     return route_scores(scored, ensemble.member_scores) if ensemble.routes_newcomers else scored
 
 
 def train(
     spark: SparkSession,
     settings: Settings,
-    recipe: Recipe = RECIPES["ensemble"],
+    recipes: Sequence[Recipe] = (RECIPES["ensemble"],),
     budget: Budget = FULL,
     validate: bool = False,
 ) -> Trained:
-    """Train on the stored training table and save the rankers. ``validate`` also scores the validation table."""
+    """Train on the stored training table, and save the rankers of all recipes as one ensemble.
+
+    ``validate`` also scores the validation table with the reloaded ensemble, and reports each member's hit rate.
+    """
+    training = spark.read.parquet(settings.training_table)
     validation = spark.read.parquet(settings.validation_table) if validate else None
-    sample = settle(cap_groups(spark.read.parquet(settings.training_table), recipe.cap))
-    sample = inject_missing(sample) if recipe.adds_gaps else sample
-    members = [budget.fit(params) for params in recipe.members]
-    ensemble = train_rankers(sample, members, validation, budget.max_bins, budget.log_every)
-    ensemble = replace(ensemble, routes_newcomers=recipe.routes_newcomers).save(settings.models)
+    parts = run_together(spark, *(partial(_fit, training, validation, recipe, budget) for recipe in recipes))
+    return _save_and_report(reduce(Ensemble.joined_by, parts), validation, settings)
+
+
+def _fit(training: DataFrame, validation: DataFrame | None, recipe: Recipe, budget: Budget) -> Ensemble:
+    data = build_training_data(training, validation, recipe.sampling, budget.max_bins)
+    ensemble = train_rankers(data, [budget.fit(params) for params in recipe.members], budget.log_every)
+    return replace(ensemble, routes_newcomers=recipe.routes_newcomers)
+
+
+def _save_and_report(ensemble: Ensemble, validation: DataFrame | None, settings: Settings) -> Trained:
+    ensemble = ensemble.save(settings.models)
     if validation is None:
         return Trained(ensemble)
-
-    scores = save_table(apply_ensemble(validation, ensemble, VALIDATION_KEYS), f"{settings.reports}/validation_scores")
+    scores = save_table(apply_ensemble(stored_features(validation), ensemble), f"{settings.reports}/validation_scores")
     rates = save_table(member_hit_rates(scores, ensemble.member_scores), f"{settings.reports}/member_hit_rates")
     for member_no, _, alone, running in sorted(rates.collect()):
         logger.info("Member %d: hit rate %s alone, %s with the members before it", member_no, alone, running)

@@ -19,9 +19,10 @@ from farepick.operators.feed import as_initial_versions, newer_versions
 from farepick.operators.history import booking_history, for_all_searches
 from farepick.operators.skew import Skew, settle
 from farepick.operators.vocabulary import new_entries
-from farepick.schema import ID, SEARCH, Entity
+from farepick.plans.settings import Settings
+from farepick.schema import ENTITIES, ID, SEARCH, Entity
 from farepick.session import run_together
-from farepick.sources.inputs import check_schema
+from farepick.sources.inputs import check_schema, read_feed, read_offers, read_vocabulary
 from farepick.sources.keyed_table import KeyedTable
 from farepick.sources.workspace import materialize
 
@@ -171,3 +172,19 @@ class BookingLedger:
         run_together(self._spark, *(partial(summary.repair, change) for summary in self._summaries))
         self._bookings.upsert(new, stale=old)
         self._offers.table.upsert(changes)
+
+
+def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder: str) -> None:
+    """Bring all tables under ``folder`` up to date. The first run starts them from the inputs in ``settings``."""
+    exported, feed = read_offers(spark, settings.labelled_offers), read_feed(spark, feed_path)
+    offers, vocabulary = OfferTable(spark, f"{folder}/offers"), VocabularyTable(spark, f"{folder}/vocabulary")
+    summaries = [StatsTable(spark, f"{folder}/{entity.name}_stats", entity) for entity in ENTITIES]
+    summaries += [HistoryTable(spark, f"{folder}/{entity.name}_history", entity) for entity in ENTITIES]
+    ledger = BookingLedger(spark, f"{folder}/ledger", summaries)
+
+    offers.start(exported)
+    offers.merge(feed)
+    vocabulary.start(read_vocabulary(spark, settings.vocabulary))
+    vocabulary.extend(feed)
+    ledger.start(exported)
+    ledger.apply(feed)

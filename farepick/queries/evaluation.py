@@ -11,20 +11,21 @@ from farepick.operators.feature_table import scoring_features
 from farepick.operators.reranking import add_outbound_hours
 from farepick.operators.skew import Skew
 from farepick.operators.splitting import split_by_position
-from farepick.plans.prepare import VALIDATION_KEYS, fit_state
-from farepick.queries.tables import member_scores, new_settings, saved_ensemble, scored_offers, train_offers
+from farepick.operators.vectors import FeatureVectors
+from farepick.plans.prepare import VALIDATION_KEYS
+from farepick.queries.tables import fitter_for_saved_codes, member_scores, saved_ensemble, scored_offers, train_offers
 from farepick.schema import SCORE
 from farepick.sources.outputs import save_table
 from farepick.sources.workspace import new_folder
 
 
-def _validation_for_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validation_for_saved_model(spark: SparkSession, data_dir: str) -> FeatureVectors:
     """The held-out offers' features, from the training side's statistics and the saved ensemble's codes."""
-    offers, settings = train_offers(spark, data_dir), new_settings(spark, data_dir, "holdout", saved_model=True)
+    offers = train_offers(spark, data_dir)
     skew = Skew(offers)
     split = split_by_position(offers, skew=skew)
-    state = fit_state(split.train, settings, keep_vocabulary=True, skew=skew).state
-    return save_table(scoring_features(split.validation, state, VALIDATION_KEYS, skew), settings.validation_table)
+    state = fitter_for_saved_codes(split.train, data_dir, skew).fit_for_scoring()
+    return scoring_features(split.validation, state, VALIDATION_KEYS, skew)
 
 
 def hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from farepick.operators import offer_features as single
 from farepick.operators.carriers import POPULARITY_FEATURES, add_carrier_popularity, carrier_rates
 from farepick.operators.data_checks import equal_frequency_cuts
-from farepick.operators.search_features import MEDIAN_DEVIATIONS, MINIMUM_FLAGS, RANK_FEATURES, add_search_features
+from farepick.operators.search_features import MEDIAN_DEVIATIONS, MINIMUM_FLAGS, RANK_FEATURES, search_features
 from farepick.operators.skew import settle
+from farepick.operators.vectors import FeatureVectors
 from farepick.queries.tables import train_offers
 from farepick.schema import ID, SEARCH, segment_columns
 from farepick.sources.inputs import OPTIONAL_OFFER_COLUMNS
 
-CONTINUOUS_FEATURES = ("totalPrice", "taxes", "total_duration", "price_pct_rank", *MEDIAN_DEVIATIONS)
-
 _MAY_LACK_FLIGHTS = OPTIONAL_OFFER_COLUMNS | set(segment_columns("duration", "marketingCarrier_code"))
 
 
-def _compared_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_search_features(single.add_itinerary_features(train_offers(spark, data_dir)))
-
-
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, weekday and a business-hours flag of each departure and arrival."""
     return single.add_time_features(train_offers(spark, data_dir)).selectExpr(ID, *single.TIME_FEATURES)
@@ -59,19 +54,25 @@ def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return single.add_itinerary_features(offers).selectExpr(ID, *single.SEGMENT_FEATURES)
 
 
+def segment_features_after_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``segment_features`` counted after absent durations have become 0, for models that were trained on that."""
+    offers = train_offers(spark, data_dir, _MAY_LACK_FLIGHTS)
+    return single.add_itinerary_features(offers, count_filled_durations=True).selectExpr(ID, *single.SEGMENT_FEATURES)
+
+
 def search_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's rank in its search by price and by travel time; ties share their mean position."""
-    return _compared_offers(spark, data_dir).selectExpr(ID, SEARCH, *RANK_FEATURES)
+    return search_features(train_offers(spark, data_dir)).selectExpr(ID, SEARCH, *RANK_FEATURES)
 
 
 def search_minimum_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags for a search's cheapest offers, those with the fewest flights, and the cheapest direct ones."""
-    return _compared_offers(spark, data_dir).selectExpr(ID, SEARCH, *MINIMUM_FLAGS)
+    return search_features(train_offers(spark, data_dir)).selectExpr(ID, SEARCH, *MINIMUM_FLAGS)
 
 
 def median_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each offer's price and travel time lie from the median of its search."""
-    return _compared_offers(spark, data_dir).selectExpr(ID, SEARCH, *MEDIAN_DEVIATIONS)
+    return search_features(train_offers(spark, data_dir)).selectExpr(ID, SEARCH, *MEDIAN_DEVIATIONS)
 
 
 def carrier_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +83,6 @@ def carrier_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated cut points that divide each continuous price and time feature into 256 equally full bins."""
-    return equal_frequency_cuts(_compared_offers(spark, data_dir), CONTINUOUS_FEATURES)
+    own = {"totalPrice": "totalPrice", "taxes": "taxes", "total_duration": single.RAW_TRIP_MINUTES}
+    compared = search_features(train_offers(spark, data_dir), own)
+    return equal_frequency_cuts(FeatureVectors.of(compared, [*own, "price_pct_rank", *MEDIAN_DEVIATIONS]))

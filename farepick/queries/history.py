@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farepick.functions.sql import array_of, extend
 from farepick.operators import entity_stats as stats
 from farepick.operators.bookings import find_anchored_bookings, find_bookings
 from farepick.operators.history import booking_history, for_all_searches
 from farepick.operators.sketched_history import sketched_history
 from farepick.operators.skew import settle
-from farepick.plans.prepare import fit_state
-from farepick.queries.tables import new_settings, statistic_arrays, train_offers, unseen_offers
+from farepick.queries.tables import fitter_for_saved_codes, statistic_arrays, train_offers, unseen_offers
 from farepick.schema import COMPANY, ENTITIES, ID, MEASURES, PROFILE, SEARCH, Entity
 from farepick.sources.outputs import save_table
 from farepick.sources.workspace import new_folder
@@ -24,7 +24,7 @@ def _history(offers: DataFrame, entity: Entity) -> DataFrame:
 def _saved_stats(offers: DataFrame, entity: Entity) -> DataFrame:
     fitted = stats.entity_stats(settle(find_bookings(offers)), entity)
     saved = save_table(fitted, new_folder(offers.sparkSession, f"{entity.name}-stats"))
-    return saved.selectExpr(entity.key, *statistic_arrays(entity, entity.features))
+    return extend(saved, {entity.packed: array_of(entity.features)}).selectExpr(entity.key, *statistic_arrays(entity))
 
 
 def chosen_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def approx_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search and measure: the count of the company's earlier bookings, and their quartiles to within 2% in rank."""
     offers = train_offers(spark, data_dir)
     history = sketched_history(settle(find_anchored_bookings(offers)), COMPANY)
-    values = stats.unpacked_features(COMPANY)
+    values = {name: f"get({COMPANY.packed}, {place})" for place, name in enumerate(COMPANY.features)}
     counts, quartiles = [], []
     for measure in MEASURES:
         count, *three = (values[COMPANY.feature(measure, name)] for name in ("count", "q25", "median", "q75"))
@@ -77,9 +77,8 @@ def profile_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give unseen offers the saved statistics of their traveller and company, and the traveller's search count."""
-    settings = new_settings(spark, data_dir, "lookup", saved_model=True)
-    state = fit_state(train_offers(spark, data_dir), settings, keep_vocabulary=True).state
+    state = fitter_for_saved_codes(train_offers(spark, data_dir), data_dir).fit_for_scoring()
     offers = unseen_offers(spark, data_dir).select(ID, SEARCH, PROFILE.key, COMPANY.key)
-    found = stats.lookup_entity_stats(offers, state.profile_stats, state.company_stats, state.search_counts)
-    of_profile, of_company = (statistic_arrays(e, list(stats.unpacked_features(e).values())) for e in ENTITIES)
-    return found.selectExpr(ID, SEARCH, *of_profile, *of_company, "ranker_count")
+    found = stats.lookup_entity_stats(offers, state.profile_stats, state.company_stats, state.encodings.search_counts)
+    found = extend(found, {entity.packed: f"coalesce({entity.packed}, {stats.NO_STATISTICS})" for entity in ENTITIES})
+    return found.selectExpr(ID, SEARCH, *statistic_arrays(PROFILE), *statistic_arrays(COMPANY), "ranker_count")

@@ -55,6 +55,11 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_sides(train_offers(spark, data_dir))
 
 
+def holdout_split_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the export after exactly 80% of its rows, even through a search, to reproduce runs that were split so."""
+    return label_sides(train_offers(spark, data_dir), whole_searches=False)
+
+
 def min_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers of the searches that are large enough to count in the quality measures."""
     return keep_large_searches(train_offers(spark, data_dir).select(ID, SEARCH, LABEL))

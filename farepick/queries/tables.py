@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farepick.functions.sql import array_of, quoted
 from farepick.learning.ensemble import Ensemble
 from farepick.operators.feature_table import feature_names
+from farepick.operators.skew import Skew
+from farepick.operators.vectors import FeatureVectors, as_doubles
+from farepick.plans.prepare import Fitter
 from farepick.plans.settings import Settings
 from farepick.schema import CATEGORICAL_COLUMNS, MEASURES, SEGMENT_ATTRIBUTES, STATISTICS, Entity, segment_columns
 from farepick.sources import inputs
@@ -71,6 +74,12 @@ def new_settings(spark: SparkSession, data_dir: str, job: str, saved_model: bool
     return Settings.load(spark, f"{folder}/settings.json")
 
 
+def fitter_for_saved_codes(offers: DataFrame, data_dir: str, skew: Skew | None = None) -> Fitter:
+    """Fit on labelled offers, but keep the data folder's code list."""
+    settings = new_settings(offers.sparkSession, data_dir, "statistics", saved_model=True)
+    return Fitter(offers, settings, keep_vocabulary=True, skew=skew)
+
+
 def with_segment_arrays(offers: DataFrame) -> DataFrame:
     """Fold the 96 flight columns into one array of eight per attribute, in the place of the first flight's column."""
     arrays = {
@@ -80,20 +89,26 @@ def with_segment_arrays(offers: DataFrame) -> DataFrame:
     return offers.selectExpr(*(arrays.get(name, quoted(name)) for name in offers.columns if name not in folded))
 
 
-def with_feature_arrays(table: DataFrame) -> DataFrame:
-    """Fold a feature table's features, in name order, into ``other_features`` and ``categorical_features``."""
+def with_feature_arrays(vectors: FeatureVectors) -> DataFrame:
+    """The keys, and the features in name order as ``other_features`` and ``categorical_features``."""
+    others = vectors.filled_array([name for name in vectors.names if name not in CATEGORICAL_COLUMNS])
+    codes = f"CAST({vectors.filled_array(sorted(CATEGORICAL_COLUMNS))} AS ARRAY<INT>)"
+    return vectors.rows.selectExpr(*vectors.keys, f"{others} AS other_features", f"{codes} AS categorical_features")
+
+
+def stored_with_feature_arrays(table: DataFrame) -> DataFrame:
+    """``with_feature_arrays`` for a stored table, whose values are returned just as they were written."""
     features = feature_names(table)
     keys = [name for name in table.columns if name not in features]
-    others = array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in features if name not in CATEGORICAL_COLUMNS)
+    others = as_doubles(name for name in features if name not in CATEGORICAL_COLUMNS)
     codes = array_of(sorted(CATEGORICAL_COLUMNS))
     return table.selectExpr(*keys, f"{others} AS other_features", f"{codes} AS categorical_features")
 
 
-def statistic_arrays(entity: Entity, values: Sequence[str] | None = None) -> list[str]:
-    """Select expressions for one array of statistics per measure, from ``values`` or else from ``entity.packed``."""
+def statistic_arrays(entity: Entity) -> list[str]:
+    """Select one array of statistics per measure from ``entity.packed``."""
     width = len(STATISTICS)
-    arrays = (
-        array_of(values[start : start + width]) if values else f"slice({entity.packed}, {start + 1}, {width})"
-        for start in range(0, len(entity.features), width)
-    )
-    return [f"{array} AS {measure}_{entity.suffix}" for measure, array in zip(MEASURES, arrays)]
+    return [
+        f"slice({entity.packed}, {number * width + 1}, {width}) AS {measure}_{entity.suffix}"
+        for number, measure in enumerate(MEASURES)
+    ]

@@ -25,22 +25,30 @@ STATISTICS_TABLES = {
 }
 
 
-class FittedState(NamedTuple):
-    """The fitted statistics and the code list, each a table that may grow with the data."""
+class Encodings(NamedTuple):
+    """The fitted tables that both training and scoring look offers up in."""
 
-    profile_stats: DataFrame
-    company_stats: DataFrame
     search_counts: DataFrame
     carrier_rates: DataFrame
     vocabulary: DataFrame
 
 
+class FittedState(NamedTuple):
+    """All that scoring needs beside the models. Every table may grow with the data."""
+
+    profile_stats: DataFrame
+    company_stats: DataFrame
+    encodings: Encodings
+
+
 def load_state(spark: SparkSession, statistics_folder: str, vocabulary_path: str) -> FittedState:
     """Load saved statistics and a saved code list."""
-    tables = {}
-    for name, declared in STATISTICS_TABLES.items():
+
+    def load(name: str) -> DataFrame:
         path = f"{statistics_folder}/{name}"
         if not count_matches(spark, f"{path}/part-*"):
             raise FileNotFoundError(f"{path} is missing or was not written to the end; run the preparation again")
-        tables[name] = spark.read.schema(declared).parquet(path)
-    return FittedState(**tables, vocabulary=read_vocabulary(spark, vocabulary_path))
+        return spark.read.schema(STATISTICS_TABLES[name]).parquet(path)
+
+    encodings = Encodings(load("search_counts"), load("carrier_rates"), read_vocabulary(spark, vocabulary_path))
+    return FittedState(load("profile_stats"), load("company_stats"), encodings)

@@ -16,11 +16,14 @@ def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier output; choose another path")
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write zstd Parquet and return the table as loaded again."""
+def save_table(rows: DataFrame, path: str, dictionaries: bool = True) -> DataFrame:
+    """Write zstd Parquet and return the table as loaded again.
+
+    Hundreds of numeric columns are written much faster without ``dictionaries``, and zstd still finds their repeats.
+    """
     spark = rows.sparkSession
     _refuse_foreign_files(spark, path)
-    rows.write.parquet(path, mode="overwrite", compression="zstd")
+    rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path, mode="overwrite", compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
