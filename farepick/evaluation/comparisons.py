@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from farepick.evaluation.breakdowns import CHEAPEST_FIRST
 from farepick.evaluation.metrics import HIT_RATE, SEARCH_COUNTS, booked_ranks, count_hits
 from farepick.functions.parsing import rounded_hour
-from farepick.functions.sql import aggregate, array_of, extend, stack, sum_of
+from farepick.functions.sql import aggregate, array_of, extend, small_table, stack, sum_of
 from farepick.operators.offer_features import add_itinerary_features
 from farepick.operators.ranking import SHORTLIST, top_k
 from farepick.operators.reranking import OUTBOUND_HOURS, Penalty, apply_penalties, hour_penalty
 from farepick.operators.skew import Skew, settle
-from farepick.schema import ID, LABEL, SCORE, SEARCH
+from farepick.schema import DOUBLE, ID, INT, LABEL, LONG, SCORE, SEARCH
 
 # Simple orderings as scores; a constant leaves the order to ``Id``.
 BASELINES = {"listed": "0", "cheapest": CHEAPEST_FIRST, "fastest": "-total_duration", "fewest_flights": "-l0_seg"}
@@ -45,12 +45,15 @@ def member_hit_rates(scored: DataFrame, members: Sequence[str], skew: Skew | Non
 def greedy_selection(scored: DataFrame, members: Sequence[str]) -> DataFrame:
     """Order the members by adding, at each step, the one that gives the most hits. One pass tries all candidates."""
     skew, chosen, steps = Skew(scored), [], []
-    while unused := [no for no in range(len(members)) if no not in chosen]:
-        trials = {f"with_{no}": sum_of([members[used] for used in [*chosen, no]]) for no in unused}
+    for step_no in range(1, len(members) + 1):
+        # Chosen members are tried again and ignored, so that all passes share one compiled plan.
+        so_far = [members[no] for no in chosen]
+        trials = {f"with_{no}": sum_of([*so_far, member]) for no, member in enumerate(members)}
         n_searches, *hits = count_hits(scored, trials, skew=skew).first()
-        chosen.append(unused[hits.index(max(hits))])
-        steps.append((len(chosen), chosen[-1], max(hits), max(hits) / n_searches if n_searches else None))
-    return scored.sparkSession.createDataFrame(steps, "step_no int, member_no int, n_hits bigint, hit_rate double")
+        best = max((no for no in range(len(members)) if no not in chosen), key=lambda no: hits[no])
+        chosen.append(best)
+        steps.append((step_no, best, hits[best], hits[best] / n_searches if n_searches else None))
+    return small_table(scored.sparkSession, steps, {"step_no": INT, "member_no": INT, "n_hits": LONG, "hit_rate": DOUBLE})
 
 
 def compare_rankers(live: DataFrame, trial: DataFrame) -> DataFrame:

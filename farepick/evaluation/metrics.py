@@ -12,12 +12,12 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from farepick.functions.sql import aggregate, extend, named
+from farepick.functions.sql import aggregate, extend, named, small_table
 from farepick.operators.draws import DEFAULT_SEED
 from farepick.operators.ranking import SHORTLIST, top_k
 from farepick.operators.search_features import SMALL_SEARCH
 from farepick.operators.skew import Skew, with_group_aggregates
-from farepick.schema import ID, LABEL, SCORE, SEARCH
+from farepick.schema import DOUBLE, ID, LABEL, LONG, SCORE, SEARCH
 
 CURVE_DEPTH = 20
 HIT_RATE = {"hit_rate": "try_divide(n_hits, n_searches)"}
@@ -87,8 +87,8 @@ def hit_rate_interval(
     if n_searches:
         resampled = np.random.default_rng(seed).binomial(n_searches, rate, n_resamples) / n_searches
         ends = np.quantile(resampled, [(1 - confidence) / 2, (1 + confidence) / 2]).tolist()
-    columns = "n_searches bigint, hit_rate double, rate_low double, rate_high double"
-    return scored.sparkSession.createDataFrame([(n_searches, rate, *ends)], columns)
+    columns = {"n_searches": LONG, "hit_rate": DOUBLE, "rate_low": DOUBLE, "rate_high": DOUBLE}
+    return small_table(scored.sparkSession, [(n_searches, rate, *ends)], columns)
 
 
 def ndcg(scored: DataFrame, k: int = SHORTLIST, by: Sequence[str] = (), labels: DataFrame | None = None) -> DataFrame:

@@ -40,7 +40,8 @@ def minutes_of(text: str) -> str:
         total = f"try_add({total}, try_multiply({number}, {minutes}L))"
     # Nearly all durations are plain HH:MM:SS, which one match settles.
     plain = f"CAST(substr({text}, 1, 2) AS INT) * 60L + CAST(substr({text}, 4, 2) AS INT)"
-    return rf"IF({text} RLIKE r'^\d\d:\d\d:', {plain}, coalesce({total}, 0L))"
+    is_plain = rf"{text} RLIKE r'^\d\d:\d\d:'"
+    return f"CASE WHEN {text} IS NULL THEN 0L WHEN {is_plain} THEN {plain} ELSE coalesce({total}, 0L) END"
 
 
 def rounded_hour(hour: str, step: int) -> str:

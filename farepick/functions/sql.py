@@ -9,8 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from farepick.schema import struct_of
 
 
 def quoted(name: str) -> str:
@@ -72,3 +77,10 @@ def stack(rows: DataFrame, values: Mapping[str, str], name: str, value: str, kee
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames that have the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: Mapping[str, DataType]) -> DataFrame:
+    """A few rows of results as a table that is part of the plan, so reading it starts no Python task."""
+    schema = struct_of(columns)
+    table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

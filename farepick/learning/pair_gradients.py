@@ -2,35 +2,135 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from farepick.functions.batches import list_column
 from farepick.functions.sql import aggregate, extend
 from farepick.operators.ordering import number_rows
-from farepick.operators.skew import Skew, settle, with_group_aggregates
+from farepick.operators.skew import Skew, group_limit, settle, window_aggregates
 from farepick.schema import ID, LABEL, SCORE, SEARCH
 
 GRADIENTS = ("pull", "curvature", "ndcg_pull", "ndcg_curvature")
 
+# Up to this many bookings in a search, its pairs are few enough to list.
+MAX_PAIRED_BOOKINGS = 16
+
+_MAX_BLOCK_ROWS = 20_000
+_N_TERMS = 20
 
-def pair_gradients(scored: DataFrame, skew: Skew | None = None) -> DataFrame:
+
+def pair_gradients(scored: DataFrame, max_paired_bookings: int = MAX_PAIRED_BOOKINGS) -> DataFrame:
     """Per offer, the pull and curvature of the pairwise loss, plain and NDCG-weighted.
 
-    Each unbooked offer is paired only with the bookings of its search, nearly always one. Pairs are summed in the
-    task that makes them and are never shuffled.
+    The work is linear in the offers. Nearly every search has one booking, which is simply joined to its other offers.
+    For a search with many, the same sums are found without forming any pair.
     """
-    skew = skew or Skew(scored)
+    skew, many_bookings = Skew(scored), Skew(scored.where(f"{LABEL} = 1"), max_paired_bookings)
     ranked = number_rows(scored.select(ID, SEARCH, LABEL, SCORE), SEARCH, [f"-{SCORE}", ID], "place", skew)
     ranked = settle(extend(ranked, {"discount": "1 / log2(place + 2)"}))
+    return many_bookings.route(ranked, SEARCH, lambda part: _sum_pairs(part, skew), _sum_series)
+
 
-    bookings = number_rows(ranked.where(f"{LABEL} = 1"), SEARCH, [ID], "ideal_place", skew)
-    bookings = with_group_aggregates(bookings, [SEARCH], {"ideal": "sum(1 / log2(ideal_place + 2))"}, skew)
+def _sum_pairs(ranked: DataFrame, skew: Skew) -> DataFrame:
+    ideal_rank = f"row_number() OVER (PARTITION BY {SEARCH} ORDER BY {ID})"
+    bookings = extend(ranked.where(f"{LABEL} = 1"), {"ideal_rank": ideal_rank})
+    bookings = window_aggregates(bookings, [SEARCH], {"ideal": "sum(1 / log2(ideal_rank + 1))"})
     bookings = bookings.selectExpr(SEARCH, f"struct({ID}, {SCORE}, discount, ideal) AS booking")
-    pairs = extend(
-        skew.join(ranked.where(f"{LABEL} != 1"), bookings, SEARCH, "inner"),
-        {"rho": f"1 / (1 + exp(booking.{SCORE} - {SCORE}))", "weight": "abs(booking.discount - discount) / booking.ideal"},
+    terms = skew.join(ranked.where(f"{LABEL} != 1"), bookings, SEARCH, "inner").selectExpr(
+        SEARCH,
+        f"1 / (1 + exp(booking.{SCORE} - {SCORE})) AS rho",
+        "abs(booking.discount - discount) / booking.ideal AS weight",
+        f"inline(array(struct(booking.{ID}, 1 AS sign), struct({ID}, -1 AS sign)))",
     )
-    sides = f"inline(array(struct(booking.{ID}, 1 AS sign), struct({ID}, -1 AS sign)))"
-    terms = pairs.selectExpr(SEARCH, "rho", "weight", sides)
-    unpaired = scored.selectExpr(SEARCH, "0D AS rho", "0D AS weight", ID, "1 AS sign")
+    unpaired = ranked.selectExpr(SEARCH, "0D AS rho", "0D AS weight", ID, "1 AS sign")
     sums = ("sign * rho", "rho * (1 - rho)", "sign * rho * weight", "rho * (1 - rho) * weight")
     return aggregate(terms.unionByName(unpaired), [ID, SEARCH], {n: f"sum({sql})" for n, sql in zip(GRADIENTS, sums)})
+
+
+def _sum_series(ranked: DataFrame) -> DataFrame:
+    """The sums over all pairs of a search, from running sums in rank order.
+
+    For a gap ``x >= 0`` between two scores, ``1 / (1 + exp(x))`` equals a short series in ``exp(-k * x)`` to double
+    precision. Each term is a product of one factor per offer, so its sum over the offers above or below is a running
+    sum. A search is cut into blocks; each is summarised, told the totals above and below it, and finished on its own.
+    """
+    block_rows = min(_MAX_BLOCK_ROWS, group_limit(ranked.sparkSession))
+    blocks = extend(ranked, {"block": f"place div {block_rows}"}).groupBy(SEARCH, "block")
+    summaries = blocks.applyInArrow(_summarise, "search string, number bigint, n_booked bigint, logs array<double>")
+    contexts = summaries.groupBy("search").applyInArrow(
+        _surroundings, "search string, number bigint, ideal double, logs array<double>"
+    )
+    result = f"{ID} bigint, {SEARCH} string, {', '.join(f'{name} double' for name in GRADIENTS)}"
+    return blocks.cogroup(contexts.groupBy("search", "number")).applyInArrow(_finish, result)
+
+
+def _log_factors(block: pa.Table) -> np.ndarray:
+    """The logarithm of what each offer adds to the running sums; sums of these never overflow.
+
+    The axes are: the offer, seen from below or from above, unbooked or booked, plain or times its discount, and k.
+    """
+    scores, discounts, labels = (block[name].to_numpy() for name in (SCORE, "discount", LABEL))
+    powers = np.multiply.outer(np.column_stack([-scores, scores]), np.arange(_N_TERMS + 1))
+    of_kind = np.where(np.equal.outer(labels == 1, [False, True]), 0.0, -np.inf)
+    weighted = np.multiply.outer(np.log(discounts), [0, 1])
+    return powers[:, :, None, None, :] + of_kind[:, None, :, None, None] + weighted[:, None, None, :, None]
+
+
+def _above_and_below(logs: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """For each row, the log sums of the rows above it and of those below it, each starting from ``outside``."""
+    above = np.logaddexp.accumulate(np.concatenate([outside[None, 0], logs[:-1, 0]]))
+    below = np.logaddexp.accumulate(np.concatenate([outside[None, 1], logs[:0:-1, 1]]))[::-1]
+    return np.stack([above, below], axis=1)
+
+
+def _stored_logs(table: pa.Table) -> np.ndarray:
+    return table["logs"].combine_chunks().flatten().to_numpy().reshape(-1, 2, 2, 2, _N_TERMS + 1)
+
+
+def _summarise(block: pa.Table) -> pa.Table:
+    logs = list_column(np.logaddexp.reduce(_log_factors(block)).reshape(1, -1))
+    n_booked = np.count_nonzero(block[LABEL].to_numpy() == 1)
+    return pa.table({"search": block[SEARCH][:1], "number": block["block"][:1], "n_booked": [n_booked], "logs": logs})
+
+
+def _surroundings(summaries: pa.Table) -> pa.Table:
+    summaries = summaries.sort_by("number")
+    logs, n_booked = _stored_logs(summaries), summaries["n_booked"].to_numpy()
+    around = _above_and_below(logs, np.full_like(logs[0], -np.inf)).reshape(len(logs), -1)
+    ideal = sum(np.sum(1 / np.log2(np.arange(stop - n, stop) + 2)) for n, stop in zip(n_booked, np.cumsum(n_booked)))
+    keys = {name: summaries[name] for name in ("search", "number")}
+    return pa.table({**keys, "ideal": np.full(len(logs), ideal), "logs": list_column(around)})
+
+
+def _finish(block: pa.Table, context: pa.Table) -> pa.Table:
+    block = block.sort_by("place")
+    booked, discounts = block[LABEL].to_numpy() == 1, block["discount"].to_numpy()
+    logs = _above_and_below(_log_factors(block), _stored_logs(context)[0])
+    powers = np.multiply.outer(block[SCORE].to_numpy(), np.arange(_N_TERMS + 1))[:, None]
+    opposite = logs[np.arange(len(booked)), :, np.where(booked, 0, 1)]
+    above, below = np.exp(opposite[:, 0] + powers), np.exp(opposite[:, 1] - powers)
+
+    own, ideal = discounts[:, None], context["ideal"][0].as_py()
+    plain = above[:, 0], below[:, 0]
+    weighted = (above[:, 1] - own * above[:, 0]) / ideal, (own * below[:, 0] - below[:, 1]) / ideal
+    series, sums = _series(), []
+    for higher, lower in (plain, weighted):
+        # In a pair that is the wrong way round, rho is one minus the series.
+        wrong, right = np.where(booked[:, None], (higher, lower), (lower, higher))
+        sums.append(np.where(booked, 1, -1) * (wrong[:, 0] + (right - wrong) @ series))
+        sums.append((higher + lower) @ (series * np.arange(_N_TERMS + 1)))
+    return pa.table({ID: block[ID], SEARCH: block[SEARCH], **dict(zip(GRADIENTS, sums))})
+
+
+def _series() -> np.ndarray:
+    """The coefficients of ``y / (1 + y) = y - y**2 + ...``, tapered so that few terms suffice on all of [0, 1].
+
+    The taper is from Cohen, Rodriguez Villegas and Zagier, "Convergence Acceleration of Alternating Series" (2000).
+    """
+    n = _N_TERMS
+    tails = np.cumsum([n * math.comb(n + m, 2 * m) * 4**m // (n + m) for m in range(n, -1, -1)])[::-1]
+    return np.append(0.0, (-1.0) ** np.arange(n) * tails[1:] / tails[0])

@@ -5,12 +5,12 @@ Flags are 0 or 1, and null where their input leaves the answer unknown.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from farepick.functions.parsing import hour_of, minutes_of, wall_clock, weekday_of
-from farepick.functions.sql import count_present, extend, flag, is_one_of
+from farepick.functions.sql import array_of, count_present, extend, flag, is_one_of
 from farepick.schema import DURATIONS, FIRST_CARRIERS, LEG_TIMES, LEGS, segment_columns
 
 # The busiest routes, the largest carriers, and the morning and evening hours that business travellers prefer.
@@ -72,16 +72,20 @@ def _available(offers: DataFrame, columns: Iterable[str]) -> list[str]:
     return [column for column in columns if column in present]
 
 
+def _parsed(columns: Sequence[str], parse: Callable[[str], str]) -> str:
+    """An array of parsed texts. Stated once for all columns, the parser keeps plans and generated code small."""
+    return f"transform(CAST({array_of(columns)} AS ARRAY<STRING>), text -> {parse('text')})"
+
+
 def add_time_features(offers: DataFrame) -> DataFrame:
     """Add hour, weekday and a business-hours flag for each departure and arrival time that the input has."""
-    parsed = {column: f"_{column}" for column in _available(offers, LEG_TIMES)}
-    features = {}
-    for column, time in parsed.items():
+    columns, features = _available(offers, LEG_TIMES), {}
+    for place, column in enumerate(columns):
+        time = f"get(_times, {place})"
         features[f"{column}_hour"] = hour_of(time)
         features[f"{column}_weekday"] = weekday_of(time)
-        features[f"{column}_business_time"] = flag(f"{hour_of(time)} IN {BUSINESS_HOURS}")
-    offers = extend(offers, {time: wall_clock(column) for column, time in parsed.items()})
-    return extend(offers, features).drop(*parsed.values())
+        features[f"{column}_business_time"] = flag(f"array_contains({array_of(BUSINESS_HOURS)}, {hour_of(time)})")
+    return extend(extend(offers, {"_times": _parsed(columns, wall_clock)}), features).drop("_times")
 
 
 def flight_count(offers: DataFrame, attribute: str, legs: Iterable[int] = LEGS) -> str:
@@ -95,10 +99,12 @@ def add_itinerary_features(offers: DataFrame, count_filled_durations: bool = Fal
     A flight counts if its duration text is not null. ``count_filled_durations`` counts after null durations have
     become 0 instead, so that no trip is direct. It is there for models that were trained on such counts.
     """
-    parsed = {column: minutes_of(column) for column in _available(offers, DURATIONS)}
+    durations = _available(offers, DURATIONS)
+    minutes = {column: f"get(_minutes, {place})" for place, column in enumerate(durations)}
     counts = {"l0_seg": flight_count(offers, "marketingCarrier_code")}
     counts |= {f"n_segments_leg{leg}": flight_count(offers, "duration", [leg]) for leg in LEGS}
-    counted = extend(extend(offers, parsed), counts) if count_filled_durations else extend(offers, parsed | counts)
+    parsed = extend(offers, {"_minutes": _parsed(durations, minutes_of)})
+    counted = extend(extend(parsed, minutes), counts) if count_filled_durations else extend(parsed, minutes | counts)
 
     one_way = "(legs1_duration = 0 OR legs1_segments0_departureFrom_airport_iata IS NULL)"
     direct_return = f"n_segments_leg1 = 1 AND NOT {one_way}"
@@ -111,7 +117,7 @@ def add_itinerary_features(offers: DataFrame, count_filled_durations: bool = Fal
         "is_direct_leg1": flag(direct_return),
         "both_direct": flag(f"n_segments_leg0 = 1 AND {direct_return}"),
     }
-    return extend(counted, trip)
+    return extend(counted, trip).drop("_minutes")
 
 
 def add_price_features(offers: DataFrame) -> DataFrame:

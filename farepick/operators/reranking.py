@@ -11,6 +11,7 @@ from farepick.functions.parsing import DEFAULT_HOUR, hour_of, rounded_hour, wall
 from farepick.functions.sql import extend
 from farepick.operators.skew import Skew, spread_aggregates, window_aggregates
 from farepick.schema import ID, SCORE, SEARCH
+from farepick.sources.workspace import materialize
 
 OUTBOUND_HOURS = ("legs0_departureAt_hour", "legs0_arrivalAt_hour")
 HOUR_PENALTY = 0.1
@@ -44,7 +45,7 @@ def apply_penalties(scored: DataFrame, penalties: Sequence[Penalty], skew: Skew
         scored,
         SEARCH,
         ordinary=lambda part: passes(part, window_aggregates),
-        oversized=lambda part: passes(part, spread_aggregates),
+        oversized=lambda part: materialize(passes(materialize(part), spread_aggregates)),
     )
 
 

@@ -76,19 +76,20 @@ def _compare_in_windows(rows: DataFrame) -> DataFrame:
 
 def _compare_by_counting(rows: DataFrame) -> DataFrame:
     """The same columns for searches of any size: ranks and medians follow from the counts of distinct values."""
-    values = stack(rows, {name: f"_{name}" for name in _COMPARED}, "compared", "value", keep=[SEARCH])
+    compared = materialize(rows.select(ID, SEARCH, "_flights", "_direct_price", *(f"_{name}" for name in _COMPARED)))
+    values = stack(compared, {name: f"_{name}" for name in _COMPARED}, "compared", "value", keep=[SEARCH])
     counts = materialize(value_counts(values, [SEARCH, "compared"]))
     medians = aggregate(counts, [SEARCH, "compared"], {"median": quartiles("n_values", counted_value_at)["median"]})
     medians = aggregate(
         medians, [SEARCH], {f"_{name}_median": f"max(IF(compared = '{name}', median, NULL))" for name in _COMPARED}
     )
-    summary = aggregate(rows, [SEARCH], _SUMMARIES["price"] | _SUMMARIES["duration"]).join(medians, SEARCH)
-    result = spread_join(rows, summary, [SEARCH])
+    summary = aggregate(compared, [SEARCH], _SUMMARIES["price"] | _SUMMARIES["duration"]).join(medians, SEARCH)
+    rows = spread_join(rows, summary, [SEARCH], keys_from=compared)
     for name in _COMPARED:
         ranks = counts.where(f"compared = '{name}' AND n > 0")
         ranks = ranks.selectExpr(SEARCH, f"value AS _{name}", f"n_before + (n + 1) / 2 AS {name}_rank")
-        result = spread_join(result, ranks, [SEARCH, f"_{name}"], keys_from=rows)
-    return result
+        rows = spread_join(rows, ranks, [SEARCH, f"_{name}"], keys_from=compared)
+    return rows
 
 
 def keep_large_searches(offers: DataFrame, more_than: int = SMALL_SEARCH, skew: Skew | None = None) -> DataFrame:

@@ -18,9 +18,9 @@ from farepick.schema import ID
 from farepick.sources.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.farepick.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 250_000
+DEFAULT_GROUP_LIMIT = 150_000
 
-_BYTES_PER_ROW, _BYTES_PER_VALUE = 4, 0.25
+_BYTES_PER_ROW, _BYTES_PER_VALUE = 8, 0.25
 _MAX_LISTED_KEYS = 2_000
 _SAMPLED_ROWS_AT_LIMIT = 200
 _SALT = "_salt"
@@ -33,12 +33,12 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
+def fits_one_task(rows: DataFrame, limit: int | None = None) -> bool:
     """Whether each source of ``rows`` takes no more space than ``group_limit`` well-compressed rows would.
 
     This goes by the sizes that the planner already knows, so it starts no job. An unknown size counts as large.
     """
-    limit, leaves = group_limit(rows.sparkSession), rows._jdf.queryExecution().analyzed().collectLeaves()
+    limit, leaves = limit or group_limit(rows.sparkSession), rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(place) for place in range(leaves.size()))
     return all(
         source.stats().sizeInBytes() <= limit * (_BYTES_PER_ROW + _BYTES_PER_VALUE * source.output().size())
@@ -61,23 +61,23 @@ class Skew:
     Build it on the raw input and hand it to later operators, so that they do not recompute their own input to look.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, limit: int | None = None):
         self._rows = rows
+        self._limit = limit or group_limit(rows.sparkSession)
         self._hot_values: dict[str, list] = {}
 
     @cached_property
     def _is_small(self) -> bool:
-        return fits_one_task(self._rows)
+        return fits_one_task(self._rows, self._limit)
 
     def hot_values(self, column: str) -> list:
-        """The values, null included, that have more rows than ``group_limit``; at most 2,000, the largest first."""
+        """The values, null included, that have more rows than the limit; at most 2,000, the largest first."""
         if self._is_small:
             return []
         if column not in self._hot_values:
-            limit = group_limit(self._rows.sparkSession)
-            share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+            share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / self._limit)
             sizes = self._rows.selectExpr(f"{quoted(column)} AS value").sample(share, seed=0).groupBy("value").count()
-            largest = sizes.where(f"count > {limit * share}").orderBy(F.desc("count")).limit(_MAX_LISTED_KEYS)
+            largest = sizes.where(f"count > {self._limit * share}").orderBy(F.desc("count")).limit(_MAX_LISTED_KEYS)
             self._hot_values[column] = [row.value for row in largest.collect()]
         return self._hot_values[column]
 
@@ -114,16 +114,19 @@ def spread_join(
 ) -> DataFrame:
     """Left-join a table with one row per key, whichever keys are oversized. Null keys match each other.
 
-    Every row is salted, and each table row is copied only to the salts that its key actually uses. ``keys_from``
-    may name a cheaper frame with the same keys and ``spread_by`` values, in which to look those salts up.
+    The table is stored and measured. If it is small it is broadcast. If not, every row is salted, and each table row
+    is copied only to the salts that its key actually uses. ``keys_from`` may name a cheaper frame with the same keys
+    and ``spread_by`` values, in which to look those salts up.
     """
-    salting = {
-        "_key": f"struct({', '.join(map(quoted, keys))})",
-        _SALT: f"pmod(hash({spread_by}), {_salt_count(rows.sparkSession)})",
-    }
-    used = (rows if keys_from is None else keys_from).select(*named(salting)).distinct()
-    copies = materialize(used.join(extend(table, {"_key": salting["_key"]}).drop(*keys), "_key"))
-    return extend(rows, salting).join(copies, list(salting), "left").drop(*salting)
+    matching = {"_key": f"struct({', '.join(map(quoted, keys))})"}
+    table = extend(materialize(table), matching).drop(*keys)
+    if fits_one_task(table) and table.count() <= group_limit(rows.sparkSession):
+        table = F.broadcast(table)
+    else:
+        matching[_SALT] = f"pmod(hash({spread_by}), {_salt_count(rows.sparkSession)})"
+        used = (rows if keys_from is None else keys_from).select(*named(matching)).distinct()
+        table = materialize(used.join(table, "_key"))
+    return extend(rows, matching).join(table, list(matching), "left").drop(*matching)
 
 
 def window_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:

@@ -85,9 +85,10 @@ SELECT Id, ranker_id, selected, requestDate, profileId, {_FEATURE_LISTS} FROM ({
 """
 
 PREPARE_VALIDATION = f"""
-WITH {HOLDOUT_SIDES}, vocabulary AS MATERIALIZED ({vocabulary_of("train_side")})
-SELECT Id, ranker_id, selected, {_FEATURE_LISTS}
-FROM ({scoring_table("valid_side", "train_side", "vocabulary")}) JOIN (SELECT Id, selected FROM valid_side) USING (Id)
+WITH {HOLDOUT_SIDES},
+     vocabulary AS MATERIALIZED ({vocabulary_of("train_side")}),
+     features AS MATERIALIZED ({scoring_table("valid_side", "train_side", "vocabulary")})
+SELECT Id, ranker_id, selected, {_FEATURE_LISTS} FROM features JOIN (SELECT Id, selected FROM valid_side) USING (Id)
 """
 
 PREPARE_SCORING = f"SELECT Id, ranker_id, {_FEATURE_LISTS} FROM ({SCORING_TABLE})"

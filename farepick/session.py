@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These only make jobs faster or quieter. Results are the same in any session.
+# No result depends on these. They make jobs faster and quieter, and exports with nanosecond times readable.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves a path, and the path as that file system wants it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -45,6 +45,18 @@ def version_of(spark: SparkSession, path: str) -> list[int]:
     return [summary.getLength(), summary.getFileCount(), file_system.getFileStatus(location).getModificationTime()]
 
 
+def parquet_footer(spark: SparkSession, path: str) -> bytes:
+    """The end of a Parquet file that describes it: its metadata, the length of that, and the closing marker."""
+    file_system, location = locate(spark, path)
+    size, stream = file_system.getFileStatus(location).getLen(), file_system.open(location)
+    try:
+        stream.seek(size - 8)
+        stream.seek(max(size - 8 - int.from_bytes(stream.readNBytes(4), "little"), 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = True) -> None:
     """Write a small file, creating its folder. Without ``replace``, an existing file is an error."""
     file_system, location = locate(spark, path)

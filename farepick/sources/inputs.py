@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Collection
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from farepick import schema
 from farepick.functions.sql import extend
-from farepick.sources.files import is_file
+from farepick.sources.files import count_matches, is_file, list_names, parquet_footer
 
 # Offer columns that are never features themselves, so an export may leave them out.
 OPTIONAL_OFFER_COLUMNS = frozenset(
@@ -22,6 +25,10 @@ OPTIONAL_OFFER_COLUMNS = frozenset(
     ]
 )
 
+_FEW_FILES = 16
+# The stored types that Arrow and Spark are known to read alike.
+_PLAIN_TYPES = {pa.bool_(), pa.int32(), pa.int64(), pa.float32(), pa.float64(), pa.string(), pa.timestamp("us")}
+
 
 class SchemaError(ValueError):
     """An input lacks a required column or holds a column of the wrong type."""
@@ -43,12 +50,44 @@ def check_schema(found: StructType, declared: StructType, source: str, optional:
 
 
 def read_checked(spark: SparkSession, path: str, declared: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Read Parquet after checking the footers of all its files. Undeclared columns are kept."""
-    rows = spark.read.parquet(path, mergeSchema=True)
+    """Read Parquet after checking its schema. Undeclared columns are kept.
+
+    A few files are checked one by one, which needs no Spark job. The footers of a larger table are merged by one.
+    """
+    found = {file: _schema_of_file(spark, file) for file in _few_files(spark, path)}
+    for file, of_file in found.items():
+        check_schema(from_arrow_schema(of_file, prefer_timestamp_ntz=True), declared, file, optional)
+    first = next(iter(found.values()), None)
+    if first is not None and all(other == first for other in found.values()) and set(first.types) <= _PLAIN_TYPES:
+        return spark.read.schema(from_arrow_schema(first, prefer_timestamp_ntz=True)).parquet(path)
+    rows = _restore_nanosecond_times(spark.read.parquet(path, mergeSchema=True), declared)
     check_schema(rows.schema, declared, path, optional)
     return rows
 
 
+def _schema_of_file(spark: SparkSession, file: str) -> pa.Schema:
+    return pq.read_schema(pa.BufferReader(parquet_footer(spark, file)))
+
+
+def _restore_nanosecond_times(rows: DataFrame, declared: StructType) -> DataFrame:
+    """Spark reads times that are stored in nanoseconds only as numbers, and only if the session allows it."""
+    times = {field.name for field in declared if field.dataType == schema.WALL_CLOCK}
+    numbers = [field.name for field in rows.schema if field.name in times and field.dataType == schema.LONG]
+    if not numbers:
+        return rows
+    stored = _schema_of_file(rows.sparkSession, rows.inputFiles()[0])
+    as_time = "timestampadd(MICROSECOND, {} div 1000, TIMESTAMP_NTZ'1970-01-01')"
+    return extend(rows, {name: as_time.format(name) for name in numbers if stored.field(name).type == pa.timestamp("ns")})
+
+
+def _few_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a table, or none if they are many or lie in subfolders."""
+    if is_file(spark, path):
+        return [path]
+    names = list_names(spark, f"{path}/[!._]*") if count_matches(spark, f"{path}/[!._]*") <= _FEW_FILES else []
+    return [f"{path}/{name}" for name in names] if all(name.endswith(".parquet") for name in names) else []
+
+
 def read_offers(spark: SparkSession, path: str, optional: Collection[str] = OPTIONAL_OFFER_COLUMNS) -> DataFrame:
     """Read labelled offers, without the row label that the export leaves behind."""
     return read_checked(spark, path, schema.LABELLED_OFFERS, optional).drop(schema.EXPORT_ROW_LABEL)

@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from farepick.plans.settings import Settings
@@ -15,7 +16,7 @@ from farepick.sources.inputs import SchemaError, read_offers, read_unlabelled_of
 from farepick.sources.keyed_table import KeyedTable
 from farepick.sources.outputs import save_ranking, save_table
 from farepick.sources.workspace import materialize, shared_root
-from tests.rows import frame, values, write_table
+from tests.rows import arrow_table, frame, values, write_table
 
 OFFER_TYPES = {field.name: field.dataType for field in LABELLED_OFFERS}
 
@@ -31,6 +32,28 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_offers(spark, write_table(tmp_path / "offers.parquet", [{}], struct_of(columns)))
 
 
+def test_a_column_that_one_file_lacks_is_noticed(spark, tmp_path):
+    write_table(tmp_path / "first.parquet", [{}])
+    write_table(tmp_path / "second.parquet", [{}], UNLABELLED_OFFERS)
+    with pytest.raises(SchemaError, match="second.parquet: required column selected is missing"):
+        read_offers(spark, str(tmp_path))
+
+
+def test_a_partitioned_table_is_checked_as_a_whole(spark, tmp_path):
+    write_table(tmp_path / "month=3" / "offers.parquet", [{}], UNLABELLED_OFFERS)
+    assert values(read_unlabelled_offers(spark, str(tmp_path)), "month") == [3]
+    with pytest.raises(SchemaError, match="selected"):
+        read_offers(spark, str(tmp_path))
+
+
+def test_request_times_may_be_stored_in_nanoseconds(spark, tmp_path):
+    requested = datetime(2024, 3, 10, 2, 30, 0, 123456)
+    table = arrow_table([{"requestDate": requested}, {}], LABELLED_OFFERS)
+    table = table.drop_columns("requestDate").append_column("requestDate", table["requestDate"].cast("timestamp[ns]"))
+    pq.write_table(table, tmp_path / "offers.parquet")
+    assert values(read_offers(spark, str(tmp_path)), "requestDate") == [requested, None]
+
+
 def test_unlabelled_offers_keep_their_wall_clock_time(spark, tmp_path):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 123456)
     path = write_table(tmp_path / "offers.parquet", [{"requestDate": skipped_hour}], UNLABELLED_OFFERS)
