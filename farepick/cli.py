@@ -15,7 +15,7 @@ from farepick.learning.tuning import STUDIES
 from farepick.operators.splitting import TRAIN_SHARE
 from farepick.plans.experiment import run_backtest, run_experiment, run_tuning
 from farepick.plans.full_run import run_all
-from farepick.plans.prepare import prepare
+from farepick.plans.prepare import load_prepared, prepare
 from farepick.plans.rank import rank
 from farepick.plans.settings import Settings
 from farepick.plans.train import RECIPES, train
@@ -67,7 +67,8 @@ def _experiment(spark: SparkSession, settings: Settings, args: Arguments) -> Non
 
 def _tune(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Search ranker settings on tables that were prepared with a holdout."""
-    run_tuning(spark, settings, STUDIES[args.family, args.budget]).where("is_best").show(vertical=True)
+    prepared = load_prepared(spark, settings, with_validation=True)
+    run_tuning(prepared, settings, STUDIES[args.family, args.budget]).where("is_best").show(vertical=True)
 
 
 def _backtest(spark: SparkSession, settings: Settings, args: Arguments) -> None:

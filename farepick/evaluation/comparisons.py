@@ -53,7 +53,8 @@ def greedy_selection(scored: DataFrame, members: Sequence[str]) -> DataFrame:
         best = max((no for no in range(len(members)) if no not in chosen), key=lambda no: hits[no])
         chosen.append(best)
         steps.append((step_no, best, hits[best], hits[best] / n_searches if n_searches else None))
-    return small_table(scored.sparkSession, steps, {"step_no": INT, "member_no": INT, "n_hits": LONG, "hit_rate": DOUBLE})
+    columns = {"step_no": INT, "member_no": INT, "n_hits": LONG, "hit_rate": DOUBLE}
+    return small_table(scored.sparkSession, steps, columns)
 
 
 def compare_rankers(live: DataFrame, trial: DataFrame) -> DataFrame:

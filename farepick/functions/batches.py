@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from farepick.schema import MISSING_NUMBER
 
+_STRIP = 256
+
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The first row of each run of equal, non-null keys."""
@@ -47,15 +49,32 @@ def numbers(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return batch.column(column).cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
 
 
-def feature_values(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    """A feature as doubles, with NaN wherever it is null or holds the missing marker."""
-    values = numbers(batch, column)
-    return np.where(values == MISSING_NUMBER, np.nan, values)
-
-
-def matrix_of(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    """A column of equally long arrays of doubles as a matrix with one row each, and NaN for null."""
-    return batch.column(column).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+def matrix_of(column: pa.Array, kind: type = np.float64) -> np.ndarray:
+    """Equally long arrays of doubles, or byte strings of ``kind``, as the rows of a matrix. Nulls become NaN."""
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    _, offsets, content = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(column.type) else np.int32)
+    start, stop = offsets[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(content[start:stop], kind).reshape(len(column), -1)
+
+
+def by_feature(vectors: pa.Array, spare_rows: int = 0) -> np.ndarray:
+    """Feature vectors as the columns of a matrix, with NaN for every missing value and in the spare rows."""
+    by_offer = matrix_of(vectors)
+    matrix = np.full((by_offer.shape[1] + spare_rows, len(by_offer)), np.nan)
+    # Transposing in strips keeps both sides in the processor's cache.
+    for start in range(0, len(by_offer), _STRIP):
+        strip = by_offer[start : start + _STRIP]
+        matrix[: strip.shape[1], start : start + _STRIP] = np.where(strip == MISSING_NUMBER, np.nan, strip).T
+    return matrix
+
+
+def binary_column(matrix: np.ndarray) -> pa.BinaryArray:
+    """Turn each row of a matrix into one byte string."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
 def list_column(matrix: np.ndarray) -> pa.ListArray:

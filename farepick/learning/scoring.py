@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from farepick.functions.batches import list_column, matrix_of, numbers
+from farepick.functions.batches import by_feature, list_column, numbers
 from farepick.functions.sql import aggregate, extend, union_all
 from farepick.operators.skew import settle
 from farepick.operators.vectors import FEATURES, FeatureVectors
-from farepick.schema import DOUBLE, MISSING_NUMBER, SCORE
+from farepick.schema import DOUBLE, SCORE
 from farepick.sources.workspace import materialize
 
 # About 150 MB of arrays in each Python worker.
@@ -77,9 +77,7 @@ class Scorer:
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matrix = np.full((len(features) + 1, batch.num_rows), np.nan)
-                values = matrix_of(batch, FEATURES).T
-                np.copyto(matrix[:-1], values, where=values != MISSING_NUMBER)
+                matrix = by_feature(batch.column(FEATURES), spare_rows=1)
                 sums = np.stack([_sum_trees(shared.value, matrix, hidden, len(groups)) for hidden in hidden_rows])
                 for group in continuing:
                     sums[:, group] += sums[:, group - 1]
@@ -127,14 +125,14 @@ def _sum_trees(forest: Forest, matrix: np.ndarray, hidden: np.ndarray, n_groups:
         offers, node = np.arange(n_offers), np.full(n_offers, root)
         # A path with more steps than there are nodes goes in circles.
         for _ in range(len(feature_start)):
-            arrived = forest["is_leaf"][node]
+            arrived = forest["is_leaf"].take(node)
             if arrived.any():
                 done, going = np.flatnonzero(arrived), np.flatnonzero(~arrived)
-                sums[group, offers[done]] += forest["value"][node[done]]
-                offers, node = offers[going], node[going]
+                sums[group][offers.take(done)] += forest["value"].take(node.take(done))
+                offers, node = offers.take(going), node.take(going)
             if len(offers) == 0:
                 break
-            tested = values[feature_start[node] + offers]
-            branch = (tested < forest["threshold"][node]).view(np.uint8) + 2 * np.isnan(tested).view(np.uint8)
-            node = forest["next"][3 * node + branch]
+            tested = values.take(feature_start.take(node) + offers)
+            branch = (tested < forest["threshold"].take(node)).view(np.uint8) + 2 * np.isnan(tested).view(np.uint8)
+            node = forest["next"].take(3 * node + branch)
     return sums

@@ -1,9 +1,9 @@
-"""From a stored feature table to the thinned, binned and stored blocks that rankers are trained on."""
+"""From feature vectors to the thinned, binned and stored blocks that rankers are trained on."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 
 from farepick.functions.sql import aggregate, extend, union_all
 from farepick.learning.binning import MAX_BINS, MISSING_BIN, bin_offers, fit_edges
-from farepick.learning.blocks import BLOCK_SCHEMA, assign_tiles, pack_blocks, read_blocks
+from farepick.learning.blocks import BLOCK_SCHEMA, assign_tiles, pack_blocks, read_blocks, store_blocks
 from farepick.operators.draws import DEFAULT_SEED, Quota, share_of, winning_limits
-from farepick.operators.feature_table import feature_names
-from farepick.operators.missing import blankable_columns
 from farepick.operators.sampling import DEFAULT_CAP, draw_limits, keep_drawn
 from farepick.operators.skew import Skew
+from farepick.operators.vectors import FeatureVectors
+from farepick.schema import BOOLEAN
 from farepick.session import run_together
-from farepick.sources.workspace import materialize
 
 _GAP_DRAW = 2
 
@@ -43,28 +42,27 @@ class TrainingData(NamedTuple):
 
 
 def build_training_data(
-    training: DataFrame, validation: DataFrame | None = None, sampling: Sampling = Sampling(), max_bins: int = MAX_BINS
+    training: FeatureVectors,
+    validation: FeatureVectors | None = None,
+    sampling: Sampling = Sampling(),
+    max_bins: int = MAX_BINS,
 ) -> TrainingData:
-    """Use all features of a prepared table, where -1 means missing. ``validation`` is kept whole, for the log only.
-
-    Offers are binned first and sampled afterwards, so that every step but the scan works on narrow rows.
-    """
-    features, n_rows, skew = feature_names(training), training.count(), Skew(training)
+    """Bin, sample and pack stashed feature vectors. ``validation`` is kept whole, and serves only the log."""
+    n_rows, skew = training.rows.count(), Skew(training.rows)
     edges, limits = run_together(
-        training.sparkSession,
-        lambda: fit_edges(training, features, n_rows, max_bins),
-        lambda: draw_limits(training, sampling.cap, sampling.shifts, sampling.seed),
+        training.rows.sparkSession,
+        lambda: fit_edges(training, n_rows, max_bins),
+        lambda: draw_limits(training.rows, sampling.cap, sampling.shifts, sampling.seed),
     )
-    thinned = keep_drawn(bin_offers(training, features, edges), limits, sampling.seed, skew)
-    sides = [extend(assign_tiles(thinned, skew), {"held_out": "false"})]
+    thinned = replace(training, rows=keep_drawn(training.rows, limits, sampling.seed, skew))
+    sides = [extend(assign_tiles(bin_offers(thinned, edges), skew), {"held_out": "false"})]
     if validation is not None:
-        held_out = assign_tiles(bin_offers(validation, features, edges), Skew(validation))
-        sides.append(extend(held_out, {"held_out": "true"}))
-    blocks = materialize(pack_blocks(union_all(sides), n_rows))
+        sides.append(extend(assign_tiles(bin_offers(validation, edges), Skew(validation.rows)), {"held_out": "true"}))
+    blocks = store_blocks(pack_blocks(union_all(sides), n_rows)).rows
     if sampling.missing_share:
-        numeric = {features.index(name) for name in blankable_columns(training) if name in features}
+        numeric = {place for place, name in enumerate(training.names) if training.types[name] != BOOLEAN}
         blocks = _with_gaps(blocks, numeric, sampling.missing_share, sampling.seed)
-    return TrainingData(blocks, features, edges)
+    return TrainingData(blocks, training.names, edges)
 
 
 def _with_gaps(blocks: DataFrame, blankable: Collection[int], share: float, seed: int) -> DataFrame:
@@ -73,8 +71,8 @@ def _with_gaps(blocks: DataFrame, blankable: Collection[int], share: float, seed
 
     def count_present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
-            present = np.count_nonzero(block.bins != MISSING_BIN, axis=1)
-            yield pa.record_batch({"feature": np.arange(len(present)), "present": present, "gaps": len(block.ids) - present})
+            gaps = np.count_nonzero(block.bins == MISSING_BIN, axis=1)
+            yield pa.record_batch({"feature": np.arange(len(gaps)), "present": len(block.ids) - gaps, "gaps": gaps})
 
     counts = training.mapInArrow(count_present, "feature bigint, present bigint, gaps bigint")
     totals = sorted(aggregate(counts, ["feature"], {"present": "sum(present)", "gaps": "sum(gaps)"}).collect())
@@ -86,7 +84,8 @@ def _with_gaps(blocks: DataFrame, blankable: Collection[int], share: float, seed
     def tickets_up_to(highest: Sequence[int]) -> DataFrame:
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in read_blocks(batches):
-                held = (block.tickets(seed, _GAP_DRAW, feature)[block.bins[feature] != MISSING_BIN] for feature in quotas)
+                present = block.bins != MISSING_BIN
+                held = (block.tickets(seed, _GAP_DRAW, feature)[present[feature]] for feature in quotas)
                 low = [tickets[tickets <= limit] for tickets, limit in zip(held, highest)]
                 draws = np.repeat(np.arange(len(low), dtype=np.int32), [len(tickets) for tickets in low])
                 yield pa.record_batch({"draw": draws, "ticket": np.concatenate(low)})
@@ -102,4 +101,4 @@ def _with_gaps(blocks: DataFrame, blankable: Collection[int], share: float, seed
                 bins[feature, block.tickets(seed, _GAP_DRAW, feature) <= limit] = MISSING_BIN
             yield block._replace(bins=bins).to_batch()
 
-    return materialize(blocks.mapInArrow(blank, BLOCK_SCHEMA))
+    return store_blocks(blocks.mapInArrow(blank, BLOCK_SCHEMA)).rows

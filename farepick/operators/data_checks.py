@@ -61,8 +61,9 @@ def column_profile(rows: DataFrame, max_null_share: float = 0.9) -> DataFrame:
     parts = []
     for start in range(0, len(rows.columns), _COLUMNS_PER_SCAN):
         summaries = array_of(
-            f"struct({text_literal(name)} AS column_name, count(*) AS n_rows, count(*) - count({quoted(name)}) AS n_null,"
-            f" min({quoted(name)}) <=> max({quoted(name)}) AS is_constant)"
+            f"""struct({text_literal(name)} AS column_name, count(*) AS n_rows,
+                       count(*) - count({quoted(name)}) AS n_null,
+                       min({quoted(name)}) <=> max({quoted(name)}) AS is_constant)"""
             for name in rows.columns[start : start + _COLUMNS_PER_SCAN]
         )
         parts.append(rows.selectExpr(f"{summaries} AS summaries"))

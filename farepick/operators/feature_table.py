@@ -14,8 +14,9 @@ from farepick.operators.history import EMPTY_HISTORY, booking_history
 from farepick.operators.missing import filled, unless_missing
 from farepick.operators.offer_features import OFFER_FEATURES, OFFER_INPUTS, add_offer_features
 from farepick.operators.ordering import number_rows
+from farepick.operators.reranking import OUTBOUND_HOURS
 from farepick.operators.search_features import SEARCH_FEATURES, search_boundaries, search_features
-from farepick.operators.skew import Skew
+from farepick.operators.skew import Skew, fan_out
 from farepick.operators.vectors import FEATURES, FeatureVectors, as_doubles
 from farepick.operators.vocabulary import category_array, encode_array
 from farepick.schema import (
@@ -38,6 +39,8 @@ from farepick.schema import (
 from farepick.sources.fitted_state import Encodings, FittedState
 
 TRAINING_KEYS = (ID, SEARCH, LABEL, "requestDate", "profileId")
+# The features that routing and re-ranking go by once offers are scored.
+SCORING_CONTEXT = ("ranker_count", *OUTBOUND_HOURS)
 
 # Columns that are not features: keys and label, texts that are used through what is derived from them, and
 # columns that are nearly always null or constant.
@@ -119,7 +122,7 @@ class _Layout:
         """Right after the scan, fold the columns that are only passed on into two arrays."""
         inputs = (name for name in OFFER_INPUTS if name in offers.columns)
         copied, categories = as_doubles(self._copied), category_array(offers, self._categorical)
-        return offers.selectExpr(*self._carried, *inputs, f"{copied} AS _copied", f"{categories} AS _codes")
+        return fan_out(offers).selectExpr(*self._carried, *inputs, f"{copied} AS _copied", f"{categories} AS _codes")
 
     def compare(self, rows: DataFrame, vocabulary: DataFrame, skew: Skew) -> DataFrame:
         """Shuffle by search, with the rest of each offer as one struct; then derive and encode its own features."""

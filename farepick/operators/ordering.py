@@ -12,7 +12,7 @@ from farepick.operators.skew import Skew
 from farepick.sources.workspace import materialize
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_BUCKETS_PER_PASS = 16_384
+_BUCKETS_PER_PASS = 4_096
 
 
 def running_totals(

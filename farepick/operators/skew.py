@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farepick.functions.sql import aggregate, extend, named, quoted
-from farepick.schema import ID
+from farepick.schema import ID, SEARCH
 from farepick.sources.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.farepick.maxGroupRows"
@@ -51,6 +51,11 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows if fits_one_task(rows) else materialize(rows)
 
 
+def fan_out(offers: DataFrame) -> DataFrame:
+    """Spread an input that one task would scan over all cores, by search, ahead of heavy work on every row."""
+    return offers.repartition(SEARCH) if fits_one_task(offers) else offers
+
+
 def _salt_count(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from farepick.functions.sql import aggregate
+from farepick.functions.sql import aggregate, is_one_of
 from farepick.operators.draws import share_of
 from farepick.operators.ordering import running_totals, value_at_position
 from farepick.operators.search_features import SMALL_SEARCH
@@ -17,6 +17,8 @@ from farepick.sources.workspace import materialize
 
 TRAIN_SHARE = 0.8
 
+_MAX_LISTED_SEARCHES = 50
+
 
 class Split(NamedTuple):
     """Offers to fit on, and the held-out offers of searches large enough to be evaluated."""
@@ -60,10 +62,13 @@ def split_by_position(offers: DataFrame, cut: int | float = TRAIN_SHARE, skew: S
     straddling = late.where("n_late < n_offers").selectExpr(SEARCH, "true AS _straddles")
     held_out = late.where(f"n_late = n_offers AND n_offers > {SMALL_SEARCH}").select(SEARCH)
     skew = skew or Skew(offers)
-    return Split(
-        train=skew.join(offers, straddling, SEARCH).where(f"NOT {is_late} OR _straddles").drop("_straddles"),
-        validation=skew.join(offers.where(is_late), held_out, SEARCH, "left_semi"),
-    )
+    # An export that keeps searches together has at most one across the cut, and a filter then spares the join.
+    listed = [row[SEARCH] for row in straddling.head(_MAX_LISTED_SEARCHES + 1)]
+    if len(listed) <= _MAX_LISTED_SEARCHES:
+        train = offers.where(f"NOT {is_late} OR {is_one_of(SEARCH, listed)}")
+    else:
+        train = skew.join(offers, straddling, SEARCH).where(f"NOT {is_late} OR _straddles").drop("_straddles")
+    return Split(train, validation=skew.join(offers.where(is_late), held_out, SEARCH, "left_semi"))
 
 
 def split_by_month(offers: DataFrame, n_months: int, skew: Skew | None = None) -> dict[date, Split]:

@@ -6,14 +6,17 @@ So features travel as a single array, and get a column each only where a table i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BinaryType, DataType
 
+from farepick.functions.batches import binary_column, matrix_of
 from farepick.functions.sql import array_of, quoted
 from farepick.schema import BOOLEAN, DOUBLE, MISSING_NUMBER
+from farepick.sources.workspace import materialize
 
 FEATURES = "features"
 
@@ -64,14 +67,30 @@ class FeatureVectors:
 
     def with_columns(self, names: Sequence[str]) -> FeatureVectors:
         """Also give some features a column of their own, in their stored type, with the marker for null numbers."""
-        columns = []
+        keys, columns = self.keys, []
         for name, place in zip(names, self.places(names)):
             element, kind = f"get({FEATURES}, {place})", self.types[name]
             value = element if kind == BOOLEAN else f"coalesce({element}, {MISSING_NUMBER}D)"
             typed = value if kind == DOUBLE else f"CAST({value} AS {kind.simpleString()})"
-            columns.append(f"{typed} AS {quoted(name)}")
+            if name not in keys:
+                columns.append(f"{typed} AS {quoted(name)}")
         return FeatureVectors(self.rows.selectExpr("*", *columns), self.types)
 
     def table(self) -> DataFrame:
         """The keys, then one named column per feature."""
         return self.with_columns(self.names).rows.drop(FEATURES)
+
+    def stashed(self) -> FeatureVectors:
+        """Compute the vectors once and keep them in a scratch table, for training and scoring to read repeatedly.
+
+        Each array is stored as one byte string, which Parquet writes and reads ten times faster than its elements.
+        SQL cannot look into it any more, so call ``with_columns`` first.
+        """
+        keys = self.keys
+
+        def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.select(keys).append_column(FEATURES, binary_column(matrix_of(batch.column(FEATURES))))
+
+        packed = self.rows.mapInArrow(to_bytes, self.rows.drop(FEATURES).schema.add(FEATURES, BinaryType()))
+        return FeatureVectors(materialize(packed), self.types)

@@ -97,7 +97,8 @@ def encode_array(
     joined = {place: name for place, name in enumerate(columns) if name not in small}
     for place, name in joined.items():
         entries = vocabulary.where(f"column_name = {text_literal(name)}")
-        entries, category = entries.selectExpr("category AS _category", "code AS _code"), {"_category": f"{array}[{place}]"}
+        entries = entries.selectExpr("category AS _category", "code AS _code")
+        category = {"_category": f"{array}[{place}]"}
         coded = spread_join(extend(coded, category), entries, ["_category"], keys_from=extend(rows, category))
         patched = f"transform(_found, (code, place) -> IF(place = {place}, coalesce(_code, code), code))"
         coded = extend(coded, {"_found": patched}).drop("_category", "_code")
@@ -115,7 +116,7 @@ def _columns_within(vocabulary: DataFrame, columns: Sequence[str], budget: int)
     return [name for name, total in zip(by_size, np.cumsum([sizes[name] for name in by_size])) if total <= budget]
 
 
-def _broadcast_lookup(vocabulary: DataFrame, columns: Sequence[str], small: Sequence[str]) -> Callable[[Column], Column]:
+def _broadcast_lookup(vocabulary: DataFrame, columns: Sequence[str], small: Sequence[str]) -> Callable[..., Column]:
     """A function from arrays of categories to arrays of codes that knows the code lists of the ``small`` columns."""
     entries = vocabulary.where(is_one_of("column_name", small)).select(*_ENTRY, "code").toArrow()
     mappings: dict[str, dict[str, int]] = {name: {} for name in columns}

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
+from functools import partial
+from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farepick.operators.bookings import find_anchored_bookings
 from farepick.operators.carriers import carrier_rates
 from farepick.operators.entity_stats import entity_stats, search_counts
-from farepick.operators.feature_table import categorical_columns, scoring_features, training_features
+from farepick.operators.feature_table import (
+    SCORING_CONTEXT,
+    categorical_columns,
+    scoring_features,
+    stored_features,
+    training_features,
+)
 from farepick.operators.skew import Skew
-from farepick.operators.splitting import Split, split_by_position
+from farepick.operators.splitting import TRAIN_SHARE, Split, split_by_position
 from farepick.operators.vectors import FeatureVectors
 from farepick.operators.vocabulary import fit_vocabulary
 from farepick.plans.settings import Settings
@@ -24,12 +32,14 @@ from farepick.sources.workspace import materialize
 
 VALIDATION_KEYS = (ID, SEARCH, LABEL)
 
+Side = TypeVar("Side", DataFrame, FeatureVectors)
 
-class PreparedTables(NamedTuple):
-    """The feature tables as loaded from storage; there is no validation table without a holdout."""
 
-    training: DataFrame
-    validation: DataFrame | None = None
+class Prepared(NamedTuple, Generic[Side]):
+    """The features of both sides, as loaded from storage; there is no validation side without a holdout."""
+
+    training: Side
+    validation: Side | None = None
 
 
 class Fitter:
@@ -69,26 +79,63 @@ class Fitter:
         return save_table(table, f"{self._settings.statistics}/{name}")
 
 
-def prepare_split(split: Split, settings: Settings, skew: Skew | None = None) -> PreparedTables:
-    """Fit on the training side alone, and write the feature table of each side that there is."""
+def _prepare_sides(
+    split: Split, settings: Settings, skew: Skew, store: Callable[[FeatureVectors, str], Side]
+) -> Prepared[Side]:
+    """Fit on the training side alone, and store the features of each side that there is."""
     fitter = Fitter(split.train, settings, skew=skew)
 
-    def write_training() -> DataFrame:
-        return save_table(fitter.training_features().table(), settings.training_table, dictionaries=False)
+    def store_training() -> Side:
+        return store(fitter.training_features(), settings.training_table)
 
-    def fit_and_write_validation() -> DataFrame | None:
+    def fit_and_store_validation() -> Side | None:
         state = fitter.fit_for_scoring()
         if split.validation is None:
             return None
-        features = scoring_features(split.validation, state, VALIDATION_KEYS, skew)
-        return save_table(features.table(), settings.validation_table, dictionaries=False)
+        return store(scoring_features(split.validation, state, VALIDATION_KEYS, skew), settings.validation_table)
+
+    return Prepared(*run_together(split.train.sparkSession, store_training, fit_and_store_validation))
+
 
-    return PreparedTables(*run_together(split.train.sparkSession, write_training, fit_and_write_validation))
+def _save_as_table(vectors: FeatureVectors, path: str) -> DataFrame:
+    return save_table(vectors.table(), path, dictionaries=False)
 
 
-def prepare(spark: SparkSession, settings: Settings, holdout_cut: int | float | None = None) -> PreparedTables:
-    """Prepare all labelled offers, or with ``holdout_cut`` only those before that row number or share of rows."""
+def prepare(spark: SparkSession, settings: Settings, holdout_cut: int | float | None = None) -> Prepared[DataFrame]:
+    """Save the fitted state and the feature tables, with a named column per feature.
+
+    With ``holdout_cut``, only the searches that start before that row number, or share of rows, are fitted on.
+    """
     offers = read_offers(spark, settings.labelled_offers)
     skew = Skew(offers)
     split = Split(offers, None) if holdout_cut is None else split_by_position(offers, holdout_cut, skew)
-    return prepare_split(split, settings, skew)
+    return _prepare_sides(split, settings, skew, _save_as_table)
+
+
+def stash(vectors: FeatureVectors) -> FeatureVectors:
+    """Keep features for this application only, in the form that training reads fastest."""
+    return vectors.with_columns(SCORING_CONTEXT).stashed()
+
+
+def load_prepared(spark: SparkSession, settings: Settings, with_validation: bool) -> Prepared[FeatureVectors]:
+    """Read the tables that ``prepare`` saved, once, for training."""
+
+    def load(path: str) -> FeatureVectors:
+        return stash(stored_features(spark.read.parquet(path)))
+
+    paths = [settings.training_table, settings.validation_table] if with_validation else [settings.training_table]
+    return Prepared(*run_together(spark, *(partial(load, path) for path in paths)))
+
+
+def prepare_for_experiment(split: Split, settings: Settings, skew: Skew) -> Prepared[FeatureVectors]:
+    """``prepare`` and ``load_prepared`` in one step. The state is saved, but the wide tables are never written."""
+    return _prepare_sides(split, settings, skew, lambda vectors, _: stash(vectors))
+
+
+def prepare_holdout(
+    spark: SparkSession, settings: Settings, cut: int | float = TRAIN_SHARE
+) -> Prepared[FeatureVectors]:
+    """``prepare_for_experiment`` on the labelled offers, split by their position in the export."""
+    offers = read_offers(spark, settings.labelled_offers)
+    skew = Skew(offers)
+    return prepare_for_experiment(split_by_position(offers, cut, skew), settings, skew)

@@ -26,10 +26,10 @@ from farepick.learning.params import (
 from farepick.learning.scoring import score_members
 from farepick.learning.training_data import Sampling, build_training_data
 from farepick.operators.cold_start import route_scores
-from farepick.operators.feature_table import profile_history_features, stored_features
+from farepick.operators.feature_table import SCORING_CONTEXT, profile_history_features
 from farepick.operators.missing import MIN_MISSING_SHARE
-from farepick.operators.reranking import OUTBOUND_HOURS
 from farepick.operators.vectors import FeatureVectors
+from farepick.plans.prepare import Prepared, load_prepared
 from farepick.plans.settings import Settings
 from farepick.session import run_together
 from farepick.sources.outputs import save_table
@@ -66,7 +66,7 @@ class Trained(NamedTuple):
 
 def apply_ensemble(vectors: FeatureVectors, ensemble: Ensemble) -> DataFrame:
     """Score offers, keeping their keys and the features that routing and re-ranking go by."""
-    scored = score_members(vectors.with_columns(["ranker_count", *OUTBOUND_HOURS]), ensemble.nodes)
+    scored = score_members(vectors.with_columns(SCORING_CONTEXT), ensemble.nodes)
     return route_scores(scored, ensemble.member_scores) if ensemble.routes_newcomers else scored
 
 
@@ -77,27 +77,28 @@ def train(
     budget: Budget = FULL,
     validate: bool = False,
 ) -> Trained:
-    """Train on the stored training table, and save the rankers of all recipes as one ensemble.
+    """``train_on`` the stored training table and, with ``validate``, the stored validation table."""
+    return train_on(load_prepared(spark, settings, validate), settings, recipes, budget)
 
-    ``validate`` also scores the validation table with the reloaded ensemble, and reports each member's hit rate.
-    """
-    training = spark.read.parquet(settings.training_table)
-    validation = spark.read.parquet(settings.validation_table) if validate else None
-    parts = run_together(spark, *(partial(_fit, training, validation, recipe, budget) for recipe in recipes))
-    return _save_and_report(reduce(Ensemble.joined_by, parts), validation, settings)
 
+def train_on(
+    prepared: Prepared[FeatureVectors], settings: Settings, recipes: Sequence[Recipe], budget: Budget = FULL
+) -> Trained:
+    """Train the rankers of all recipes and save them as one ensemble.
 
-def _fit(training: DataFrame, validation: DataFrame | None, recipe: Recipe, budget: Budget) -> Ensemble:
-    data = build_training_data(training, validation, recipe.sampling, budget.max_bins)
-    ensemble = train_rankers(data, [budget.fit(params) for params in recipe.members], budget.log_every)
-    return replace(ensemble, routes_newcomers=recipe.routes_newcomers)
+    A validation side is scored with the reloaded ensemble, and each member's hit rate on it is reported.
+    """
 
+    def fit(recipe: Recipe) -> Ensemble:
+        data = build_training_data(*prepared, recipe.sampling, budget.max_bins)
+        ensemble = train_rankers(data, [budget.fit(params) for params in recipe.members], budget.log_every)
+        return replace(ensemble, routes_newcomers=recipe.routes_newcomers)
 
-def _save_and_report(ensemble: Ensemble, validation: DataFrame | None, settings: Settings) -> Trained:
-    ensemble = ensemble.save(settings.models)
-    if validation is None:
+    parts = run_together(prepared.training.rows.sparkSession, *(partial(fit, recipe) for recipe in recipes))
+    ensemble = reduce(Ensemble.joined_by, parts).save(settings.models)
+    if prepared.validation is None:
         return Trained(ensemble)
-    scores = save_table(apply_ensemble(stored_features(validation), ensemble), f"{settings.reports}/validation_scores")
+    scores = save_table(apply_ensemble(prepared.validation, ensemble), f"{settings.reports}/validation_scores")
     rates = save_table(member_hit_rates(scores, ensemble.member_scores), f"{settings.reports}/member_hit_rates")
     for member_no, _, alone, running in sorted(rates.collect()):
         logger.info("Member %d: hit rate %s alone, %s with the members before it", member_no, alone, running)

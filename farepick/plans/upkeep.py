@@ -17,7 +17,7 @@ from farepick.operators.bookings import BOOKING_INPUTS, find_anchored_bookings
 from farepick.operators.entity_stats import entity_stats
 from farepick.operators.feed import as_initial_versions, newer_versions
 from farepick.operators.history import booking_history, for_all_searches
-from farepick.operators.skew import Skew, settle
+from farepick.operators.skew import Skew, fan_out, settle
 from farepick.operators.vocabulary import new_entries
 from farepick.plans.settings import Settings
 from farepick.schema import ENTITIES, ID, SEARCH, Entity
@@ -35,7 +35,7 @@ class OfferTable:
 
     def start(self, offers: DataFrame) -> None:
         """Store the exported offers, unless that has been done."""
-        self.table.upsert(as_initial_versions(offers), version=0)
+        self.table.upsert(as_initial_versions(fan_out(offers)), version=0)
 
     def changes_in(self, feed: DataFrame) -> DataFrame:
         """The deliveries that are newer than what is stored, after checking that they have the stored columns."""

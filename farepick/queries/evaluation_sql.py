@@ -6,7 +6,9 @@ from farepick.queries.history_sql import nearest_rank
 from farepick.queries.preparation_sql import HOLDOUT_SIDES, scoring_table
 from farepick.queries.ranking_sql import member_sum, penalised, reranked, tree_scores, with_hours
 
-_HITS = "count(*) AS n_searches, count(*) FILTER (booked_rank <= 3) AS n_hits, n_hits / nullif(n_searches, 0) AS hit_rate"
+_HITS = """
+    count(*) AS n_searches, count(*) FILTER (booked_rank <= 3) AS n_hits, n_hits / nullif(n_searches, 0) AS hit_rate
+"""
 _HIT = "coalesce(booked_rank <= 3, false)"
 
 
@@ -119,7 +121,8 @@ def _member_rate(members: range) -> str:
 
 ENSEMBLE_HIT_RATES = " UNION ALL ".join(
     f"""SELECT {no} AS member_no, (SELECT count(*) FROM ({_outcomes("member_scores", "Id")})) AS n_searches,
-               {_member_rate(range(no, no + 1))} AS member_hit_rate, {_member_rate(range(no + 1))} AS running_hit_rate"""
+               {_member_rate(range(no, no + 1))} AS member_hit_rate,
+               {_member_rate(range(no + 1))} AS running_hit_rate"""
     for no in range(10)
 )
 

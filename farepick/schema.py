@@ -73,6 +73,9 @@ def _leg_columns(leg: int) -> dict[str, DataType]:
     return whole_leg | flights
 
 
+# What is known of cancellation (rule 0) and exchange (rule 1).
+_FARE_RULE_ATTRIBUTES = ("monetaryAmount", "percentage", "statusInfos")
+
 _OFFER_COLUMNS = {
     ID: LONG,
     "bySelf": BOOLEAN,
@@ -82,7 +85,7 @@ _OFFER_COLUMNS = {
     "isVip": BOOLEAN,
     **_leg_columns(0),
     **_leg_columns(1),
-    **{f"miniRules{rule}_{name}": DOUBLE for rule in (0, 1) for name in ("monetaryAmount", "percentage", "statusInfos")},
+    **{f"miniRules{rule}_{name}": DOUBLE for rule in (0, 1) for name in _FARE_RULE_ATTRIBUTES},
     "nationality": LONG,
     "pricingInfo_isAccessTP": DOUBLE,
     "pricingInfo_passengerCount": LONG,

@@ -13,7 +13,8 @@ from farepick.sources.inputs import read_vocabulary
 
 
 def _stats_schema(entity: Entity) -> StructType:
-    return struct_of({entity.key: LONG} | {name: LONG if name.endswith("_count") else DOUBLE for name in entity.features})
+    statistics = {name: LONG if name.endswith("_count") else DOUBLE for name in entity.features}
+    return struct_of({entity.key: LONG} | statistics)
 
 
 # The tables of a statistics folder.
@@ -21,7 +22,9 @@ STATISTICS_TABLES = {
     "profile_stats": _stats_schema(PROFILE),
     "company_stats": _stats_schema(COMPANY),
     "search_counts": struct_of({PROFILE.key: LONG, "ranker_count": LONG}),
-    "carrier_rates": struct_of({"leg": INT, "carrier": STRING, "n_offers": LONG, "n_booked": LONG, "popularity": DOUBLE}),
+    "carrier_rates": struct_of(
+        {"leg": INT, "carrier": STRING, "n_offers": LONG, "n_booked": LONG, "popularity": DOUBLE}
+    ),
 }
 
 

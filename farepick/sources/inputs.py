@@ -77,7 +77,8 @@ def _restore_nanosecond_times(rows: DataFrame, declared: StructType) -> DataFram
         return rows
     stored = _schema_of_file(rows.sparkSession, rows.inputFiles()[0])
     as_time = "timestampadd(MICROSECOND, {} div 1000, TIMESTAMP_NTZ'1970-01-01')"
-    return extend(rows, {name: as_time.format(name) for name in numbers if stored.field(name).type == pa.timestamp("ns")})
+    in_nanoseconds = (name for name in numbers if stored.field(name).type == pa.timestamp("ns"))
+    return extend(rows, {name: as_time.format(name) for name in in_nanoseconds})
 
 
 def _few_files(spark: SparkSession, path: str) -> list[str]:

@@ -12,6 +12,15 @@ from farepick.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet normally buffers a hundred rows before it looks at their size, and Spark reads thousands at a time.
+_LARGE_ROW_LAYOUT = {
+    "parquet.block.row.count.limit": 16,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -34,13 +43,13 @@ class ScratchTable:
     """An intermediate result written to a new shared folder, which goes away when the application ends.
 
     Unlike a cache it outlives lost executors, cuts the lineage, can be read column by column, and shows the
-    planner its true size.
+    planner its true size. Set ``large_rows`` where a single row takes megabytes.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, large_rows: bool = False):
         spark = rows.sparkSession
         path = new_folder(spark, "scratch")
-        rows.write.parquet(path)
+        rows.write.options(**_LARGE_ROW_LAYOUT if large_rows else {}).parquet(path, compression="zstd")
         self._file_system, self._location = locate(spark, path)
         self._file_system.deleteOnExit(self._location)
         self.rows = spark.read.schema(rows.schema).parquet(path)

@@ -28,7 +28,8 @@ def describe(values: list[float]) -> list[float]:
     if n == 0:
         return [0, -1, -1, -1, -1, -1]
     quartiles = [ordered[math.floor((n - 1) * share + 0.5)] for share in (0.25, 0.75)]
-    return [n, statistics.fmean(values), statistics.stdev(values) if n > 1 else -1, statistics.median(values), *quartiles]
+    deviation = statistics.stdev(values) if n > 1 else -1
+    return [n, statistics.fmean(values), deviation, statistics.median(values), *quartiles]
 
 
 def earlier_values(bookings: list, key: str) -> dict[str, list[list[float]]]:

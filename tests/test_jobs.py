@@ -14,10 +14,11 @@ from farepick.evaluation.metrics import booked_ranks
 from farepick.learning.ensemble import Ensemble
 from farepick.learning.params import QUICK
 from farepick.learning.tuning import QUICK_LEAFWISE_STUDY, QUICK_PAIRWISE_STUDY
+from farepick.operators.carriers import carrier_rates
 from farepick.operators.feature_table import feature_names
 from farepick.plans import full_run
 from farepick.plans.experiment import run_backtest, run_experiment, run_tuning
-from farepick.plans.prepare import prepare
+from farepick.plans.prepare import load_prepared, prepare
 from farepick.plans.settings import Settings
 from farepick.plans.train import RECIPES, train
 from farepick.queries.tables import table_path, train_offers, unseen_offers
@@ -46,17 +47,24 @@ def experiment(spark, data_dir, tmp_path_factory) -> Settings:
     return settings
 
 
+@pytest.fixture(scope="module")
+def tables(spark, data_dir, tmp_path_factory) -> Settings:
+    settings = settings_for(data_dir, tmp_path_factory.mktemp("tables"))
+    prepare(spark, settings, 0.8)
+    return settings
+
+
 @pytest.fixture
-def prepared(experiment, tmp_path) -> Settings:
-    return replace(experiment, models=str(tmp_path / "models"), reports=str(tmp_path / "reports"))
+def prepared(tables, tmp_path) -> Settings:
+    return replace(tables, models=str(tmp_path / "models"), reports=str(tmp_path / "reports"))
 
 
 def report(spark, settings: Settings, name: str):
     return spark.read.parquet(f"{settings.reports}/{name}")
 
 
-def test_both_tables_have_the_same_329_features(spark, experiment):
-    training, validation = (spark.read.parquet(p) for p in (experiment.training_table, experiment.validation_table))
+def test_both_tables_have_the_same_329_features(spark, tables):
+    training, validation = spark.read.parquet(tables.training_table), spark.read.parquet(tables.validation_table)
     assert len(feature_names(training)) == 329
     assert training.dtypes[5:] == validation.dtypes[3:]
 
@@ -116,7 +124,8 @@ def test_newcomers_get_the_ranker_without_history(spark, data_dir, prepared):
 
 @pytest.mark.parametrize("study", [QUICK_PAIRWISE_STUDY, QUICK_LEAFWISE_STUDY], ids=["pairwise", "leafwise"])
 def test_tuning_marks_the_first_best_trial(spark, prepared, study):
-    trials = sorted(run_tuning(spark, prepared, replace(study, n_trees=1, trials_at_once=3)).collect())
+    holdout = load_prepared(spark, prepared, with_validation=True)
+    trials = sorted(run_tuning(holdout, prepared, replace(study, n_trees=1, trials_at_once=3)).collect())
     rates = [trial.hit_rate for trial in trials]
     assert [trial.trial_no for trial in trials] == [0, 1, 2, 3]
     assert [trial.trial_no for trial in trials if trial.is_best] == [rates.index(max(rates))]
@@ -128,9 +137,10 @@ def test_the_backtest_trains_each_month_on_its_past(spark, data_dir, tmp_path):
     assert_beats_cheapest_first(run_backtest(spark, settings, QUICK, n_months=2), train_offers(spark, data_dir))
     months = sorted(row.fold_month for row in report(spark, settings, "monthly_hit_rates").collect())
     assert [month.month for month in months] == [8, 9]
+    dated = train_offers(spark, data_dir).selectExpr("*", "min(requestDate) OVER (PARTITION BY ranker_id) AS started")
     for month in months:
-        searches = report(spark, settings, f"backtest/{month}/training_table").groupBy("ranker_id")
-        assert max(started for _, started in searches.agg({"requestDate": "min"}).collect()).date() < month
+        fitted = report(spark, settings, f"backtest/{month}/statistics/carrier_rates")
+        assert_same_rows(fitted, carrier_rates(dated.where(f"started < DATE'{month}'")))
 
 
 def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, tiny_dir, tmp_path, monkeypatch):
@@ -179,7 +189,8 @@ def test_the_command_line_uses_further_input_columns_from_raw_files_to_ranks(spa
 
 def test_the_command_line_keeps_tables_current(spark, tiny_dir, tmp_path):
     settings_file = str(tmp_path / "settings.json")
-    replace(settings_for(tiny_dir, tmp_path), vocabulary=table_path(tiny_dir, "category_codes")).save(spark, settings_file)
+    settings = replace(settings_for(tiny_dir, tmp_path), vocabulary=table_path(tiny_dir, "category_codes"))
+    settings.save(spark, settings_file)
     feed = ["--source", table_path(tiny_dir, "offer_feed"), "--folder", str(tmp_path / "kept")]
     cli.main(["upkeep", settings_file, *feed])
     for name in ("offers", "vocabulary", "profile_stats", "company_history"):

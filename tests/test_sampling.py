@@ -95,7 +95,9 @@ def test_sampling_jobs_keep_their_counts(spark, data_dir):
         assert blanked[name].count(-1) == max(n_missing, target)
 
 
-def test_a_search_that_straddles_the_cut_trains(spark, both_paths):
+@pytest.mark.parametrize("max_listed", [50, 0], ids=["filter", "join"])
+def test_a_search_that_straddles_the_cut_trains(spark, both_paths, monkeypatch, max_listed):
+    monkeypatch.setattr("farepick.operators.splitting._MAX_LISTED_SEARCHES", max_listed)
     keys = ["early"] * 5 + ["straddling"] + ["late"] * 11 + ["straddling"] * 11 + ["small"] * 10
     offers = frame(spark, [{"Id": 7 * place - 40, "ranker_id": key} for place, key in enumerate(keys)])
     offers = offers.select("Id", "ranker_id")

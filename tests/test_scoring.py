@@ -21,7 +21,8 @@ def stump(member_no: int, tree_no: int = 0, scale: float = 1.0, **root) -> list[
 
 def offers(spark) -> FeatureVectors:
     rows = [{"price": 9.999999999}, {"price": 10.0, "vip": True}, {"price": -1.0, "vip": False}, {}]
-    return FeatureVectors.of(frame(spark, rows, struct_of({"Id": LONG, "price": DOUBLE, "vip": BOOLEAN})), ["price", "vip"])
+    table = frame(spark, rows, struct_of({"Id": LONG, "price": DOUBLE, "vip": BOOLEAN}))
+    return FeatureVectors.of(table, ["price", "vip"])
 
 
 def test_every_kind_of_node(spark):

@@ -109,7 +109,8 @@ def test_settings_name_what_is_wrong(spark, tmp_path):
 def test_a_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
     assert table.read() is None
-    steps = [({1: "a", 2: "b"}, []), ({2: None, 3: "c"}, []), ({3: "d"}, [1, 3]), ({1: "back"}, []), ({}, [2]), ({}, [])]
+    steps = [({1: "a", 2: "b"}, []), ({2: None, 3: "c"}, []), ({3: "d"}, [1, 3])]
+    steps += [({1: "back"}, []), ({}, [2]), ({}, [])]
     expected, versions = {}, []
     for changed, stale in steps:
         table.upsert(pairs(spark, changed), stale=pairs(spark, dict.fromkeys(stale)))
