@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,6 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from farepick.functions.batches import by_feature, list_column, numbers
 from farepick.functions.sql import aggregate, extend, union_all
-from farepick.operators.skew import settle
 from farepick.operators.vectors import FEATURES, FeatureVectors
 from farepick.schema import DOUBLE, SCORE
 from farepick.sources.workspace import materialize
@@ -55,7 +53,7 @@ class Scorer:
         """
         if self._n_parts <= 1:
             return self._score_part(vectors, self._nodes, without, cumulative)
-        vectors, partial = replace(vectors, rows=settle(vectors.rows)), []
+        vectors, partial = vectors.stashed(), []
         for part in range(self._n_parts):
             nodes = self._nodes.where(f"pmod(hash(member_no, tree_no), {self._n_parts}) = {part}")
             scored = materialize(self._score_part(vectors, nodes, without, cumulative))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from farepick.functions.quantiles import counted_value_at, quartiles
@@ -11,12 +9,12 @@ from farepick.functions.sql import aggregate, array_of, extend, named, stack
 from farepick.operators.ordering import value_counts
 from farepick.operators.skew import Skew
 from farepick.schema import COMPANY, MEASURES, MISSING_NUMBER, PROFILE, SEARCH, STATISTICS, Entity
+from farepick.sources.sizes import is_broadcastable
 
 # The packed statistics of an entity that has none: all missing, the counts too.
 NO_STATISTICS = f"array_repeat({MISSING_NUMBER}D, {len(MEASURES) * len(STATISTICS)})"
 
 _AS_DOUBLES = {measure: f"CAST({measure} AS DOUBLE)" for measure in MEASURES}
-_MOMENTS = {"count": "count({})", "mean": "avg({})", "std": "stddev_samp({})"}
 
 
 def entity_stats(bookings: DataFrame, entity: Entity, skew: Skew | None = None) -> DataFrame:
@@ -30,29 +28,29 @@ def entity_stats(bookings: DataFrame, entity: Entity, skew: Skew | None = None)
     )
 
 
-def _moments(entity: Entity) -> dict[str, str]:
-    return {entity.feature(m, name): sql.format(m) for m in MEASURES for name, sql in _MOMENTS.items()}
-
-
-def _in_feature_order(rows: DataFrame, entity: Entity, computed: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(entity.key, *(f"{computed.get(name, name)} AS {name}" for name in entity.features))
-
-
 def _stats_by_sorting(values: DataFrame, entity: Entity) -> DataFrame:
-    """For entities within the group limit: a single aggregation that sorts each entity's values."""
-    sorted_values = {f"_{measure}": f"sort_array(collect_list({measure}))" for measure in MEASURES}
-    picked = {}
-    for measure in MEASURES:
-        places = quartiles(f"size(_{measure})", f"get(_{measure}, CAST({{}} AS INT))".format)
-        picked |= {entity.feature(measure, name): sql for name, sql in places.items()}
-    return _in_feature_order(aggregate(values, [entity.key], _moments(entity) | sorted_values), entity, picked)
+    """For entities within the group limit: a single aggregation, after which each measure's values are sorted."""
+    n = "size(sorted)"
+    squares = f"aggregate(sorted, 0D, (so_far, value) -> so_far + pow(value - total / {n}, 2))"
+    statistics = [n, f"try_divide(total, {n})", f"IF({n} > 1, sqrt({squares} / ({n} - 1)), NULL)"]
+    statistics += quartiles(n, lambda place: f"get(sorted, CAST({place} AS INT))").values()
+    describe = f"aggregate(sorted, 0D, (so_far, value) -> so_far + value, total -> {array_of(statistics)})"
+
+    gathered = aggregate(values, [entity.key], {"booking": f"collect_list(struct({', '.join(MEASURES)}))"})
+    by_measure = f"transform({array_of(f'booking.{name}' for name in MEASURES)}, raw -> sort_array(array_compact(raw)))"
+    packed = gathered.selectExpr(entity.key, f"flatten(transform({by_measure}, sorted -> {describe})) AS packed")
+    columns = (
+        f"CAST(get(packed, {place}) AS {field.dataType.simpleString()}) AS {field.name}"
+        for place, field in enumerate(entity.stats_schema[1:])
+    )
+    return packed.selectExpr(entity.key, *columns)
 
 
 def _stats_by_counting(values: DataFrame, entity: Entity) -> DataFrame:
     """For entities of any size: quantiles follow from the running counts of distinct values."""
     keys = [entity.key, "measure"]
     long = stack(values, {measure: measure for measure in MEASURES}, "measure", "value", keep=[entity.key])
-    moments = aggregate(long, keys, {name: sql.format("value") for name, sql in _MOMENTS.items()})
+    moments = aggregate(long, keys, {"count": "count(value)", "mean": "avg(value)", "std": "stddev_samp(value)"})
     ordered = aggregate(value_counts(long, keys), keys, quartiles("n_values", counted_value_at))
     wide = {entity.feature(m, name): f"max(IF(measure = '{m}', {name}, NULL))" for m in MEASURES for name in STATISTICS}
     return aggregate(moments.unionByName(ordered, allowMissingColumns=True), [entity.key], wide)
@@ -98,5 +96,10 @@ def lookup_entity_stats(
     This is for offers that the statistics were not fitted on; others would see their own bookings.
     """
     skew = skew or Skew(offers)
-    travellers = counts.join(pack_stats(profile_stats, PROFILE), PROFILE.key, "left")
-    return skew.join(lookup_search_counts(offers, travellers, skew), pack_stats(company_stats, COMPANY), COMPANY.key)
+    of_travellers = pack_stats(profile_stats, PROFILE)
+    if is_broadcastable(counts):
+        offers = skew.join(offers, of_travellers, PROFILE.key)
+    else:
+        # Joined to each other first, the two tables cost the offers one shuffle instead of two.
+        counts = counts.join(of_travellers, PROFILE.key, "left")
+    return skew.join(lookup_search_counts(offers, counts, skew), pack_stats(company_stats, COMPANY), COMPANY.key)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
 from farepick.functions.sql import array_of, extend
-from farepick.operators.carriers import POPULARITY_FEATURES, add_carrier_popularity
+from farepick.operators.carriers import add_carrier_popularity
 from farepick.operators.entity_stats import NO_STATISTICS, add_own_search_counts, lookup_entity_stats
 from farepick.operators.history import EMPTY_HISTORY, booking_history
 from farepick.operators.missing import filled, unless_missing
@@ -16,8 +17,8 @@ from farepick.operators.offer_features import OFFER_FEATURES, OFFER_INPUTS, add_
 from farepick.operators.ordering import number_rows
 from farepick.operators.reranking import OUTBOUND_HOURS
 from farepick.operators.search_features import SEARCH_FEATURES, search_boundaries, search_features
-from farepick.operators.skew import Skew, fan_out
-from farepick.operators.vectors import FEATURES, FeatureVectors, as_doubles
+from farepick.operators.skew import Skew, Transform, fan_out
+from farepick.operators.vectors import FEATURES, FeatureVectors, as_doubles, types_of
 from farepick.operators.vocabulary import category_array, encode_array
 from farepick.schema import (
     CATEGORICAL_COLUMNS,
@@ -89,59 +90,62 @@ def training_features(
     Lookups by traveller and carrier come first, so the shuffle by search is the last one. History then joins in
     place, and a table is written with each search's rows together, where its repeated values compress away.
     """
-    skew, booking_skew, layout = skew or Skew(offers), Skew(bookings), _Layout(offers, TRAINING_KEYS)
-    rows = add_carrier_popularity(layout.narrow(offers), encodings.carrier_rates, skew)
-    rows = layout.compare(add_own_search_counts(rows, encodings.search_counts, skew), encodings.vocabulary, skew)
+    skew, booking_skew = skew or Skew(offers), Skew(bookings)
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        rows = add_carrier_popularity(rows, encodings.carrier_rates, skew)
+        return add_own_search_counts(rows, encodings.search_counts, skew)
+
+    own = _without_history(offers, TRAINING_KEYS, look_up, encodings.vocabulary, skew)
     of_profiles, of_companies = (booking_history(bookings, entity, booking_skew) for entity in ENTITIES)
-    rows = skew.join(rows, of_profiles.join(of_companies, SEARCH, "full"), SEARCH)
-    return layout.assemble(extend(rows, {PROFILE.key: filled(PROFILE.key, LONG)}), EMPTY_HISTORY)
+    rows = skew.join(own.rows, of_profiles.join(of_companies, SEARCH, "full"), SEARCH)
+    rows = extend(rows, {PROFILE.key: filled(PROFILE.key, LONG)})
+    return _with_history(FeatureVectors(rows, own.types), TRAINING_KEYS, absent=EMPTY_HISTORY)
 
 
 def scoring_features(
     offers: DataFrame, state: FittedState, keys: Sequence[str] = (ID, SEARCH), skew: Skew | None = None
 ) -> FeatureVectors:
     """The same features for offers that ``state`` was not fitted on. Their labels are never used."""
-    skew, layout, encodings = skew or Skew(offers), _Layout(offers, keys), state.encodings
-    rows = add_carrier_popularity(layout.narrow(offers), encodings.carrier_rates, skew)
-    rows = layout.compare(rows, encodings.vocabulary, skew)
-    rows = lookup_entity_stats(rows, state.profile_stats, state.company_stats, encodings.search_counts, skew)
-    return layout.assemble(rows, NO_STATISTICS)
-
-
-class _Layout:
-    """The steps that training and scoring share, so that both give their features the same names, order and types."""
-
-    def __init__(self, offers: DataFrame, keys: Sequence[str]):
-        self._keys = keys
-        self._categorical = categorical_columns(offers)
-        self._copied = [name for name in feature_names(offers) if name not in (*self._categorical, *OFFER_FEATURES)]
-        self._types = {name: offers.schema[name].dataType for name in self._copied}
-        self._carried = list(dict.fromkeys([*keys, ID, SEARCH, PROFILE.key, COMPANY.key]))
-
-    def narrow(self, offers: DataFrame) -> DataFrame:
-        """Right after the scan, fold the columns that are only passed on into two arrays."""
-        inputs = (name for name in OFFER_INPUTS if name in offers.columns)
-        copied, categories = as_doubles(self._copied), category_array(offers, self._categorical)
-        return fan_out(offers).selectExpr(*self._carried, *inputs, f"{copied} AS _copied", f"{categories} AS _codes")
-
-    def compare(self, rows: DataFrame, vocabulary: DataFrame, skew: Skew) -> DataFrame:
-        """Shuffle by search, with the rest of each offer as one struct; then derive and encode its own features."""
-        rest = {"_rest": f"struct({', '.join(name for name in rows.columns if name not in (ID, SEARCH))})"}
-        featured = add_offer_features(search_features(rows, rest, skew).selectExpr("*", "_rest.*"))
-        derived = (*OFFER_FEATURES, *SEARCH_FEATURES, *POPULARITY_FEATURES)
-        self._types |= {name: featured.schema[name].dataType for name in derived}
-        passed = [*self._carried, "_copied", "_codes", *{"ranker_count"} & set(rows.columns)]
-        folded = featured.selectExpr(*passed, f"{as_doubles(derived)} AS _derived")
-        return encode_array(folded, "_codes", self._categorical, vocabulary)
-
-    def assemble(self, rows: DataFrame, no_history: str) -> FeatureVectors:
-        """Concatenate all parts; ``no_history`` stands in where an entity's packed statistics are null."""
-        parts = ["_copied", "_derived", "CAST(_codes AS ARRAY<DOUBLE>)", as_doubles(["ranker_count"])]
-        types = self._types | dict.fromkeys(self._categorical, INT) | {"ranker_count": LONG}
-        for entity in ENTITIES:
-            parts.append(f"coalesce({entity.packed}, {no_history})")
-            types |= dict.fromkeys(entity.features, DOUBLE)
-        return FeatureVectors(rows.selectExpr(*self._keys, f"concat({', '.join(parts)}) AS {FEATURES}"), types)
+    skew, encodings = skew or Skew(offers), state.encodings
+    look_up = partial(add_carrier_popularity, rates=encodings.carrier_rates, skew=skew)
+    own = _without_history(offers, keys, look_up, encodings.vocabulary, skew)
+    rows = lookup_entity_stats(own.rows, state.profile_stats, state.company_stats, encodings.search_counts, skew)
+    counted = FeatureVectors(rows, own.types).appended(as_doubles(["ranker_count"]), {"ranker_count": LONG})
+    return _with_history(counted, keys, absent=NO_STATISTICS)
+
+
+def _without_history(
+    offers: DataFrame, keys: Sequence[str], look_up: Transform, vocabulary: DataFrame, skew: Skew
+) -> FeatureVectors:
+    """What training and scoring share: the features of each offer, of its search, and those that ``look_up`` adds."""
+    categorical = categorical_columns(offers)
+    copied = [name for name in feature_names(offers) if name not in (*categorical, *OFFER_FEATURES)]
+    carried = dict.fromkeys([*keys, ID, SEARCH, PROFILE.key, COMPANY.key])
+    # Columns that are only passed on are folded into arrays right after the scan.
+    narrow = fan_out(offers).selectExpr(
+        *carried,
+        *(name for name in OFFER_INPUTS if name in offers.columns),
+        f"{as_doubles(copied)} AS {FEATURES}",
+        f"{category_array(offers, categorical)} AS _codes",
+    )
+    rows = look_up(narrow)
+    # Likewise, all that the comparison within a search does not read passes through its sorts as one struct.
+    rest = {"_rest": f"struct({', '.join(name for name in rows.columns if name not in (ID, SEARCH))})"}
+    featured = add_offer_features(search_features(rows, rest, skew).selectExpr("*", "_rest.*"))
+
+    derived = (*OFFER_FEATURES, *SEARCH_FEATURES, *(name for name in rows.columns if name not in narrow.columns))
+    folded = featured.selectExpr(*carried, f"concat({FEATURES}, {as_doubles(derived)}) AS {FEATURES}", "_codes")
+    types = types_of(offers, copied) | types_of(featured, derived)
+    coded = FeatureVectors(encode_array(folded, "_codes", categorical, vocabulary), types)
+    return coded.appended("CAST(_codes AS ARRAY<DOUBLE>)", dict.fromkeys(categorical, INT))
+
+
+def _with_history(vectors: FeatureVectors, keys: Sequence[str], absent: str) -> FeatureVectors:
+    """Append both entities' packed statistics, or ``absent`` where they are null, and keep only the keys beside."""
+    for entity in ENTITIES:
+        vectors = vectors.appended(f"coalesce({entity.packed}, {absent})", dict.fromkeys(entity.features, DOUBLE))
+    return FeatureVectors(vectors.rows.selectExpr(*keys, FEATURES), vectors.types)
 
 
 def ranking_matrix(vectors: FeatureVectors, offers: DataFrame, skew: Skew | None = None) -> DataFrame:

@@ -99,11 +99,12 @@ def add_itinerary_features(offers: DataFrame, count_filled_durations: bool = Fal
     A flight counts if its duration text is not null. ``count_filled_durations`` counts after null durations have
     become 0 instead, so that no trip is direct. It is there for models that were trained on such counts.
     """
-    durations = _available(offers, DURATIONS)
-    minutes = {column: f"get(_minutes, {place})" for place, column in enumerate(durations)}
+    # Legs and flights are parsed apart, so that a query that needs only the legs does not pay for the flights.
+    texts = {"_leg_minutes": DURATIONS[: len(LEGS)], "_flight_minutes": _available(offers, DURATIONS[len(LEGS) :])}
+    minutes = {name: f"get({array}, {place})" for array, names in texts.items() for place, name in enumerate(names)}
     counts = {"l0_seg": flight_count(offers, "marketingCarrier_code")}
     counts |= {f"n_segments_leg{leg}": flight_count(offers, "duration", [leg]) for leg in LEGS}
-    parsed = extend(offers, {"_minutes": _parsed(durations, minutes_of)})
+    parsed = extend(offers, {array: _parsed(names, minutes_of) for array, names in texts.items()})
     counted = extend(extend(parsed, minutes), counts) if count_filled_durations else extend(parsed, minutes | counts)
 
     one_way = "(legs1_duration = 0 OR legs1_segments0_departureFrom_airport_iata IS NULL)"
@@ -117,7 +118,7 @@ def add_itinerary_features(offers: DataFrame, count_filled_durations: bool = Fal
         "is_direct_leg1": flag(direct_return),
         "both_direct": flag(f"n_segments_leg0 = 1 AND {direct_return}"),
     }
-    return extend(counted, trip).drop("_minutes")
+    return extend(counted, trip).drop(*texts)
 
 
 def add_price_features(offers: DataFrame) -> DataFrame:

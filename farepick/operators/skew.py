@@ -7,22 +7,26 @@ down a second path that spreads them over the cluster. Both paths are exact; the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farepick.functions.sql import aggregate, extend, named, quoted
 from farepick.schema import ID, SEARCH
+from farepick.sources.sizes import estimated_source_rows, is_broadcastable
 from farepick.sources.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.farepick.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 150_000
 
-_BYTES_PER_ROW, _BYTES_PER_VALUE = 8, 0.25
 _MAX_LISTED_KEYS = 2_000
 _SAMPLED_ROWS_AT_LIMIT = 200
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -33,17 +37,9 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def fits_one_task(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether each source of ``rows`` takes no more space than ``group_limit`` well-compressed rows would.
-
-    This goes by the sizes that the planner already knows, so it starts no job. An unknown size counts as large.
-    """
-    limit, leaves = limit or group_limit(rows.sparkSession), rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = (leaves.apply(place) for place in range(leaves.size()))
-    return all(
-        source.stats().sizeInBytes() <= limit * (_BYTES_PER_ROW + _BYTES_PER_VALUE * source.output().size())
-        for source in sources
-    )
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether every source of ``rows`` is within the group limit, going by its stored size. This starts no job."""
+    return estimated_source_rows(rows) <= group_limit(rows.sparkSession)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -56,8 +52,8 @@ def fan_out(offers: DataFrame) -> DataFrame:
     return offers.repartition(SEARCH) if fits_one_task(offers) else offers
 
 
-def _salt_count(spark: SparkSession) -> int:
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _most_salts(spark: SparkSession) -> int:
+    return _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class Skew:
@@ -69,49 +65,63 @@ class Skew:
     def __init__(self, rows: DataFrame, limit: int | None = None):
         self._rows = rows
         self._limit = limit or group_limit(rows.sparkSession)
-        self._hot_values: dict[str, list] = {}
+        self._hot_keys: dict[str, dict[Any, float]] = {}
 
     @cached_property
     def _is_small(self) -> bool:
-        return fits_one_task(self._rows, self._limit)
+        return estimated_source_rows(self._rows) <= self._limit
 
-    def hot_values(self, column: str) -> list:
-        """The values, null included, that have more rows than the limit; at most 2,000, the largest first."""
+    def hot_keys(self, column: str) -> dict[Any, float]:
+        """The values, null included, with more rows than the limit, and about how many; the 2,000 largest at most."""
         if self._is_small:
-            return []
-        if column not in self._hot_values:
+            return {}
+        if column not in self._hot_keys:
             share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / self._limit)
             sizes = self._rows.selectExpr(f"{quoted(column)} AS value").sample(share, seed=0).groupBy("value").count()
             largest = sizes.where(f"count > {self._limit * share}").orderBy(F.desc("count")).limit(_MAX_LISTED_KEYS)
-            self._hot_values[column] = [row.value for row in largest.collect()]
-        return self._hot_values[column]
+            self._hot_keys[column] = {value: n_sampled / share for value, n_sampled in largest.collect()}
+        return self._hot_keys[column]
 
     def route(self, rows: DataFrame, column: str, ordinary: Transform, oversized: Transform) -> DataFrame:
-        """Apply ``ordinary`` to the groups that fit a task and ``oversized`` to the others."""
-        hot_values = self.hot_values(column)
-        if not hot_values:
+        """Apply ``ordinary`` to the groups that fit a task and ``oversized`` to the others.
+
+        If those are too many to list, all groups take the ``oversized`` path, which is right for any size.
+        """
+        hot_keys = self.hot_keys(column)
+        if not hot_keys:
             return ordinary(rows)
-        if len(hot_values) == _MAX_LISTED_KEYS:
+        if len(hot_keys) == _MAX_LISTED_KEYS:
             return oversized(rows)
         is_hot = self._is_hot(column)
         return ordinary(rows.where(~is_hot)).unionByName(oversized(rows.where(is_hot)))
 
     def join(self, rows: DataFrame, table: DataFrame, column: str, how: str = "left", spread_by: str = ID) -> DataFrame:
-        """Look ``rows`` up in ``table``, salting the oversized keys by the column ``spread_by``.
+        """Look ``rows`` up in ``table``, which is broadcast if it measures as small.
 
-        There is no broadcast hint: Spark broadcasts the table while it measures as small, and shuffles beyond that.
+        Otherwise both are shuffled, and the rows of each oversized key are salted by their column ``spread_by``.
         """
-        if not self.hot_values(column):
+        if not self._is_small and is_broadcastable(table):
+            return rows.join(F.broadcast(table), column, how)
+        if not self.hot_keys(column):
             return rows.join(table, column, how)
-        n_salts = F.when(self._is_hot(column), _salt_count(rows.sparkSession)).otherwise(1)
+        n_salts = self._salts(column)
         salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
         copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies, [column, _SALT], how).drop(_SALT)
 
     def _is_hot(self, column: str) -> Column:
-        hot_values, key = self.hot_values(column), F.col(quoted(column))
-        listed = key.isNotNull() & key.isin([value for value in hot_values if value is not None])
-        return listed | key.isNull() if None in hot_values else listed
+        hot_keys, key = self.hot_keys(column), F.col(quoted(column))
+        listed = key.isNotNull() & key.isin([value for value in hot_keys if value is not None])
+        return listed | key.isNull() if None in hot_keys else listed
+
+    def _salts(self, column: str) -> Column:
+        """The number of salts of a row's key: 1 for an ordinary one, and in proportion to its size for the others."""
+        hot_keys, most = self.hot_keys(column), _most_salts(self._rows.sparkSession)
+        kind = self._rows.schema[column].dataType
+        # Wrapped in an array, null is a map key like any other.
+        keys = F.array(*(F.array(F.lit(value).cast(kind)) for value in hot_keys))
+        salts = F.lit([min(most, math.ceil(_SALTS_PER_TASK * size / self._limit)) for size in hot_keys.values()])
+        return F.when(self._is_hot(column), F.map_from_arrays(keys, salts)[F.array(quoted(column))]).otherwise(1)
 
 
 def spread_join(
@@ -125,10 +135,10 @@ def spread_join(
     """
     matching = {"_key": f"struct({', '.join(map(quoted, keys))})"}
     table = extend(materialize(table), matching).drop(*keys)
-    if fits_one_task(table) and table.count() <= group_limit(rows.sparkSession):
+    if is_broadcastable(table):
         table = F.broadcast(table)
     else:
-        matching[_SALT] = f"pmod(hash({spread_by}), {_salt_count(rows.sparkSession)})"
+        matching[_SALT] = f"pmod(hash({spread_by}), {_most_salts(rows.sparkSession)})"
         used = (rows if keys_from is None else keys_from).select(*named(matching)).distinct()
         table = materialize(used.join(table, "_key"))
     return extend(rows, matching).join(table, list(matching), "left").drop(*matching)
@@ -141,7 +151,7 @@ def window_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[
 
 
 def spread_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """``window_aggregates`` for groups of any size: aggregate in parallel, then join back with salt."""
+    """``window_aggregates`` for groups of any size: aggregate in parallel, then ``spread_join`` back."""
     return spread_join(rows, aggregate(rows, keys, aggregates), keys)
 
 

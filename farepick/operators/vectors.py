@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, DataType
 
 from farepick.functions.batches import binary_column, matrix_of
-from farepick.functions.sql import array_of, quoted
+from farepick.functions.sql import array_of, extend, quoted
 from farepick.schema import BOOLEAN, DOUBLE, MISSING_NUMBER
 from farepick.sources.workspace import materialize
 
@@ -26,6 +26,12 @@ def as_doubles(columns: Iterable[str]) -> str:
     return array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in columns)
 
 
+def types_of(rows: DataFrame, columns: Iterable[str]) -> dict[str, DataType]:
+    """The types of some columns, in the order given."""
+    types = {field.name: field.dataType for field in rows.schema}
+    return {name: types[name] for name in columns}
+
+
 @dataclass(frozen=True)
 class FeatureVectors:
     """``rows`` with an array ``features``, whose elements have the names and stored types in ``types``, in order.
@@ -39,10 +45,12 @@ class FeatureVectors:
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str]) -> FeatureVectors:
         """Fold some columns of a table into the array, and keep the others."""
-        types = {field.name: field.dataType for field in table.schema}
-        others = [quoted(name) for name in types if name not in features]
-        rows = table.selectExpr(*others, f"{as_doubles(features)} AS {FEATURES}")
-        return cls(rows, {name: types[name] for name in features})
+        others = [quoted(name) for name in table.columns if name not in features]
+        return cls(table.selectExpr(*others, f"{as_doubles(features)} AS {FEATURES}"), types_of(table, features))
+
+    def appended(self, array: str, types: Mapping[str, DataType]) -> FeatureVectors:
+        """Add the elements of an array expression as further features."""
+        return FeatureVectors(extend(self.rows, {FEATURES: f"concat({FEATURES}, {array})"}), {**self.types, **types})
 
     @property
     def names(self) -> list[str]:
@@ -86,6 +94,8 @@ class FeatureVectors:
         Each array is stored as one byte string, which Parquet writes and reads ten times faster than its elements.
         SQL cannot look into it any more, so call ``with_columns`` first.
         """
+        if self.rows.schema[FEATURES].dataType == BinaryType():
+            return self
         keys = self.keys
 
         def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

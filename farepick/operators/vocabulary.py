@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from farepick.functions.batches import list_column
-from farepick.functions.sql import aggregate, array_of, extend, is_one_of, quoted, stack, text_literal
+from farepick.functions.sql import aggregate, array_of, extend, is_one_of, named, quoted, stack, text_literal
 from farepick.operators.ordering import number_rows
 from farepick.operators.skew import fits_one_task, settle, spread_join
 from farepick.schema import CATEGORICAL_COLUMNS, MISSING_NUMBER, MISSING_TEXT
@@ -146,25 +146,22 @@ def coverage_report(
     unseen = "category IS NOT NULL AND code IS NULL"
     report = {
         "n_known": "sum(IF(code IS NOT NULL, n, 0))",
-        "n_missing": "sum(IF(category IS NULL, coalesce(n, 0), 0))",
+        "n_missing": "sum(IF(category IS NULL, n, 0))",
         "n_unseen": f"sum(IF({unseen}, n, 0))",
         "n_unseen_values": f"count_if({unseen})",
         "top_unseen": f"min(IF({unseen}, struct(-n, category), NULL)).category",
     }
-    return aggregate(_with_every_column(counts, columns), ["column_name"], report)
+    return aggregate(counts, ["column_name"], report)
 
 
 def estimate_category_counts(offers: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Per column, the number of categories to about 1%, from sketches that shuffle a few kilobytes per task."""
-    sketch = "hll_sketch_agg(IF(category IS NULL, NULL, xxhash64(category)), 14)"
-    estimates = {"n_values": "count(category)", "approx_distinct": f"hll_sketch_estimate({sketch})"}
-    counts = aggregate(_categories(offers, columns).where("category IS NOT NULL"), ["column_name"], estimates)
-    totals = {name: f"coalesce(max({name}), 0)" for name in estimates}
-    counts = aggregate(_with_every_column(counts, columns), ["column_name"], totals)
+    # Hashed first, because the sketch would skip empty texts.
+    hashes = {name: f"nvl2({text}, xxhash64({text}), NULL)" for name, text in category_texts(offers, columns).items()}
+    summaries = array_of(
+        f"""struct({text_literal(name)} AS column_name, count({quoted(name)}) AS n_values,
+                   hll_sketch_estimate(hll_sketch_agg({quoted(name)}, 14)) AS approx_distinct)"""
+        for name in columns
+    )
+    counts = offers.select(*named(hashes)).selectExpr(f"{summaries} AS summaries").selectExpr("inline(summaries)")
     return extend(counts, {"fits_16_bits": f"approx_distinct <= {2**15}"})
-
-
-def _with_every_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add an otherwise null row per column, so that a column without values is still reported."""
-    names = rows.sparkSession.sql(f"VALUES {', '.join(map(text_literal, columns))}").toDF("column_name")
-    return rows.unionByName(names, allowMissingColumns=True)

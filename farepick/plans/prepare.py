@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 
@@ -42,54 +43,63 @@ class Prepared(NamedTuple, Generic[Side]):
     validation: Side | None = None
 
 
-class Fitter:
-    """Fits state on labelled offers and saves it. Every table is returned as loaded from storage.
+@dataclass(frozen=True)
+class Fit:
+    """Labelled offers with the bookings and the saved encodings that were found in them."""
 
-    With ``keep_vocabulary`` the code list is only read, as a saved model that relies on its codes requires.
-    """
-
-    def __init__(self, offers: DataFrame, settings: Settings, keep_vocabulary: bool = False, skew: Skew | None = None):
-        self._offers, self._settings, self._spark = offers, settings, offers.sparkSession
-        self._skew = skew or Skew(offers)
-        self.bookings, *encodings = run_together(
-            self._spark,
-            lambda: materialize(find_anchored_bookings(offers, self._skew)),
-            lambda: self._save("search_counts", search_counts(offers)),
-            lambda: self._save("carrier_rates", carrier_rates(offers)),
-            lambda: read_vocabulary(self._spark, settings.vocabulary) if keep_vocabulary else self._fit_vocabulary(),
-        )
-        self.encodings = Encodings(*encodings)
+    offers: DataFrame
+    bookings: DataFrame
+    encodings: Encodings
+    settings: Settings
+    skew: Skew
 
     def training_features(self) -> FeatureVectors:
         """The features of the labelled offers themselves."""
-        return training_features(self._offers, self.bookings, self.encodings, self._skew)
+        return training_features(self.offers, self.bookings, self.encodings, self.skew)
+
+    def state_for_scoring(self) -> FittedState:
+        """Also fit and save the statistics over all bookings, which only other offers may see."""
 
-    def fit_for_scoring(self) -> FittedState:
-        """Complete the state with the statistics over all bookings, which only other offers may see."""
+        def save(entity: Entity) -> DataFrame:
+            return save_table(entity_stats(self.bookings, entity), f"{self.settings.statistics}/{entity.name}_stats")
 
-        def fit(entity: Entity) -> DataFrame:
-            return self._save(f"{entity.name}_stats", entity_stats(self.bookings, entity))
+        saved = run_together(self.offers.sparkSession, partial(save, PROFILE), partial(save, COMPANY))
+        return FittedState(*saved, self.encodings)
 
-        return FittedState(*run_together(self._spark, lambda: fit(PROFILE), lambda: fit(COMPANY)), self.encodings)
 
-    def _fit_vocabulary(self) -> DataFrame:
-        return save_table(fit_vocabulary(self._offers, categorical_columns(self._offers)), self._settings.vocabulary)
+def fit(offers: DataFrame, settings: Settings, keep_vocabulary: bool = False, skew: Skew | None = None) -> Fit:
+    """Fit and save the encodings of labelled offers; every table is used as loaded from storage.
+
+    With ``keep_vocabulary`` the code list is only read, as a saved model that relies on its codes requires.
+    """
+    spark, skew = offers.sparkSession, skew or Skew(offers)
+
+    def vocabulary() -> DataFrame:
+        if keep_vocabulary:
+            return read_vocabulary(spark, settings.vocabulary)
+        return save_table(fit_vocabulary(offers, categorical_columns(offers)), settings.vocabulary)
 
-    def _save(self, name: str, table: DataFrame) -> DataFrame:
-        return save_table(table, f"{self._settings.statistics}/{name}")
+    bookings, *encodings = run_together(
+        spark,
+        lambda: materialize(find_anchored_bookings(offers, skew)),
+        lambda: save_table(search_counts(offers), f"{settings.statistics}/search_counts"),
+        lambda: save_table(carrier_rates(offers), f"{settings.statistics}/carrier_rates"),
+        vocabulary,
+    )
+    return Fit(offers, bookings, Encodings(*encodings), settings, skew)
 
 
 def _prepare_sides(
     split: Split, settings: Settings, skew: Skew, store: Callable[[FeatureVectors, str], Side]
 ) -> Prepared[Side]:
     """Fit on the training side alone, and store the features of each side that there is."""
-    fitter = Fitter(split.train, settings, skew=skew)
+    fitted = fit(split.train, settings, skew=skew)
 
     def store_training() -> Side:
-        return store(fitter.training_features(), settings.training_table)
+        return store(fitted.training_features(), settings.training_table)
 
     def fit_and_store_validation() -> Side | None:
-        state = fitter.fit_for_scoring()
+        state = fitted.state_for_scoring()
         if split.validation is None:
             return None
         return store(scoring_features(split.validation, state, VALIDATION_KEYS, skew), settings.validation_table)

@@ -27,7 +27,7 @@ def rank_raw_offers(offers: DataFrame, state: FittedState, ensemble: Ensemble, d
     """Rank raw offers within their searches. ``diversify`` keeps offers of one hour from crowding the top."""
     skew = Skew(offers)
     scored = score_offers(offers, state, ensemble, skew).drop("scores")
-    if skew.hot_values(SEARCH):
+    if skew.hot_keys(SEARCH):
         # Ranking an oversized search reads its scores several times.
         scored = materialize(scored)
     return rank_by_score(hour_penalty(scored, skew=skew) if diversify else scored, skew=skew)

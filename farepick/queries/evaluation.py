@@ -13,7 +13,7 @@ from farepick.operators.skew import Skew
 from farepick.operators.splitting import split_by_position
 from farepick.operators.vectors import FeatureVectors
 from farepick.plans.prepare import VALIDATION_KEYS
-from farepick.queries.tables import fitter_for_saved_codes, member_scores, saved_ensemble, scored_offers, train_offers
+from farepick.queries.tables import fit_with_saved_codes, member_scores, saved_ensemble, scored_offers, train_offers
 from farepick.schema import SCORE
 from farepick.sources.outputs import save_table
 from farepick.sources.workspace import new_folder
@@ -24,7 +24,7 @@ def _validation_for_saved_model(spark: SparkSession, data_dir: str) -> FeatureVe
     offers = train_offers(spark, data_dir)
     skew = Skew(offers)
     split = split_by_position(offers, skew=skew)
-    state = fitter_for_saved_codes(split.train, data_dir, skew).fit_for_scoring()
+    state = fit_with_saved_codes(split.train, data_dir, skew).state_for_scoring()
     return scoring_features(split.validation, state, VALIDATION_KEYS, skew)
 
 

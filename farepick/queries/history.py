@@ -10,7 +10,7 @@ from farepick.operators.bookings import find_anchored_bookings, find_bookings
 from farepick.operators.history import booking_history, for_all_searches
 from farepick.operators.sketched_history import sketched_history
 from farepick.operators.skew import settle
-from farepick.queries.tables import fitter_for_saved_codes, statistic_arrays, train_offers, unseen_offers
+from farepick.queries.tables import fit_with_saved_codes, statistic_arrays, train_offers, unseen_offers
 from farepick.schema import COMPANY, ENTITIES, ID, MEASURES, PROFILE, SEARCH, Entity
 from farepick.sources.outputs import save_table
 from farepick.sources.workspace import new_folder
@@ -77,7 +77,7 @@ def profile_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give unseen offers the saved statistics of their traveller and company, and the traveller's search count."""
-    state = fitter_for_saved_codes(train_offers(spark, data_dir), data_dir).fit_for_scoring()
+    state = fit_with_saved_codes(train_offers(spark, data_dir), data_dir).state_for_scoring()
     offers = unseen_offers(spark, data_dir).select(ID, SEARCH, PROFILE.key, COMPANY.key)
     found = stats.lookup_entity_stats(offers, state.profile_stats, state.company_stats, state.encodings.search_counts)
     found = extend(found, {entity.packed: f"coalesce({entity.packed}, {stats.NO_STATISTICS})" for entity in ENTITIES})

@@ -9,7 +9,7 @@ from farepick.operators import reranking
 from farepick.operators.cold_start import add_prior_search_counts, route_scores
 from farepick.operators.ranking import rank_by_score, top_k
 from farepick.operators.skew import Skew
-from farepick.plans.prepare import Fitter
+from farepick.plans.prepare import fit
 from farepick.plans.rank import rank, score_offers
 from farepick.plans.settings import Settings
 from farepick.queries.tables import (
@@ -31,7 +31,7 @@ CARRIER_PENALTY = 0.05
 def settings_for_saved_model(spark: SparkSession, data_dir: str) -> Settings:
     """Fit and save the statistics of the labelled offers, to go with the data folder's code list and ensemble."""
     settings = new_settings(spark, data_dir, "rank", saved_model=True)
-    Fitter(train_offers(spark, data_dir), settings, keep_vocabulary=True).fit_for_scoring()
+    fit(train_offers(spark, data_dir), settings, keep_vocabulary=True).state_for_scoring()
     return settings
 
 

@@ -11,7 +11,7 @@ from farepick.learning.ensemble import Ensemble
 from farepick.operators.feature_table import feature_names
 from farepick.operators.skew import Skew
 from farepick.operators.vectors import FeatureVectors, as_doubles
-from farepick.plans.prepare import Fitter
+from farepick.plans.prepare import Fit, fit
 from farepick.plans.settings import Settings
 from farepick.schema import CATEGORICAL_COLUMNS, MEASURES, SEGMENT_ATTRIBUTES, STATISTICS, Entity, segment_columns
 from farepick.sources import inputs
@@ -74,10 +74,10 @@ def new_settings(spark: SparkSession, data_dir: str, job: str, saved_model: bool
     return Settings.load(spark, f"{folder}/settings.json")
 
 
-def fitter_for_saved_codes(offers: DataFrame, data_dir: str, skew: Skew | None = None) -> Fitter:
+def fit_with_saved_codes(offers: DataFrame, data_dir: str, skew: Skew | None = None) -> Fit:
     """Fit on labelled offers, but keep the data folder's code list."""
     settings = new_settings(offers.sparkSession, data_dir, "statistics", saved_model=True)
-    return Fitter(offers, settings, keep_vocabulary=True, skew=skew)
+    return fit(offers, settings, keep_vocabulary=True, skew=skew)
 
 
 def with_segment_arrays(offers: DataFrame) -> DataFrame:

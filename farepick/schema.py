@@ -170,6 +170,12 @@ class Entity:
         """All statistics of all measures, measure by measure."""
         return [self.feature(measure, statistic) for measure in MEASURES for statistic in STATISTICS]
 
+    @property
+    def stats_schema(self) -> StructType:
+        """The schema of a table with one row of ``features`` per entity."""
+        statistics = {name: LONG if name.endswith("_count") else DOUBLE for name in self.features}
+        return struct_of({self.key: LONG} | statistics)
+
     @property
     def packed(self) -> str:
         """The array column in which ``features`` travel through joins, far cheaper than 96 columns."""

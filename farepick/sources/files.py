@@ -38,11 +38,16 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def version_of(spark: SparkSession, path: str) -> list[int]:
-    """Size, file count and modification time of a file or folder: enough to notice that it was replaced."""
+    """The size and modification time of a file or folder: enough to notice that it was replaced."""
     file_system, location = locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return [summary.getLength(), summary.getFileCount(), file_system.getFileStatus(location).getModificationTime()]
+    return [size_of(spark, path), file_system.getFileStatus(location).getModificationTime()]
 
 
 def parquet_footer(spark: SparkSession, path: str) -> bytes:

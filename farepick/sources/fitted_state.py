@@ -5,22 +5,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from farepick.schema import COMPANY, DOUBLE, INT, LONG, PROFILE, STRING, Entity, struct_of
+from farepick.schema import COMPANY, DOUBLE, INT, LONG, PROFILE, STRING, struct_of
 from farepick.sources.files import count_matches
 from farepick.sources.inputs import read_vocabulary
 
-
-def _stats_schema(entity: Entity) -> StructType:
-    statistics = {name: LONG if name.endswith("_count") else DOUBLE for name in entity.features}
-    return struct_of({entity.key: LONG} | statistics)
-
-
 # The tables of a statistics folder.
 STATISTICS_TABLES = {
-    "profile_stats": _stats_schema(PROFILE),
-    "company_stats": _stats_schema(COMPANY),
+    "profile_stats": PROFILE.stats_schema,
+    "company_stats": COMPANY.stats_schema,
     "search_counts": struct_of({PROFILE.key: LONG, "ranker_count": LONG}),
     "carrier_rates": struct_of(
         {"leg": INT, "carrier": STRING, "n_offers": LONG, "n_booked": LONG, "popularity": DOUBLE}

@@ -55,11 +55,12 @@ def read_checked(spark: SparkSession, path: str, declared: StructType, optional:
     A few files are checked one by one, which needs no Spark job. The footers of a larger table are merged by one.
     """
     found = {file: _schema_of_file(spark, file) for file in _few_files(spark, path)}
-    for file, of_file in found.items():
-        check_schema(from_arrow_schema(of_file, prefer_timestamp_ntz=True), declared, file, optional)
-    first = next(iter(found.values()), None)
-    if first is not None and all(other == first for other in found.values()) and set(first.types) <= _PLAIN_TYPES:
-        return spark.read.schema(from_arrow_schema(first, prefer_timestamp_ntz=True)).parquet(path)
+    if found and all(set(stored.types) <= _PLAIN_TYPES for stored in found.values()):
+        schemas = [from_arrow_schema(stored, prefer_timestamp_ntz=True) for stored in found.values()]
+        for file, of_file in zip(found, schemas):
+            check_schema(of_file, declared, file, optional)
+        if all(other == schemas[0] for other in schemas):
+            return spark.read.schema(schemas[0]).parquet(path)
     rows = _restore_nanosecond_times(spark.read.parquet(path, mergeSchema=True), declared)
     check_schema(rows.schema, declared, path, optional)
     return rows

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farepick.functions.sql import extend
-from farepick.sources.files import list_names, read_json, write_bytes, write_json
+from farepick.sources.files import list_names, read_json, size_of, write_bytes, write_json
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# The kinds of commit: the rows of one upsert, all changes since the snapshot, and the whole table.
+_CHANGES, _FOLDED, _SNAPSHOT = "changes", "folded", "snapshot"
 _BOOKKEEPING = ("_version", "_removed")
 
 
@@ -26,15 +27,19 @@ class KeyedTable:
     """One row per key, stored as a snapshot followed by folders of changed rows.
 
     An upsert writes only its own rows, then an empty marker file that makes them visible. So a stop at any moment
-    leaves the previous version readable, and nothing is ever rewritten in place. Every ``max_changes`` upserts a new
-    snapshot is added, which keeps reads short. Keys are never null, and there is one writer at a time.
+    leaves the previous version readable, and nothing is ever rewritten in place. To keep reads short, every
+    ``max_changes`` change folders are folded into one. The snapshot itself is renewed only once the changes have
+    grown to ``max_change_share`` of it. Keys are never null, and there is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16, max_change_share: float = 0.25
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.max_change_share = max_change_share
 
     @property
     def version(self) -> int | None:
@@ -50,12 +55,8 @@ class KeyedTable:
         snapshot = self._load(commits[:1]).drop(*_BOOKKEEPING)
         if len(commits) == 1:
             return snapshot
-        changes = self._load(commits[1:])
-        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(commits) > 2:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
-            changes = extend(changes, {"_age": age}).where("_age = 1").drop("_age")
-        return changes.where("NOT _removed").drop(*_BOOKKEEPING).unionByName(untouched)
+        untouched = snapshot.join(self._load(commits[1:]).select(*self.keys), self.keys, "left_anti")
+        return self._latest_changes(commits[1:]).where("NOT _removed").drop(*_BOOKKEEPING).unionByName(untouched)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
@@ -80,7 +81,7 @@ class KeyedTable:
             changes = changes.unionByName(_stamped(gone, version, removed=True), allowMissingColumns=True)
         self._commit(changes, version, _CHANGES if commits else _SNAPSHOT)
         if len(commits) >= self.max_changes:
-            self._commit(_stamped(self.read(), version), version, _SNAPSHOT)
+            self._compact(version)
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that neither this version nor the one before needs, for a retention job to remove."""
@@ -89,21 +90,37 @@ class KeyedTable:
         unneeded = set(list_names(self.spark, f"{self.path}/data/*")) - {commit.folder for commit in needed}
         return [f"{self.path}/data/{name}" for name in sorted(unneeded)]
 
+    def _compact(self, version: int) -> None:
+        commits = self._live_commits()
+        snapshot_size, *change_sizes = (size_of(self.spark, f"{self.path}/data/{commit.folder}") for commit in commits)
+        if sum(change_sizes) < self.max_change_share * snapshot_size:
+            self._commit(self._latest_changes(commits[1:]), version, _FOLDED)
+        else:
+            self._commit(_stamped(self.read(), version), version, _SNAPSHOT)
+
+    def _latest_changes(self, commits: Sequence[_Commit]) -> DataFrame:
+        changes = self._load(commits)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
+        return changes if len(commits) == 1 else extend(changes, {"_age": age}).where("_age = 1").drop("_age")
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{folder}", compression="zstd")
         write_bytes(self.spark, f"{self.path}/commits/{folder}", b"", replace=False)
 
     def _commits(self) -> list[_Commit]:
-        """All commits by version; a version's changes come before its snapshot."""
+        """All commits by version; a version's own changes come before their compaction."""
         names = list_names(self.spark, f"{self.path}/commits/[0-9]*")
         return [_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The last snapshot and the changes after it."""
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else []
+        """The last snapshot, the last folded changes after it, and the changes after those."""
+        live: list[_Commit] = []
+        for commit in self._commits():
+            if before is None or commit.version < before:
+                still_needed = {_SNAPSHOT: [], _FOLDED: live[:1], _CHANGES: live}[commit.kind]
+                live = [*still_needed, commit]
+        return live
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         stored = StructType.fromJson(read_json(self.spark, f"{self.path}/schema.json"))

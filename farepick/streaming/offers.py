@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,10 +34,16 @@ class OfferFeatureStream(StreamJob):
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         features = add_offer_features(arrivals).select("delivery_id", "sent_at", ID, SEARCH, LABEL, *OFFER_FEATURES)
-        writer = features.dropDuplicates(["delivery_id"]).writeStream
+        writer = features.mapInArrow(_drop_nearby_copies, features.schema).dropDuplicates(["delivery_id"]).writeStream
         return writer.format("parquet").options(path=f"{self.folder}/features", compression="zstd")
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication has no step before its shuffle, so a flood of copies would all go to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch.column("delivery_id").to_numpy(), return_index=True)[1])
+
+
 class CarrierRateStream(StreamJob):
     """Keeps the carriers' booking rates current, as a streaming aggregation whose changed rows are upserted."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -40,10 +41,29 @@ def data_dir() -> str:
 
 
 @pytest.fixture
-def limit_groups(spark: SparkSession) -> Iterator[Callable[[int], None]]:
-    """Lower the number of rows above which a key is oversized, until the test ends."""
-    yield lambda limit: spark.conf.set(GROUP_LIMIT_SETTING, limit)
-    spark.conf.unset(GROUP_LIMIT_SETTING)
+def set_option(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session options until the test ends."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def limit_groups(set_option: Callable[[str, object], None]) -> Callable[[int], None]:
+    """Lower the number of rows above which a key is oversized."""
+    return partial(set_option, GROUP_LIMIT_SETTING)
+
+
+@pytest.fixture
+def no_broadcasts(set_option: Callable[[str, object], None]) -> None:
+    """Treat every table as too large to broadcast."""
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(params=["ordinary", "oversized"])

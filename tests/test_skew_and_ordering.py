@@ -18,13 +18,14 @@ def rows(spark, limit_groups):
     return spark.range(0, 1200, 1, 4).selectExpr("id AS Id", f"{key} AS key", "hash(id) % 20 AS value")
 
 
-def test_hot_values_are_listed_largest_first(rows):
-    assert Skew(rows).hot_values("key") == [0, None]
+def test_hot_keys_are_listed_largest_first(rows):
+    assert list(Skew(rows).hot_keys("key").items()) == [(0, 400), (None, 200)]
 
 
-def test_hot_values_are_found_in_a_sample(spark, limit_groups):
+def test_hot_keys_are_found_in_a_sample(spark, limit_groups):
     limit_groups(20_000)
-    assert Skew(spark.range(150_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS key")).hot_values("key") == [-1]
+    keys = spark.range(150_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS key")
+    assert Skew(keys).hot_keys("key") == {-1: pytest.approx(50_000, rel=0.2)}
 
 
 def test_everything_is_spread_when_hot_keys_are_too_many_to_list(rows, monkeypatch):
@@ -34,22 +35,22 @@ def test_everything_is_spread_when_hot_keys_are_too_many_to_list(rows, monkeypat
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, rows, how):
+def test_a_salted_join_equals_a_plain_one(spark, rows, no_broadcasts, how):
     table = spark.range(60).selectExpr("nullif(id, 59) AS key", "id * 2 AS found")
     assert_same_rows(Skew(rows).join(rows, table, "key", how), rows.join(table, "key", how))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, rows):
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    try:
-        joined = Skew(rows).join(rows, spark.range(60).selectExpr("id AS key").hint("merge"), "key")
-        tasks = {row.task for row in joined.selectExpr("key", "spark_partition_id() AS task").collect() if row.key == 0}
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", True)
-    assert len(tasks) > 4
+def test_a_salted_join_spreads_the_hot_keys(spark, rows, no_broadcasts, set_option):
+    set_option("spark.sql.adaptive.enabled", False)
+    joined = Skew(rows).join(rows, spark.range(60).selectExpr("id AS key"), "key")
+    placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()
+    tasks = {key: {row.task for row in placed if row.key == key} for key in (0, None, 5)}
+    assert len(tasks[0]) > 4 and len(tasks[None]) > 4 and len(tasks[5]) == 1
 
 
-def test_spread_aggregates_equal_windows_also_for_null_keys(rows):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
+def test_spread_aggregates_equal_windows_also_for_null_keys(rows, set_option, threshold):
+    set_option("spark.sql.autoBroadcastJoinThreshold", threshold)
     totals = {"n": "count(*)", "highest": "max(value)"}
     assert_same_rows(spread_aggregates(rows, ["key"], totals), window_aggregates(rows, ["key"], totals))
 

@@ -106,8 +106,9 @@ def test_settings_name_what_is_wrong(spark, tmp_path):
         Settings.under("/out", model="/a")
 
 
-def test_a_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
+@pytest.mark.parametrize(("share", "obsolete"), [(0, [0, 1, 2, 3]), (100, [1, 2, 3])], ids=["renewed", "folded"])
+def test_a_keyed_table_upserts_removes_and_compacts(spark, tmp_path, share, obsolete):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3, max_change_share=share)
     assert table.read() is None
     steps = [({1: "a", 2: "b"}, []), ({2: None, 3: "c"}, []), ({3: "d"}, [1, 3])]
     steps += [({1: "back"}, []), ({}, [2]), ({}, [])]
@@ -119,7 +120,7 @@ def test_a_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert dict(table.read(before=2).collect()) == versions[1]
     assert dict(table.written_in(3).collect()) == {1: "back"}
-    assert [Path(folder).name[:12].lstrip("0") for folder in table.obsolete_folders()] == ["", "1", "2", "3"]
+    assert [int(Path(folder).name.split("-")[0]) for folder in table.obsolete_folders()] == obsolete
 
 
 def test_a_stopped_or_repeated_upsert_leaves_no_trace(spark, tmp_path, monkeypatch):
