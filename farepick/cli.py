@@ -52,7 +52,7 @@ def _train(spark: SparkSession, settings: Settings, args: Arguments) -> None:
 
 def _rank(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Write the ranking of the unlabelled offers."""
-    rank(spark, settings, args.diversify)
+    rank(spark, settings, args.diversify, args.single_file)
 
 
 def _run(spark: SparkSession, settings: Settings, args: Arguments) -> None:
@@ -103,6 +103,7 @@ _OPTIONS = {
     "--budget": dict(choices=BUDGETS, default="full", help="the tuned presets, or a few shallow trees"),
     "--validate": dict(action="store_true", help="also log and report quality on the validation table"),
     "--diversify": dict(action="store_true", help="keep offers of the same hour from crowding the top"),
+    "--single-file": dict(action="store_true", help="write the ranking as one CSV part"),
     "--family": dict(choices=("pairwise", "leafwise"), default="pairwise", help="trees limited by depth or by leaves"),
     "--months": dict(type=int, default=3, help="how many of the latest months to score"),
     "--member": dict(type=int, default=0, help="the ranker's number in the ensemble"),
@@ -117,7 +118,7 @@ _OPTIONS = {
 _COMMANDS: dict[Callable[[SparkSession, Settings, Arguments], None], Sequence[str]] = {
     _prepare: ["--holdout"],
     _train: ["--recipes", "--budget", "--validate"],
-    _rank: ["--diversify"],
+    _rank: ["--diversify", "--single-file"],
     _run: ["--budget", "--diversify"],
     _experiment: ["--budget", "--holdout"],
     _tune: ["--family", "--budget"],

@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from farepick.evaluation.metrics import HIT_RATE, count_hits, ndcg
-from farepick.functions.sql import array_of, extend, stack
+from farepick.functions.sql import extend, small_table, stack
 from farepick.learning.scoring import Scorer
 from farepick.operators.carriers import POPULARITY_FEATURES
 from farepick.operators.search_features import MEDIAN_DEVIATIONS, MINIMUM_FLAGS, RANK_FEATURES
 from farepick.operators.skew import settle
 from farepick.operators.vectors import FeatureVectors
-from farepick.schema import CATEGORICAL_COLUMNS, COMPANY, ID, LABEL, PROFILE, SCORE, SEARCH
+from farepick.schema import CATEGORICAL_COLUMNS, COMPANY, ID, INT, LABEL, PROFILE, SCORE, SEARCH
 from farepick.sources.workspace import materialize
 
 FEATURE_FAMILIES = {
@@ -48,6 +48,7 @@ def learning_curves(validation: FeatureVectors, nodes: DataFrame, every: int = 4
 
     scored = materialize(scorer.score(validation, cumulative=True))
     long = scored.selectExpr(ID, SEARCH, LABEL, f"posexplode(scores) AS (place, {SCORE})")
-    member_no, tree_no = (f"CAST({array_of(key[part] for key in scorer.groups)}[place] AS INT)" for part in (0, 1))
-    curves = ndcg(long, by=["place"], labels=scored)
-    return curves.selectExpr(f"{member_no} AS member_no", f"{tree_no} AS tree_no", "n_searches", "ndcg")
+    numbered = [(place, *point) for place, point in enumerate(scorer.groups)]
+    points = small_table(nodes.sparkSession, numbered, {"place": INT, "member_no": INT, "tree_no": INT})
+    curves = points.join(ndcg(long, by=["place"], labels=scored), "place", "left")
+    return curves.selectExpr("member_no", "tree_no", "coalesce(n_searches, 0) AS n_searches", "ndcg")

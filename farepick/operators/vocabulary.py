@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from farepick.functions.batches import list_column
-from farepick.functions.sql import aggregate, array_of, extend, is_one_of, named, quoted, stack, text_literal
+from farepick.functions.sql import (
+    aggregate,
+    array_of,
+    extend,
+    is_one_of,
+    named,
+    quoted,
+    small_table,
+    stack,
+    text_literal,
+)
 from farepick.operators.ordering import number_rows
 from farepick.operators.skew import fits_one_task, settle, spread_join
-from farepick.schema import CATEGORICAL_COLUMNS, MISSING_NUMBER, MISSING_TEXT
+from farepick.schema import CATEGORICAL_COLUMNS, LONG, MISSING_NUMBER, MISSING_TEXT, STRING
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
@@ -143,6 +153,7 @@ def coverage_report(
 ) -> DataFrame:
     """Per column, how many rows have a known, a missing and an unseen value, and the commonest unseen one."""
     counts = aggregate(_categories(offers, columns), _ENTRY, {"n": "count(*)"}).join(vocabulary, _ENTRY, "left")
+    every_column = small_table(offers.sparkSession, [(name, 0) for name in columns], {"column_name": STRING, "n": LONG})
     unseen = "category IS NOT NULL AND code IS NULL"
     report = {
         "n_known": "sum(IF(code IS NOT NULL, n, 0))",
@@ -151,7 +162,7 @@ def coverage_report(
         "n_unseen_values": f"count_if({unseen})",
         "top_unseen": f"min(IF({unseen}, struct(-n, category), NULL)).category",
     }
-    return aggregate(counts, ["column_name"], report)
+    return aggregate(counts.unionByName(every_column, allowMissingColumns=True), ["column_name"], report)
 
 
 def estimate_category_counts(offers: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:

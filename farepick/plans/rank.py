@@ -33,8 +33,8 @@ def rank_raw_offers(offers: DataFrame, state: FittedState, ensemble: Ensemble, d
     return rank_by_score(hour_penalty(scored, skew=skew) if diversify else scored, skew=skew)
 
 
-def rank(spark: SparkSession, settings: Settings, diversify: bool = False) -> DataFrame:
+def rank(spark: SparkSession, settings: Settings, diversify: bool = False, single_file: bool = False) -> DataFrame:
     """Write the ranking of the unlabelled offers, and return it as read back."""
     offers = read_unlabelled_offers(spark, settings.unlabelled_offers)
     state, ensemble = load_state(spark, settings.statistics, settings.vocabulary), Ensemble.load(spark, settings.models)
-    return save_ranking(rank_raw_offers(offers, state, ensemble, diversify), settings.ranking)
+    return save_ranking(rank_raw_offers(offers, state, ensemble, diversify), settings.ranking, single_file)

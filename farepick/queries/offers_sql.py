@@ -43,7 +43,7 @@ _PROFILES = " UNION ALL ".join(
     for name in _COLUMNS
 )
 COLUMN_PROFILE = f"""
-SELECT column_name, n_rows, n_null, n_null / n_rows AS null_share, is_constant,
+SELECT column_name, n_rows, n_null, n_null / nullif(n_rows, 0) AS null_share, is_constant,
        is_constant OR n_null * 10 > n_rows * 9 AS is_uninformative
 FROM ({_PROFILES})
 """

@@ -11,7 +11,7 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 
 def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
-    written_by_spark = count_matches(spark, path + "/{part-*,_SUCCESS,_temporary,.*.crc}")
+    written_by_spark = count_matches(spark, path + "/{part-*,_*,.*.crc,.spark-staging-*}")
     if is_file(spark, path) or count_matches(spark, f"{path}/*") > written_by_spark:
         raise FileExistsError(f"{path} holds something other than an earlier output; choose another path")
 
@@ -27,14 +27,16 @@ def save_table(rows: DataFrame, path: str, dictionaries: bool = True) -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def save_ranking(ranking: DataFrame, path: str) -> DataFrame:
+def save_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write ``Id,ranker_id,selected`` as CSV and return it as loaded again.
 
-    Every part file has the header, and the parts taken in name order are in ``Id`` order.
+    Every part file has the header, and the parts taken in name order are in ``Id`` order. ``single_file`` has one
+    task write all rows, so it suits only rankings of moderate size.
     """
     spark = ranking.sparkSession
     _refuse_foreign_files(spark, path)
-    ranking.select(*RANKING.names).orderBy(ID).write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    ordered = ranking.select(*RANKING.names).orderBy(ID)
+    (ordered.coalesce(1) if single_file else ordered).write.csv(path, mode="overwrite", **_CSV_DIALECT)
     return read_ranking(spark, path)
 
 

@@ -68,10 +68,13 @@ def test_a_ranking_survives_odd_keys_and_replaces_the_earlier_one(spark, tmp_pat
     assert values(save_ranking(frame(spark, [{"ranker_id": key} for key in keys], RANKING), path), "ranker_id") == keys
 
 
-def test_ranking_files_have_a_header_and_are_in_id_order(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_ranking_files_have_a_header_and_are_in_id_order(spark, tmp_path, set_option, single_file):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
     ranking = spark.range(0, 500, 1, 4).selectExpr("hash(id) * 1L AS Id", "'a' AS ranker_id", "1 AS selected")
-    save_ranking(ranking, str(tmp_path))
+    save_ranking(ranking, str(tmp_path), single_file)
     parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("part-*"))]
+    assert (len(parts) == 1) == single_file
     assert {lines[0] for lines in parts} == {"Id,ranker_id,selected"}
     assert [int(line.split(",")[0]) for lines in parts for line in lines[1:]] == values(ranking, "Id")
 
