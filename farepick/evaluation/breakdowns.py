@@ -102,7 +102,8 @@ def hit_rate_by_log_bin(outcomes: DataFrame, n_bins: int = 50, min_searches: int
 def hit_rate_by_company(scored: DataFrame, offers: DataFrame) -> DataFrame:
     """Per company, the ranker's hit rate next to that of showing the cheapest offers first."""
     priced = scored.join(offers.select(ID, COMPANY.key, "totalPrice"), ID, "left")
-    ranks = booked_ranks(priced, {"ranked": SCORE, "cheapest": CHEAPEST_FIRST}, Skew(scored), [COMPANY.key])
+    orderings = {"ranked": SCORE, "cheapest": CHEAPEST_FIRST}
+    ranks = booked_ranks(priced, orderings, Skew(scored), first_offer=[COMPANY.key])
     summary = {
         "n_searches": "count(*)",
         "n_hits": f"count_if(ranked <= {SHORTLIST})",

@@ -22,7 +22,7 @@ BASELINES = {"listed": "0", "cheapest": CHEAPEST_FIRST, "fastest": "-total_durat
 
 def baseline_hit_rates(offers: DataFrame) -> DataFrame:
     """The hit rates of ``BASELINES`` on raw offers, which a learned ranker has to beat."""
-    hits = count_hits(add_itinerary_features(offers), BASELINES, skew=Skew(offers))
+    hits = count_hits(booked_ranks(add_itinerary_features(offers), BASELINES, Skew(offers)))
     long = stack(hits, {name: name for name in BASELINES}, "baseline", "n_hits", keep=["n_searches"])
     return extend(long.select("baseline", "n_searches", "n_hits"), HIT_RATE)
 
@@ -33,7 +33,8 @@ def member_hit_rates(scored: DataFrame, members: Sequence[str], skew: Skew | Non
     scores = {f"alone_{no}": members[no] for no in numbers}
     scores |= {f"up_to_{no}": sum_of(members[: no + 1]) for no in numbers}
     pairs = array_of(f"struct(alone_{no} AS alone, up_to_{no} AS up_to)" for no in numbers)
-    long = count_hits(scored, scores, skew=skew).selectExpr("n_searches", f"posexplode({pairs}) AS (member_no, hits)")
+    hits = count_hits(booked_ranks(scored, scores, skew))
+    long = hits.selectExpr("n_searches", f"posexplode({pairs}) AS (member_no, hits)")
     return long.selectExpr(
         "member_no",
         "n_searches",
@@ -45,14 +46,15 @@ def member_hit_rates(scored: DataFrame, members: Sequence[str], skew: Skew | Non
 def greedy_selection(scored: DataFrame, members: Sequence[str]) -> DataFrame:
     """Order the members by adding, at each step, the one that gives the most hits. One pass tries all candidates."""
     skew, chosen, steps = Skew(scored), [], []
-    for step_no in range(1, len(members) + 1):
-        # Chosen members are tried again and ignored, so that all passes share one compiled plan.
-        so_far = [members[no] for no in chosen]
-        trials = {f"with_{no}": sum_of([*so_far, member]) for no, member in enumerate(members)}
-        n_searches, *hits = count_hits(scored, trials, skew=skew).first()
-        best = max((no for no in range(len(members)) if no not in chosen), key=lambda no: hits[no])
-        chosen.append(best)
-        steps.append((step_no, best, hits[best], hits[best] / n_searches if n_searches else None))
+    with skew.kept_by(scored, SEARCH) as rows:
+        for step_no in range(1, len(members) + 1):
+            # Chosen members are tried again and ignored, so that all passes share their generated code.
+            so_far = [members[no] for no in chosen]
+            trials = {f"with_{no}": sum_of([*so_far, member]) for no, member in enumerate(members)}
+            n_searches, *hits = count_hits(booked_ranks(rows, trials, skew)).first()
+            best = max((no for no in range(len(members)) if no not in chosen), key=hits.__getitem__)
+            chosen.append(best)
+            steps.append((step_no, best, hits[best], hits[best] / n_searches if n_searches else None))
     columns = {"step_no": INT, "member_no": INT, "n_hits": LONG, "hit_rate": DOUBLE}
     return small_table(scored.sparkSession, steps, columns)
 
@@ -111,7 +113,7 @@ def penalty_sweep(
         for hour in OUTBOUND_HOURS
     ]
     penalised = apply_penalties(extend(scored, buckets | dict.fromkeys(grid.values(), SCORE)), penalties, skew)
-    hits = count_hits(penalised, {name: name for name in grid.values()}, skew=skew)
+    hits = count_hits(booked_ranks(penalised, {name: name for name in grid.values()}, skew))
     cells = array_of(
         f"struct({step} AS hour_round, {percent} AS penalty_percent, n_searches, {name} AS n_hits)"
         for (step, percent), name in grid.items()

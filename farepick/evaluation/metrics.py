@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from farepick.functions.sql import aggregate, extend, named, small_table
+from farepick.functions.sql import aggregate, extend, flag, named, small_table
 from farepick.operators.draws import DEFAULT_SEED
 from farepick.operators.ranking import SHORTLIST, top_k
 from farepick.operators.search_features import SMALL_SEARCH
@@ -46,21 +46,20 @@ def booked_ranks(
     The columns ``first_offer`` are copied from the offer with the lowest ``Id``.
     """
     rows = scored.select(ID, SEARCH, LABEL, *first_offer, *named(scores))
-    places = {name: f"struct(-{name} AS behind, {ID})" for name in scores}
-    best = {f"_best_{name}": f"min(IF({LABEL} = 1, {place}, NULL))" for name, place in places.items()}
-    ranks = {
-        name: f"IF(max({LABEL}) = 1, CAST(count_if({place} < _best_{name}) + 1 AS INT), NULL)"
-        for name, place in places.items()
-    }
-    copied = {name: f"min_by({name}, {ID})" for name in first_offer}
+    best = {f"_{name}": f"min(IF({LABEL} = 1, struct(-{name} AS behind, {ID}), NULL))" for name in scores}
     compared = with_group_aggregates(rows, [SEARCH], best, skew or Skew(scored))
-    return aggregate(compared, [SEARCH], {"group_size": "count(*)"} | ranks | copied).where(SEARCH_COUNTS)
-
-
-def count_hits(scored: DataFrame, scores: Mapping[str, str], k: int = SHORTLIST, skew: Skew | None = None) -> DataFrame:
-    """One row: ``n_searches``, and under the name of each score its number of hits."""
-    hits = {name: f"count_if({name} <= {k})" for name in scores}
-    return aggregate(booked_ranks(scored, scores, skew), [], {"n_searches": "count(*)"} | hits)
+    summary = {"group_size": "count(*)"}
+    for name in scores:
+        is_ahead = f"-{name} < _{name}.behind OR (-{name} = _{name}.behind AND {ID} < _{name}.{ID})"
+        summary[name] = f"CAST(sum({flag(is_ahead)}) + 1 AS INT)"
+    summary |= {name: f"min_by({name}, {ID})" for name in first_offer}
+    return aggregate(compared, [SEARCH], summary).where(SEARCH_COUNTS)
+
+
+def count_hits(ranks: DataFrame, k: int = SHORTLIST) -> DataFrame:
+    """Sum ``booked_ranks`` up in one row: ``n_searches``, and under the name of each score its number of hits."""
+    hits = {name: f"count_if({name} <= {k})" for name in ranks.columns if name not in (SEARCH, "group_size")}
+    return aggregate(ranks, [], {"n_searches": "count(*)"} | hits)
 
 
 def summarise_hits(outcomes: DataFrame, by: Sequence[str] = (), k: int = SHORTLIST) -> DataFrame:

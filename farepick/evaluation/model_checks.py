@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from farepick.evaluation.metrics import HIT_RATE, count_hits, ndcg
+from farepick.evaluation.metrics import HIT_RATE, booked_ranks, count_hits, ndcg
 from farepick.functions.sql import extend, small_table, stack
 from farepick.learning.scoring import Scorer
 from farepick.operators.carriers import POPULARITY_FEATURES
@@ -31,7 +31,7 @@ def family_knockout(
 ) -> DataFrame:
     """The hit rate when one family of features at a time is missing at scoring time, from one pass over the offers."""
     scored = settle(Scorer(nodes).score(validation, without=list(families.values())))
-    hits = count_hits(scored, {name: f"scores[{no}]" for no, name in enumerate(families)})
+    hits = count_hits(booked_ranks(scored, {name: f"scores[{no}]" for no, name in enumerate(families)}))
     long = stack(hits, {name: name for name in families}, "family", "n_hits", keep=["n_searches"])
     return extend(long.select("family", "n_searches", "n_hits"), HIT_RATE)
 

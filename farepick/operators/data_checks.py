@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,8 @@ _FAULTS = {
     "missing_context": "missing_context",
     "mixed_context": "mixed_context",
 }
-_COLUMNS_PER_SCAN = 16
+_PROBED_ROWS = 1_000
+_COLUMNS_PER_SCAN = 32
 
 
 def audit_searches(offers: DataFrame) -> DataFrame:
@@ -28,9 +30,7 @@ def audit_searches(offers: DataFrame) -> DataFrame:
     Repeated offers are recognised by a 128-bit fingerprint, so that the wide rows are never shuffled.
     """
     content = [quoted(name) for name in offers.columns if name not in (ID, SEARCH, LABEL, *_CONTEXT)]
-    # Hashing skips nulls, so where they stand has to be hashed as well.
-    hashed = f"{array_of(f'{name} IS NULL' for name in content)}, {', '.join(content)}"
-    fingerprinted = extend(offers, {"_first_half": f"xxhash64(1, {hashed})", "_second_half": f"xxhash64(2, {hashed})"})
+    fingerprinted = extend(offers, {"_first_half": _hash_of(content[0::2]), "_second_half": _hash_of(content[1::2])})
     copies = {"copies": "count(*)", "booked": f"count_if({LABEL} = 1)"}
     distinct = aggregate(fingerprinted, [SEARCH, *_CONTEXT, "_first_half", "_second_half"], copies)
     checks = {
@@ -45,6 +45,11 @@ def audit_searches(offers: DataFrame) -> DataFrame:
     return extend(aggregate(distinct, [SEARCH], checks), {"is_sound": f"NOT ({' OR '.join(_FAULTS.values())})"})
 
 
+def _hash_of(columns: Sequence[str]) -> str:
+    """Hashing skips nulls, so where they stand has to be hashed as well."""
+    return f"xxhash64({array_of(f'{name} IS NULL' for name in columns)}, {', '.join(columns)})"
+
+
 def quarantined_offers(offers: DataFrame, audit: DataFrame, skew: Skew | None = None) -> DataFrame:
     """The offers of the searches that failed the audit, each with the list of ``reasons``."""
     reasons = array_of(f"IF({condition}, '{fault}', NULL)" for fault, condition in _FAULTS.items())
@@ -55,18 +60,21 @@ def quarantined_offers(offers: DataFrame, audit: DataFrame, skew: Skew | None =
 def column_profile(rows: DataFrame, max_null_share: float = 0.9) -> DataFrame:
     """Per column of a stored table: its nulls, and whether it is constant or too empty to be a feature.
 
-    A column is constant if its extremes agree, so no values are shuffled. Columns are read in narrow scans, which
-    stay vectorised and together read the table once.
+    Two different values in the first rows prove most columns not constant, so those are only counted. Any other is
+    constant if its extremes over the whole table agree. No values are shuffled, and columns are read in narrow
+    scans, which stay vectorised and together read the table once.
     """
-    parts = []
-    for start in range(0, len(rows.columns), _COLUMNS_PER_SCAN):
-        summaries = array_of(
-            f"""struct({text_literal(name)} AS column_name, count(*) AS n_rows,
-                       count(*) - count({quoted(name)}) AS n_null,
-                       min({quoted(name)}) <=> max({quoted(name)}) AS is_constant)"""
-            for name in rows.columns[start : start + _COLUMNS_PER_SCAN]
-        )
-        parts.append(rows.selectExpr(f"{summaries} AS summaries"))
+    first_rows = rows.limit(_PROBED_ROWS).toArrow()
+    varying = [name for name in rows.columns if len(first_rows[name].drop_null().unique()) > 1]
+    doubtful = [name for name in rows.columns if name not in varying]
+
+    def summary(name: str) -> str:
+        is_constant = f"min({quoted(name)}) <=> max({quoted(name)})" if name in doubtful else "false"
+        counts = f"count(*) AS n_rows, count(*) - count({quoted(name)}) AS n_null"
+        return f"struct({text_literal(name)} AS column_name, {counts}, {is_constant} AS is_constant)"
+
+    scans = [*batched(varying, _COLUMNS_PER_SCAN), *batched(doubtful, _COLUMNS_PER_SCAN)]
+    parts = (rows.selectExpr(f"{array_of(map(summary, columns))} AS summaries") for columns in scans)
     profile = extend(union_all(parts).selectExpr("inline(summaries)"), {"null_share": "try_divide(n_null, n_rows)"})
     uninformative = f"is_constant OR null_share > {max_null_share}D AS is_uninformative"
     return profile.selectExpr("column_name", "n_rows", "n_null", "null_share", "is_constant", uninformative)

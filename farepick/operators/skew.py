@@ -8,7 +8,8 @@ down a second path that spreads them over the cluster. Both paths are exact; the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -109,6 +110,15 @@ class Skew:
         copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies, [column, _SALT], how).drop(_SALT)
 
+    @contextmanager
+    def kept_by(self, rows: DataFrame, column: str) -> Iterator[DataFrame]:
+        """Cache rows for several passes: already shuffled and sorted by a key, unless some key is oversized."""
+        kept = (rows if self.hot_keys(column) else rows.repartition(column).sortWithinPartitions(column)).persist()
+        try:
+            yield kept
+        finally:
+            kept.unpersist()
+
     def _is_hot(self, column: str) -> Column:
         hot_keys, key = self.hot_keys(column), F.col(quoted(column))
         listed = key.isNotNull() & key.isin([value for value in hot_keys if value is not None])

@@ -91,7 +91,7 @@ class FeatureVectors:
     def stashed(self) -> FeatureVectors:
         """Compute the vectors once and keep them in a scratch table, for training and scoring to read repeatedly.
 
-        Each array is stored as one byte string, which Parquet writes and reads ten times faster than its elements.
+        Each array is stored as one byte string, which Parquet writes and reads far faster than its elements.
         SQL cannot look into it any more, so call ``with_columns`` first.
         """
         if self.rows.schema[FEATURES].dataType == BinaryType():

@@ -14,20 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from farepick.functions.batches import list_column
-from farepick.functions.sql import (
-    aggregate,
-    array_of,
-    extend,
-    is_one_of,
-    named,
-    quoted,
-    small_table,
-    stack,
-    text_literal,
-)
+from farepick.functions.sql import aggregate, array_of, extend, is_one_of, quoted, small_table, stack, text_literal
 from farepick.operators.ordering import number_rows
 from farepick.operators.skew import fits_one_task, settle, spread_join
-from farepick.schema import CATEGORICAL_COLUMNS, LONG, MISSING_NUMBER, MISSING_TEXT, STRING
+from farepick.schema import CATEGORICAL_COLUMNS, MISSING_NUMBER, MISSING_TEXT, STRING
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
@@ -65,7 +55,7 @@ def fit_vocabulary(offers: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUM
 def new_entries(vocabulary: DataFrame, offers: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Entries for the categories that a code list lacks, numbered on from each column's highest code."""
     unseen = _numbered(_distinct_categories(offers, columns).join(vocabulary, _ENTRY, "left_anti"))
-    known = vocabulary.where(F.col("column_name").isin(list(columns)))
+    known = vocabulary.where(is_one_of("column_name", columns))
     # One row per requested column, so the broadcast is bounded.
     first_free = F.broadcast(aggregate(known, ["column_name"], {"first_free": "max(code) + 1"}))
     return unseen.join(first_free, "column_name", "left").selectExpr(*_ENTRY, "code + coalesce(first_free, 0) AS code")
@@ -120,7 +110,7 @@ def _columns_within(vocabulary: DataFrame, columns: Sequence[str], budget: int)
     if budget >= MAX_BROADCAST_BYTES and fits_one_task(vocabulary):
         return list(columns)
     size = {"n_bytes": f"sum(octet_length(category) + {_BYTES_PER_ENTRY})"}
-    wanted = vocabulary.where(F.col("column_name").isin(list(columns)))
+    wanted = vocabulary.where(is_one_of("column_name", columns))
     sizes = dict.fromkeys(columns, 0) | dict(aggregate(wanted, ["column_name"], size).collect())
     by_size = sorted(columns, key=sizes.get)
     return [name for name, total in zip(by_size, np.cumsum([sizes[name] for name in by_size])) if total <= budget]
@@ -153,26 +143,27 @@ def coverage_report(
 ) -> DataFrame:
     """Per column, how many rows have a known, a missing and an unseen value, and the commonest unseen one."""
     counts = aggregate(_categories(offers, columns), _ENTRY, {"n": "count(*)"}).join(vocabulary, _ENTRY, "left")
-    every_column = small_table(offers.sparkSession, [(name, 0) for name in columns], {"column_name": STRING, "n": LONG})
     unseen = "category IS NOT NULL AND code IS NULL"
     report = {
         "n_known": "sum(IF(code IS NOT NULL, n, 0))",
-        "n_missing": "sum(IF(category IS NULL, n, 0))",
+        "n_missing": "coalesce(sum(IF(category IS NULL, n, 0)), 0)",
         "n_unseen": f"sum(IF({unseen}, n, 0))",
         "n_unseen_values": f"count_if({unseen})",
         "top_unseen": f"min(IF({unseen}, struct(-n, category), NULL)).category",
     }
-    return aggregate(counts.unionByName(every_column, allowMissingColumns=True), ["column_name"], report)
+    return aggregate(_for_every_column(counts, columns), ["column_name"], report)
 
 
 def estimate_category_counts(offers: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Per column, the number of categories to about 1%, from sketches that shuffle a few kilobytes per task."""
     # Hashed first, because the sketch would skip empty texts.
-    hashes = {name: f"nvl2({text}, xxhash64({text}), NULL)" for name, text in category_texts(offers, columns).items()}
-    summaries = array_of(
-        f"""struct({text_literal(name)} AS column_name, count({quoted(name)}) AS n_values,
-                   hll_sketch_estimate(hll_sketch_agg({quoted(name)}, 14)) AS approx_distinct)"""
-        for name in columns
-    )
-    counts = offers.select(*named(hashes)).selectExpr(f"{summaries} AS summaries").selectExpr("inline(summaries)")
-    return extend(counts, {"fits_16_bits": f"approx_distinct <= {2**15}"})
+    sketch = "hll_sketch_agg(nvl2(category, xxhash64(category), NULL), 14)"
+    estimates = {"n_values": "count(category)", "approx_distinct": f"hll_sketch_estimate({sketch})"}
+    values = _for_every_column(_categories(offers, columns).where("category IS NOT NULL"), columns)
+    return extend(aggregate(values, ["column_name"], estimates), {"fits_16_bits": f"approx_distinct <= {2**15}"})
+
+
+def _for_every_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add an otherwise null row per column, so that a column without values is still reported."""
+    names = small_table(rows.sparkSession, [(name,) for name in columns], {"column_name": STRING})
+    return rows.unionByName(names, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farepick.functions.sql import aggregate
 from farepick.operators.bookings import BOOKING_INPUTS, find_anchored_bookings
 from farepick.operators.entity_stats import entity_stats
-from farepick.operators.feed import as_initial_versions, newer_versions
+from farepick.operators.feed import as_initial_versions, newer_versions, with_merge_action
 from farepick.operators.history import booking_history, for_all_searches
 from farepick.operators.skew import Skew, fan_out, settle
 from farepick.operators.vocabulary import new_entries
@@ -41,7 +41,7 @@ class OfferTable:
         """The deliveries that are newer than what is stored, after checking that they have the stored columns."""
         stored = self.table.read()
         check_schema(feed.schema, stored.drop("merge_action").schema, "offer feed")
-        return newer_versions(feed, stored).select(*stored.columns)
+        return with_merge_action(newer_versions(feed, stored, keep=["merge_action"])).select(*stored.columns)
 
     def merge(self, feed: DataFrame) -> None:
         """Replace or add offers. An older version never overwrites a newer one."""
@@ -85,7 +85,7 @@ class BookingSummary(ABC):
 
     @abstractmethod
     def start(self, offers: DataFrame, bookings: DataFrame) -> None:
-        """Store the summary of the exported offers, unless that has been done."""
+        """Store the summary of all offers so far."""
 
     @abstractmethod
     def repair(self, change: BookingChange) -> None:
@@ -99,7 +99,7 @@ class StatsTable(BookingSummary):
         super().__init__(KeyedTable(spark, path, [entity.key]), entity)
 
     def start(self, offers: DataFrame, bookings: DataFrame) -> None:
-        self.table.upsert(entity_stats(bookings.dropna(subset=self.entity.key), self.entity), version=0)
+        self.table.upsert(entity_stats(bookings.dropna(subset=self.entity.key), self.entity))
 
     def repair(self, change: BookingChange) -> None:
         """Refit the entities that had or have a booking in a touched search, and drop those left without any."""
@@ -116,7 +116,7 @@ class HistoryTable(BookingSummary):
         super().__init__(KeyedTable(spark, path, [SEARCH]), entity)
 
     def start(self, offers: DataFrame, bookings: DataFrame) -> None:
-        self.table.upsert(for_all_searches(booking_history(bookings, self.entity), offers, self.entity), version=0)
+        self.table.upsert(for_all_searches(booking_history(bookings, self.entity), offers, self.entity))
 
     def repair(self, change: BookingChange) -> None:
         """Rewrite the touched searches, and each affected entity's searches after its earliest edited booking."""
@@ -130,38 +130,38 @@ class HistoryTable(BookingSummary):
 
 
 class BookingLedger:
-    """Stores the bookings and the offer columns they depend on, and keeps ``summaries`` of them up to date.
+    """Stores the bookings of the ``exported`` offers and of later deliveries, and keeps ``summaries`` up to date.
 
-    A change is stored in the summaries first and in the offers last. So after a stop in between, the same deliveries
-    still count as new, and applying them again completes the work.
+    The export is read where it lies; only delivered offers are copied. A change is stored in the summaries first and
+    in the deliveries last. So after a stop in between, the same deliveries still count as new, and applying them again
+    completes the work.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, summaries: Sequence[BookingSummary]):
-        self._spark, self._summaries = spark, summaries
-        self._offers = OfferTable(spark, f"{folder}/offers")
-        self._bookings = KeyedTable(spark, f"{folder}/bookings", [ID])
+    def __init__(self, exported: DataFrame, folder: str, summaries: Sequence[BookingSummary]):
+        self._spark, self._summaries = exported.sparkSession, summaries
+        self._exported = exported.selectExpr(*BOOKING_INPUTS)
+        self._deliveries = KeyedTable(self._spark, f"{folder}/deliveries", [ID])
+        self._bookings = KeyedTable(self._spark, f"{folder}/bookings", [ID])
 
-    def start(self, offers: DataFrame) -> None:
-        """Store the exported offers, their bookings and all summaries; what is stored already is left as it is."""
-
-        def summarise() -> None:
-            self._bookings.upsert(find_anchored_bookings(offers), version=0)
-            bookings = self._bookings.read()
-            run_together(self._spark, *(partial(summary.start, offers, bookings) for summary in self._summaries))
-
-        run_together(self._spark, summarise, lambda: self._offers.start(offers.select(*BOOKING_INPUTS)))
+    def start(self) -> None:
+        """Store the export's bookings and their summaries; what is stored already is left as it is."""
+        if self._bookings.version is None:
+            self._bookings.upsert(find_anchored_bookings(self._exported))
+        offers, bookings = self._with_versions(self._exported, self._deliveries.read()), self._bookings.read()
+        unwritten = (summary for summary in self._summaries if summary.table.version is None)
+        run_together(self._spark, *(partial(summary.start, offers, bookings) for summary in unwritten))
 
     def apply(self, feed: DataFrame) -> None:
         """Bring everything up to date. Only the touched searches are compared anew."""
-        changes = materialize(self._offers.changes_in(feed))
+        delivered = self._deliveries.read()
+        changes = materialize(newer_versions(feed, delivered).selectExpr("delivery_id", *BOOKING_INPUTS))
         if changes.isEmpty():
             return
-        offers, bookings = self._offers.table.read(), self._bookings.read()
+        offers, bookings = self._with_versions(self._exported, delivered), self._bookings.read()
         # A correction can move an offer to another search, which touches both.
         replaced = offers.join(changes, ID, "left_semi")
         searches = materialize(changes.select(SEARCH).unionByName(replaced.select(SEARCH)).distinct())
-        unchanged = Skew(offers).join(offers, searches, SEARCH, "left_semi").join(changes, ID, "left_anti")
-        touched_offers = settle(unchanged.unionByName(changes))
+        touched_offers = settle(self._with_versions(Skew(offers).join(offers, searches, SEARCH, "left_semi"), changes))
 
         skew = Skew(bookings)
         old = settle(skew.join(bookings, searches, SEARCH, "left_semi"))
@@ -171,7 +171,13 @@ class BookingLedger:
 
         run_together(self._spark, *(partial(summary.repair, change) for summary in self._summaries))
         self._bookings.upsert(new, stale=old)
-        self._offers.table.upsert(changes)
+        self._deliveries.upsert(changes)
+
+    @staticmethod
+    def _with_versions(offers: DataFrame, versions: DataFrame | None) -> DataFrame:
+        if versions is None:
+            return offers
+        return offers.join(versions, ID, "left_anti").unionByName(versions.drop("delivery_id"))
 
 
 def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder: str) -> None:
@@ -180,11 +186,11 @@ def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder:
     offers, vocabulary = OfferTable(spark, f"{folder}/offers"), VocabularyTable(spark, f"{folder}/vocabulary")
     summaries = [StatsTable(spark, f"{folder}/{entity.name}_stats", entity) for entity in ENTITIES]
     summaries += [HistoryTable(spark, f"{folder}/{entity.name}_history", entity) for entity in ENTITIES]
-    ledger = BookingLedger(spark, f"{folder}/ledger", summaries)
+    ledger = BookingLedger(exported, f"{folder}/ledger", summaries)
 
     offers.start(exported)
     offers.merge(feed)
     vocabulary.start(read_vocabulary(spark, settings.vocabulary))
     vocabulary.extend(feed)
-    ledger.start(exported)
+    ledger.start()
     ledger.apply(feed)

@@ -34,8 +34,8 @@ def refresh_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the traveller and company statistics, then refit only the entities that the feed affects."""
     folder = new_folder(spark, "refresh")
     tables = [StatsTable(spark, f"{folder}/{entity.name}_stats", entity) for entity in ENTITIES]
-    ledger = BookingLedger(spark, folder, tables)
-    ledger.start(train_offers(spark, data_dir))
+    ledger = BookingLedger(train_offers(spark, data_dir), folder, tables)
+    ledger.start()
     ledger.apply(offer_feed(spark, data_dir))
     return union_all(_one_row_per_measure(stats.table.read(), stats.entity) for stats in tables)
 
@@ -44,8 +44,8 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each search's traveller history, then repair the rows that late and corrected offers make wrong."""
     folder = new_folder(spark, "backfill")
     history = HistoryTable(spark, f"{folder}/profile_history", PROFILE)
-    ledger = BookingLedger(spark, folder, [history])
-    ledger.start(train_offers(spark, data_dir))
+    ledger = BookingLedger(train_offers(spark, data_dir), folder, [history])
+    ledger.start()
     ledger.apply(offer_feed(spark, data_dir))
     return history.table.read().selectExpr(SEARCH, *statistic_arrays(PROFILE))
 

@@ -47,7 +47,8 @@ def test_hit_rate_skips_small_searches_and_counts_unbooked_ones(spark):
 
 def test_booked_ranks_under_several_scores(spark, both_paths):
     scored = scored_searches(spark, [(30, [25, 28]), (11, []), (3, [1])])
-    ranks = metrics.booked_ranks(scored, {"best_first": "pred_score", "worst_first": "-pred_score", "by_id": "0"})
+    scores = {"best_first": "pred_score", "worst_first": "-pred_score", "by_id": "0"}
+    ranks = metrics.booked_ranks(scored, scores)
     assert sorted(ranks.collect()) == [("s0", 30, 25, 3, 3), ("s1", 11, None, None, None)]
 
 

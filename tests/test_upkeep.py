@@ -59,18 +59,18 @@ def test_offers_merge_in_any_order(spark, tmp_path):
 def test_summaries_equal_a_fresh_fit_even_after_a_stop(spark, tmp_path, monkeypatch):
     stats = StatsTable(spark, str(tmp_path / "stats"), PROFILE)
     history = HistoryTable(spark, str(tmp_path / "history"), PROFILE)
-    ledger = BookingLedger(spark, str(tmp_path), [stats, history])
-    ledger.start(frame(spark, EXPORTED))
+    ledger = BookingLedger(frame(spark, EXPORTED), str(tmp_path), [stats, history])
+    ledger.start()
     newer, older = pieces(spark)
     upsert = KeyedTable.upsert
 
-    def stop_before_offers(table, *args, **options):
-        if table.path.endswith("offers"):
+    def stop_before_the_last_write(table, *args, **options):
+        if table.path.endswith("deliveries"):
             raise InterruptedError
         upsert(table, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop_before_offers)
+        patch.setattr(KeyedTable, "upsert", stop_before_the_last_write)
         ledger.apply(newer)
     ledger.apply(newer)
     ledger.apply(older)
