@@ -84,7 +84,7 @@ def _importance(spark: SparkSession, settings: Settings, args: Arguments) -> Non
 
 def _upkeep(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Merge delivered offers into stored offers, codes, statistics and history."""
-    apply_feed(spark, settings, args.source, args.folder)
+    apply_feed(spark, settings, args.source, args.folder, args.publish)
 
 
 def _stream(spark: SparkSession, settings: Settings, args: Arguments) -> None:
@@ -111,6 +111,7 @@ _OPTIONS = {
     "--job": dict(choices=_STREAMS, required=True, help="which result to keep current"),
     "--source": dict(required=True, help="the Parquet files that arrive"),
     "--folder": dict(required=True, help="where the job keeps its tables between runs"),
+    "--publish": dict(action="store_true", help="also replace the statistics and codes that ranking uses"),
     "--every": dict(metavar="INTERVAL", help='keep running, and look for files this often, such as "1 minute"'),
     "--files-per-batch": dict(type=int, metavar="N", help="take at most this many files at a time"),
 }
@@ -124,7 +125,7 @@ _COMMANDS: dict[Callable[[SparkSession, Settings, Arguments], None], Sequence[st
     _tune: ["--family", "--budget"],
     _backtest: ["--budget", "--months"],
     _importance: ["--member", "--top"],
-    _upkeep: ["--source", "--folder"],
+    _upkeep: ["--source", "--folder", "--publish"],
     _stream: ["--job", "--source", "--folder", "--every", "--files-per-batch"],
 }
 

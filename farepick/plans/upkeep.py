@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farepick.functions.sql import aggregate
 from farepick.operators.bookings import BOOKING_INPUTS, find_anchored_bookings
-from farepick.operators.entity_stats import entity_stats
+from farepick.operators.carriers import carrier_rates
+from farepick.operators.entity_stats import entity_stats, search_counts
 from farepick.operators.feed import as_initial_versions, newer_versions, with_merge_action
 from farepick.operators.history import booking_history, for_all_searches
 from farepick.operators.skew import Skew, fan_out, settle
@@ -24,6 +25,7 @@ from farepick.schema import ENTITIES, ID, SEARCH, Entity
 from farepick.session import run_together
 from farepick.sources.inputs import check_schema, read_feed, read_offers, read_vocabulary
 from farepick.sources.keyed_table import KeyedTable
+from farepick.sources.outputs import save_table
 from farepick.sources.workspace import materialize
 
 
@@ -180,13 +182,17 @@ class BookingLedger:
         return offers.join(versions, ID, "left_anti").unionByName(versions.drop("delivery_id"))
 
 
-def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder: str) -> None:
-    """Bring all tables under ``folder`` up to date. The first run starts them from the inputs in ``settings``."""
+def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder: str, publish: bool = False) -> None:
+    """Bring all tables under ``folder`` up to date. The first run starts them from the inputs in ``settings``.
+
+    ``publish`` then replaces the statistics and the code list that ranking uses. Saved models stay valid, because
+    no existing code changes.
+    """
     exported, feed = read_offers(spark, settings.labelled_offers), read_feed(spark, feed_path)
     offers, vocabulary = OfferTable(spark, f"{folder}/offers"), VocabularyTable(spark, f"{folder}/vocabulary")
-    summaries = [StatsTable(spark, f"{folder}/{entity.name}_stats", entity) for entity in ENTITIES]
-    summaries += [HistoryTable(spark, f"{folder}/{entity.name}_history", entity) for entity in ENTITIES]
-    ledger = BookingLedger(exported, f"{folder}/ledger", summaries)
+    stats = [StatsTable(spark, f"{folder}/{entity.name}_stats", entity) for entity in ENTITIES]
+    histories = [HistoryTable(spark, f"{folder}/{entity.name}_history", entity) for entity in ENTITIES]
+    ledger = BookingLedger(exported, f"{folder}/ledger", [*stats, *histories])
 
     offers.start(exported)
     offers.merge(feed)
@@ -194,3 +200,11 @@ def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder:
     vocabulary.extend(feed)
     ledger.start()
     ledger.apply(feed)
+
+    if publish:
+        current = offers.table.read()
+        tables = {"search_counts": search_counts(current), "carrier_rates": carrier_rates(current)}
+        tables |= {f"{of_entity.entity.name}_stats": of_entity.table.read() for of_entity in stats}
+        for name, table in tables.items():
+            save_table(table, f"{settings.statistics}/{name}")
+        save_table(vocabulary.table.read(), settings.vocabulary)

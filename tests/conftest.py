@@ -13,7 +13,7 @@ from farepick.operators.skew import GROUP_LIMIT_SETTING
 from farepick.session import build_session
 
 # Tests run many short jobs, for which the optimising compiler costs more than it gains.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,10 @@ def set_option(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
     yield change
     for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

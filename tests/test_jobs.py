@@ -21,10 +21,12 @@ from farepick.plans.experiment import run_backtest, run_experiment, run_tuning
 from farepick.plans.prepare import load_prepared, prepare
 from farepick.plans.settings import Settings
 from farepick.plans.train import RECIPES, train
-from farepick.queries.tables import table_path, train_offers, unseen_offers
+from farepick.queries.tables import category_codes, table_path, train_offers, unseen_offers
+from farepick.queries.upkeep_sql import EXTEND_VOCABULARY
+from farepick.sources.fitted_state import load_state
 from farepick.sources.keyed_table import KeyedTable
-from farepick.sources.outputs import read_ranking
-from tests.comparing import assert_same_rows
+from farepick.sources.outputs import read_ranking, save_table
+from tests.comparing import assert_same_rows, run_sql
 
 
 def settings_for(data_dir: str, folder: Path) -> Settings:
@@ -189,12 +191,16 @@ def test_the_command_line_uses_further_input_columns_from_raw_files_to_ranks(spa
 
 def test_the_command_line_keeps_tables_current(spark, tiny_dir, tmp_path):
     settings_file = str(tmp_path / "settings.json")
-    settings = replace(settings_for(tiny_dir, tmp_path), vocabulary=table_path(tiny_dir, "category_codes"))
+    settings, kept = settings_for(tiny_dir, tmp_path), tmp_path / "kept"
     settings.save(spark, settings_file)
-    feed = ["--source", table_path(tiny_dir, "offer_feed"), "--folder", str(tmp_path / "kept")]
-    cli.main(["upkeep", settings_file, *feed])
+    save_table(category_codes(spark, tiny_dir), settings.vocabulary)
+    feed = ["--source", table_path(tiny_dir, "offer_feed"), "--folder", str(kept)]
+    cli.main(["upkeep", settings_file, *feed, "--publish"])
     for name in ("offers", "vocabulary", "profile_stats", "company_history"):
-        assert KeyedTable(spark, str(tmp_path / "kept" / name), []).version == 1
+        assert KeyedTable(spark, str(kept / name), []).version == 1
+    state = load_state(spark, settings.statistics, settings.vocabulary)
+    assert_same_rows(state.company_stats, KeyedTable(spark, str(kept / "company_stats"), ["companyID"]).read())
+    assert_same_rows(state.encodings.vocabulary, run_sql(EXTEND_VOCABULARY, tiny_dir).drop_columns("old_code"))
 
     scores = ["--source", table_path(tiny_dir, "scored_offers"), "--folder", str(tmp_path / "live")]
     cli.main(["stream", settings_file, "--job", "shortlists", *scores])
