@@ -114,6 +114,7 @@ _OPTIONS = {
     "--publish": dict(action="store_true", help="also replace the statistics and codes that ranking uses"),
     "--every": dict(metavar="INTERVAL", help='keep running, and look for files this often, such as "1 minute"'),
     "--files-per-batch": dict(type=int, metavar="N", help="take at most this many files at a time"),
+    "--conf": dict(action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may be repeated"),
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Settings, Arguments], None], Sequence[str]] = {
@@ -137,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job, options in _COMMANDS.items():
         command = commands.add_parser(job.__name__.removeprefix("_"), help=job.__doc__, description=job.__doc__)
         command.add_argument("settings", help="the JSON settings file")
-        for option in options:
+        for option in [*options, "--conf"]:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(command=job)
     return parser
@@ -148,5 +149,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("farepick").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(pair.split("=", 1) for pair in args.conf))
     args.command(spark, Settings.load(spark, args.settings), args)
