@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +12,26 @@ from farepick.functions.parsing import rounded_hour
 from farepick.functions.sql import aggregate, array_of, extend, small_table, stack, sum_of
 from farepick.operators.offer_features import add_itinerary_features
 from farepick.operators.ranking import SHORTLIST, top_k
-from farepick.operators.reranking import OUTBOUND_HOURS, Penalty, apply_penalties, hour_penalty
+from farepick.operators.reranking import (
+    CATEGORY_PENALTY,
+    HOUR_PENALTY,
+    OUTBOUND_HOURS,
+    Penalty,
+    apply_penalties,
+    hour_penalty,
+)
 from farepick.operators.skew import Skew, settle
-from farepick.schema import DOUBLE, ID, INT, LABEL, LONG, SCORE, SEARCH
+from farepick.schema import DOUBLE, FIRST_CARRIERS, ID, INT, LABEL, LEG_TIMES, LONG, SCORE, SEARCH
 
 # Simple orderings as scores; a constant leaves the order to ``Id``.
 BASELINES = {"listed": "0", "cheapest": CHEAPEST_FIRST, "fastest": "-total_duration", "fewest_flights": "-l0_seg"}
 
+# The columns by which offers might be told to be alike, each with the strength of its penalty.
+PENALTY_CANDIDATES = {
+    **{f"{time}_hour": HOUR_PENALTY for time in LEG_TIMES},
+    **dict.fromkeys([*FIRST_CARRIERS, "miniRules0_statusInfos"], CATEGORY_PENALTY),
+}
+
 
 def baseline_hit_rates(offers: DataFrame) -> DataFrame:
     """The hit rates of ``BASELINES`` on raw offers, which a learned ranker has to beat."""
@@ -119,3 +132,16 @@ def penalty_sweep(
         for (step, percent), name in grid.items()
     )
     return extend(hits.selectExpr(f"inline({cells})"), HIT_RATE)
+
+
+def penalty_by_column(
+    scored: DataFrame, factors: Mapping[str, float] = PENALTY_CANDIDATES, skew: Skew | None = None
+) -> DataFrame:
+    """The hit rate after a single re-ranking pass by each column, and the hits it gains over the plain scores."""
+    skew = skew or Skew(scored)
+    scores = {column: f"score_{number}" for number, column in enumerate(factors)}
+    penalties = [Penalty(column, {scores[column]: factor}) for column, factor in factors.items()]
+    penalised = apply_penalties(extend(scored, dict.fromkeys(scores.values(), SCORE)), penalties, skew)
+    hits = count_hits(booked_ranks(penalised, {"plain": SCORE} | {name: name for name in scores.values()}, skew))
+    long = extend(stack(hits, scores, "column_name", "n_hits", keep=["n_searches", "plain"]), HIT_RATE)
+    return long.selectExpr("column_name", "n_searches", "n_hits", "hit_rate", "n_hits - plain AS hits_gained")

@@ -119,7 +119,7 @@ def _finish(block: pa.Table, context: pa.Table) -> pa.Table:
     weighted = (above[:, 1] - own * above[:, 0]) / ideal, (own * below[:, 0] - below[:, 1]) / ideal
     series, sums = _series(), []
     for higher, lower in (plain, weighted):
-        # In a pair that is the wrong way round, rho is one minus the series.
+        # Where the booking has the lower score, rho is one minus the series.
         wrong, right = np.where(booked[:, None], (higher, lower), (lower, higher))
         sums.append(np.where(booked, 1, -1) * (wrong[:, 0] + (right - wrong) @ series))
         sums.append((higher + lower) @ (series * np.arange(_N_TERMS + 1)))

@@ -34,11 +34,12 @@ class Sampling:
 
 
 class TrainingData(NamedTuple):
-    """Stored blocks, with the names and bin limits of their features."""
+    """Stored blocks, with the names and bin limits of their features, and the number of offers before thinning."""
 
     blocks: DataFrame
     features: Sequence[str]
     edges: Sequence[np.ndarray]
+    n_offers: int
 
 
 def build_training_data(
@@ -62,7 +63,7 @@ def build_training_data(
     if sampling.missing_share:
         numeric = {place for place, name in enumerate(training.names) if training.types[name] != BOOLEAN}
         blocks = _with_gaps(blocks, numeric, sampling.missing_share, sampling.seed)
-    return TrainingData(blocks, training.names, edges)
+    return TrainingData(blocks, training.names, edges, n_rows)
 
 
 def _with_gaps(blocks: DataFrame, blankable: Collection[int], share: float, seed: int) -> DataFrame:

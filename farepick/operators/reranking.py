@@ -14,7 +14,10 @@ from farepick.schema import ID, SCORE, SEARCH
 from farepick.sources.workspace import materialize
 
 OUTBOUND_HOURS = ("legs0_departureAt_hour", "legs0_arrivalAt_hour")
+
+# The usual strengths of a pass by hour, and of one by a category such as the carrier.
 HOUR_PENALTY = 0.1
+CATEGORY_PENALTY = 0.05
 
 
 class Penalty(NamedTuple):

@@ -66,6 +66,8 @@ class Trained(NamedTuple):
 
 def apply_ensemble(vectors: FeatureVectors, ensemble: Ensemble) -> DataFrame:
     """Score offers, keeping their keys and the features that routing and re-ranking go by."""
+    if absent := {name for member in ensemble.members for name in member["features"]} - set(vectors.types):
+        logger.warning("The rankers were trained with features that these offers lack: %s", ", ".join(sorted(absent)))
     scored = score_members(vectors.with_columns(SCORING_CONTEXT), ensemble.nodes)
     return route_scores(scored, ensemble.member_scores) if ensemble.routes_newcomers else scored
 

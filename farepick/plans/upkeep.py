@@ -86,12 +86,12 @@ class BookingSummary(ABC):
         self.table, self.entity = table, entity
 
     @abstractmethod
-    def start(self, offers: DataFrame, bookings: DataFrame) -> None:
-        """Store the summary of all offers so far."""
+    def all_rows(self, offers: DataFrame, bookings: DataFrame) -> DataFrame:
+        """The whole summary."""
 
     @abstractmethod
-    def repair(self, change: BookingChange) -> None:
-        """Rewrite the rows that a change affects."""
+    def repairs(self, change: BookingChange) -> tuple[DataFrame, DataFrame]:
+        """The rows that a change rewrites, and the keys that must go unless they are among those."""
 
 
 class StatsTable(BookingSummary):
@@ -100,15 +100,15 @@ class StatsTable(BookingSummary):
     def __init__(self, spark: SparkSession, path: str, entity: Entity):
         super().__init__(KeyedTable(spark, path, [entity.key]), entity)
 
-    def start(self, offers: DataFrame, bookings: DataFrame) -> None:
-        self.table.upsert(entity_stats(bookings.dropna(subset=self.entity.key), self.entity))
+    def all_rows(self, offers: DataFrame, bookings: DataFrame) -> DataFrame:
+        return entity_stats(bookings.dropna(subset=self.entity.key), self.entity)
 
-    def repair(self, change: BookingChange) -> None:
+    def repairs(self, change: BookingChange) -> tuple[DataFrame, DataFrame]:
         """Refit the entities that had or have a booking in a touched search, and drop those left without any."""
         key = self.entity.key
         affected = change.edited.select(key).dropna().distinct()
         bookings = change.skew.join(change.bookings, affected, key, "left_semi")
-        self.table.upsert(materialize(entity_stats(bookings, self.entity, change.skew)), stale=affected)
+        return entity_stats(bookings, self.entity, change.skew), affected
 
 
 class HistoryTable(BookingSummary):
@@ -117,26 +117,26 @@ class HistoryTable(BookingSummary):
     def __init__(self, spark: SparkSession, path: str, entity: Entity):
         super().__init__(KeyedTable(spark, path, [SEARCH]), entity)
 
-    def start(self, offers: DataFrame, bookings: DataFrame) -> None:
-        self.table.upsert(for_all_searches(booking_history(bookings, self.entity), offers, self.entity))
+    def all_rows(self, offers: DataFrame, bookings: DataFrame) -> DataFrame:
+        return for_all_searches(booking_history(bookings, self.entity), offers, self.entity)
 
-    def repair(self, change: BookingChange) -> None:
+    def repairs(self, change: BookingChange) -> tuple[DataFrame, DataFrame]:
         """Rewrite the touched searches, and each affected entity's searches after its earliest edited booking."""
         key = self.entity.key
         earliest = aggregate(change.edited, [key], {"edited_from": "min(requestDate)"}).dropna()
         bookings = settle(change.skew.join(change.bookings, earliest, key, "inner"))
         later = bookings.where(f"{ID} = anchor.{ID} AND requestDate > edited_from")
         outdated = later.select(SEARCH).unionByName(change.offers.select(SEARCH))
-        history = for_all_searches(booking_history(bookings, self.entity, change.skew), outdated, self.entity)
-        self.table.upsert(materialize(history), stale=change.searches)
+        history = booking_history(bookings, self.entity, change.skew)
+        return for_all_searches(history, outdated, self.entity), change.searches
 
 
 class BookingLedger:
     """Stores the bookings of the ``exported`` offers and of later deliveries, and keeps ``summaries`` up to date.
 
-    The export is read where it lies; only delivered offers are copied. A change is stored in the summaries first and
-    in the deliveries last. So after a stop in between, the same deliveries still count as new, and applying them again
-    completes the work.
+    The export is read where it lies; only delivered offers are copied. They are stored first, then the summaries and
+    last the bookings, all under one version number. So a stop in between shows as a difference in versions, and the
+    next run completes the work before it takes on more.
     """
 
     def __init__(self, exported: DataFrame, folder: str, summaries: Sequence[BookingSummary]):
@@ -149,17 +149,32 @@ class BookingLedger:
         """Store the export's bookings and their summaries; what is stored already is left as it is."""
         if self._bookings.version is None:
             self._bookings.upsert(find_anchored_bookings(self._exported))
-        offers, bookings = self._with_versions(self._exported, self._deliveries.read()), self._bookings.read()
-        unwritten = (summary for summary in self._summaries if summary.table.version is None)
-        run_together(self._spark, *(partial(summary.start, offers, bookings) for summary in unwritten))
+        version, bookings = self._bookings.version, self._bookings.read()
+        offers = self._with_versions(self._exported, self._deliveries.read(before=version + 1))
+
+        def store(summary: BookingSummary) -> None:
+            if summary.table.version is None:
+                summary.table.upsert(summary.all_rows(offers, bookings), version=version)
+
+        run_together(self._spark, *(partial(store, summary) for summary in self._summaries))
 
     def apply(self, feed: DataFrame) -> None:
         """Bring everything up to date. Only the touched searches are compared anew."""
-        delivered = self._deliveries.read()
-        changes = materialize(newer_versions(feed, delivered).selectExpr("delivery_id", *BOOKING_INPUTS))
+        self._catch_up()
+        newer = newer_versions(feed, self._deliveries.read()).selectExpr("delivery_id", *BOOKING_INPUTS)
+        self._deliveries.upsert(newer, version=self._bookings.version + 1)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Carry the last stored deliveries over to the summaries and the bookings, unless that has been done."""
+        version = self._bookings.version + 1
+        if self._deliveries.version != version:
+            return
+        changes, bookings = self._deliveries.written_in(version), self._bookings.read()
         if changes.isEmpty():
+            self._bookings.upsert(bookings.limit(0), version=version)
             return
-        offers, bookings = self._with_versions(self._exported, delivered), self._bookings.read()
+        offers = self._with_versions(self._exported, self._deliveries.read(before=version))
         # A correction can move an offer to another search, which touches both.
         replaced = offers.join(changes, ID, "left_semi")
         searches = materialize(changes.select(SEARCH).unionByName(replaced.select(SEARCH)).distinct())
@@ -171,9 +186,12 @@ class BookingLedger:
         current = skew.join(bookings, searches, SEARCH, "left_anti").unionByName(new)
         change = BookingChange(searches, touched_offers, old.unionByName(new), current, Skew(bookings.unionByName(new)))
 
-        run_together(self._spark, *(partial(summary.repair, change) for summary in self._summaries))
-        self._bookings.upsert(new, stale=old)
-        self._deliveries.upsert(changes)
+        def repair(summary: BookingSummary) -> None:
+            rows, stale = summary.repairs(change)
+            summary.table.upsert(materialize(rows), stale, version)
+
+        run_together(self._spark, *(partial(repair, summary) for summary in self._summaries))
+        self._bookings.upsert(new, stale=old, version=version)
 
     @staticmethod
     def _with_versions(offers: DataFrame, versions: DataFrame | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of ``evaluation``. Here every search is simply sorted in full."""
 
+from farepick.evaluation.comparisons import PENALTY_CANDIDATES
 from farepick.evaluation.model_checks import FEATURE_FAMILIES
 from farepick.queries.features_sql import with_offer_features
 from farepick.queries.history_sql import nearest_rank
@@ -190,6 +191,20 @@ SELECT hour_round, penalty_percent, {_HITS}
 FROM ({_outcomes("lowered", by=_SETTING)}) GROUP BY hour_round, penalty_percent
 """
 
+
+def _after_one_pass(column: str, factor: float) -> str:
+    lowered = penalised("SELECT * FROM described", column, str(factor), "best")
+    return f"SELECT '{column}' AS column_name, {_HITS} FROM ({_outcomes(f'({lowered})')})"
+
+
+PENALTY_BY_COLUMN = f"""
+WITH described AS MATERIALIZED (
+    SELECT scored_offers.*, {", ".join(PENALTY_CANDIDATES)}
+    FROM scored_offers LEFT JOIN ({with_offer_features("train_offers")}) USING (Id))
+SELECT *, n_hits - (SELECT n_hits FROM ({HIT_RATE})) AS hits_gained
+FROM ({" UNION ALL ".join(_after_one_pass(*candidate) for candidate in PENALTY_CANDIDATES.items())})
+"""
+
 TOP_FEATURES = """
 SELECT feature, avg(gain) AS importance, row_number() OVER (ORDER BY avg(gain) DESC, feature)::INT AS feature_rank
 FROM tree_nodes WHERE member_no = 0 AND feature IS NOT NULL AND gain IS NOT NULL

@@ -25,8 +25,6 @@ from farepick.sources.fitted_state import load_state
 from farepick.sources.outputs import save_ranking
 from farepick.sources.workspace import new_folder
 
-CARRIER_PENALTY = 0.05
-
 
 def settings_for_saved_model(spark: SparkSession, data_dir: str) -> Settings:
     """Fit and save the statistics of the labelled offers, to go with the data folder's code list and ensemble."""
@@ -75,7 +73,7 @@ def column_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_offers(spark, data_dir)
     carriers = train_offers(spark, data_dir).selectExpr(ID, f"{FIRST_CARRIERS[0]} AS carrier")
     flown = extend(scored.join(carriers, ID, "left"), {"carrier": f"coalesce(carrier, '{MISSING_TEXT}')"})
-    penalised = reranking.column_penalty(flown, "carrier", CARRIER_PENALTY, Skew(scored))
+    penalised = reranking.column_penalty(flown, "carrier", reranking.CATEGORY_PENALTY, Skew(scored))
     return penalised.select(ID, SEARCH, "carrier", "max_score_same_carrier", SCORE)
 
 

@@ -65,14 +65,13 @@ def test_summaries_equal_a_fresh_fit_even_after_a_stop(spark, tmp_path, monkeypa
     upsert = KeyedTable.upsert
 
     def stop_before_the_last_write(table, *args, **options):
-        if table.path.endswith("deliveries"):
+        if table.path.endswith("bookings"):
             raise InterruptedError
         upsert(table, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", stop_before_the_last_write)
         ledger.apply(newer)
-    ledger.apply(newer)
     ledger.apply(older)
     version = stats.table.version
     ledger.apply(frame(spark, deliveries(), OFFER_FEED))
