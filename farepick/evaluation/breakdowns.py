@@ -20,6 +20,7 @@ from farepick.operators.ordering import first_rows
 from farepick.operators.ranking import SHORTLIST
 from farepick.operators.skew import Skew, settle
 from farepick.schema import COMPANY, ID, LABEL, PROFILE, SCORE, SEARCH
+from farepick.sources.sizes import sized
 
 logger = logging.getLogger(__name__)
 
@@ -101,7 +102,7 @@ def hit_rate_by_log_bin(outcomes: DataFrame, n_bins: int = 50, min_searches: int
 
 def hit_rate_by_company(scored: DataFrame, offers: DataFrame) -> DataFrame:
     """Per company, the ranker's hit rate next to that of showing the cheapest offers first."""
-    priced = scored.join(offers.select(ID, COMPANY.key, "totalPrice"), ID, "left")
+    priced = scored.join(sized(offers.select(ID, COMPANY.key, "totalPrice")), ID, "left")
     orderings = {"ranked": SCORE, "cheapest": CHEAPEST_FIRST}
     ranks = booked_ranks(priced, orderings, Skew(scored), first_offer=[COMPANY.key])
     summary = {
@@ -126,7 +127,7 @@ def hit_rate_by_history_depth(scored: DataFrame, offers: DataFrame) -> DataFrame
     earliest = aggregate(earliest, [PROFILE.key], {"bookings": f"collect_list(struct({SEARCH}, requestDate))"})
 
     outcomes = search_outcomes(scored, extra={ID: f"min({ID})"})
-    outcomes = settle(outcomes.join(offers.select(ID, PROFILE.key, "requestDate"), ID, "left"))
+    outcomes = settle(outcomes.join(sized(offers.select(ID, PROFILE.key, "requestDate")), ID, "left"))
     before = f"filter(bookings, b -> b.requestDate < requestDate AND b.{SEARCH} != {SEARCH})"
     deep = extend(Skew(outcomes).join(outcomes, earliest, PROFILE.key), {"depth": f"coalesce(array_size({before}), 0)"})
     bands = " ".join(f"WHEN depth >= {lowest} THEN '{band}'" for band, lowest in reversed(DEPTH_BANDS.items()))

@@ -22,6 +22,7 @@ from farepick.operators.reranking import (
 )
 from farepick.operators.skew import Skew, settle
 from farepick.schema import DOUBLE, FIRST_CARRIERS, ID, INT, LABEL, LEG_TIMES, LONG, SCORE, SEARCH
+from farepick.sources.sizes import sized
 
 # Simple orderings as scores; a constant leaves the order to ``Id``.
 BASELINES = {"listed": "0", "cheapest": CHEAPEST_FIRST, "fastest": "-total_duration", "fewest_flights": "-l0_seg"}
@@ -74,7 +75,8 @@ def greedy_selection(scored: DataFrame, members: Sequence[str]) -> DataFrame:
 
 def compare_rankers(live: DataFrame, trial: DataFrame) -> DataFrame:
     """Compare two rankers search by search on the offers that both scored: who hits, and how alike their tops are."""
-    both = settle(live.select(ID, SEARCH, LABEL, SCORE).join(trial.selectExpr(ID, f"{SCORE} AS trial_score"), ID))
+    trial_scores = sized(trial.selectExpr(ID, f"{SCORE} AS trial_score"))
+    both = settle(live.select(ID, SEARCH, LABEL, SCORE).join(trial_scores, ID))
     searches = aggregate(both, [SEARCH], {"group_size": "count(*)"}).where(SEARCH_COUNTS)
     for name, score in (("live", SCORE), ("trial", "trial_score")):
         shortlist = {f"{name}_top": f"collect_list({ID})", f"{name}_hits": f"max({LABEL}) = 1"}

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from farepick.functions.sql import extend, sum_of
 from farepick.operators.entity_stats import lookup_search_counts, search_counts
-from farepick.operators.skew import Skew
+from farepick.operators.skew import Skew, settle
 from farepick.schema import ID, PROFILE, SCORE, SEARCH
+from farepick.sources.sizes import sized
 
 IS_NEWCOMER = "ranker_count = 1"
 
@@ -24,4 +25,5 @@ def add_prior_search_counts(scored: DataFrame, offers: DataFrame) -> DataFrame:
     searches = offers.select(PROFILE.key, SEARCH).distinct()
     skew = Skew(offers)
     prior = skew.join(searches, scored.select(SEARCH).distinct(), SEARCH, "left_anti", spread_by=PROFILE.key)
-    return lookup_search_counts(scored.join(offers.select(ID, PROFILE.key), ID, "left"), search_counts(prior), skew)
+    with_traveller = scored.join(sized(offers.select(ID, PROFILE.key)), ID, "left")
+    return lookup_search_counts(with_traveller, settle(search_counts(prior)), skew)

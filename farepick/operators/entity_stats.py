@@ -101,5 +101,5 @@ def lookup_entity_stats(
         offers = skew.join(offers, of_travellers, PROFILE.key)
     else:
         # Joined to each other first, the two tables cost the offers one shuffle instead of two.
-        counts = counts.join(of_travellers, PROFILE.key, "left")
+        counts = counts.join(of_travellers.hint("merge"), PROFILE.key, "left")
     return skew.join(lookup_search_counts(offers, counts, skew), pack_stats(company_stats, COMPANY), COMPANY.key)

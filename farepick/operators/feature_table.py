@@ -96,11 +96,12 @@ def training_features(
         rows = add_carrier_popularity(rows, encodings.carrier_rates, skew)
         return add_own_search_counts(rows, encodings.search_counts, skew)
 
-    own = _without_history(offers, TRAINING_KEYS, look_up, encodings.vocabulary, skew)
+    own = _without_history(offers, TRAINING_KEYS, look_up, skew)
     of_profiles, of_companies = (booking_history(bookings, entity, booking_skew) for entity in ENTITIES)
-    rows = skew.join(own.rows, of_profiles.join(of_companies, SEARCH, "full"), SEARCH)
+    rows = skew.shuffle_join(own.rows, of_profiles.join(of_companies, SEARCH, "full"), SEARCH)
     rows = extend(rows, {PROFILE.key: filled(PROFILE.key, LONG)})
-    return _with_history(FeatureVectors(rows, own.types), TRAINING_KEYS, absent=EMPTY_HISTORY)
+    coded = _with_codes(FeatureVectors(rows, own.types), categorical_columns(offers), encodings.vocabulary)
+    return _with_history(coded, TRAINING_KEYS, absent=EMPTY_HISTORY)
 
 
 def scoring_features(
@@ -109,16 +110,17 @@ def scoring_features(
     """The same features for offers that ``state`` was not fitted on. Their labels are never used."""
     skew, encodings = skew or Skew(offers), state.encodings
     look_up = partial(add_carrier_popularity, rates=encodings.carrier_rates, skew=skew)
-    own = _without_history(offers, keys, look_up, encodings.vocabulary, skew)
+    own = _with_codes(_without_history(offers, keys, look_up, skew), categorical_columns(offers), encodings.vocabulary)
     rows = lookup_entity_stats(own.rows, state.profile_stats, state.company_stats, encodings.search_counts, skew)
     counted = FeatureVectors(rows, own.types).appended(as_doubles(["ranker_count"]), {"ranker_count": LONG})
     return _with_history(counted, keys, absent=NO_STATISTICS)
 
 
-def _without_history(
-    offers: DataFrame, keys: Sequence[str], look_up: Transform, vocabulary: DataFrame, skew: Skew
-) -> FeatureVectors:
-    """What training and scoring share: the features of each offer, of its search, and those that ``look_up`` adds."""
+def _without_history(offers: DataFrame, keys: Sequence[str], look_up: Transform, skew: Skew) -> FeatureVectors:
+    """What training and scoring share: the numeric features of each offer and its search, and those of ``look_up``.
+
+    The categories are left as texts in the array ``_codes``.
+    """
     categorical = categorical_columns(offers)
     copied = [name for name in feature_names(offers) if name not in (*categorical, *OFFER_FEATURES)]
     carried = dict.fromkeys([*keys, ID, SEARCH, PROFILE.key, COMPANY.key])
@@ -136,8 +138,12 @@ def _without_history(
 
     derived = (*OFFER_FEATURES, *SEARCH_FEATURES, *(name for name in rows.columns if name not in narrow.columns))
     folded = featured.selectExpr(*carried, f"concat({FEATURES}, {as_doubles(derived)}) AS {FEATURES}", "_codes")
-    types = types_of(offers, copied) | types_of(featured, derived)
-    coded = FeatureVectors(encode_array(folded, "_codes", categorical, vocabulary), types)
+    return FeatureVectors(folded, types_of(offers, copied) | types_of(featured, derived))
+
+
+def _with_codes(vectors: FeatureVectors, categorical: Sequence[str], vocabulary: DataFrame) -> FeatureVectors:
+    """Append the categories' codes. After this step, Spark no longer knows how the rows are partitioned."""
+    coded = FeatureVectors(encode_array(vectors.rows, "_codes", categorical, vocabulary), vectors.types)
     return coded.appended("CAST(_codes AS ARRAY<DOUBLE>)", dict.fromkeys(categorical, INT))
 
 
@@ -155,7 +161,8 @@ def ranking_matrix(vectors: FeatureVectors, offers: DataFrame, skew: Skew | None
     ``vectors`` but is cheaper to read, so the searches' boundaries are computed from it.
     """
     skew = skew or Skew(offers)
-    placed = skew.join(number_rows(vectors.rows, SEARCH, [ID], "_place", skew), search_boundaries(offers), SEARCH)
+    numbered = number_rows(vectors.rows, SEARCH, [ID], "_place", skew)
+    placed = skew.join(numbered, search_boundaries(offers), SEARCH)
     by_name = f"transform({array_of(vectors.places(vectors.names))}, place -> {unless_missing(f'{FEATURES}[place]')})"
     layout = ("group_start + _place AS row_no", "group_no", "group_size")
     matrix = placed.selectExpr(ID, SEARCH, LABEL, *layout, f"{by_name} AS {FEATURES}")

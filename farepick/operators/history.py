@@ -50,7 +50,7 @@ def booking_history(bookings: DataFrame, entity: Entity, skew: Skew | None = Non
 
 def for_all_searches(history: DataFrame, offers: DataFrame, entity: Entity) -> DataFrame:
     """One history per search of ``offers``; where there is none, counts are 0 and the rest is marked missing."""
-    searches = offers.select(SEARCH).distinct().join(history, SEARCH, "left")
+    searches = offers.select(SEARCH).distinct().join(history.hint("merge"), SEARCH, "left")
     return extend(searches, {entity.packed: f"coalesce({entity.packed}, {EMPTY_HISTORY})"})
 
 

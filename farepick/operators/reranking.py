@@ -11,6 +11,7 @@ from farepick.functions.parsing import DEFAULT_HOUR, hour_of, rounded_hour, wall
 from farepick.functions.sql import extend
 from farepick.operators.skew import Skew, spread_aggregates, window_aggregates
 from farepick.schema import ID, SCORE, SEARCH
+from farepick.sources.sizes import sized
 from farepick.sources.workspace import materialize
 
 OUTBOUND_HOURS = ("legs0_departureAt_hour", "legs0_arrivalAt_hour")
@@ -72,5 +73,5 @@ def hour_penalty(
 def add_outbound_hours(scored: DataFrame, offers: DataFrame) -> DataFrame:
     """Look up ``OUTBOUND_HOURS`` in the raw offers by ``Id``; an unmatched offer counts as a time without an hour."""
     parsed = (f"{hour_of(wall_clock(hour.removesuffix('_hour')))} AS {hour}" for hour in OUTBOUND_HOURS)
-    joined = scored.join(offers.selectExpr(ID, *parsed), ID, "left")
+    joined = scored.join(sized(offers.selectExpr(ID, *parsed)), ID, "left")
     return extend(joined, {hour: f"coalesce({hour}, {DEFAULT_HOUR})" for hour in OUTBOUND_HOURS})

@@ -97,23 +97,30 @@ class Skew:
         return ordinary(rows.where(~is_hot)).unionByName(oversized(rows.where(is_hot)))
 
     def join(self, rows: DataFrame, table: DataFrame, column: str, how: str = "left", spread_by: str = ID) -> DataFrame:
-        """Look ``rows`` up in ``table``, which is broadcast if it measures as small.
-
-        Otherwise both are shuffled, and the rows of each oversized key are salted by their column ``spread_by``.
-        """
-        if not self._is_small and is_broadcastable(table):
+        """Look ``rows`` up in ``table``: by broadcast if that measures as small, and else by ``shuffle_join``."""
+        if is_broadcastable(table):
             return rows.join(F.broadcast(table), column, how)
+        return self.shuffle_join(rows, table, column, how, spread_by)
+
+    def shuffle_join(
+        self, rows: DataFrame, table: DataFrame, column: str, how: str = "left", spread_by: str = ID
+    ) -> DataFrame:
+        """A join that never broadcasts, and salts the rows of each oversized key by their column ``spread_by``."""
         if not self.hot_keys(column):
-            return rows.join(table, column, how)
+            return rows.join(table.hint("merge"), column, how)
         n_salts = self._salts(column)
         salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
         copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return salted.join(copies, [column, _SALT], how).drop(_SALT)
+        return salted.join(copies.hint("merge"), [column, _SALT], how).drop(_SALT)
 
     @contextmanager
     def kept_by(self, rows: DataFrame, column: str) -> Iterator[DataFrame]:
         """Cache rows for several passes: already shuffled and sorted by a key, unless some key is oversized."""
-        kept = (rows if self.hot_keys(column) else rows.repartition(column).sortWithinPartitions(column)).persist()
+        if not self.hot_keys(column):
+            # Spark does not merge the small partitions of a cached plan by itself.
+            n_tasks = [rows.sparkSession.sparkContext.defaultParallelism] if self._is_small else []
+            rows = rows.repartition(*n_tasks, column).sortWithinPartitions(column)
+        kept = rows.persist()
         try:
             yield kept
         finally:

@@ -26,6 +26,7 @@ from farepick.session import run_together
 from farepick.sources.inputs import check_schema, read_feed, read_offers, read_vocabulary
 from farepick.sources.keyed_table import KeyedTable
 from farepick.sources.outputs import save_table
+from farepick.sources.sizes import sized
 from farepick.sources.workspace import materialize
 
 
@@ -141,7 +142,7 @@ class BookingLedger:
 
     def __init__(self, exported: DataFrame, folder: str, summaries: Sequence[BookingSummary]):
         self._spark, self._summaries = exported.sparkSession, summaries
-        self._exported = exported.selectExpr(*BOOKING_INPUTS)
+        self._exported = exported.selectExpr(*(name for name in BOOKING_INPUTS if name in exported.columns))
         self._deliveries = KeyedTable(self._spark, f"{folder}/deliveries", [ID])
         self._bookings = KeyedTable(self._spark, f"{folder}/bookings", [ID])
 
@@ -161,7 +162,7 @@ class BookingLedger:
     def apply(self, feed: DataFrame) -> None:
         """Bring everything up to date. Only the touched searches are compared anew."""
         self._catch_up()
-        newer = newer_versions(feed, self._deliveries.read()).selectExpr("delivery_id", *BOOKING_INPUTS)
+        newer = newer_versions(feed, self._deliveries.read()).selectExpr("delivery_id", *self._exported.columns)
         self._deliveries.upsert(newer, version=self._bookings.version + 1)
         self._catch_up()
 
@@ -176,7 +177,7 @@ class BookingLedger:
             return
         offers = self._with_versions(self._exported, self._deliveries.read(before=version))
         # A correction can move an offer to another search, which touches both.
-        replaced = offers.join(changes, ID, "left_semi")
+        replaced = offers.join(sized(changes), ID, "left_semi")
         searches = materialize(changes.select(SEARCH).unionByName(replaced.select(SEARCH)).distinct())
         touched_offers = settle(self._with_versions(Skew(offers).join(offers, searches, SEARCH, "left_semi"), changes))
 
@@ -197,7 +198,7 @@ class BookingLedger:
     def _with_versions(offers: DataFrame, versions: DataFrame | None) -> DataFrame:
         if versions is None:
             return offers
-        return offers.join(versions, ID, "left_anti").unionByName(versions.drop("delivery_id"))
+        return offers.join(sized(versions), ID, "left_anti").unionByName(versions.drop("delivery_id"))
 
 
 def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder: str, publish: bool = False) -> None:

@@ -23,6 +23,7 @@ from farepick.queries.tables import (
 from farepick.schema import FIRST_CARRIERS, ID, LABEL, MISSING_TEXT, SCORE, SEARCH
 from farepick.sources.fitted_state import load_state
 from farepick.sources.outputs import save_ranking
+from farepick.sources.sizes import sized
 from farepick.sources.workspace import new_folder
 
 
@@ -72,7 +73,7 @@ def column_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower the logged scores of offers that trail a better offer of the same carrier."""
     scored = scored_offers(spark, data_dir)
     carriers = train_offers(spark, data_dir).selectExpr(ID, f"{FIRST_CARRIERS[0]} AS carrier")
-    flown = extend(scored.join(carriers, ID, "left"), {"carrier": f"coalesce(carrier, '{MISSING_TEXT}')"})
+    flown = extend(scored.join(sized(carriers), ID, "left"), {"carrier": f"coalesce(carrier, '{MISSING_TEXT}')"})
     penalised = reranking.column_penalty(flown, "carrier", reranking.CATEGORY_PENALTY, Skew(scored))
     return penalised.select(ID, SEARCH, "carrier", "max_score_same_carrier", SCORE)
 

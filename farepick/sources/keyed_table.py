@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from farepick.functions.sql import extend
 from farepick.sources.files import list_names, read_json, size_of, write_bytes, write_json
+from farepick.sources.sizes import sized
 
 # The kinds of commit: the rows of one upsert, all changes since the snapshot, and the whole table.
 _CHANGES, _FOLDED, _SNAPSHOT = "changes", "folded", "snapshot"
@@ -55,7 +56,7 @@ class KeyedTable:
         snapshot = self._load(commits[:1]).drop(*_BOOKKEEPING)
         if len(commits) == 1:
             return snapshot
-        untouched = snapshot.join(self._load(commits[1:]).select(*self.keys), self.keys, "left_anti")
+        untouched = snapshot.join(sized(self._load(commits[1:]).select(*self.keys)), self.keys, "left_anti")
         return self._latest_changes(commits[1:]).where("NOT _removed").drop(*_BOOKKEEPING).unionByName(untouched)
 
     def written_in(self, version: int) -> DataFrame:
@@ -77,7 +78,7 @@ class KeyedTable:
         if not commits:
             write_json(self.spark, f"{self.path}/schema.json", changes.schema.jsonValue())
         elif stale is not None:
-            gone = stale.select(*self.keys).distinct().join(rows, self.keys, "left_anti")
+            gone = stale.select(*self.keys).distinct().join(sized(rows), self.keys, "left_anti")
             changes = changes.unionByName(_stamped(gone, version, removed=True), allowMissingColumns=True)
         self._commit(changes, version, _CHANGES if commits else _SNAPSHOT)
         if len(commits) >= self.max_changes:

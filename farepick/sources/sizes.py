@@ -8,15 +8,27 @@ from pyspark.sql import DataFrame
 _BYTES_PER_ROW, _BYTES_PER_VALUE = 8, 0.25
 
 
+def _sources(rows: DataFrame) -> list[tuple[int, int]]:
+    """The bytes and the number of columns of each table that ``rows`` is computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(place) for place in range(leaves.size()))
+    return [(table.stats().sizeInBytes(), table.output().size()) for table in tables]
+
+
 def estimated_source_rows(rows: DataFrame) -> float:
     """Roughly how many rows the largest table has that ``rows`` is computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = (leaves.apply(place) for place in range(leaves.size()))
-    sizes = ((source.stats().sizeInBytes(), source.output().size()) for source in sources)
-    return max(n_bytes / (_BYTES_PER_ROW + _BYTES_PER_VALUE * n_columns) for n_bytes, n_columns in sizes)
+    return max(n_bytes / (_BYTES_PER_ROW + _BYTES_PER_VALUE * n_columns) for n_bytes, n_columns in _sources(rows))
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether all that ``rows`` is computed from is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate of ``rows`` itself is not used, because it takes every array for a single value.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return sum(n_bytes for n_bytes, _ in _sources(rows)) <= threshold
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """Mark the right side of a join: to be broadcast if ``is_broadcastable``, and else to be shuffled."""
+    return table.hint("broadcast" if is_broadcastable(table) else "merge")

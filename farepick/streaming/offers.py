@@ -16,6 +16,7 @@ from farepick.operators.offer_features import OFFER_FEATURES, add_fare_features,
 from farepick.operators.skew import Skew
 from farepick.schema import ID, LABEL, LABELLED_OFFERS, OFFER_FEED, PROFILE, SEARCH
 from farepick.sources.files import count_matches
+from farepick.sources.sizes import sized
 from farepick.streaming.job import StreamJob
 
 
@@ -94,7 +95,7 @@ class ProfileStatsStream(StreamJob):
         self._offers.upsert(newer_versions(batch, before), version=batch_no)
         touched = self._offers.written_in(batch_no)
         if before is not None:
-            touched = touched.unionByName(before.join(touched, ID, "left_semi"))
+            touched = touched.unionByName(before.join(sized(touched), ID, "left_semi"))
         affected = touched.select(PROFILE.key).dropna().distinct()
 
         summary = {"ranker_count": f"count(DISTINCT {SEARCH})", "n_bookings": f"count_if({LABEL} = 1)"}

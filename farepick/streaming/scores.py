@@ -14,6 +14,7 @@ from farepick.functions.sql import aggregate, extend, union_all
 from farepick.operators.ranking import SHORTLIST, top_k
 from farepick.operators.search_features import SMALL_SEARCH
 from farepick.schema import ID, LABEL, SCORE, SCORED_OFFERS, SEARCH
+from farepick.sources.sizes import sized
 from farepick.streaming.job import StreamJob
 
 
@@ -66,7 +67,7 @@ class DailyHitRateStream(_DigestStream):
 
     def __init__(self, spark: SparkSession, folder: str, offers: DataFrame):
         super().__init__(spark, folder)
-        self._request_dates = offers.select(ID, "requestDate")
+        self._request_dates = sized(offers.select(ID, "requestDate"))
         self._days = self._table("days", ["day_key"])
 
     def result(self) -> DataFrame | None:
@@ -81,7 +82,7 @@ class DailyHitRateStream(_DigestStream):
         new, stored = self._digests.written_in(batch_no), self._digests.read(before=batch_no)
         changes = _day_totals([_contributions(new, 1)])
         if stored is not None:
-            changes = _day_totals([changes, _contributions(stored.join(new, SEARCH, "left_semi"), -1)])
+            changes = _day_totals([changes, _contributions(stored.join(sized(new), SEARCH, "left_semi"), -1)])
             changes = _day_totals([changes, self._days.read(before=batch_no).join(changes, "day_key", "left_semi")])
         self._days.upsert(changes, version=batch_no)
 

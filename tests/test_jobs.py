@@ -21,6 +21,7 @@ from farepick.plans.experiment import run_backtest, run_experiment, run_tuning
 from farepick.plans.prepare import load_prepared, prepare
 from farepick.plans.settings import Settings
 from farepick.plans.train import RECIPES, train
+from farepick.queries.preparation import ranking_dataset
 from farepick.queries.tables import category_codes, table_path, train_offers, unseen_offers
 from farepick.queries.upkeep_sql import EXTEND_VOCABULARY
 from farepick.sources.fitted_state import load_state
@@ -71,6 +72,11 @@ def test_both_tables_have_the_same_329_features(spark, tables):
     assert training.dtypes[5:] == validation.dtypes[3:]
 
 
+def test_the_stored_matrix_names_its_features(spark, tiny_dir, tables):
+    stored = spark.read.parquet(*ranking_dataset(spark, tiny_dir).inputFiles())
+    assert stored.schema["features"].metadata["names"] == feature_names(spark.read.parquet(tables.training_table))
+
+
 def test_the_ensemble_has_ten_different_members_and_ranks_well(spark, data_dir, experiment):
     ensemble, scores = Ensemble.load(spark, experiment.models), report(spark, experiment, "validation_scores")
     assert [member["params"]["loss"] == "ndcg" for member in ensemble.members] == [no in (1, 6) for no in range(10)]

@@ -7,9 +7,11 @@ import re
 import pytest
 
 from farepick.operators.feature_table import scoring_features
+from farepick.operators.skew import Skew
 from farepick.operators.splitting import split_by_position
 from farepick.queries import evaluation, features, history, ranking
 from farepick.queries.tables import fit_with_saved_codes, train_offers, unseen_offers
+from farepick.sources.workspace import materialize
 
 
 @pytest.fixture
@@ -62,3 +64,20 @@ def test_no_lookup_is_broadcast_beyond_the_threshold(spark, tiny_dir, plan_of, n
     limit_groups(1_000)
     state = fit_with_saved_codes(train_offers(spark, tiny_dir), tiny_dir).state_for_scoring()
     assert "Broadcast" not in plan_of(scoring_features(unseen_offers(spark, tiny_dir), state).rows)
+
+
+def test_training_offers_are_shuffled_once_and_history_joins_in_place(spark, tiny_dir, plan_of):
+    plan = plan_of(fit_with_saved_codes(train_offers(spark, tiny_dir), tiny_dir).training_features().rows)
+    # The offers' own branch is printed first, from the last step down to the scan.
+    branch = plan[: plan.index("FileScan")]
+    assert shuffles(branch) == ["ranker_id"]
+    assert "SortMergeJoin" in branch
+
+
+def test_a_table_folded_into_an_array_is_not_taken_for_small(spark, plan_of, set_option):
+    wide = materialize(spark.range(2_000).selectExpr("id AS key", *(f"rand({no}) AS c{no}" for no in range(96))))
+    folded = wide.selectExpr("key", "array(* EXCEPT (key)) AS packed")
+    rows = spark.range(10).selectExpr("id AS Id", "id AS key")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "200KB")
+    assert "Broadcast" in plan_of(rows.join(folded, "key", "left"))
+    assert "Broadcast" not in plan_of(Skew(rows).join(rows, folded, "key"))

@@ -79,6 +79,13 @@ def test_ranking_files_have_a_header_and_are_in_id_order(spark, tmp_path, set_op
     assert [int(line.split(",")[0]) for lines in parts for line in lines[1:]] == values(ranking, "Id")
 
 
+def test_the_remains_of_a_stopped_write_are_replaced(spark, tmp_path):
+    save_table(spark.range(5), str(tmp_path))
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    assert save_table(spark.range(2), str(tmp_path)).count() == 2
+    assert pq.ParquetFile(sorted(tmp_path.glob("part-*"))[-1]).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):
