@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farepick.functions.sql import extend
-from farepick.sources.files import list_names, read_json, size_of, write_bytes, write_json
+from farepick.sources.files import count_matches, list_names, read_json, size_of, write_bytes, write_json
 from farepick.sources.sizes import sized
 
 # The kinds of commit: the rows of one upsert, all changes since the snapshot, and the whole table.
@@ -41,6 +41,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_changes = max_changes
         self.max_change_share = max_change_share
+        self._known: list[_Commit] = []
 
     @property
     def version(self) -> int | None:
@@ -108,11 +109,15 @@ class KeyedTable:
         folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{folder}", compression="zstd")
         write_bytes(self.spark, f"{self.path}/commits/{folder}", b"", replace=False)
+        self._known = sorted({*self._known, _Commit(version, kind, folder)})
 
     def _commits(self) -> list[_Commit]:
         """All commits by version; a version's own changes come before their compaction."""
-        names = list_names(self.spark, f"{self.path}/commits/[0-9]*")
-        return [_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
+        markers = f"{self.path}/commits/[0-9]*"
+        if count_matches(self.spark, markers) != len(self._known):
+            names = list_names(self.spark, markers)
+            self._known = [_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
+        return self._known
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         """The last snapshot, the last folded changes after it, and the changes after those."""

@@ -19,7 +19,7 @@ def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
 def save_table(rows: DataFrame, path: str, dictionaries: bool = True) -> DataFrame:
     """Write zstd Parquet and return the table as loaded again.
 
-    Hundreds of numeric columns are written much faster without ``dictionaries``, and zstd still finds their repeats.
+    Hundreds of numeric columns are written faster without ``dictionaries``, and zstd still finds their repeats.
     """
     spark = rows.sparkSession
     _refuse_foreign_files(spark, path)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +24,8 @@ _LARGE_ROW_LAYOUT = {
     "parquet.column.statistics.enabled": False,
 }
 
+_short_lived: ContextVar[list[ScratchTable]] = ContextVar("short_lived")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -53,12 +58,27 @@ class ScratchTable:
         self._file_system, self._location = locate(spark, path)
         self._file_system.deleteOnExit(self._location)
         self.rows = spark.read.schema(rows.schema).parquet(path)
+        _short_lived.get([]).append(self)
 
     def discard(self) -> None:
         """Free the space early. ``rows`` cannot be read afterwards."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read from a scratch table."""
     return ScratchTable(rows).rows
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard the scratch tables that this thread makes inside the block, for applications that never end."""
+    tables: list[ScratchTable] = []
+    token = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for table in tables:
+            table.discard()

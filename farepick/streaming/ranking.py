@@ -11,6 +11,7 @@ from farepick.plans.rank import rank_raw_offers
 from farepick.plans.settings import Settings
 from farepick.schema import ID, SEARCH, UNLABELLED_OFFERS
 from farepick.sources.fitted_state import load_state
+from farepick.sources.workspace import short_lived_scratch
 from farepick.streaming.job import StreamJob
 
 
@@ -37,6 +38,7 @@ class RankingStream(StreamJob):
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._apply)
 
+    @short_lived_scratch()
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         self._offers.upsert(batch, version=batch_no)
         offers = self._offers.read()

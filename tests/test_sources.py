@@ -12,10 +12,11 @@ import pytest
 from farepick.plans.settings import Settings
 from farepick.schema import DOUBLE, LABELLED_OFFERS, LONG, RANKING, STRING, UNLABELLED_OFFERS, struct_of
 from farepick.sources import keyed_table
+from farepick.sources.files import exists
 from farepick.sources.inputs import SchemaError, read_offers, read_unlabelled_offers
 from farepick.sources.keyed_table import KeyedTable
 from farepick.sources.outputs import save_ranking, save_table
-from farepick.sources.workspace import materialize, shared_root
+from farepick.sources.workspace import materialize, shared_root, short_lived_scratch
 from tests.rows import arrow_table, frame, values, write_table
 
 OFFER_TYPES = {field.name: field.dataType for field in LABELLED_OFFERS}
@@ -99,6 +100,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_root(spark).removeprefix("file:") in path
 
 
+def test_short_lived_scratch_tables_go_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch():
+        [path] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+        assert exists(spark, path)
+    assert not exists(spark, path)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
