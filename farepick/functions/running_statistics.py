@@ -7,6 +7,8 @@ import pandas as pd
 
 from farepick.schema import MISSING_NUMBER, STATISTICS
 
+_ROUNDING = 8 * np.finfo(np.float64).eps
+
 
 def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
@@ -64,9 +66,11 @@ def running_statistics(
     # Measuring from the group's first value keeps the sums small, and a constant series exactly constant.
     distance = values - values[first_of_group[group]]
     squares = weights * distance**2 + (0.0 if spreads is None else spreads[counted])
-    sums = pd.DataFrame({"linear": weights * distance, "square": squares}).groupby(group, sort=False).cumsum()
-    linear, square = sums.to_numpy()[stop - 1].T
-    deviation = np.sqrt(np.maximum(square - linear**2 / n, 0.0) / np.maximum(n - 1, 1))
+    terms = pd.DataFrame({"linear": weights * distance, "square": squares, "magnitude": np.abs(squares)})
+    linear, square, magnitude = terms.groupby(group, sort=False).cumsum().to_numpy()[stop - 1].T
+    # What values that were taken back leave behind is rounding noise, which a square root would blow up.
+    residual = square - linear**2 / n
+    deviation = np.sqrt(np.where(residual > _ROUNDING * magnitude, residual, 0.0) / np.maximum(n - 1, 1))
 
     places = np.concatenate([(n - 1) // 2, n // 2, (n + 1) // 4, (3 * n - 1) // 4])
     low, high, q25, q75 = kth_in_ranges(values, weights, np.tile(start, 4), np.tile(stop, 4), places).reshape(4, -1)

@@ -8,7 +8,8 @@ from farepick.queries.preparation_sql import HOLDOUT_SIDES, scoring_table
 from farepick.queries.ranking_sql import member_sum, penalised, reranked, tree_scores, with_hours
 
 _HITS = """
-    count(*) AS n_searches, count(*) FILTER (booked_rank <= 3) AS n_hits, n_hits / nullif(n_searches, 0) AS hit_rate
+    count(group_size) AS n_searches, count(*) FILTER (booked_rank <= 3) AS n_hits,
+    n_hits / nullif(n_searches, 0) AS hit_rate
 """
 _HIT = "coalesce(booked_rank <= 3, false)"
 
@@ -95,12 +96,12 @@ HIT_RATE_BY_HISTORY_DEPTH = f"""
 SELECT CASE WHEN depth = 0 THEN '0' WHEN depth < 3 THEN '1-2' WHEN depth < 10 THEN '3-9' ELSE '10+' END AS depth_band,
        {_HITS}
 FROM (
-    SELECT outcomes.ranker_id, booked_rank, count(earlier.Id) AS depth
+    SELECT outcomes.ranker_id, group_size, booked_rank, count(earlier.Id) AS depth
     FROM ({_LIVE}) outcomes
     LEFT JOIN train_offers own ON own.Id = first_id
     LEFT JOIN (SELECT * FROM train_offers WHERE selected = 1) earlier ON earlier.profileId = own.profileId
         AND earlier.requestDate < own.requestDate AND earlier.ranker_id != outcomes.ranker_id
-    GROUP BY outcomes.ranker_id, booked_rank)
+    GROUP BY outcomes.ranker_id, group_size, booked_rank)
 GROUP BY depth_band
 """
 
@@ -130,16 +131,17 @@ ENSEMBLE_HIT_RATES = " UNION ALL ".join(
 
 def _greedy_step(step_no: int) -> str:
     trials = f"""(
-        SELECT Id, ranker_id, selected, member_no, chosen,
-               list_sum([scores[used + 1] FOR used IN list_append(chosen, member_no)]) AS pred_score
-        FROM (SELECT *, unnest(range(10))::INT AS member_no, (SELECT chosen FROM step_{step_no - 1}) AS chosen
-              FROM listed)
-        WHERE NOT list_contains(chosen, member_no))"""
+        SELECT Id, ranker_id, selected, member_no, list_sum([scores[used + 1] FOR used IN tried]) AS pred_score
+        FROM (SELECT *, unnest(range(10))::INT AS member_no FROM listed) JOIN unused_{step_no} USING (member_no))"""
     return f"""
+    unused_{step_no} AS MATERIALIZED (
+        SELECT member_no, list_append(chosen, member_no) AS tried
+        FROM (SELECT chosen, unnest(range(10))::INT AS member_no FROM step_{step_no - 1})
+        WHERE NOT list_contains(chosen, member_no)),
     step_{step_no} AS MATERIALIZED (
-        SELECT {step_no} AS step_no, member_no, list_append(chosen, member_no) AS chosen, {_HITS}
-        FROM ({_outcomes(trials, by="ranker_id, member_no, chosen")})
-        GROUP BY member_no, chosen ORDER BY n_hits DESC, member_no LIMIT 1)"""
+        SELECT {step_no} AS step_no, member_no, tried AS chosen, {_HITS}
+        FROM unused_{step_no} LEFT JOIN ({_outcomes(trials, by="ranker_id, member_no")}) USING (member_no)
+        GROUP BY member_no, tried ORDER BY n_hits DESC, member_no LIMIT 1)"""
 
 
 GREEDY_MEMBER_SELECTION = f"""
@@ -188,7 +190,9 @@ WITH grid AS (
          FROM (SELECT *, unnest([1, 2, 3]) AS hour_round FROM ({with_hours("scored_offers", "train_offers")}))),
      lowered AS ({_sweep_pass(_sweep_pass("SELECT * FROM grid", "departure"), "arrival")})
 SELECT hour_round, penalty_percent, {_HITS}
-FROM ({_outcomes("lowered", by=_SETTING)}) GROUP BY hour_round, penalty_percent
+FROM (SELECT *, unnest([0, 5, 10, 20]) AS penalty_percent FROM (SELECT unnest([1, 2, 3]) AS hour_round))
+LEFT JOIN ({_outcomes("lowered", by=_SETTING)}) USING (hour_round, penalty_percent)
+GROUP BY hour_round, penalty_percent
 """
 
 
@@ -238,8 +242,12 @@ NDCG_BY_ROUND = f"""
 {_VALIDATION},
      staged AS (
          SELECT *, sum(leaf_value) OVER (PARTITION BY Id, member_no ORDER BY tree_no) AS pred_score
-         FROM ({tree_scores("features")}) JOIN labels USING (Id)
-         QUALIFY tree_no % 4 = 0 OR tree_no = max(tree_no) OVER (PARTITION BY member_no))
-SELECT member_no, tree_no, count(*) AS n_searches, avg(ndcg) AS ndcg
-FROM ({_ndcg_per_search("staged", by="ranker_id, member_no, tree_no")}) GROUP BY member_no, tree_no
+         FROM ({tree_scores("features")}) JOIN labels USING (Id)),
+     points AS (
+         SELECT member_no, tree_no FROM tree_nodes GROUP BY member_no, tree_no
+         QUALIFY tree_no % 4 = 0 OR tree_no = max(tree_no) OVER (PARTITION BY member_no)),
+     reported AS (SELECT * FROM staged JOIN points USING (member_no, tree_no))
+SELECT member_no, tree_no, count(ranker_id) AS n_searches, avg(ndcg) AS ndcg
+FROM points LEFT JOIN ({_ndcg_per_search("reported", by="ranker_id, member_no, tree_no")}) USING (member_no, tree_no)
+GROUP BY member_no, tree_no
 """

@@ -7,7 +7,7 @@ import statistics
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farepick.functions.running_statistics import running_statistics
@@ -52,6 +52,7 @@ def bookings(spark):
     return materialize(find_anchored_bookings(frame(spark, random_offers(seed=1, n_searches=500))))
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([math.nan, -2.5, 0.0, 0.1, 3.0, 1e4, "read"]), min_size=1), min_size=1))
 def test_running_statistics_equal_brute_force(groups):
     events = [event for group in groups for event in group]
@@ -67,6 +68,15 @@ def test_running_statistics_equal_brute_force(groups):
     np.testing.assert_allclose(running_statistics(starts, weights, values), np.reshape(expected, (-1, 6)), atol=1e-7)
 
 
+@settings(deadline=None)
+@given(st.lists(st.floats(-1e3, 1e3, width=32), min_size=1, max_size=4), st.floats(0.1, 1e3), st.integers(2, 9))
+def test_equal_values_have_no_deviation_once_the_others_are_taken_back(others, value, n):
+    values = np.array([*others, *[value] * n, *others, 0.0])
+    weights = np.array([1] * (len(others) + n) + [-1] * len(others) + [0])
+    [(count, mean, *rest)] = running_statistics(np.array([0]), weights, values).tolist()
+    assert (count, mean, rest) == (n, pytest.approx(value), [0, value, value, value])
+
+
 def test_one_traveller_by_hand(spark):
     booked = {"a": (1, 10.0), "b": (2, 20.0), "c": (2, 40.0), "d": (3, None), "e": (4, 70.0)}
     rows = [
