@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from math import sqrt
+from math import prod, sqrt
 
 from pyspark.sql import DataFrame
 
@@ -37,8 +37,10 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
 # The share of a score that passes between a path and its parent.
 _THROUGH_PROSE, _WITHIN_ARTICLE, _THROUGH_LAYOUT = 0.95, 0.85, 0.3
-# What is left of a score outside the part that the page marks as its article, its main part or its headline's.
-_OFF_CENTRE = 0.05
+# What is left of a score outside the part that the page labels as its article, or as its main part.
+_OUTSIDE_LABEL = 0.02
+# The same outside the headline's part, for each of its first few blocks of prose: one or two may be just a byline.
+_AWAY_FROM_HEADLINE, _CONVINCING_BLOCKS = 0.3, 4
 
 
 @dataclass(slots=True)
@@ -132,32 +134,38 @@ def _smooth(paths: Sequence[TagPath], scores: Mapping[TagPath, float], article:
     return smoothed
 
 
-def _content_paths(page: Page, threshold: float) -> set[TagPath]:
-    totals = _aggregate(page.blocks)
-    furniture = _furniture(page.paths, totals)
-    totals = {path: total for path, total in totals.items() if path not in furniture}
-    article, main = _within(page.paths, _is_article), _within(page.paths, _is_main)
+def _path_scores(paths: Sequence[TagPath], totals: Mapping[TagPath, _Totals]) -> dict[TagPath, float]:
+    """Fuse each path's ratios, weigh them by where it lies, and smooth. The headline scores as its part's best path."""
+    article, main = _within(paths, _is_article), _within(paths, _is_main)
     headlines = [path for path in totals if path.tag == "h1"]
     headline = max(headlines, key=lambda path: (path in article, path in main, totals[path].n_plain), default=None)
-    section = _section_of(headline, page.paths, totals) if headline else set()
+    section = _section_of(headline, paths, totals).intersection(totals) if headline else set()
+    n_in_section = sum(totals[path].n_blocks for path in section if path.tag not in HEADINGS)
+
+    centres = [(part, _OUTSIDE_LABEL) for part in (article, main) if not part.isdisjoint(totals)]
+    centres.append((section, _AWAY_FROM_HEADLINE ** min(n_in_section, _CONVINCING_BLOCKS)))
+    weights = {path: prod(left for centre, left in centres if path not in centre) for path in totals}
+    smoothed = _smooth(paths, {path: total.fused() * weights[path] for path, total in totals.items()}, article)
+    if headline:
+        smoothed[headline] = max(map(smoothed.get, section))
+    return {path: smoothed[path] for path in totals}
 
-    centres = [centre for centre in (article, main, section) if not centre.isdisjoint(totals)]
-    scores = {
-        path: total.fused() * _OFF_CENTRE ** sum(path not in centre for centre in centres)
-        for path, total in totals.items()
-    }
-    smoothed = _smooth(page.paths, scores, article)
-    prose = [path for path, total in totals.items() if path.tag in HEADINGS or 2 * total.n_plain >= total.n_linked]
-    limit = threshold * max((smoothed[path] for path in prose), default=0.0)
-    chosen = {path for path in prose if smoothed[path] >= limit}
-    return chosen | {headline} if chosen & section else chosen
+
+def _is_navigation(block: Block, of_path: _Totals) -> bool:
+    """Whether both a block and its path as a whole are mostly links."""
+    is_link = 3 * block.n_linked > 2 * len(block.text)
+    return is_link and of_path.n_linked > 2 * of_path.n_plain and block.path.tag not in HEADINGS
 
 
 def main_text(markup: str, threshold: float = 0.5) -> str:
     """The blocks of one page whose tag paths score at least ``threshold`` times the best, one per line."""
     page = Page(markup, unwanted=_ADVERT_WORDS)
-    chosen = _content_paths(page, threshold)
-    return "\n".join(block.text for block in page.blocks if block.path in chosen)
+    totals = _aggregate(page.blocks)
+    furniture = _furniture(page.paths, totals)
+    scores = _path_scores(page.paths, {path: total for path, total in totals.items() if path not in furniture})
+    limit = threshold * max(scores.values(), default=0.0)
+    chosen = (block for block in page.blocks if block.path in scores and scores[block.path] >= limit)
+    return "\n".join(block.text for block in chosen if not _is_navigation(block, totals[block.path]))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.5) -> DataFrame:
