@@ -16,6 +16,8 @@ DISK_BACKED_STATE = {
     f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
     f"{_ROCKSDB}.boundedMemoryUsage": "true",
     f"{_ROCKSDB}.maxMemoryUsageMB": "256",
+    # Otherwise each partition reserves megabytes of disk, however little it holds.
+    f"{_ROCKSDB}.allowFAllocate": "false",
     f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
 }
 
