@@ -18,9 +18,10 @@ from farepick.functions.quantiles import nearest_index
 from farepick.functions.sql import aggregate, array_of, extend
 from farepick.operators.ordering import first_rows
 from farepick.operators.ranking import SHORTLIST
-from farepick.operators.skew import Skew, settle
+from farepick.operators.skew import Skew
 from farepick.schema import COMPANY, ID, LABEL, PROFILE, SCORE, SEARCH
 from farepick.sources.sizes import sized
+from farepick.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -127,7 +128,7 @@ def hit_rate_by_history_depth(scored: DataFrame, offers: DataFrame) -> DataFrame
     earliest = aggregate(earliest, [PROFILE.key], {"bookings": f"collect_list(struct({SEARCH}, requestDate))"})
 
     outcomes = search_outcomes(scored, extra={ID: f"min({ID})"})
-    outcomes = settle(outcomes.join(sized(offers.select(ID, PROFILE.key, "requestDate")), ID, "left"))
+    outcomes = materialize(outcomes.join(sized(offers.select(ID, PROFILE.key, "requestDate")), ID, "left"))
     before = f"filter(bookings, b -> b.requestDate < requestDate AND b.{SEARCH} != {SEARCH})"
     deep = extend(Skew(outcomes).join(outcomes, earliest, PROFILE.key), {"depth": f"coalesce(array_size({before}), 0)"})
     bands = " ".join(f"WHEN depth >= {lowest} THEN '{band}'" for band, lowest in reversed(DEPTH_BANDS.items()))

@@ -11,7 +11,6 @@ from farepick.functions.sql import extend, small_table, stack
 from farepick.learning.scoring import Scorer
 from farepick.operators.carriers import POPULARITY_FEATURES
 from farepick.operators.search_features import MEDIAN_DEVIATIONS, MINIMUM_FLAGS, RANK_FEATURES
-from farepick.operators.skew import settle
 from farepick.operators.vectors import FeatureVectors
 from farepick.schema import CATEGORICAL_COLUMNS, COMPANY, ID, INT, LABEL, PROFILE, SCORE, SEARCH
 from farepick.sources.workspace import materialize
@@ -30,7 +29,7 @@ def family_knockout(
     validation: FeatureVectors, nodes: DataFrame, families: Mapping[str, Sequence[str]] = FEATURE_FAMILIES
 ) -> DataFrame:
     """The hit rate when one family of features at a time is missing at scoring time, from one pass over the offers."""
-    scored = settle(Scorer(nodes).score(validation, without=list(families.values())))
+    scored = materialize(Scorer(nodes).score(validation, without=list(families.values())))
     hits = count_hits(booked_ranks(scored, {name: f"scores[{no}]" for no, name in enumerate(families)}))
     long = stack(hits, {name: name for name in families}, "family", "n_hits", keep=["n_searches"])
     return extend(long.select("family", "n_searches", "n_hits"), HIT_RATE)

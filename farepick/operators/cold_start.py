@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from farepick.functions.sql import extend, sum_of
 from farepick.operators.entity_stats import lookup_search_counts, search_counts
-from farepick.operators.skew import Skew, settle
+from farepick.operators.skew import Skew
 from farepick.schema import ID, PROFILE, SCORE, SEARCH
 from farepick.sources.sizes import sized
+from farepick.sources.workspace import materialize
 
 IS_NEWCOMER = "ranker_count = 1"
 
@@ -26,4 +27,4 @@ def add_prior_search_counts(scored: DataFrame, offers: DataFrame) -> DataFrame:
     skew = Skew(offers)
     prior = skew.join(searches, scored.select(SEARCH).distinct(), SEARCH, "left_anti", spread_by=PROFILE.key)
     with_traveller = scored.join(sized(offers.select(ID, PROFILE.key)), ID, "left")
-    return lookup_search_counts(with_traveller, settle(search_counts(prior)), skew)
+    return lookup_search_counts(with_traveller, materialize(search_counts(prior)), skew)

@@ -45,17 +45,25 @@ def running_totals(
     return extend(ranged.join(offsets, "_piece"), totals).drop("_piece")
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str, skew: Skew | None = None) -> DataFrame:
-    """Number the rows of each group from 0, by ascending expressions that leave no ties."""
-    position = f"row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) - 1L"
+def sums_before(
+    rows: DataFrame, key: str, order: Sequence[str], amounts: Mapping[str, str], skew: Skew | None = None
+) -> DataFrame:
+    """Add sums over the earlier rows of each group, by whichever way suits its size. ``order`` leaves no ties."""
+    window = f"OVER (PARTITION BY {key} ORDER BY {', '.join(order)} {_EARLIER_ROWS})"
+    in_windows = {name: f"coalesce(sum({sql}) {window}, 0)" for name, sql in amounts.items()}
     return (skew or Skew(rows)).route(
         rows,
         key,
-        ordinary=lambda part: extend(part, {name: position}),
-        oversized=lambda part: running_totals(part, [key], order, {name: "1"}),
+        ordinary=lambda part: extend(part, in_windows),
+        oversized=lambda part: running_totals(part, [key], order, amounts),
     )
 
 
+def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str, skew: Skew | None = None) -> DataFrame:
+    """Number the rows of each group from 0, by ascending expressions that leave no ties."""
+    return sums_before(rows, key, order, {name: "1"}, skew)
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, name: str) -> DataFrame:
     """Keep the first ``k`` rows of each group, with their place from 1 in column ``name``.
 

@@ -7,28 +7,25 @@ down a second path that spreads them over the cluster. Both paths are exact; the
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farepick.functions.sql import aggregate, extend, named, quoted
-from farepick.schema import ID, SEARCH
-from farepick.sources.sizes import estimated_source_rows, is_broadcastable
+from farepick.schema import ID
+from farepick.sources.sizes import is_broadcastable
 from farepick.sources.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.farepick.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 150_000
 
-_MAX_LISTED_KEYS = 2_000
+_MAX_BROADCAST_KEYS = 1_000_000
 _SAMPLED_ROWS_AT_LIMIT = 200
 # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 4
-_SALT = "_salt"
+_SALT, _HOT_KEY, _HOT_SIZE = "_salt", "_hot_key", "_hot_size"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -38,21 +35,6 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether every source of ``rows`` is within the group limit, going by its stored size. This starts no job."""
-    return estimated_source_rows(rows) <= group_limit(rows.sparkSession)
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Store a result that is about to be read several times, unless computing it again is trivial."""
-    return rows if fits_one_task(rows) else materialize(rows)
-
-
-def fan_out(offers: DataFrame) -> DataFrame:
-    """Spread an input that one task would scan over all cores, by search, ahead of heavy work on every row."""
-    return offers.repartition(SEARCH) if fits_one_task(offers) else offers
-
-
 def _most_salts(spark: SparkSession) -> int:
     return _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -66,35 +48,45 @@ class Skew:
     def __init__(self, rows: DataFrame, limit: int | None = None):
         self._rows = rows
         self._limit = limit or group_limit(rows.sparkSession)
-        self._hot_keys: dict[str, dict[Any, float]] = {}
+        self._hot_keys: dict[str, DataFrame | None] = {}
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return estimated_source_rows(self._rows) <= self._limit
+    def hot_keys(self, column: str) -> DataFrame | None:
+        """A table of all values, null included, that have more rows than the limit, and about how many; or None.
 
-    def hot_keys(self, column: str) -> dict[Any, float]:
-        """The values, null included, with more rows than the limit, and about how many; the 2,000 largest at most."""
-        if self._is_small:
-            return {}
+        It has at most one row per limit's worth of the frame's, and is marked for broadcast if they count as few.
+        """
         if column not in self._hot_keys:
             share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / self._limit)
-            sizes = self._rows.selectExpr(f"{quoted(column)} AS value").sample(share, seed=0).groupBy("value").count()
-            largest = sizes.where(f"count > {self._limit * share}").orderBy(F.desc("count")).limit(_MAX_LISTED_KEYS)
-            self._hot_keys[column] = {value: n_sampled / share for value, n_sampled in largest.collect()}
+            sampled = self._rows.selectExpr(f"{quoted(column)} AS {_HOT_KEY}").sample(share, seed=0)
+            sizes = aggregate(sampled, [_HOT_KEY], {_HOT_SIZE: f"count(*) / {share}D"})
+            hot = sizes.where(f"{_HOT_SIZE} > {self._limit}")
+            if hot.isEmpty():
+                self._hot_keys[column] = None
+            else:
+                hot = materialize(hot)
+                self._hot_keys[column] = F.broadcast(hot) if hot.count() <= _MAX_BROADCAST_KEYS else hot
         return self._hot_keys[column]
 
-    def route(self, rows: DataFrame, column: str, ordinary: Transform, oversized: Transform) -> DataFrame:
-        """Apply ``ordinary`` to the groups that fit a task and ``oversized`` to the others.
+    def has_hot_keys(self, column: str) -> bool:
+        """Whether any value of a column is oversized."""
+        return self.hot_keys(column) is not None
 
-        If those are too many to list, all groups take the ``oversized`` path, which is right for any size.
-        """
-        hot_keys = self.hot_keys(column)
-        if not hot_keys:
+    def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary keys and those with oversized ones, of which there must be some."""
+        return self._join_hot_keys(rows, column, "left_anti"), self._join_hot_keys(rows, column, "left_semi")
+
+    def without(self, column: str) -> Skew:
+        """The skew of the rows whose keys in a column are ordinary."""
+        rest = Skew(self._rows, self._limit)
+        rest._hot_keys = self._hot_keys | {column: None}
+        return rest
+
+    def route(self, rows: DataFrame, column: str, ordinary: Transform, oversized: Transform) -> DataFrame:
+        """Apply ``ordinary`` to the groups that fit a task and ``oversized`` to the others."""
+        if not self.has_hot_keys(column):
             return ordinary(rows)
-        if len(hot_keys) == _MAX_LISTED_KEYS:
-            return oversized(rows)
-        is_hot = self._is_hot(column)
-        return ordinary(rows.where(~is_hot)).unionByName(oversized(rows.where(is_hot)))
+        small, large = self.split(rows, column)
+        return ordinary(small).unionByName(oversized(large))
 
     def join(self, rows: DataFrame, table: DataFrame, column: str, how: str = "left", spread_by: str = ID) -> DataFrame:
         """Look ``rows`` up in ``table``: by broadcast if that measures as small, and else by ``shuffle_join``."""
@@ -105,40 +97,32 @@ class Skew:
     def shuffle_join(
         self, rows: DataFrame, table: DataFrame, column: str, how: str = "left", spread_by: str = ID
     ) -> DataFrame:
-        """A join that never broadcasts, and salts the rows of each oversized key by their column ``spread_by``."""
-        if not self.hot_keys(column):
+        """A join that broadcasts neither side, and salts the rows of each oversized key by their ``spread_by``.
+
+        A key gets salts in proportion to its size, and an ordinary key gets one.
+        """
+        if not self.has_hot_keys(column):
             return rows.join(table.hint("merge"), column, how)
-        n_salts = self._salts(column)
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
-        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        wanted = f"coalesce(ceil({_SALTS_PER_TASK} * {_HOT_SIZE} / {self._limit}), 1)"
+        n_salts = f"least({wanted}, {_most_salts(rows.sparkSession)})"
+        salts = f"pmod(hash({spread_by}), {n_salts})", f"explode(sequence(0, {n_salts} - 1))"
+        salted, copies = (
+            extend(self._join_hot_keys(side, column, "left"), {_SALT: salt}).drop(_HOT_KEY, _HOT_SIZE)
+            for side, salt in zip((rows, table), salts)
+        )
         return salted.join(copies.hint("merge"), [column, _SALT], how).drop(_SALT)
 
     @contextmanager
     def kept_by(self, rows: DataFrame, column: str) -> Iterator[DataFrame]:
         """Cache rows for several passes: already shuffled and sorted by a key, unless some key is oversized."""
-        if not self.hot_keys(column):
-            # Spark does not merge the small partitions of a cached plan by itself.
-            n_tasks = [rows.sparkSession.sparkContext.defaultParallelism] if self._is_small else []
-            rows = rows.repartition(*n_tasks, column).sortWithinPartitions(column)
-        kept = rows.persist()
+        kept = (rows if self.has_hot_keys(column) else rows.repartition(column).sortWithinPartitions(column)).persist()
         try:
             yield kept
         finally:
             kept.unpersist()
 
-    def _is_hot(self, column: str) -> Column:
-        hot_keys, key = self.hot_keys(column), F.col(quoted(column))
-        listed = key.isNotNull() & key.isin([value for value in hot_keys if value is not None])
-        return listed | key.isNull() if None in hot_keys else listed
-
-    def _salts(self, column: str) -> Column:
-        """The number of salts of a row's key: 1 for an ordinary one, and in proportion to its size for the others."""
-        hot_keys, most = self.hot_keys(column), _most_salts(self._rows.sparkSession)
-        kind = self._rows.schema[column].dataType
-        # Wrapped in an array, null is a map key like any other.
-        keys = F.array(*(F.array(F.lit(value).cast(kind)) for value in hot_keys))
-        salts = F.lit([min(most, math.ceil(_SALTS_PER_TASK * size / self._limit)) for size in hot_keys.values()])
-        return F.when(self._is_hot(column), F.map_from_arrays(keys, salts)[F.array(quoted(column))]).otherwise(1)
+    def _join_hot_keys(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        return rows.join(self.hot_keys(column), F.expr(f"{quoted(column)} <=> {_HOT_KEY}"), how)
 
 
 def spread_join(

@@ -6,6 +6,7 @@ Categories are compared as exact text, numbers in decimal. Null and the missing
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql.types import NumericType
 from farepick.functions.batches import list_column
 from farepick.functions.sql import aggregate, array_of, extend, is_one_of, quoted, small_table, stack, text_literal
 from farepick.operators.ordering import number_rows
-from farepick.operators.skew import fits_one_task, settle, spread_join
+from farepick.operators.skew import spread_join
 from farepick.schema import CATEGORICAL_COLUMNS, MISSING_NUMBER, MISSING_TEXT, STRING
+from farepick.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
@@ -44,7 +46,7 @@ def _distinct_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _numbered(entries: DataFrame) -> DataFrame:
-    return extend(number_rows(settle(entries), "column_name", ["category"], "code"), {"code": "CAST(code AS INT)"})
+    return extend(number_rows(materialize(entries), "column_name", ["category"], "code"), {"code": "CAST(code AS INT)"})
 
 
 def fit_vocabulary(offers: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
@@ -92,8 +94,8 @@ def encode_array(
     The shortest code lists, up to ``max_broadcast_bytes`` in all, are broadcast and applied in one pass, where a join
     per column would copy every row dozens of times. Each remaining column gets a salted join.
     """
-    small = _columns_within(vocabulary, columns, max_broadcast_bytes)
-    coded = rows.withColumn("_found", _broadcast_lookup(vocabulary, columns, small)(F.expr(array)))
+    small, look_up = _shared_codes(vocabulary, tuple(columns), max_broadcast_bytes)
+    coded = rows.withColumn("_found", look_up(F.expr(array)))
     joined = {place: name for place, name in enumerate(columns) if name not in small}
     for place, name in joined.items():
         entries = vocabulary.where(f"column_name = {text_literal(name)}")
@@ -105,10 +107,15 @@ def encode_array(
     return extend(coded, {array: "_found"}).drop("_found")
 
 
+@lru_cache(maxsize=4)
+def _shared_codes(vocabulary: DataFrame, columns: Sequence[str], budget: int) -> tuple[list[str], Callable]:
+    """Measure and broadcast a loaded code list once, however many tables or stream batches it is applied to."""
+    small = _columns_within(vocabulary, columns, budget)
+    return small, _broadcast_lookup(vocabulary, columns, small)
+
+
 def _columns_within(vocabulary: DataFrame, columns: Sequence[str], budget: int) -> list[str]:
     """The columns whose code lists fit the budget together, smallest first."""
-    if budget >= MAX_BROADCAST_BYTES and fits_one_task(vocabulary):
-        return list(columns)
     size = {"n_bytes": f"sum(octet_length(category) + {_BYTES_PER_ENTRY})"}
     wanted = vocabulary.where(is_one_of("column_name", columns))
     sizes = dict.fromkeys(columns, 0) | dict(aggregate(wanted, ["column_name"], size).collect())

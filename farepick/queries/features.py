@@ -8,11 +8,11 @@ from farepick.operators import offer_features as single
 from farepick.operators.carriers import POPULARITY_FEATURES, add_carrier_popularity, carrier_rates
 from farepick.operators.data_checks import equal_frequency_cuts
 from farepick.operators.search_features import MEDIAN_DEVIATIONS, MINIMUM_FLAGS, RANK_FEATURES, search_features
-from farepick.operators.skew import settle
 from farepick.operators.vectors import FeatureVectors
 from farepick.queries.tables import train_offers
 from farepick.schema import ID, SEARCH, segment_columns
 from farepick.sources.inputs import OPTIONAL_OFFER_COLUMNS
+from farepick.sources.workspace import materialize
 
 _MAY_LACK_FLIGHTS = OPTIONAL_OFFER_COLUMNS | set(segment_columns("duration", "marketingCarrier_code"))
 
@@ -78,7 +78,7 @@ def median_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the offers of each leg's first carrier are booked."""
     offers = train_offers(spark, data_dir)
-    return add_carrier_popularity(offers, settle(carrier_rates(offers))).selectExpr(ID, *POPULARITY_FEATURES)
+    return add_carrier_popularity(offers, materialize(carrier_rates(offers))).selectExpr(ID, *POPULARITY_FEATURES)
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,19 @@ from farepick.operators import entity_stats as stats
 from farepick.operators.bookings import find_anchored_bookings, find_bookings
 from farepick.operators.history import booking_history, for_all_searches
 from farepick.operators.sketched_history import sketched_history
-from farepick.operators.skew import settle
 from farepick.queries.tables import fit_with_saved_codes, statistic_arrays, train_offers, unseen_offers
 from farepick.schema import COMPANY, ENTITIES, ID, MEASURES, PROFILE, SEARCH, Entity
 from farepick.sources.outputs import save_table
-from farepick.sources.workspace import new_folder
+from farepick.sources.workspace import materialize, new_folder
 
 
 def _history(offers: DataFrame, entity: Entity) -> DataFrame:
-    history = booking_history(settle(find_anchored_bookings(offers)), entity)
+    history = booking_history(materialize(find_anchored_bookings(offers)), entity)
     return for_all_searches(history, offers, entity).selectExpr(SEARCH, *statistic_arrays(entity))
 
 
 def _saved_stats(offers: DataFrame, entity: Entity) -> DataFrame:
-    fitted = stats.entity_stats(settle(find_bookings(offers)), entity)
+    fitted = stats.entity_stats(materialize(find_bookings(offers)), entity)
     saved = save_table(fitted, new_folder(offers.sparkSession, f"{entity.name}-stats"))
     return extend(saved, {entity.packed: array_of(entity.features)}).selectExpr(entity.key, *statistic_arrays(entity))
 
@@ -45,7 +44,7 @@ def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search and measure: the count of the company's earlier bookings, and their quartiles to within 2% in rank."""
     offers = train_offers(spark, data_dir)
-    history = sketched_history(settle(find_anchored_bookings(offers)), COMPANY)
+    history = sketched_history(materialize(find_anchored_bookings(offers)), COMPANY)
     values = {name: f"get({COMPANY.packed}, {place})" for place, name in enumerate(COMPANY.features)}
     counts, quartiles = [], []
     for measure in MEASURES:

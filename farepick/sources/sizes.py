@@ -1,34 +1,79 @@
-"""What the planner already knows about sizes. Nothing here starts a job, and an unknown size counts as huge."""
+"""Measuring tables and key sets, so that only what is known to be small is broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
 
-# What a well-compressed row takes in Parquet: its keys, and a little for each column.
-_BYTES_PER_ROW, _BYTES_PER_VALUE = 8, 0.25
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-
-def _sources(rows: DataFrame) -> list[tuple[int, int]]:
-    """The bytes and the number of columns of each table that ``rows`` is computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    tables = (leaves.apply(place) for place in range(leaves.size()))
-    return [(table.stats().sizeInBytes(), table.output().size()) for table in tables]
+# Up to this many keys are handed to the scan one by one; more are given to it as a range.
+_MAX_PUSHED_KEYS = 500
 
 
-def estimated_source_rows(rows: DataFrame) -> float:
-    """Roughly how many rows the largest table has that ``rows`` is computed from."""
-    return max(n_bytes / (_BYTES_PER_ROW + _BYTES_PER_VALUE * n_columns) for n_bytes, n_columns in _sources(rows))
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether all that ``rows`` is computed from is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's estimate of ``rows`` itself is not used, because it takes every array for a single value.
+    This starts no job, and an unknown size counts as huge. Spark's estimate of ``rows`` itself is not used, because it
+    takes every array for a single value.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return sum(n_bytes for n_bytes, _ in _sources(rows)) <= threshold
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+    return n_bytes <= _broadcast_limit(rows.sparkSession)
 
 
 def sized(table: DataFrame) -> DataFrame:
-    """Mark the right side of a join: to be broadcast if ``is_broadcastable``, and else to be shuffled."""
-    return table.hint("broadcast" if is_broadcastable(table) else "merge")
+    """Mark the right side of a join to be broadcast if ``is_broadcastable``.
+
+    Any other table is left to Spark, which measures the columns that the join reads. Only where Spark would misjudge
+    nested columns is it told to shuffle.
+    """
+    if is_broadcastable(table):
+        return table.hint("broadcast")
+    is_nested = any(isinstance(field.dataType, (ArrayType, MapType, StructType)) for field in table.schema)
+    return table.hint("merge") if is_nested else table
+
+
+class KeySet:
+    """The non-null keys that a batch touches, measured once, for picking their rows out of much larger tables.
+
+    Keys that fit the broadcast threshold never make the table shuffle. The values of their first column also reach its
+    scan, which then skips the files and pages that hold none of them. ``keys`` is read again for every use.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys.dropna().distinct()
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the keys."""
+        keys = self._keys.hint("broadcast" if self._is_small else "merge")
+        return table.where(self._may_match).join(keys, keys.columns, "left_semi")
+
+    def rows_not_in(self, table: DataFrame) -> DataFrame:
+        """The other rows. However many the keys are, rows outside their range are not joined."""
+        if self._is_small:
+            return table.join(F.broadcast(self._keys), self._keys.columns, "left_anti")
+        near = table.where(self._may_match).join(self._keys.hint("merge"), self._keys.columns, "left_anti")
+        return near.unionByName(table.where(~self._may_match.eqNullSafe(True)))
+
+    @cached_property
+    def _measures(self) -> Row:
+        first, whole = self._keys.columns[0], f"concat_ws('', {', '.join(self._keys.columns)})"
+        n_bytes = f"coalesce(sum(octet_length({whole})), 0) AS n_bytes"
+        return self._keys.selectExpr("count(*) AS n", n_bytes, f"min({first}) AS low", f"max({first}) AS high").first()
+
+    @property
+    def _is_small(self) -> bool:
+        return is_broadcastable(self._keys) or self._measures.n_bytes <= _broadcast_limit(self._keys.sparkSession)
+
+    @cached_property
+    def _may_match(self) -> Column:
+        first = F.col(self._keys.columns[0])
+        if self._measures.n <= _MAX_PUSHED_KEYS:
+            return first.isin([key[0] for key in self._keys.collect()])
+        return first.between(self._measures.low, self._measures.high)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from farepick.operators import skew
 from farepick.operators.ordering import number_rows, running_totals, value_at_position
 from farepick.operators.skew import Skew, spread_aggregates, window_aggregates
 from tests.comparing import assert_same_rows
@@ -18,20 +17,26 @@ def rows(spark, limit_groups):
     return spark.range(0, 1200, 1, 4).selectExpr("id AS Id", f"{key} AS key", "hash(id) % 20 AS value")
 
 
-def test_hot_keys_are_listed_largest_first(rows):
-    assert list(Skew(rows).hot_keys("key").items()) == [(0, 400), (None, 200)]
+def test_hot_keys_are_listed_with_their_sizes(rows):
+    assert dict(Skew(rows).hot_keys("key").collect()) == {0: 400, None: 200}
+    assert Skew(rows).hot_keys("Id") is None
 
 
 def test_hot_keys_are_found_in_a_sample(spark, limit_groups):
     limit_groups(20_000)
     keys = spark.range(150_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS key")
-    assert Skew(keys).hot_keys("key") == {-1: pytest.approx(50_000, rel=0.2)}
+    assert dict(Skew(keys).hot_keys("key").collect()) == {-1: pytest.approx(50_000, rel=0.2)}
 
 
-def test_everything_is_spread_when_hot_keys_are_too_many_to_list(rows, monkeypatch):
-    monkeypatch.setattr(skew, "_MAX_LISTED_KEYS", 1)
-    routed = Skew(rows).route(rows, "key", ordinary=lambda part: part.limit(0), oversized=lambda part: part)
-    assert routed.count() == 1200
+def test_thousands_of_hot_keys_are_all_split_and_the_others_keep_their_path(spark, limit_groups, set_option):
+    limit_groups(10)
+    set_option("spark.sql.adaptive.enabled", False)
+    rows = spark.range(91_000).selectExpr("id AS Id", "IF(id < 90000, id % 3000, id) AS key")
+    skew = Skew(rows)
+    assert skew.route(rows, "key", ordinary=lambda part: part, oversized=lambda part: part.limit(0)).count() == 1_000
+    placed = skew.shuffle_join(rows, spark.range(3_000).toDF("key"), "key", "inner")
+    tasks = placed.selectExpr("key", "spark_partition_id() AS task").toPandas().groupby("key").task.nunique()
+    assert len(tasks) == 3_000 and tasks.min() > 1
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
