@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from farepick.functions.batches import list_column
 from farepick.functions.sql import aggregate, extend
 from farepick.operators.ordering import number_rows
-from farepick.operators.skew import Skew, group_limit, settle, window_aggregates
+from farepick.operators.skew import Skew, group_limit, window_aggregates
 from farepick.schema import ID, LABEL, SCORE, SEARCH
+from farepick.sources.workspace import materialize
 
 GRADIENTS = ("pull", "curvature", "ndcg_pull", "ndcg_curvature")
 
@@ -21,6 +22,13 @@ MAX_PAIRED_BOOKINGS = 16
 
 _MAX_BLOCK_ROWS = 20_000
 _N_TERMS = 20
+# Across a gap this wide, nothing is left of a term in double precision.
+_VANISHING_GAP = 1_000.0
+_SUMMARY = """
+    search string, number bigint, first_place bigint, n_booked bigint, discounts double, lowest double, highest double,
+    sums array<double>
+"""
+_CONTEXT = "search string, number bigint, ideal double, sums array<double>"
 
 
 def pair_gradients(scored: DataFrame, max_paired_bookings: int = MAX_PAIRED_BOOKINGS) -> DataFrame:
@@ -31,7 +39,7 @@ def pair_gradients(scored: DataFrame, max_paired_bookings: int = MAX_PAIRED_BOOK
     """
     skew, many_bookings = Skew(scored), Skew(scored.where(f"{LABEL} = 1"), max_paired_bookings)
     ranked = number_rows(scored.select(ID, SEARCH, LABEL, SCORE), SEARCH, [f"-{SCORE}", ID], "place", skew)
-    ranked = settle(extend(ranked, {"discount": "1 / log2(place + 2)"}))
+    ranked = materialize(extend(ranked, {"discount": "1 / log2(place + 2)"}))
     return many_bookings.route(ranked, SEARCH, lambda part: _sum_pairs(part, skew), _sum_series)
 
 
@@ -55,66 +63,84 @@ def _sum_series(ranked: DataFrame) -> DataFrame:
     """The sums over all pairs of a search, from running sums in rank order.
 
     For a gap ``x >= 0`` between two scores, ``1 / (1 + exp(x))`` equals a short series in ``exp(-k * x)`` to double
-    precision. Each term is a product of one factor per offer, so its sum over the offers above or below is a running
-    sum. A search is cut into blocks; each is summarised, told the totals above and below it, and finished on its own.
+    precision. Each term's sum over the offers above or below is a running sum that fades with every gap that it
+    crosses. Only gaps enter it, so it is accurate however large the scores are. A search is cut into blocks; each is
+    summarised, told the totals above and below it, and finished on its own.
     """
     block_rows = min(_MAX_BLOCK_ROWS, group_limit(ranked.sparkSession))
     blocks = extend(ranked, {"block": f"place div {block_rows}"}).groupBy(SEARCH, "block")
-    summaries = blocks.applyInArrow(_summarise, "search string, number bigint, n_booked bigint, logs array<double>")
-    contexts = summaries.groupBy("search").applyInArrow(
-        _surroundings, "search string, number bigint, ideal double, logs array<double>"
-    )
+    contexts = blocks.applyInArrow(_summarise, _SUMMARY).groupBy("search").applyInArrow(_surroundings, _CONTEXT)
     result = f"{ID} bigint, {SEARCH} string, {', '.join(f'{name} double' for name in GRADIENTS)}"
     return blocks.cogroup(contexts.groupBy("search", "number")).applyInArrow(_finish, result)
 
 
-def _log_factors(block: pa.Table) -> np.ndarray:
-    """The logarithm of what each offer adds to the running sums; sums of these never overflow.
+def _terms(block: pa.Table) -> np.ndarray:
+    """What each offer adds to the running sums. The axes: offer, unbooked or booked, plain or discounted, and k."""
+    of_kind = np.equal.outer(block[LABEL].to_numpy() == 1, [False, True])
+    weighted = np.power.outer(block["discount"].to_numpy(), [0, 1])
+    return np.multiply.outer(of_kind[:, :, None] * weighted[:, None, :], np.ones(_N_TERMS + 1))
 
-    The axes are: the offer, seen from below or from above, unbooked or booked, plain or times its discount, and k.
-    """
-    scores, discounts, labels = (block[name].to_numpy() for name in (SCORE, "discount", LABEL))
-    powers = np.multiply.outer(np.column_stack([-scores, scores]), np.arange(_N_TERMS + 1))
-    of_kind = np.where(np.equal.outer(labels == 1, [False, True]), 0.0, -np.inf)
-    weighted = np.multiply.outer(np.log(discounts), [0, 1])
-    return powers[:, :, None, None, :] + of_kind[:, None, :, None, None] + weighted[:, None, None, :, None]
+
+def _fading(scores: np.ndarray, others: np.ndarray | float) -> np.ndarray:
+    """``exp(-k * gap)`` between scores, shaped to multiply ``_terms``."""
+    gaps = 2 * np.minimum(np.abs(scores / 2 - others / 2), _VANISHING_GAP)
+    return np.exp(np.multiply.outer(-gaps, np.arange(_N_TERMS + 1)))[:, None, None, :]
 
 
-def _above_and_below(logs: np.ndarray, outside: np.ndarray) -> np.ndarray:
-    """For each row, the log sums of the rows above it and of those below it, each starting from ``outside``."""
-    above = np.logaddexp.accumulate(np.concatenate([outside[None, 0], logs[:-1, 0]]))
-    below = np.logaddexp.accumulate(np.concatenate([outside[None, 1], logs[:0:-1, 1]]))[::-1]
-    return np.stack([above, below], axis=1)
+def _running(terms: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the terms up to it, each faded by the gap to its own score. Steps double in length."""
+    sums, step = terms.copy(), 1
+    while step < len(sums):
+        sums[step:] += sums[:-step] * _fading(scores[:-step], scores[step:])
+        step *= 2
+    return sums
 
 
-def _stored_logs(table: pa.Table) -> np.ndarray:
-    return table["logs"].combine_chunks().flatten().to_numpy().reshape(-1, 2, 2, 2, _N_TERMS + 1)
+def _stored_sums(table: pa.Table) -> np.ndarray:
+    return table["sums"].combine_chunks().flatten().to_numpy().reshape(-1, 2, 2, 2, _N_TERMS + 1)
 
 
 def _summarise(block: pa.Table) -> pa.Table:
-    logs = list_column(np.logaddexp.reduce(_log_factors(block)).reshape(1, -1))
-    n_booked = np.count_nonzero(block[LABEL].to_numpy() == 1)
-    return pa.table({"search": block[SEARCH][:1], "number": block["block"][:1], "n_booked": [n_booked], "logs": logs})
+    """A block's sums as seen from its lowest and from its highest score."""
+    scores, terms = block[SCORE].to_numpy(), _terms(block)
+    sums = np.stack([(terms * _fading(scores, end)).sum(axis=0) for end in (scores.min(), scores.max())])
+    figures = {
+        "first_place": block["place"].to_numpy().min(),
+        "n_booked": np.count_nonzero(block[LABEL].to_numpy() == 1),
+        "discounts": block["discount"].to_numpy().sum(),
+        "lowest": scores.min(),
+        "highest": scores.max(),
+        "sums": sums.ravel(),
+    }
+    keys = {"search": block[SEARCH][:1], "number": block["block"][:1]}
+    return pa.table(keys | {name: [figure] for name, figure in figures.items()})
 
 
 def _surroundings(summaries: pa.Table) -> pa.Table:
+    """For each block, the sums above its highest score and below its lowest, and the search's ideal gain."""
     summaries = summaries.sort_by("number")
-    logs, n_booked = _stored_logs(summaries), summaries["n_booked"].to_numpy()
-    around = _above_and_below(logs, np.full_like(logs[0], -np.inf)).reshape(len(logs), -1)
-    ideal = sum(np.sum(1 / np.log2(np.arange(stop - n, stop) + 2)) for n, stop in zip(n_booked, np.cumsum(n_booked)))
+    sums, lowest, highest = _stored_sums(summaries), summaries["lowest"].to_numpy(), summaries["highest"].to_numpy()
+    around, between = np.zeros_like(sums), _fading(lowest[:-1], highest[1:])
+    around[1:, 0] = _running(sums[:, 0], lowest)[:-1] * between
+    around[:-1, 1] = _running(sums[::-1, 1], highest[::-1])[::-1][1:] * between
+
+    n_booked, first_places = summaries["n_booked"].to_numpy().sum(), summaries["first_place"].to_numpy()
+    last = np.searchsorted(first_places, n_booked) - 1
+    ideal = summaries["discounts"].to_numpy()[:last].sum()
+    ideal += np.sum(1 / np.log2(np.arange(first_places[last], n_booked) + 2))
     keys = {name: summaries[name] for name in ("search", "number")}
-    return pa.table({**keys, "ideal": np.full(len(logs), ideal), "logs": list_column(around)})
+    return pa.table({**keys, "ideal": np.full(len(sums), ideal), "sums": list_column(around.reshape(len(sums), -1))})
 
 
 def _finish(block: pa.Table, context: pa.Table) -> pa.Table:
     block = block.sort_by("place")
-    booked, discounts = block[LABEL].to_numpy() == 1, block["discount"].to_numpy()
-    logs = _above_and_below(_log_factors(block), _stored_logs(context)[0])
-    powers = np.multiply.outer(block[SCORE].to_numpy(), np.arange(_N_TERMS + 1))[:, None]
-    opposite = logs[np.arange(len(booked)), :, np.where(booked, 0, 1)]
-    above, below = np.exp(opposite[:, 0] + powers), np.exp(opposite[:, 1] - powers)
+    booked, scores, terms = block[LABEL].to_numpy() == 1, block[SCORE].to_numpy(), _terms(block)
+    from_above, from_below = _stored_sums(context)[0]
+    opposite = np.arange(len(booked)), np.where(booked, 0, 1)
+    above = (_running(terms, scores) + from_above * _fading(scores, scores[0]))[opposite]
+    below = (_running(terms[::-1], scores[::-1])[::-1] + from_below * _fading(scores, scores[-1]))[opposite]
 
-    own, ideal = discounts[:, None], context["ideal"][0].as_py()
+    own, ideal = block["discount"].to_numpy()[:, None], context["ideal"][0].as_py()
     plain = above[:, 0], below[:, 0]
     weighted = (above[:, 1] - own * above[:, 0]) / ideal, (own * below[:, 0] - below[:, 1]) / ideal
     series, sums = _series(), []
