@@ -1,8 +1,8 @@
-"""Point-in-time quartiles that trade exactness for cost, for the very largest clients.
+"""Point-in-time quartiles that trade exactness for cost.
 
-A quartile barely moves while a long history grows by one percent. So a long timeline is cut into *epochs* that each
-add one percent, every epoch is sketched once, and all searches of an epoch share the quartiles of the epochs before.
-A timeline of any length has a few thousand epochs at most, and an epoch depends on nothing that comes after it.
+A quartile barely moves while a history grows by one percent. So every timeline is cut into *epochs* that each add one
+percent, every epoch is sketched once, and all searches of an epoch share the quartiles of the epochs before. A timeline
+of any length has a few thousand epochs at most, and an epoch depends on nothing that comes after it.
 """
 
 from __future__ import annotations
@@ -11,21 +11,11 @@ import math
 
 from pyspark.sql import DataFrame
 
-from farepick.functions.sql import aggregate, array_of, extend
-from farepick.operators.history import (
-    ADD,
-    READ,
-    SERIES,
-    TIMELINE_ORDER,
-    gather_measures,
-    replay,
-    replay_in_blocks,
-    replay_whole,
-    timeline,
-)
-from farepick.operators.ordering import running_totals
-from farepick.operators.skew import Skew, group_limit, spread_join
-from farepick.schema import MEASURES, SEARCH, STATISTICS, Entity
+from farepick.functions.sql import aggregate, array_of, union_all
+from farepick.operators.history import ADD, READ, SERIES, TIMELINE_ORDER, gather_measures, replay, timeline
+from farepick.operators.ordering import sums_before
+from farepick.operators.skew import Skew, spread_join
+from farepick.schema import ID, MEASURES, MISSING_NUMBER, SEARCH, STATISTICS, Entity
 from farepick.sources.workspace import materialize
 
 # The sources of rank error, which together stay below 2%: the open epoch, a search's own earlier bookings that are
@@ -35,52 +25,56 @@ _TOLERATED_OWN_SHARE = 0.005
 _POINTS_PER_EPOCH = 200
 _SKETCH_ACCURACY = 2_000
 
+_EPOCH = (*SERIES, "epoch")
 
-def sketched_history(bookings: DataFrame, entity: Entity, skew: Skew | None = None) -> DataFrame:
+
+def sketched_history(bookings: DataFrame, entity: Entity) -> DataFrame:
     """``booking_history`` with exact counts, and quartiles that are off by less than 2% in rank.
 
-    Short histories are exact, because that is the cheapest way to get them. The mean and deviation of long ones
-    are rough estimates.
+    The mean and the deviation are rough estimates.
     """
-    history = (skew or Skew(bookings)).route(
-        bookings,
-        entity.key,
-        ordinary=lambda part: replay_whole(timeline(part, entity)),
-        oversized=lambda part: _replay_long_timelines(timeline(part, entity)),
-    )
-    return history.withColumnRenamed("statistics", entity.packed)
-
-
-def _replay_long_timelines(events: DataFrame) -> DataFrame:
-    counters = {"position": "1"}
+    events, counters = timeline(bookings, entity), {}
     for measure in MEASURES:
         counters[f"n_{measure}"] = f"IF({measure} IS NULL, 0, weight)"
         counters[f"added_{measure}"] = f"IF({measure} IS NOT NULL AND step = {ADD}, 1, 0)"
-    # Up to well past the group limit every read is exact, so later bookings cannot change a result by
-    # turning its entity into an oversized one.
-    needs_exact = [f"position < {4 * group_limit(events.sparkSession)}"]
-    needs_exact += [f"added_{measure} - n_{measure} > n_{measure} * {_TOLERATED_OWN_SHARE}D" for measure in MEASURES]
-    counted = running_totals(events, ["entity"], TIMELINE_ORDER, counters)
-    counted = materialize(extend(counted, {"is_exact": f"step = {READ} AND ({' OR '.join(needs_exact)})"}))
+    skew = Skew(events)
+    counted = materialize(sums_before(events, "entity", TIMELINE_ORDER, counters, skew))
 
-    horizons = aggregate(counted.where("is_exact"), ["entity"], {"horizon": "max(position)"})
-    early = spread_join(counted, horizons, ["entity"]).where(f"position <= horizon AND (step != {READ} OR is_exact)")
-    return replay_in_blocks(early.selectExpr(*events.columns)).unionByName(_estimate(counted.where("NOT is_exact")))
+    states = array_of(f"struct({m} AS value, n_{m} AS n, added_{m} AS added)" for m in MEASURES)
+    series = counted.selectExpr("entity", SEARCH, ID, "step", f"posexplode({states}) AS (measure, state)")
+    series = series.selectExpr("*", "state.*", f"floor(log1p(state.added) / {math.log1p(_EPOCH_GROWTH)}D) AS epoch")
+    values, reads = series.where(f"step = {ADD} AND value IS NOT NULL"), series.where(f"step = {READ}")
+    is_typical = f"added - n <= n * {_TOLERATED_OWN_SHARE}D"
+    shared = _from_epochs(reads.where(is_typical), values)
+    apart = _apart(reads.where(f"NOT {is_typical}"), values, skew)
+    return gather_measures(shared.unionByName(apart)).withColumnRenamed("statistics", entity.packed)
+
+
+def _from_epochs(reads: DataFrame, values: DataFrame) -> DataFrame:
+    """Replay the epochs' points, reading once per epoch. An epoch with fewer values than a sketch keeps its values."""
+    is_long = f"{_EPOCH_GROWTH}D * pow({1 + _EPOCH_GROWTH}D, epoch) > {_POINTS_PER_EPOCH + 1}"
+    shares = array_of(f"{(point + 0.5) / _POINTS_PER_EPOCH}D" for point in range(_POINTS_PER_EPOCH))
+    sketch = {"weight": "count(*)", "points": f"percentile_approx(value, {shares}, {_SKETCH_ACCURACY})"}
+    points = [
+        aggregate(values.where(is_long), _EPOCH, sketch).selectExpr(*_EPOCH, "weight", "explode(points) AS value"),
+        values.where(f"NOT {is_long}").selectExpr(*_EPOCH, f"{_POINTS_PER_EPOCH}L AS weight", "value"),
+        reads.selectExpr(*_EPOCH, "0L AS weight", "CAST(NULL AS DOUBLE) AS value").distinct(),
+    ]
+    estimates = replay(union_all(points), SERIES, ["epoch", "weight", "value"], ["value"], keep=_EPOCH)
+    with_count = f"concat(array(CAST(n AS DOUBLE)), slice(statistics, 2, {len(STATISTICS) - 1})) AS statistics"
+    return spread_join(reads, estimates, _EPOCH, SEARCH).selectExpr(SEARCH, "measure", with_count)
 
 
-def _estimate(counted: DataFrame) -> DataFrame:
-    states = array_of(f"struct({m} AS value, n_{m} AS n, added_{m} AS added)" for m in MEASURES)
-    series = counted.selectExpr("entity", SEARCH, "step", f"posexplode({states}) AS (measure, state)")
-    series = extend(series, {"epoch": f"floor(log1p(state.added) / {math.log1p(_EPOCH_GROWTH)}D)"})
-    epoch = [*SERIES, "epoch"]
+def _apart(reads: DataFrame, values: DataFrame, skew: Skew) -> DataFrame:
+    """Give a sketch of its own to each search whose own earlier bookings are a noticeable part of its history.
 
-    shares = array_of(f"{(point + 0.5) / _POINTS_PER_EPOCH}D" for point in range(_POINTS_PER_EPOCH))
-    sketch = {"weight": "count(*)", "points": f"percentile_approx(state.value, {shares}, {_SKETCH_ACCURACY})"}
-    sketches = aggregate(series.where(f"step = {ADD} AND state.value IS NOT NULL"), epoch, sketch)
-    points = sketches.selectExpr(*epoch, "weight", "explode(points) AS value")
-
-    reads = series.where(f"step = {READ}")
-    epoch_starts = reads.selectExpr(*epoch, "0L AS weight", "CAST(NULL AS DOUBLE) AS value").distinct()
-    estimates = replay(points.unionByName(epoch_starts), SERIES, ["epoch", "weight"], ["value"], keep=epoch)
-    with_count = f"concat(array(CAST(state.n AS DOUBLE)), slice(statistics, 2, {len(STATISTICS) - 1}))"
-    return gather_measures(extend(spread_join(reads, estimates, epoch, SEARCH), {"statistics": with_count}))
+    Each such search holds a fixed share of all values before it, so their number grows with the logarithm of those.
+    """
+    readers = materialize(reads.selectExpr("entity", f"struct({SEARCH}, measure, added) AS reader"))
+    is_seen = f"measure = reader.measure AND added < reader.added AND {SEARCH} != reader.{SEARCH}"
+    seen = skew.join(values, readers, "entity", "inner").where(is_seen).select("reader", "value")
+    seen = seen.unionByName(readers.select("reader"), allowMissingColumns=True).select("reader.*", "value")
+    quartiles = f"percentile_approx(value, array(0.5D, 0.25D, 0.75D), {_SKETCH_ACCURACY})"
+    figures = array_of(["count(value)", "avg(value)", "stddev_samp(value)", *(f"{quartiles}[{no}]" for no in range(3))])
+    filled = f"transform({figures}, figure -> coalesce(figure, {MISSING_NUMBER}D))"
+    return aggregate(seen, [SEARCH, "measure"], {"statistics": filled})
