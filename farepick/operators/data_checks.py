@@ -30,7 +30,7 @@ def audit_searches(offers: DataFrame) -> DataFrame:
     Repeated offers are recognised by a 128-bit fingerprint, so that the wide rows are never shuffled.
     """
     content = [quoted(name) for name in offers.columns if name not in (ID, SEARCH, LABEL, *_CONTEXT)]
-    fingerprinted = extend(offers, {"_first_half": _hash_of(content[0::2]), "_second_half": _hash_of(content[1::2])})
+    fingerprinted = extend(offers, {"_first_half": _hash_of(content, 1), "_second_half": _hash_of(content, 2)})
     copies = {"copies": "count(*)", "booked": f"count_if({LABEL} = 1)"}
     distinct = aggregate(fingerprinted, [SEARCH, *_CONTEXT, "_first_half", "_second_half"], copies)
     checks = {
@@ -45,9 +45,9 @@ def audit_searches(offers: DataFrame) -> DataFrame:
     return extend(aggregate(distinct, [SEARCH], checks), {"is_sound": f"NOT ({' OR '.join(_FAULTS.values())})"})
 
 
-def _hash_of(columns: Sequence[str]) -> str:
+def _hash_of(columns: Sequence[str], seed: int) -> str:
     """Hashing skips nulls, so where they stand has to be hashed as well."""
-    return f"xxhash64({array_of(f'{name} IS NULL' for name in columns)}, {', '.join(columns)})"
+    return f"xxhash64({seed}, {array_of(f'{name} IS NULL' for name in columns)}, {', '.join(columns)})"
 
 
 def quarantined_offers(offers: DataFrame, audit: DataFrame, skew: Skew | None = None) -> DataFrame:
