@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,11 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = locate(spark, path)
@@ -77,11 +83,16 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_bytes(spark, path, json.dumps(content, indent=2).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
+    return json.loads(read_bytes(spark, path))

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from farepick import schema
-from farepick.functions.sql import extend
-from farepick.sources.files import count_matches, is_file, list_names, parquet_footer
+from farepick.functions.sql import extend, quoted
+from farepick.sources.files import as_pattern, is_file
+from farepick.sources.footers import distinct_schemas
 
 # Offer columns that are never features themselves, so an export may leave them out.
 OPTIONAL_OFFER_COLUMNS = frozenset(
@@ -25,7 +25,6 @@ OPTIONAL_OFFER_COLUMNS = frozenset(
     ]
 )
 
-_FEW_FILES = 16
 # The stored types that Arrow and Spark are known to read alike.
 _PLAIN_TYPES = {pa.bool_(), pa.int32(), pa.int64(), pa.float32(), pa.float64(), pa.string(), pa.timestamp("us")}
 
@@ -49,45 +48,49 @@ def check_schema(found: StructType, declared: StructType, source: str, optional:
         raise SchemaError(f"{source}: {'; '.join(problems)}")
 
 
-def read_checked(spark: SparkSession, path: str, declared: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Read Parquet after checking its schema. Undeclared columns are kept.
+def check_files(
+    spark: SparkSession, uris: Sequence[str], declared: StructType, optional: Collection[str] = ()
+) -> list[pa.Schema]:
+    """Hold every file against the declared schema, and return the different schemas that they are stored in."""
+    found = distinct_schemas(spark, uris)
+    for path, stored in found.items():
+        if _is_plain(stored):
+            as_read = from_arrow_schema(stored, prefer_timestamp_ntz=True)
+        else:
+            as_read = _restore_nanosecond_times(spark.read.parquet(as_pattern(path)), stored).schema
+        check_schema(as_read, declared, path, optional)
+    return list(found.values())
 
-    A few files are checked one by one, which needs no Spark job. The footers of a larger table are merged by one.
-    """
-    found = {file: _schema_of_file(spark, file) for file in _few_files(spark, path)}
-    if found and all(set(stored.types) <= _PLAIN_TYPES for stored in found.values()):
-        schemas = [from_arrow_schema(stored, prefer_timestamp_ntz=True) for stored in found.values()]
-        for file, of_file in zip(found, schemas):
-            check_schema(of_file, declared, file, optional)
-        if all(other == schemas[0] for other in schemas):
-            return spark.read.schema(schemas[0]).parquet(path)
-    rows = _restore_nanosecond_times(spark.read.parquet(path, mergeSchema=True), declared)
-    check_schema(rows.schema, declared, path, optional)
-    return rows
 
+def list_files(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The addresses of a table's data files, and the columns that the names of its subfolders give."""
+    listing = spark.read.schema(StructType()).parquet(path)
+    return listing.inputFiles(), listing.columns
 
-def _schema_of_file(spark: SparkSession, file: str) -> pa.Schema:
-    return pq.read_schema(pa.BufferReader(parquet_footer(spark, file)))
 
+def read_checked(spark: SparkSession, path: str, declared: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """Read Parquet after checking the schema of each of its files. Undeclared columns are kept."""
+    uris, from_folders = list_files(spark, path)
+    stored = check_files(spark, uris, declared, [*optional, *from_folders])
+    if len(stored) == 1 and _is_plain(stored[0]):
+        rows = spark.read.schema(from_arrow_schema(stored[0], prefer_timestamp_ntz=True)).parquet(path)
+    else:
+        rows = spark.read.parquet(path, mergeSchema=True)
+        rows = _restore_nanosecond_times(rows, stored[0])
+    typed = {field.name: rows[field.name].cast(field.dataType) for field in declared if field.name in from_folders}
+    return rows.withColumns(typed) if typed else rows
 
-def _restore_nanosecond_times(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Spark reads times that are stored in nanoseconds only as numbers, and only if the session allows it."""
-    times = {field.name for field in declared if field.dataType == schema.WALL_CLOCK}
-    numbers = [field.name for field in rows.schema if field.name in times and field.dataType == schema.LONG]
-    if not numbers:
-        return rows
-    stored = _schema_of_file(rows.sparkSession, rows.inputFiles()[0])
-    as_time = "timestampadd(MICROSECOND, {} div 1000, TIMESTAMP_NTZ'1970-01-01')"
-    in_nanoseconds = (name for name in numbers if stored.field(name).type == pa.timestamp("ns"))
-    return extend(rows, {name: as_time.format(name) for name in in_nanoseconds})
 
+def _is_plain(stored: pa.Schema) -> bool:
+    return set(stored.types) <= _PLAIN_TYPES
 
-def _few_files(spark: SparkSession, path: str) -> list[str]:
-    """The files of a table, or none if they are many or lie in subfolders."""
-    if is_file(spark, path):
-        return [path]
-    names = list_names(spark, f"{path}/[!._]*") if count_matches(spark, f"{path}/[!._]*") <= _FEW_FILES else []
-    return [f"{path}/{name}" for name in names] if all(name.endswith(".parquet") for name in names) else []
+
+def _restore_nanosecond_times(rows: DataFrame, stored: pa.Schema) -> DataFrame:
+    """Spark reads times that are stored in nanoseconds only as numbers, and only if the session allows it."""
+    as_time = "timestampadd(MICROSECOND, {} div 1000, TIMESTAMP_NTZ'1970-01-01')"
+    times = (field.name for field in stored if field.type == pa.timestamp("ns"))
+    numbers = (name for name in times if rows.schema[name].dataType == schema.LONG)
+    return extend(rows, {name: as_time.format(quoted(name)) for name in numbers})
 
 
 def read_offers(spark: SparkSession, path: str, optional: Collection[str] = OPTIONAL_OFFER_COLUMNS) -> DataFrame:
