@@ -59,14 +59,15 @@ def matrix_of(column: pa.Array, kind: type = np.float64) -> np.ndarray:
     return np.frombuffer(content[start:stop], kind).reshape(len(column), -1)
 
 
-def by_feature(vectors: pa.Array, spare_rows: int = 0) -> np.ndarray:
+def by_feature(vectors: pa.Array, spare_rows: int = 0, tolerance: float = 0.0) -> np.ndarray:
     """Feature vectors as the columns of a matrix, with NaN for every missing value and in the spare rows."""
     by_offer = matrix_of(vectors)
     matrix = np.full((by_offer.shape[1] + spare_rows, len(by_offer)), np.nan)
     # Transposing in strips keeps both sides in the processor's cache.
     for start in range(0, len(by_offer), _STRIP):
         strip = by_offer[start : start + _STRIP]
-        matrix[: strip.shape[1], start : start + _STRIP] = np.where(strip == MISSING_NUMBER, np.nan, strip).T
+        is_marked = (strip >= MISSING_NUMBER - tolerance) & (strip <= MISSING_NUMBER + tolerance)
+        matrix[: strip.shape[1], start : start + _STRIP] = np.where(is_marked, np.nan, strip).T
     return matrix
 
 

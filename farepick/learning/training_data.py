@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farepick.functions.sql import aggregate, extend, union_all
-from farepick.learning.binning import MAX_BINS, MISSING_BIN, bin_offers, fit_edges
-from farepick.learning.blocks import BLOCK_SCHEMA, assign_tiles, pack_blocks, read_blocks, store_blocks
-from farepick.operators.draws import DEFAULT_SEED, Quota, share_of, winning_limits
+from farepick.functions.sql import extend, union_all
+from farepick.learning.binning import MAX_BINS, bin_offers, summarise_features
+from farepick.learning.blocks import assign_tiles, pack_blocks, packing_tasks
+from farepick.learning.gaps import draw_gaps, list_gaps
+from farepick.operators.draws import DEFAULT_SEED
 from farepick.operators.sampling import DEFAULT_CAP, draw_limits, keep_drawn
 from farepick.operators.skew import Skew
-from farepick.operators.vectors import FeatureVectors
-from farepick.schema import BOOLEAN
+from farepick.operators.vectors import FEATURES, FeatureVectors
+from farepick.schema import ID, LABEL, SEARCH
 from farepick.session import run_together
-
-_GAP_DRAW = 2
+from farepick.sources.workspace import ScratchTable
 
 
 @dataclass(frozen=True)
@@ -34,12 +33,44 @@ class Sampling:
 
 
 class TrainingData(NamedTuple):
-    """Stored blocks, with the names and bin limits of their features, and the number of offers before thinning."""
+    """Stored blocks with the names and bin limits of their features. ``fingerprint`` changes with any of that."""
 
     blocks: DataFrame
     features: Sequence[str]
     edges: Sequence[np.ndarray]
-    n_offers: int
+    n_tasks: int
+    has_tiles: bool
+    fingerprint: str
+
+
+def thin(training: FeatureVectors, sampling: Sampling) -> FeatureVectors:
+    """Draw on the keys alone, and stash the vectors of just the offers that are kept."""
+    keys = training.rows if training.offers is None else training.offers
+    limits = draw_limits(keys, sampling.cap, sampling.shifts, sampling.seed)
+    kept = keep_drawn(training.rows.select(ID, SEARCH, LABEL, FEATURES), limits, sampling.seed, Skew(keys))
+    return FeatureVectors(kept, training.types).stashed()
+
+
+def pack_training_data(
+    thinned: FeatureVectors,
+    validation: FeatureVectors | None = None,
+    sampling: Sampling = Sampling(),
+    max_bins: int = MAX_BINS,
+    n_members: int = 1,
+) -> TrainingData:
+    """Bin and pack thinned vectors, with a draw of gaps for each member. ``validation`` serves only the log."""
+    spark = thinned.rows.sparkSession
+    sides = {"false": thinned} | ({} if validation is None else {"true": validation})
+    skew = Skew(union_all(side.rows.select(SEARCH) for side in sides.values()))
+    (edges, n_present), n_rows, has_tiles = run_together(
+        spark, lambda: summarise_features(thinned, max_bins), thinned.rows.count, lambda: skew.has_hot_keys(SEARCH)
+    )
+    gaps = draw_gaps(thinned, n_present, sampling.missing_share, n_members, sampling.seed)
+    tiled = (extend(assign_tiles(bin_offers(side, edges), skew), {"held_out": flag}) for flag, side in sides.items())
+    n_tasks = packing_tasks(spark, n_rows)
+    blocks = ScratchTable(pack_blocks(union_all(tiled), gaps, n_tasks), large_rows=True).rows
+    fingerprint = repr((blocks.selectExpr("bit_xor(checksum)").first()[0], gaps, np.concatenate(edges).tobytes()))
+    return TrainingData(blocks, thinned.names, edges, n_tasks, has_tiles, fingerprint)
 
 
 def build_training_data(
@@ -47,59 +78,14 @@ def build_training_data(
     validation: FeatureVectors | None = None,
     sampling: Sampling = Sampling(),
     max_bins: int = MAX_BINS,
+    n_members: int = 1,
 ) -> TrainingData:
-    """Bin, sample and pack stashed feature vectors. ``validation`` is kept whole, and serves only the log."""
-    n_rows, skew = training.rows.count(), Skew(training.rows)
-    edges, limits = run_together(
-        training.rows.sparkSession,
-        lambda: fit_edges(training, n_rows, max_bins),
-        lambda: draw_limits(training.rows, sampling.cap, sampling.shifts, sampling.seed),
-    )
-    thinned = replace(training, rows=keep_drawn(training.rows, limits, sampling.seed, skew))
-    sides = [extend(assign_tiles(bin_offers(thinned, edges), skew), {"held_out": "false"})]
-    if validation is not None:
-        sides.append(extend(assign_tiles(bin_offers(validation, edges), Skew(validation.rows)), {"held_out": "true"}))
-    blocks = store_blocks(pack_blocks(union_all(sides), n_rows)).rows
-    if sampling.missing_share:
-        numeric = {place for place, name in enumerate(training.names) if training.types[name] != BOOLEAN}
-        blocks = _with_gaps(blocks, numeric, sampling.missing_share, sampling.seed)
-    return TrainingData(blocks, training.names, edges, n_rows)
-
-
-def _with_gaps(blocks: DataFrame, blankable: Collection[int], share: float, seed: int) -> DataFrame:
-    """Blank random training values of each ``blankable`` feature that misses less than ``share``, up to just that."""
-    training = blocks.where("NOT held_out")
-
-    def count_present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            gaps = np.count_nonzero(block.bins == MISSING_BIN, axis=1)
-            yield pa.record_batch({"feature": np.arange(len(gaps)), "present": len(block.ids) - gaps, "gaps": gaps})
-
-    counts = training.mapInArrow(count_present, "feature bigint, present bigint, gaps bigint")
-    totals = sorted(aggregate(counts, ["feature"], {"present": "sum(present)", "gaps": "sum(gaps)"}).collect())
-    quotas = {feature: Quota(share_of(present + gaps, share) - gaps, present) for feature, present, gaps in totals}
-    quotas = {feature: quota for feature, quota in quotas.items() if quota.winners > 0 and feature in blankable}
-    if not quotas:
-        return blocks
-
-    def tickets_up_to(highest: Sequence[int]) -> DataFrame:
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in read_blocks(batches):
-                present = block.bins != MISSING_BIN
-                held = (block.tickets(seed, _GAP_DRAW, feature)[present[feature]] for feature in quotas)
-                low = [tickets[tickets <= limit] for tickets, limit in zip(held, highest)]
-                draws = np.repeat(np.arange(len(low), dtype=np.int32), [len(tickets) for tickets in low])
-                yield pa.record_batch({"draw": draws, "ticket": np.concatenate(low)})
-
-        return training.mapInArrow(draw, "draw int, ticket bigint")
-
-    limits = dict(zip(quotas, winning_limits(tickets_up_to, list(quotas.values()))))
-
-    def blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            bins = block.bins.copy()
-            for feature, limit in () if block.held_out else limits.items():
-                bins[feature, block.tickets(seed, _GAP_DRAW, feature) <= limit] = MISSING_BIN
-            yield block._replace(bins=bins).to_batch()
-
-    return store_blocks(blocks.mapInArrow(blank, BLOCK_SCHEMA)).rows
+    """``thin`` the training side, then ``pack_training_data``."""
+    return pack_training_data(thin(training, sampling), validation, sampling, max_bins, n_members)
+
+
+def member_training_sets(training: FeatureVectors, sampling: Sampling, n_members: int) -> DataFrame:
+    """The offers that ``build_training_data`` keeps, once for each member, with the features that it sees blanked."""
+    thinned = thin(training, sampling)
+    n_present = summarise_features(thinned).n_present
+    return list_gaps(thinned, draw_gaps(thinned, n_present, sampling.missing_share, n_members, sampling.seed))

@@ -6,11 +6,13 @@ The lowest tickets win, and the only thing to find is the highest winning one.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from farepick.functions.sql import aggregate, array_of
@@ -32,6 +34,16 @@ def ticket(seed: int, *keys: str) -> str:
     return f"xxhash64({seed}L, {', '.join(keys)})"
 
 
+def tickets_of(ids: np.ndarray, *seeds: int) -> np.ndarray:
+    """Inside a task: a different, uniformly random 64-bit number per id that depends only on it and the seeds."""
+    offset, *factors = np.frombuffer(hashlib.sha256(repr(seeds).encode()).digest(), "<u8") | 1
+    mixed = ids.view(np.uint64) + offset
+    for factor in factors:
+        mixed ^= mixed >> 32
+        mixed *= factor
+    return mixed.view(np.int64)
+
+
 def share_of(total: int, share: float) -> int:
     """``floor(total * share)`` for the share as written in decimal, free of binary rounding."""
     return math.floor(total * Fraction(str(share)))

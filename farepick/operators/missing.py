@@ -15,6 +15,8 @@ from farepick.schema import ID, LABEL, MISSING_NUMBER, MISSING_TEXT, PROFILE, SE
 
 # The share of values that every numeric feature should be missing in training.
 MIN_MISSING_SHARE = 0.005
+# Computed values this near the marker count as the marker.
+MARKER_TOLERANCE = 1e-9
 
 _NEVER_BLANKED = (ID, SEARCH, LABEL, PROFILE.key)
 
@@ -30,7 +32,7 @@ def filled(name: str, kind: DataType) -> str:
 
 def unless_missing(value: str) -> str:
     """A number, or null where it is the missing marker up to rounding."""
-    return f"IF(abs({value} - ({MISSING_NUMBER})) <= 1e-9, NULL, {value})"
+    return f"IF(abs({value} - ({MISSING_NUMBER})) <= {MARKER_TOLERANCE}, NULL, {value})"
 
 
 def fill_sentinels(rows: DataFrame) -> DataFrame:

@@ -36,11 +36,13 @@ def types_of(rows: DataFrame, columns: Iterable[str]) -> dict[str, DataType]:
 class FeatureVectors:
     """``rows`` with an array ``features``, whose elements have the names and stored types in ``types``, in order.
 
-    An element is missing if it is null or holds the missing marker.
+    An element is missing if it is null or holds the missing marker. Where ``rows`` are costly to compute, ``offers``
+    may name a cheap frame with the same keys.
     """
 
     rows: DataFrame
     types: Mapping[str, DataType]
+    offers: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str]) -> FeatureVectors:
