@@ -8,11 +8,13 @@ reaches no leaf, or a leaf without a value, scores 0.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -28,6 +30,8 @@ MAX_BROADCAST_NODES = 3_000_000
 _BRANCHES = ("no_node", "yes_node", "missing_node")
 
 Forest = dict[str, np.ndarray]
+# From some trees, and offers as the columns of a matrix, to a column of numbers for each offer.
+Evaluate = Callable[[Forest, np.ndarray], np.ndarray]
 
 
 class Scorer:
@@ -42,6 +46,7 @@ class Scorer:
         self.groups = [tuple(row[:-1]) for row in sizes]
         self._nodes, self._by = nodes, list(by)
         self._n_parts = math.ceil(sum(row[-1] for row in sizes) / max_nodes)
+        self._whole: dict[tuple[str, ...], Broadcast] = {}
 
     def score(
         self, vectors: FeatureVectors, without: Sequence[Collection[str]] = ((),), cumulative: bool = False
@@ -51,43 +56,61 @@ class Scorer:
         ``without`` lists sets of features to treat as missing; the scores for each set follow one another.
         With ``cumulative``, a group's score includes the earlier groups that share its first ``by`` column.
         """
+        n_groups, groups = len(self.groups), self.groups
+        hidden_rows = [np.array([*(name in names for name in vectors.types), True]) for names in without]
+        continuing = [no for no in range(1, n_groups) if cumulative and groups[no][0] == groups[no - 1][0]]
+
+        def sum_groups(forest: Forest, matrix: np.ndarray) -> np.ndarray:
+            sums = np.stack([sum_trees(forest, matrix, hidden, n_groups) for hidden in hidden_rows])
+            for group in continuing:
+                sums[:, group] += sums[:, group - 1]
+            return np.concatenate(sums)
+
+        return self.apply(vectors, sum_groups, n_groups * len(without))
+
+    def apply(self, vectors: FeatureVectors, evaluate: Evaluate, width: int) -> DataFrame:
+        """Per offer, its keys and as ``scores`` the ``width`` numbers that ``evaluate`` adds up over all trees."""
+        features = tuple(vectors.types)
         if self._n_parts <= 1:
-            return self._score_part(vectors, self._nodes, without, cumulative)
+            if features not in self._whole:
+                self._whole[features] = self._share(self._nodes, features)
+            return _evaluate_rows(vectors, self._whole[features], evaluate)
         vectors, partial = vectors.stashed(), []
         for part in range(self._n_parts):
             nodes = self._nodes.where(f"pmod(hash(member_no, tree_no), {self._n_parts}) = {part}")
-            scored = materialize(self._score_part(vectors, nodes, without, cumulative))
+            scored = materialize(_evaluate_rows(vectors, self._share(nodes, features), evaluate))
             partial.append(extend(scored, {"part": str(part)}))
         # Parts are added in a fixed order, so that equal features give exactly equal scores.
-        parts = "sort_array(collect_list(struct(part, scores))).scores"
-        zeros = f"array_repeat(0D, {len(self.groups) * len(without)})"
+        parts, zeros = "sort_array(collect_list(struct(part, scores))).scores", f"array_repeat(0D, {width})"
         sums = f"aggregate({parts}, {zeros}, (total, more) -> zip_with(total, more, (a, b) -> a + b))"
         return aggregate(union_all(partial), vectors.keys, {"scores": sums})
 
-    def _score_part(
-        self, vectors: FeatureVectors, nodes: DataFrame, without: Sequence[Collection[str]], cumulative: bool
-    ) -> DataFrame:
-        groups, features, keys = self.groups, list(vectors.types), vectors.keys
-        forest = _flatten(nodes.drop("gain", "cover").toArrow(), features, self._by, groups)
-        shared = nodes.sparkSession.sparkContext.broadcast(forest)
-        hidden_rows = [np.array([*(name in names for name in features), True]) for names in without]
-        continuing = [no for no in range(1, len(groups)) if cumulative and groups[no][0] == groups[no - 1][0]]
+    def _share(self, nodes: DataFrame, features: Sequence[str]) -> Broadcast:
+        forest = _flatten(nodes.drop("gain").toArrow(), features, self._by, self.groups)
+        return nodes.sparkSession.sparkContext.broadcast(forest)
+
+
+def _evaluate_rows(vectors: FeatureVectors, forest: Broadcast, evaluate: Evaluate) -> DataFrame:
+    keys = vectors.keys
+
+    def evaluate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = evaluate(forest.value, by_feature(batch.column(FEATURES), spare_rows=1))
+            yield batch.select(keys).append_column("scores", list_column(results.T))
+
+    result = StructType([*(vectors.rows.schema[name] for name in keys), StructField("scores", ArrayType(DOUBLE))])
+    return vectors.rows.mapInArrow(evaluate_batches, result)
 
-        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                matrix = by_feature(batch.column(FEATURES), spare_rows=1)
-                sums = np.stack([_sum_trees(shared.value, matrix, hidden, len(groups)) for hidden in hidden_rows])
-                for group in continuing:
-                    sums[:, group] += sums[:, group - 1]
-                yield batch.select(keys).append_column("scores", list_column(np.concatenate(sums).T))
 
-        result = StructType([*(vectors.rows.schema[name] for name in keys), StructField("scores", ArrayType(DOUBLE))])
-        return vectors.rows.mapInArrow(score_batches, result)
+@lru_cache(maxsize=2)
+def _member_scorer(nodes: DataFrame, max_nodes: int) -> Scorer:
+    """Loaded trees are measured and broadcast once, however many tables or stream batches they score."""
+    return Scorer(nodes, ["member_no"], max_nodes)
 
 
 def score_members(vectors: FeatureVectors, nodes: DataFrame, max_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
     """Per offer, its keys, each member's score in ``scores``, and their sum as ``pred_score``."""
-    scored = Scorer(nodes, ["member_no"], max_nodes).score(vectors)
+    scored = _member_scorer(nodes, max_nodes).score(vectors)
     return extend(scored, {SCORE: "aggregate(scores, 0D, (total, score) -> total + score)"})
 
 
@@ -109,11 +132,12 @@ def _flatten(nodes: pa.Table, features: Sequence[str], by: Sequence[str], groups
         "feature": places(nodes["feature"], pa.array(features, pa.string()), len(features)),
         "threshold": np.append(numbers(nodes, "threshold"), np.nan),
         "next": np.column_stack([places(nodes[branch], node_ids, sink) for branch in _BRANCHES]).ravel(),
+        "cover": np.append(numbers(nodes, "cover"), 0.0),
         "value": np.append(nodes["leaf_value"].fill_null(0.0).to_numpy(), 0.0),
     }
 
 
-def _sum_trees(forest: Forest, matrix: np.ndarray, hidden: np.ndarray, n_groups: int) -> np.ndarray:
+def sum_trees(forest: Forest, matrix: np.ndarray, hidden: np.ndarray, n_groups: int) -> np.ndarray:
     """Walk the offers, the columns of ``matrix``, down each tree. Hidden features read its last row, all missing."""
     n_rows, n_offers = matrix.shape
     values = matrix.ravel()

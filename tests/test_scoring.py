@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import random
+from itertools import permutations
+
+import numpy as np
+import pytest
+
 from farepick.learning.ensemble import Ensemble
+from farepick.learning.explanations import explain
 from farepick.learning.scoring import Scorer, score_members
 from farepick.operators.vectors import FeatureVectors
+from farepick.queries.ranking import explain_scores
 from farepick.schema import BOOLEAN, DOUBLE, LONG, TREE_NODES, struct_of
 from tests.comparing import assert_same_rows
-from tests.rows import frame, values
-
-
-def stump(member_no: int, tree_no: int = 0, scale: float = 1.0, **root) -> list[dict]:
-    """A split on price at 10 whose leaves give 1 below, 2 otherwise and 3 for missing, times ``scale``."""
-    first, tree = 100 * member_no + 10 * tree_no, {"member_no": member_no, "tree_no": tree_no, "cover": 1.0}
-    links = {"yes_node": first + 1, "no_node": first + 2, "missing_node": first + 3}
-    split = {"node_id": first, "node_no": 0, "feature": "price", "threshold": 10.0, **links, **root}
-    leaves = [{"node_id": first + no, "node_no": no, "leaf_value": no * scale} for no in (1, 2, 3)]
-    return [node | tree for node in (split, *leaves)]
+from tests.rows import frame, stump, values
 
 
 def offers(spark) -> FeatureVectors:
@@ -59,3 +59,66 @@ def test_joined_ensembles_keep_their_members_apart_through_saving(spark, tmp_pat
     loaded = first.joined_by(second).save(str(tmp_path))
     assert [member["features"] for member in loaded.members] == [["price"], ["price", "vip"]]
     assert values(score_members(offers(spark), loaded.nodes), "scores", "pred_score")[1] == ([2, 20], 22)
+
+
+def random_trees(names: list[str]) -> dict[int, dict]:
+    """Trees with repeated and unknown features, branches of their own for missing values, and broken links."""
+    draw, nodes = random.Random(1), {}
+
+    def grow(tree_no: int, depth: int) -> int:
+        node = {"node_id": len(nodes), "member_no": 0, "tree_no": tree_no, "node_no": depth}
+        nodes[len(nodes)] = node
+        node["cover"] = draw.choice([0.0, -1.0, *(draw.random() for _ in range(8))])
+        if depth == 5 or draw.random() < 0.15:
+            node["leaf_value"] = draw.choice([None, *(draw.gauss() for _ in range(5))])
+        else:
+            yes, no = grow(tree_no, depth + 1), grow(tree_no, depth + 1) if draw.random() < 0.9 else -1
+            missing = grow(tree_no, 5) if draw.random() < 0.2 else draw.choice([yes, no])
+            node |= {"feature": draw.choice([*names, "unknown"]), "threshold": draw.random()}
+            node |= {"yes_node": yes, "no_node": no, "missing_node": missing}
+        return node["node_id"]
+
+    for tree_no in range(6):
+        grow(tree_no, 0)
+    return nodes
+
+
+@pytest.mark.parametrize("max_nodes", [10_000, 100], ids=["whole", "in parts"])
+def test_contributions_are_the_mean_gains_over_all_orders_of_the_features(spark, max_nodes):
+    names, draw = ["a", "b", "c", "d"], random.Random(2)
+    nodes = random_trees(names)
+    rows = [{name: draw.choice([None, -1.0, *(draw.random() for _ in range(6))]) for name in names} for _ in range(12)]
+
+    def worth(node_id: int, known: dict) -> float:
+        node = nodes.get(node_id, {})
+        if "feature" not in node:
+            return node.get("leaf_value") or 0.0
+        if node["feature"] in [*known, "unknown"]:
+            value = known.get(node["feature"])
+            branch = "missing" if value in (None, -1) else "yes" if value < node["threshold"] else "no"
+            return worth(node[f"{branch}_node"], known)
+        children = [nodes[child] for child in (node["yes_node"], node["no_node"]) if child in nodes]
+        covers = {child["node_id"]: child["cover"] for child in children if child["cover"] > 0}
+        return sum(cover / sum(covers.values()) * worth(child, known) for child, cover in covers.items())
+
+    def expected(row: dict) -> list[float]:
+        def total(known: tuple) -> float:
+            return sum(worth(no, {name: row[name] for name in known}) for no in nodes if nodes[no]["node_no"] == 0)
+
+        gains = dict.fromkeys(names, 0.0)
+        for order in permutations(names):
+            for place, name in enumerate(order):
+                gains[name] += (total(order[: place + 1]) - total(order[:place])) / math.factorial(len(names))
+        return [total(tuple(names)), total(()), *gains.values()]
+
+    table = frame(spark, rows, struct_of({"Id": LONG} | dict.fromkeys(names, DOUBLE)))
+    found = explain(FeatureVectors.of(table, names[::-1]), frame(spark, nodes.values(), TREE_NODES), max_nodes)
+    flat = values(found, "concat(array(pred_score, base_score), contributions)")
+    np.testing.assert_allclose(flat, list(map(expected, rows)), atol=1e-12)
+
+
+def test_the_saved_ensembles_contributions_add_up_to_its_scores(spark, tiny_dir):
+    found = explain_scores(spark, tiny_dir).toPandas()
+    contributions = np.stack(found.contributions)
+    assert contributions.shape == (600, 329)
+    np.testing.assert_allclose(found.base_score + contributions.sum(axis=1), found.pred_score, atol=1e-9)
