@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farepick.functions.quantiles import counted_value_at, quartiles
 from farepick.functions.sql import aggregate, array_of, extend, named, stack
 from farepick.operators.ordering import value_counts
 from farepick.operators.skew import Skew
-from farepick.schema import COMPANY, MEASURES, MISSING_NUMBER, PROFILE, SEARCH, STATISTICS, Entity
+from farepick.schema import COMPANY, ID, MEASURES, MISSING_NUMBER, PROFILE, SEARCH, STATISTICS, Entity
 from farepick.sources.sizes import is_broadcastable
 
 # The packed statistics of an entity that has none: all missing, the counts too.
@@ -103,3 +106,21 @@ def lookup_entity_stats(
         # Joined to each other first, the two tables cost the offers one shuffle instead of two.
         counts = counts.join(of_travellers.hint("merge"), PROFILE.key, "left")
     return skew.join(lookup_search_counts(offers, counts, skew), pack_stats(company_stats, COMPANY), COMPANY.key)
+
+
+def lookup_by_search(rows: DataFrame, offers: DataFrame, tables: Sequence[DataFrame], skew: Skew) -> DataFrame:
+    """``lookup_entity_stats`` in its three ``tables`` for wide ``rows`` that are partitioned by search, and stay so.
+
+    Tables too large to broadcast are looked up once per search, traveller and company, as found in the raw ``offers``.
+    The answers then come to the searches. That does not suit oversized searches, which lie in no one partition.
+    """
+    if all(map(is_broadcastable, tables)) or skew.has_hot_keys(SEARCH):
+        return lookup_entity_stats(rows, *tables, skew)
+    who = f"struct({PROFILE.key}, {COMPANY.key})"
+    askers = aggregate(offers, [SEARCH, PROFILE.key, COMPANY.key], {ID: f"min({ID})"})
+    answers = lookup_entity_stats(askers, *tables, skew).selectExpr(
+        f"{SEARCH} AS _search", f"array({who}) AS _who", "ranker_count", PROFILE.packed, COMPANY.packed
+    )
+    # Written as an equality, the second test would become part of the key, and the rows would be shuffled by it.
+    matches = F.expr(f"{SEARCH} = _search AND array_contains(_who, {who})")
+    return rows.join(answers.hint("merge"), matches, "left").drop("_search", "_who")

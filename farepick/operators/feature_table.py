@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
 from farepick.functions.sql import array_of, extend
-from farepick.operators.carriers import add_carrier_popularity
-from farepick.operators.entity_stats import NO_STATISTICS, add_own_search_counts, lookup_entity_stats
+from farepick.operators.carriers import add_carrier_popularity, carrier_rates
+from farepick.operators.entity_stats import NO_STATISTICS, add_own_search_counts, lookup_by_search
 from farepick.operators.history import EMPTY_HISTORY, booking_history
 from farepick.operators.missing import filled, unless_missing
 from farepick.operators.offer_features import OFFER_FEATURES, OFFER_INPUTS, add_offer_features
 from farepick.operators.ordering import number_rows
 from farepick.operators.reranking import OUTBOUND_HOURS
 from farepick.operators.search_features import SEARCH_FEATURES, search_boundaries, search_features
-from farepick.operators.skew import Skew, Transform, fan_out
+from farepick.operators.skew import Skew, Transform
 from farepick.operators.vectors import FEATURES, FeatureVectors, as_doubles, types_of
 from farepick.operators.vocabulary import category_array, encode_array
 from farepick.schema import (
@@ -37,7 +38,8 @@ from farepick.schema import (
     SEGMENT_ATTRIBUTES,
     segment_columns,
 )
-from farepick.sources.fitted_state import Encodings, FittedState
+from farepick.sources.fitted_state import Encodings, FittedState, Quirks
+from farepick.sources.workspace import materialize
 
 TRAINING_KEYS = (ID, SEARCH, LABEL, "requestDate", "profileId")
 # The features that routing and re-ranking go by once offers are scored.
@@ -91,32 +93,58 @@ def training_features(
     place, and a table is written with each search's rows together, where its repeated values compress away.
     """
     skew, booking_skew = skew or Skew(offers), Skew(bookings)
+    of_profiles, of_companies = (booking_history(bookings, entity, booking_skew) for entity in ENTITIES)
+    history = of_profiles.join(of_companies, SEARCH, "full")
+    history = materialize(history) if skew.has_hot_keys(SEARCH) else history
 
     def look_up(rows: DataFrame) -> DataFrame:
         rows = add_carrier_popularity(rows, encodings.carrier_rates, skew)
         return add_own_search_counts(rows, encodings.search_counts, skew)
 
-    own = _without_history(offers, TRAINING_KEYS, look_up, skew)
-    of_profiles, of_companies = (booking_history(bookings, entity, booking_skew) for entity in ENTITIES)
-    rows = skew.shuffle_join(own.rows, of_profiles.join(of_companies, SEARCH, "full"), SEARCH)
-    rows = extend(rows, {PROFILE.key: filled(PROFILE.key, LONG)})
-    coded = _with_codes(FeatureVectors(rows, own.types), categorical_columns(offers), encodings.vocabulary)
-    return _with_history(coded, TRAINING_KEYS, absent=EMPTY_HISTORY)
+    def describe(part: DataFrame, of_part: Skew) -> FeatureVectors:
+        own = _without_history(part, TRAINING_KEYS, look_up, encodings.quirks, of_part)
+        rows = of_part.shuffle_join(own.rows, history, SEARCH)
+        return FeatureVectors(extend(rows, {PROFILE.key: filled(PROFILE.key, LONG)}), own.types)
+
+    coded = _with_codes(_by_search_size(offers, describe, skew), categorical_columns(offers), encodings.vocabulary)
+    return replace(_with_history(coded, TRAINING_KEYS, absent=EMPTY_HISTORY), offers=offers)
 
 
 def scoring_features(
     offers: DataFrame, state: FittedState, keys: Sequence[str] = (ID, SEARCH), skew: Skew | None = None
 ) -> FeatureVectors:
-    """The same features for offers that ``state`` was not fitted on. Their labels are never used."""
+    """The same features for offers that ``state`` was not fitted on. Only ``own_carrier_rates`` reads their labels.
+
+    The offers are shuffled once, by search, however large the statistics are.
+    """
     skew, encodings = skew or Skew(offers), state.encodings
-    look_up = partial(add_carrier_popularity, rates=encodings.carrier_rates, skew=skew)
-    own = _with_codes(_without_history(offers, keys, look_up, skew), categorical_columns(offers), encodings.vocabulary)
-    rows = lookup_entity_stats(own.rows, state.profile_stats, state.company_stats, encodings.search_counts, skew)
-    counted = FeatureVectors(rows, own.types).appended(as_doubles(["ranker_count"]), {"ranker_count": LONG})
+    rates = materialize(carrier_rates(offers)) if encodings.quirks.own_carrier_rates else encodings.carrier_rates
+    look_up = partial(add_carrier_popularity, rates=rates, skew=skew)
+
+    def describe(part: DataFrame, of_part: Skew) -> FeatureVectors:
+        own = _without_history(part, keys, look_up, encodings.quirks, of_part)
+        tables = state.profile_stats, state.company_stats, encodings.search_counts
+        return FeatureVectors(lookup_by_search(own.rows, part, tables, of_part), own.types)
+
+    coded = _with_codes(_by_search_size(offers, describe, skew), categorical_columns(offers), encodings.vocabulary)
+    counted = coded.appended(as_doubles(["ranker_count"]), {"ranker_count": LONG})
     return _with_history(counted, keys, absent=NO_STATISTICS)
 
 
-def _without_history(offers: DataFrame, keys: Sequence[str], look_up: Transform, skew: Skew) -> FeatureVectors:
+def _by_search_size(
+    offers: DataFrame, describe: Callable[[DataFrame, Skew], FeatureVectors], skew: Skew
+) -> FeatureVectors:
+    """Describe oversized searches apart, so that the others stay partitioned by search from one step to the next."""
+    if not skew.has_hot_keys(SEARCH):
+        return describe(offers, skew)
+    small, large = skew.split(offers, SEARCH)
+    ordinary, oversized = describe(small, skew.without(SEARCH)), describe(large, skew)
+    return FeatureVectors(ordinary.rows.unionByName(oversized.rows), ordinary.types)
+
+
+def _without_history(
+    offers: DataFrame, keys: Sequence[str], look_up: Transform, quirks: Quirks, skew: Skew
+) -> FeatureVectors:
     """What training and scoring share: the numeric features of each offer and its search, and those of ``look_up``.
 
     The categories are left as texts in the array ``_codes``.
@@ -125,7 +153,7 @@ def _without_history(offers: DataFrame, keys: Sequence[str], look_up: Transform,
     copied = [name for name in feature_names(offers) if name not in (*categorical, *OFFER_FEATURES)]
     carried = dict.fromkeys([*keys, ID, SEARCH, PROFILE.key, COMPANY.key])
     # Columns that are only passed on are folded into arrays right after the scan.
-    narrow = fan_out(offers).selectExpr(
+    narrow = offers.selectExpr(
         *carried,
         *(name for name in OFFER_INPUTS if name in offers.columns),
         f"{as_doubles(copied)} AS {FEATURES}",
@@ -134,7 +162,10 @@ def _without_history(offers: DataFrame, keys: Sequence[str], look_up: Transform,
     rows = look_up(narrow)
     # Likewise, all that the comparison within a search does not read passes through its sorts as one struct.
     rest = {"_rest": f"struct({', '.join(name for name in rows.columns if name not in (ID, SEARCH))})"}
-    featured = add_offer_features(search_features(rows, rest, skew).selectExpr("*", "_rest.*"))
+    compared = search_features(rows, rest, skew).selectExpr("*", "_rest.*")
+    featured = add_offer_features(compared, quirks.count_filled_durations)
+    if quirks.count_filled_durations:
+        featured = extend(featured, {"is_direct_cheapest": "0"})
 
     derived = (*OFFER_FEATURES, *SEARCH_FEATURES, *(name for name in rows.columns if name not in narrow.columns))
     folded = featured.selectExpr(*carried, f"concat({FEATURES}, {as_doubles(derived)}) AS {FEATURES}", "_codes")

@@ -179,8 +179,8 @@ def add_route_carrier_flags(
     )
 
 
-def add_offer_features(offers: DataFrame) -> DataFrame:
+def add_offer_features(offers: DataFrame, count_filled_durations: bool = False) -> DataFrame:
     """Add every single-offer feature."""
     for add in (add_price_features, add_traveller_features, add_fare_features, add_route_carrier_flags):
         offers = add(offers)
-    return add_time_features(add_itinerary_features(offers))
+    return add_time_features(add_itinerary_features(offers, count_filled_durations))

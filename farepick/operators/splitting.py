@@ -47,7 +47,9 @@ def label_sides(offers: DataFrame, cut: int | float = TRAIN_SHARE, whole_searche
     return numbered.selectExpr(ID, SEARCH, "row_no", f"{side} AS side")
 
 
-def split_by_position(offers: DataFrame, cut: int | float = TRAIN_SHARE, skew: Skew | None = None) -> Split:
+def split_by_position(
+    offers: DataFrame, cut: int | float = TRAIN_SHARE, skew: Skew | None = None, whole_searches: bool = True
+) -> Split:
     """The two sides of ``label_sides``, found without numbering the rows.
 
     Only the ``Id`` at the cut is looked up. Each side is then a filter on ``Id`` and a list of late searches.
@@ -59,8 +61,9 @@ def split_by_position(offers: DataFrame, cut: int | float = TRAIN_SHARE, skew: S
     is_late = f"{ID} >= {value_at_position(offers, ID, position, lowest, highest)}"
     sizes = aggregate(offers, [SEARCH], {"n_offers": "count(*)", "n_late": f"count_if({is_late})"})
     late = materialize(sizes.where("n_late > 0"))
-    straddling = late.where("n_late < n_offers").selectExpr(SEARCH, "true AS _straddles")
-    held_out = late.where(f"n_late = n_offers AND n_offers > {SMALL_SEARCH}").select(SEARCH)
+    stays_whole = "n_late < n_offers" if whole_searches else "false"
+    straddling = late.where(stays_whole).selectExpr(SEARCH, "true AS _straddles")
+    held_out = late.where(f"NOT ({stays_whole}) AND n_late > {SMALL_SEARCH}").select(SEARCH)
     skew = skew or Skew(offers)
     # An export that keeps searches together has at most one across the cut, and a filter then spares the join.
     listed = [row[SEARCH] for row in straddling.head(_MAX_LISTED_SEARCHES + 1)]
@@ -71,6 +74,21 @@ def split_by_position(offers: DataFrame, cut: int | float = TRAIN_SHARE, skew: S
     return Split(train, validation=skew.join(offers.where(is_late), held_out, SEARCH, "left_semi"))
 
 
+def split_off_newest(offers: DataFrame, known: DataFrame, skew: Skew) -> Split:
+    """Hold out the later half, by lowest ``Id``, of the searches that ``known`` lacks."""
+    searches = aggregate(offers, [SEARCH], {"first_id": f"min({ID})", "n_offers": "count(*)"})
+    new = materialize(searches.join(known.select(SEARCH).distinct(), SEARCH, "left_anti"))
+    n_new, lowest, highest = new.selectExpr("count(*)", "min(first_id)", "max(first_id)").first()
+    if n_new < 2:
+        return Split(offers, offers.limit(0))
+    held_out = new.where(f"first_id >= {value_at_position(new, 'first_id', n_new - n_new // 2, lowest, highest)}")
+    large = held_out.where(f"n_offers > {SMALL_SEARCH}")
+    return Split(
+        train=skew.join(offers, held_out.select(SEARCH), SEARCH, "left_anti"),
+        validation=skew.join(offers, large.select(SEARCH), SEARCH, "left_semi"),
+    )
+
+
 def split_by_month(offers: DataFrame, n_months: int, skew: Skew | None = None) -> dict[date, Split]:
     """For each of the latest months that have a past: all earlier searches, and that month's large ones.
 

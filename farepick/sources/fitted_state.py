@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farepick.schema import COMPANY, DOUBLE, INT, LONG, PROFILE, STRING, struct_of
-from farepick.sources.files import count_matches
+from farepick.sources.files import count_matches, exists, read_json
 from farepick.sources.inputs import read_vocabulary
 
+QUIRKS_FILE = "quirks.json"
+
 # The tables of a statistics folder.
 STATISTICS_TABLES = {
     "profile_stats": PROFILE.stats_schema,
@@ -21,12 +24,27 @@ STATISTICS_TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class Quirks:
+    """Ways in which earlier runs prepared their tables. Use them only to reproduce such a run or serve its models.
+
+    ``split_by_row`` cuts the holdout at an exact row, even inside a search. ``count_filled_durations`` counts flights
+    after absent durations have become 0, so that no trip is direct. ``own_carrier_rates`` takes the carriers' booking
+    rates from the very offers at hand, which leaks validation labels and gives unlabelled offers the rate 0.
+    """
+
+    split_by_row: bool = False
+    count_filled_durations: bool = False
+    own_carrier_rates: bool = False
+
+
 class Encodings(NamedTuple):
-    """The fitted tables that both training and scoring look offers up in."""
+    """The fitted tables that both training and scoring look offers up in, and how they were prepared."""
 
     search_counts: DataFrame
     carrier_rates: DataFrame
     vocabulary: DataFrame
+    quirks: Quirks = Quirks()
 
 
 class FittedState(NamedTuple):
@@ -46,5 +64,7 @@ def load_state(spark: SparkSession, statistics_folder: str, vocabulary_path: str
             raise FileNotFoundError(f"{path} is missing or was not written to the end; run the preparation again")
         return spark.read.schema(STATISTICS_TABLES[name]).parquet(path)
 
-    encodings = Encodings(load("search_counts"), load("carrier_rates"), read_vocabulary(spark, vocabulary_path))
+    quirks_file = f"{statistics_folder}/{QUIRKS_FILE}"
+    quirks = Quirks(**read_json(spark, quirks_file)) if exists(spark, quirks_file) else Quirks()
+    encodings = Encodings(load("search_counts"), load("carrier_rates"), read_vocabulary(spark, vocabulary_path), quirks)
     return FittedState(load("profile_stats"), load("company_stats"), encodings)

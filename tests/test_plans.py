@@ -7,11 +7,13 @@ import re
 import pytest
 
 from farepick.operators.feature_table import scoring_features
-from farepick.operators.skew import Skew
+from farepick.operators.skew import GROUP_LIMIT_SETTING, Skew
 from farepick.operators.splitting import split_by_position
 from farepick.queries import evaluation, features, history, ranking
 from farepick.queries.tables import fit_with_saved_codes, train_offers, unseen_offers
+from farepick.sources.sizes import is_broadcastable
 from farepick.sources.workspace import materialize
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -60,12 +62,23 @@ def test_the_held_out_side_is_filtered_in_the_scan(spark, tiny_dir, plan_of):
     assert "GreaterThanOrEqual(Id," in plan_of(validation, "formatted")
 
 
-def test_no_lookup_is_broadcast_beyond_the_threshold(spark, tiny_dir, plan_of, no_broadcasts, limit_groups):
-    limit_groups(1_000)
+def test_no_lookup_is_broadcast_beyond_the_threshold(spark, tiny_dir, plan_of, no_broadcasts):
     state = fit_with_saved_codes(train_offers(spark, tiny_dir), tiny_dir).state_for_scoring()
     assert "Broadcast" not in plan_of(scoring_features(unseen_offers(spark, tiny_dir), state).rows)
 
 
+@pytest.mark.parametrize("limit", [10_000, 100], ids=["ordinary", "some oversized"])
+def test_scoring_shuffles_offers_once_when_statistics_are_large(spark, tiny_dir, plan_of, set_option, limit):
+    state = fit_with_saved_codes(train_offers(spark, tiny_dir), tiny_dir).state_for_scoring()
+    expected = scoring_features(unseen_offers(spark, tiny_dir), state).rows.toArrow()
+    set_option("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    set_option(GROUP_LIMIT_SETTING, limit)
+    assert not is_broadcastable(state.profile_stats) and not is_broadcastable(state.company_stats)
+    rows = scoring_features(unseen_offers(spark, tiny_dir), state).rows
+    assert shuffles(plan_of(rows).split("FileScan")[0]) == ["ranker_id"]
+    assert_same_rows(rows, expected)
+
+
 def test_training_offers_are_shuffled_once_and_history_joins_in_place(spark, tiny_dir, plan_of):
     plan = plan_of(fit_with_saved_codes(train_offers(spark, tiny_dir), tiny_dir).training_features().rows)
     # The offers' own branch is printed first, from the last step down to the scan.
