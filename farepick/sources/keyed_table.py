@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from farepick.functions.sql import extend
 from farepick.sources.files import count_matches, list_names, read_json, size_of, write_bytes, write_json
-from farepick.sources.sizes import sized
+from farepick.sources.sizes import KeySet, sized
 
 # The kinds of commit: the rows of one upsert, all changes since the snapshot, and the whole table.
 _CHANGES, _FOLDED, _SNAPSHOT = "changes", "folded", "snapshot"
@@ -30,7 +30,8 @@ class KeyedTable:
     An upsert writes only its own rows, then an empty marker file that makes them visible. So a stop at any moment
     leaves the previous version readable, and nothing is ever rewritten in place. To keep reads short, every
     ``max_changes`` change folders are folded into one. The snapshot itself is renewed only once the changes have
-    grown to ``max_change_share`` of it. Keys are never null, and there is one writer at a time.
+    grown to ``max_change_share`` of it, and then in key ranges. Every file is sorted by key, so that a read of a few
+    keys skips most of them. Keys are never null, and there is one writer at a time. Without keys, rows only add up.
     """
 
     def __init__(
@@ -42,6 +43,7 @@ class KeyedTable:
         self.max_changes = max_changes
         self.max_change_share = max_change_share
         self._known: list[_Commit] = []
+        self._changed: tuple[_Commit | None, KeySet | None] = None, None
 
     @property
     def version(self) -> int | None:
@@ -49,16 +51,21 @@ class KeyedTable:
         commits = self._commits()
         return commits[-1].version if commits else None
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current rows, or those from before a given version. None if nothing had been written."""
+    def read(self, before: int | None = None, only: KeySet | None = None) -> DataFrame | None:
+        """The current rows, or those from before a given version. None if nothing had been written.
+
+        ``only`` picks rows by some of the key columns. It acts before versions are merged, so that a few rows of a
+        large table cost little, however many changes have piled up.
+        """
         commits = self._live_commits(before)
         if not commits:
             return None
-        snapshot = self._load(commits[:1]).drop(*_BOOKKEEPING)
-        if len(commits) == 1:
-            return snapshot
-        untouched = snapshot.join(sized(self._load(commits[1:]).select(*self.keys)), self.keys, "left_anti")
-        return self._latest_changes(commits[1:]).where("NOT _removed").drop(*_BOOKKEEPING).unionByName(untouched)
+        if only or not self.keys or len(commits) == 1:
+            return self._latest_changes(commits, only).where("NOT _removed").drop(*_BOOKKEEPING)
+        if self._changed[0] != commits[-1]:
+            self._changed = commits[-1], KeySet(self._load(commits[1:]).select(*self.keys))
+        untouched = self._changed[1].rows_not_in(self._load(commits[:1]))
+        return self._latest_changes(commits[1:]).where("NOT _removed").unionByName(untouched).drop(*_BOOKKEEPING)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
@@ -98,16 +105,21 @@ class KeyedTable:
         if sum(change_sizes) < self.max_change_share * snapshot_size:
             self._commit(self._latest_changes(commits[1:]), version, _FOLDED)
         else:
-            self._commit(_stamped(self.read(), version), version, _SNAPSHOT)
-
-    def _latest_changes(self, commits: Sequence[_Commit]) -> DataFrame:
-        changes = self._load(commits)
+            in_ranges = self.read().repartitionByRange(*self.keys) if self.keys else self.read()
+            self._commit(_stamped(in_ranges, version), version, _SNAPSHOT)
+
+    def _latest_changes(self, commits: Sequence[_Commit], only: KeySet | None = None) -> DataFrame:
+        stored = self._load(commits)
+        changes = only.rows_in(stored).to(stored.schema) if only else stored
+        if len(commits) == 1 or not self.keys:
+            return changes
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
-        return changes if len(commits) == 1 else extend(changes, {"_age": age}).where("_age = 1").drop("_age")
+        return extend(changes, {"_age": age}).where("_age = 1").drop("_age")
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{folder}", compression="zstd")
+        in_key_order = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        in_key_order.write.parquet(f"{self.path}/data/{folder}", compression="zstd")
         write_bytes(self.spark, f"{self.path}/commits/{folder}", b"", replace=False)
         self._known = sorted({*self._known, _Commit(version, kind, folder)})
 

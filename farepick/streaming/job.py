@@ -6,11 +6,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farepick.sources.inputs import watch
+from farepick.sources.inputs import OPTIONAL_OFFER_COLUMNS, check_files, list_files, watch
 from farepick.sources.keyed_table import KeyedTable
+from farepick.sources.workspace import short_lived_scratch
+from farepick.streaming.state import disk_backed_state
 
 
 class StreamJob(ABC):
@@ -25,15 +27,38 @@ class StreamJob(ABC):
     def result(self) -> DataFrame | None:
         """The stored result as of the last finished batch, or None before the first."""
 
+    def _further_columns(self, source: str) -> StructType:
+        """Columns to read beside the declared ones, where a file has them."""
+        return StructType()
+
+    def _transform(self, arrivals: DataFrame) -> DataFrame:
+        """The streaming steps between the files and ``_apply``."""
+        return arrivals
+
     @abstractmethod
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """Connect the arriving rows to the job's sink."""
+    def _apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Store what follows from a batch's new or changed rows."""
 
     def start(self, source: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as "1 minute"; without one, stop once the present files are done."""
-        writer = self._writer(watch(self.spark, source, self.arrivals, files_per_batch))
+        further, checked = self._further_columns(source), set()
+        schema = StructType([*self.arrivals, *further])
+
+        @short_lived_scratch()
+        def process(batch: DataFrame, batch_no: int) -> None:
+            # A column that a file lacks would be read as nulls, so no batch starts while any file is unchecked.
+            uris, from_folders = list_files(self.spark, source)
+            unchecked = [uri for uri in uris if uri not in checked]
+            check_files(self.spark, unchecked, schema, [*OPTIONAL_OFFER_COLUMNS, *further.names, *from_folders])
+            checked.clear()
+            checked.update(uris)
+            self._apply(batch, batch_no)
+
+        rows = self._transform(watch(self.spark, source, schema, files_per_batch))
+        writer = rows.writeStream.outputMode("update").foreachBatch(process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with disk_backed_state(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame | None:
         """Process the files that have arrived since the last run, and return the result."""

@@ -7,36 +7,48 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from farepick.functions.sql import aggregate
 from farepick.operators.carriers import carrier_rates
 from farepick.operators.feed import newer_versions
 from farepick.operators.offer_features import OFFER_FEATURES, add_fare_features, add_offer_features, add_time_features
-from farepick.operators.skew import Skew
 from farepick.schema import ID, LABEL, LABELLED_OFFERS, OFFER_FEED, PROFILE, SEARCH
-from farepick.sources.files import count_matches
-from farepick.sources.sizes import sized
+from farepick.sources.sizes import KeySet, sized
+from farepick.sources.workspace import materialize
 from farepick.streaming.job import StreamJob
 
 
-class OfferFeatureStream(StreamJob):
-    """Appends the single-offer features of every delivery to a Parquet table, once.
+class _StatefulStream(StreamJob):
+    """A job that leaves its state to Spark, and stores the rows that each batch adds or changes."""
 
-    The keys of past deliveries are streaming state. A copy may come any time, so they are kept for good; on a cluster,
-    use the RocksDB state store.
-    """
+    table_name: str
+    keys: tuple[str, ...]
 
-    arrivals = OFFER_FEED
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._rows = self._table(self.table_name, self.keys)
 
     def result(self) -> DataFrame | None:
-        path = f"{self.folder}/features"
-        return self.spark.read.parquet(path) if count_matches(self.spark, f"{path}/_spark_metadata/[0-9]*") else None
+        return self._rows.read()
+
+    def _apply(self, batch: DataFrame, batch_no: int) -> None:
+        if self._rows.version == batch_no:
+            # The rows of a replayed batch are stored already, but only reading them advances Spark's state.
+            batch.write.format("noop").mode("append").save()
+        self._rows.upsert(batch, version=batch_no)
+
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+class OfferFeatureStream(_StatefulStream):
+    """Appends the single-offer features of every delivery to a table, once.
+
+    A copy may come any time, so the keys of past deliveries are kept for good, on disk in RocksDB.
+    """
+
+    arrivals, table_name, keys = OFFER_FEED, "features", ()
+
+    def _transform(self, arrivals: DataFrame) -> DataFrame:
         features = add_offer_features(arrivals).select("delivery_id", "sent_at", ID, SEARCH, LABEL, *OFFER_FEATURES)
-        writer = features.mapInArrow(_drop_nearby_copies, features.schema).dropDuplicates(["delivery_id"]).writeStream
-        return writer.format("parquet").options(path=f"{self.folder}/features", compression="zstd")
+        return features.mapInArrow(_drop_nearby_copies, features.schema).dropDuplicates(["delivery_id"])
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,26 +57,13 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.take(np.unique(batch.column("delivery_id").to_numpy(), return_index=True)[1])
 
 
-class CarrierRateStream(StreamJob):
+class CarrierRateStream(_StatefulStream):
     """Keeps the carriers' booking rates current, as a streaming aggregation whose changed rows are upserted."""
 
-    arrivals = LABELLED_OFFERS
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._rates = self._table("carrier_rates", ["leg", "carrier"])
+    arrivals, table_name, keys = LABELLED_OFFERS, "carrier_rates", ("leg", "carrier")
 
-    def result(self) -> DataFrame | None:
-        return self._rates.read()
-
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return carrier_rates(arrivals).writeStream.outputMode("update").foreachBatch(self._apply)
-
-    def _apply(self, changed: DataFrame, batch_no: int) -> None:
-        if self._rates.version == batch_no:
-            # The rows of a replayed batch are stored already, but only reading them advances Spark's state.
-            changed.write.format("noop").mode("append").save()
-        self._rates.upsert(changed, version=batch_no)
+    def _transform(self, arrivals: DataFrame) -> DataFrame:
+        return carrier_rates(arrivals)
 
 
 class ProfileStatsStream(StreamJob):
@@ -85,23 +84,21 @@ class ProfileStatsStream(StreamJob):
     def result(self) -> DataFrame | None:
         return self._profiles.read()
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def _transform(self, arrivals: DataFrame) -> DataFrame:
         measured = add_fare_features(add_time_features(arrivals))
-        needed = measured.select("delivery_id", ID, SEARCH, LABEL, PROFILE.key, *self.measures)
-        return needed.writeStream.foreachBatch(self._apply)
+        return measured.select("delivery_id", ID, SEARCH, LABEL, PROFILE.key, *self.measures)
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        before = self._offers.read(before=batch_no)
+        before = self._offers.read(before=batch_no, only=KeySet(batch.select(ID)))
         self._offers.upsert(newer_versions(batch, before), version=batch_no)
         touched = self._offers.written_in(batch_no)
         if before is not None:
             touched = touched.unionByName(before.join(sized(touched), ID, "left_semi"))
-        affected = touched.select(PROFILE.key).dropna().distinct()
+        affected = materialize(touched.select(PROFILE.key).dropna().distinct())
 
         summary = {"ranker_count": f"count(DISTINCT {SEARCH})", "n_bookings": f"count_if({LABEL} = 1)"}
         for measure in self.measures:
             summary[PROFILE.feature(measure, "mean")] = f"avg(IF({LABEL} = 1, {measure}, NULL))"
             summary[PROFILE.feature(measure, "std")] = f"stddev_samp(IF({LABEL} = 1, {measure}, NULL))"
-        offers = self._offers.read()
-        theirs = Skew(offers).join(offers, affected, PROFILE.key, "left_semi")
+        theirs = KeySet(affected).rows_in(self._offers.read())
         self._profiles.upsert(aggregate(theirs, [PROFILE.key], summary), stale=affected, version=batch_no)

@@ -3,46 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from farepick.learning.ensemble import Ensemble
-from farepick.operators.skew import Skew, settle
-from farepick.plans.rank import rank_raw_offers
+from farepick.functions.sql import extend
+from farepick.operators.ranking import rank_by_score
+from farepick.operators.skew import Skew
+from farepick.plans.rank import final_scores, load_live
 from farepick.plans.settings import Settings
-from farepick.schema import ID, SEARCH, UNLABELLED_OFFERS
-from farepick.sources.fitted_state import load_state
-from farepick.sources.workspace import short_lived_scratch
+from farepick.schema import ID, LABEL, LABELLED_OFFERS, SEARCH, UNLABELLED_OFFERS
+from farepick.sources.files import exists
+from farepick.sources.inputs import list_files, read_unlabelled_offers
+from farepick.sources.sizes import KeySet
+from farepick.sources.workspace import materialize
 from farepick.streaming.job import StreamJob
 
 
 class RankingStream(StreamJob):
-    """Keeps every offer's rank current, with the statistics, codes and ensemble that ``settings`` names.
+    """Keeps every offer's rank current, with the version that is live under ``settings`` when the job is made.
 
     An offer's features depend on all offers of its search. So the job stores what has arrived, and ranks a search
-    again, whole, whenever a batch adds to it.
+    again, whole, whenever a batch adds to it. The codes and trees are broadcast once for all batches.
     """
 
     arrivals = UNLABELLED_OFFERS
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings, diversify: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         super().__init__(spark, folder)
-        self._state = load_state(spark, settings.statistics, settings.vocabulary)
-        self._ensemble = Ensemble.load(spark, settings.models)
-        self._diversify = diversify
+        self._settings, (self._state, self._ensemble) = settings, load_live(spark, settings)
         self._offers = self._table("offers", [SEARCH, ID])
         self._ranks = self._table("ranks", [ID])
 
     def result(self) -> DataFrame | None:
         return self._ranks.read()
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._apply)
+    def _further_columns(self, source: str) -> StructType:
+        """Further columns are features. They are those of the labelled offers and of the files that are there now."""
+        fields = {}
+        for path in (self._settings.labelled_offers, source):
+            if exists(self.spark, path) and list_files(self.spark, path)[0]:
+                fields |= {field.name: field for field in read_unlabelled_offers(self.spark, path).schema}
+        return StructType([field for name, field in fields.items() if name not in LABELLED_OFFERS.names])
 
-    @short_lived_scratch()
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         self._offers.upsert(batch, version=batch_no)
-        offers = self._offers.read()
+        offers = self._offers.written_in(batch_no)
         if batch_no > 0:
-            searches = self._offers.written_in(batch_no).select(SEARCH).distinct()
-            offers = settle(Skew(offers).join(offers, searches, SEARCH, "left_semi"))
-        self._ranks.upsert(rank_raw_offers(offers, self._state, self._ensemble, self._diversify), version=batch_no)
+            offers = materialize(self._offers.read(only=KeySet(offers.select(SEARCH))))
+        offers, skew = extend(offers, {LABEL: "0L"}), Skew(offers)
+        scored = final_scores(offers, self._state, self._ensemble, self._settings.reranking, skew)
+        self._ranks.upsert(rank_by_score(scored, skew=skew), version=batch_no)

@@ -7,14 +7,14 @@ reduced to digests before anything is shuffled, and digests merge in any order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from farepick.evaluation.metrics import HIT_RATE
 from farepick.functions.sql import aggregate, extend, union_all
 from farepick.operators.ranking import SHORTLIST, top_k
 from farepick.operators.search_features import SMALL_SEARCH
 from farepick.schema import ID, LABEL, SCORE, SCORED_OFFERS, SEARCH
-from farepick.sources.sizes import sized
+from farepick.sources.sizes import KeySet
+from farepick.sources.workspace import materialize
 from farepick.streaming.job import StreamJob
 
 
@@ -29,17 +29,19 @@ class _DigestStream(StreamJob):
         self._k = k
         self._digests = self._table("searches", [SEARCH])
 
-    def _merge_digests(self, batch: DataFrame, batch_no: int) -> None:
+    def _merge_digests(self, batch: DataFrame, batch_no: int) -> DataFrame | None:
+        """Store the new digests of a batch's searches, and return their old ones."""
         minima = {name: f"min({name})" for name in self.minima}
         in_order = f"sort_array(collect_list(struct(-{SCORE} AS behind, {ID}, {SCORE}, {LABEL})))"
         leaders = aggregate(top_k(batch, self._k), [SEARCH], {"leaders": in_order})
         digests = aggregate(batch, [SEARCH], {"n_seen": "count(*)"} | minima).join(leaders, SEARCH)
-        stored = self._digests.read(before=batch_no)
+        stored = self._digests.read(before=batch_no, only=KeySet(batch.select(SEARCH)))
         if stored is not None:
             merged = f"slice(sort_array(flatten(collect_list(leaders))), 1, {self._k})"
-            both = stored.join(digests, SEARCH, "left_semi").unionByName(digests)
+            both = stored.unionByName(digests)
             digests = aggregate(both, [SEARCH], {"n_seen": "sum(n_seen)", "leaders": merged} | minima)
         self._digests.upsert(digests, version=batch_no)
+        return stored
 
 
 class ShortlistStream(_DigestStream):
@@ -52,8 +54,8 @@ class ShortlistStream(_DigestStream):
         offers = digests.selectExpr(SEARCH, "n_seen", "posexplode(leaders) AS (place, offer)")
         return offers.selectExpr(SEARCH, "place + 1 AS score_rank", f"offer.{ID}", f"offer.{SCORE}", "n_seen")
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._merge_digests)
+    def _apply(self, batch: DataFrame, batch_no: int) -> None:
+        self._merge_digests(batch, batch_no)
 
 
 class DailyHitRateStream(_DigestStream):
@@ -67,22 +69,19 @@ class DailyHitRateStream(_DigestStream):
 
     def __init__(self, spark: SparkSession, folder: str, offers: DataFrame):
         super().__init__(spark, folder)
-        self._request_dates = sized(offers.select(ID, "requestDate"))
+        self._request_dates = offers.select(ID, "requestDate")
         self._days = self._table("days", ["day_key"])
 
     def result(self) -> DataFrame | None:
         days = self._days.read()
         return None if days is None else extend(days.where("n_searches > 0").drop("day_key"), HIT_RATE)
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.join(self._request_dates, ID, "left").writeStream.foreachBatch(self._apply)
-
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._merge_digests(batch, batch_no)
-        new, stored = self._digests.written_in(batch_no), self._digests.read(before=batch_no)
-        changes = _day_totals([_contributions(new, 1)])
+        dated = materialize(batch.join(KeySet(batch.select(ID)).rows_in(self._request_dates), ID, "left"))
+        stored = self._merge_digests(dated, batch_no)
+        changes = _day_totals([_contributions(self._digests.written_in(batch_no), 1)])
         if stored is not None:
-            changes = _day_totals([changes, _contributions(stored.join(sized(new), SEARCH, "left_semi"), -1)])
+            changes = _day_totals([changes, _contributions(stored, -1)])
             changes = _day_totals([changes, self._days.read(before=batch_no).join(changes, "day_key", "left_semi")])
         self._days.upsert(changes, version=batch_no)
 

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from farepick.plans import releases
 from farepick.plans.settings import Settings
 from farepick.schema import DOUBLE, LABELLED_OFFERS, LONG, RANKING, STRING, UNLABELLED_OFFERS, struct_of
 from farepick.sources import keyed_table
@@ -16,6 +17,7 @@ from farepick.sources.files import exists
 from farepick.sources.inputs import SchemaError, read_offers, read_unlabelled_offers
 from farepick.sources.keyed_table import KeyedTable
 from farepick.sources.outputs import save_ranking, save_table
+from farepick.sources.sizes import KeySet
 from farepick.sources.workspace import materialize, shared_root, short_lived_scratch
 from tests.rows import arrow_table, frame, values, write_table
 
@@ -40,11 +42,21 @@ def test_a_column_that_one_file_lacks_is_noticed(spark, tmp_path):
         read_offers(spark, str(tmp_path))
 
 
-def test_a_partitioned_table_is_checked_as_a_whole(spark, tmp_path):
-    write_table(tmp_path / "month=3" / "offers.parquet", [{}], UNLABELLED_OFFERS)
-    assert values(read_unlabelled_offers(spark, str(tmp_path)), "month") == [3]
-    with pytest.raises(SchemaError, match="selected"):
-        read_offers(spark, str(tmp_path))
+@pytest.mark.parametrize("layout", ["{}.parquet", "month={}/a b.parquet"], ids=["flat", "partitioned"])
+@pytest.mark.parametrize("root", ["{}", "viewfs://{.name}/data"], ids=["read by tasks", "only through Hadoop"])
+def test_one_bad_file_among_forty_is_named(spark, tmp_path, layout, root):
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{tmp_path.name}.link./data", tmp_path.as_uri())
+    for number in range(40):
+        write_table(tmp_path / layout.format(number), [{}], UNLABELLED_OFFERS if number == 27 else LABELLED_OFFERS)
+    assert read_unlabelled_offers(spark, root.format(tmp_path)).count() == 40
+    with pytest.raises(SchemaError, match=f"{layout.format(27)}: required column selected is missing"):
+        read_offers(spark, root.format(tmp_path))
+
+
+def test_folder_names_count_as_columns(spark, tmp_path):
+    write_table(tmp_path / "month=3" / "selected=1" / "offers.parquet", [{}], UNLABELLED_OFFERS)
+    offers = read_offers(spark, str(tmp_path))
+    assert values(offers, "month", "selected") == [(3, 1)] and offers.schema["selected"].dataType == LONG
 
 
 def test_request_times_may_be_stored_in_nanoseconds(spark, tmp_path):
@@ -143,6 +155,30 @@ def test_a_keyed_table_upserts_removes_and_compacts(spark, tmp_path, share, obso
     assert [int(Path(folder).name.split("-")[0]) for folder in table.obsolete_folders()] == obsolete
 
 
+def test_a_few_keys_reach_the_scan_and_many_leave_other_ranges_unjoined(spark, tmp_path, set_option):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(5_000).selectExpr("id AS key", "'old' AS value"))
+    table.upsert(spark.range(4_000, 6_000).selectExpr("id AS key", "'new' AS value"))
+    few = table.read(only=KeySet(pairs(spark, {7: None, 4_500: None, -1: None}).select("key")))
+    assert dict(few.collect()) == {7: "old", 4_500: "new"}
+    assert "PushedFilters: [In(key" in few._jdf.queryExecution().executedPlan().toString()
+
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 4_000, "new": 2_000}
+
+
+def test_only_a_whole_published_version_is_live(spark, tmp_path):
+    settings = Settings.under(str(tmp_path), labelled_offers="/a", unlabelled_offers="/b")
+    first, second = releases.new_version(settings), releases.new_version(settings)
+    assert releases.live(spark, settings) == settings
+    releases.publish(spark, settings, first)
+    # A pointer that is cut short on purpose.
+    (tmp_path / "releases/live/00000002").write_text('{"models": "/el')
+    assert releases.live(spark, settings).models == first.models
+    releases.publish(spark, settings, second)
+    assert releases.live(spark, settings).statistics == second.statistics != first.statistics
+
+
 def test_a_stopped_or_repeated_upsert_leaves_no_trace(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, {1: "first"}), version=0)

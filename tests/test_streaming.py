@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farepick.plans.rank import rank
 from farepick.queries import streams_sql
 from farepick.queries.ranking import settings_for_saved_model
-from farepick.queries.tables import table_path, train_offers
-from farepick.schema import OFFER_FEED
+from farepick.queries.tables import table_path, train_offers, unseen_offers
+from farepick.schema import OFFER_FEED, TREE_NODES, UNLABELLED_OFFERS
 from farepick.sources.keyed_table import KeyedTable
+from farepick.sources.workspace import materialize
 from farepick.streaming.offers import CarrierRateStream, OfferFeatureStream, ProfileStatsStream
 from farepick.streaming.ranking import RankingStream
 from farepick.streaming.scores import DailyHitRateStream, ShortlistStream
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import write_table
+from tests.rows import frame, stump, write_table
 
 
 @pytest.fixture
@@ -89,3 +94,52 @@ def test_a_traveller_whose_offers_are_all_withdrawn_disappears(spark, tmp_path):
         version = {"delivery_id": delivery, "profileId": profile, "selected": 1}
         write_table(source / f"{arrival}.parquet", [version], OFFER_FEED)
         assert job.catch_up(str(source)).collect() == [(current, 1, 1, 12.0, None, 0.0, None)]
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_by_name(spark, tmp_path):
+    job, source = CarrierRateStream(spark, str(tmp_path / "job")), tmp_path / "arrivals"
+    offer = {"legs0_segments0_marketingCarrier_code": "SU", "selected": 1}
+    write_table(source / "good.parquet", [offer])
+    job.catch_up(str(source))
+    write_table(source / "bad.parquet", [offer], UNLABELLED_OFFERS)
+    with pytest.raises(StreamingQueryException, match="bad.parquet: required column selected is missing"):
+        job.catch_up(str(source))
+    assert job.result().first().popularity == 1
+    assert list((tmp_path / "job/checkpoint/state").rglob("*.changelog"))
+
+
+def test_a_further_column_ranks_alike_in_stream_and_batch(spark, tmp_path, tiny_dir, monkeypatch):
+    offers = unseen_offers(spark, tiny_dir).drop("selected").selectExpr("*", "pmod(hash(Id), 20) AS surcharge")
+    offers.repartition(2).write.parquet(source := str(tmp_path / "arrivals"))
+    frame(spark, stump(0, feature="surcharge"), TREE_NODES).write.parquet(models := str(tmp_path / "models"))
+    settings = replace(settings_for_saved_model(spark, tiny_dir), unlabelled_offers=source, models=models)
+    expected, broadcasts, broadcast = rank(spark, settings), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: broadcasts.append(value) or broadcast(value))
+    assert_same_rows(RankingStream(spark, str(tmp_path / "job"), settings).catch_up(source, 1), expected)
+    assert len(broadcasts) == 2
+    assert expected.join(offers, "Id").where("selected = 1").selectExpr("avg(int(surcharge >= 10))").first()[0] > 0.8
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    # Totals are written out a moment after their tasks end.
+    time.sleep(0.3)
+    spark.range(1).collect()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+@pytest.mark.parametrize("stream", [ShortlistStream, ProfileStatsStream, DailyHitRateStream])
+def test_a_small_batch_does_not_shuffle_a_large_store(spark, tmp_path, set_option, stream):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "50KB")
+    keys = ["id AS Id", "id AS delivery_id", "id AS profileId", "md5(string(id)) AS ranker_id", "0L AS selected"]
+    rows = spark.range(100_003).selectExpr(*keys, "0D AS pred_score", "localtimestamp() AS requestDate")
+    job = stream(spark, str(tmp_path / "job"), *[materialize(rows)] * (stream is DailyHitRateStream))
+    totals = [shuffled_bytes(spark)]
+    for batch in (rows.where("Id < 100000"), rows.where("Id >= 100000")):
+        batch.to(stream.arrivals).write.parquet(str(tmp_path / "arrivals"), mode="append")
+        job.start(str(tmp_path / "arrivals")).awaitTermination()
+        totals.append(shuffled_bytes(spark))
+    large, small = np.diff(totals)
+    assert large > 1_000_000 and small < 20_000
