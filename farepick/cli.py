@@ -5,23 +5,29 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from farepick.evaluation.comparisons import choose_passes
 from farepick.learning.ensemble import Ensemble
 from farepick.learning.importance import top_features
 from farepick.learning.params import BUDGETS
 from farepick.learning.tuning import STUDIES
+from farepick.operators.reranking import DIVERSIFY
 from farepick.operators.splitting import TRAIN_SHARE
 from farepick.plans.experiment import run_backtest, run_experiment, run_tuning
 from farepick.plans.full_run import run_all
 from farepick.plans.prepare import load_prepared, prepare
-from farepick.plans.rank import rank
+from farepick.plans.rank import explain_ranking, rank
+from farepick.plans.releases import live
+from farepick.plans.retrain import retrain
 from farepick.plans.settings import Settings
 from farepick.plans.train import RECIPES, train
 from farepick.plans.upkeep import apply_feed
 from farepick.session import build_session
-from farepick.sources.inputs import read_offers
+from farepick.sources.inputs import read_offers, read_scores
+from farepick.sources.outputs import save_table
 from farepick.streaming.offers import CarrierRateStream, OfferFeatureStream, ProfileStatsStream
 from farepick.streaming.ranking import RankingStream
 from farepick.streaming.scores import DailyHitRateStream, ShortlistStream
@@ -40,6 +46,10 @@ _STREAMS = {
 }
 
 
+def _diversified(settings: Settings, args: Arguments) -> Settings:
+    return replace(settings, reranking=DIVERSIFY) if args.diversify else settings
+
+
 def _prepare(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Build the training table and save the fitted state."""
     prepare(spark, settings, args.holdout)
@@ -47,17 +57,18 @@ def _prepare(spark: SparkSession, settings: Settings, args: Arguments) -> None:
 
 def _train(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Train rankers on the prepared table and save them."""
-    train(spark, settings, [RECIPES[name] for name in args.recipes], BUDGETS[args.budget], args.validate)
+    recipes = args.recipes and [RECIPES[name] for name in args.recipes]
+    train(spark, settings, recipes, BUDGETS[args.budget], args.validate)
 
 
 def _rank(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Write the ranking of the unlabelled offers."""
-    rank(spark, settings, args.diversify, args.single_file)
+    rank(spark, _diversified(settings, args), args.single_file, args.keep_scores)
 
 
 def _run(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Prepare, train and rank; a stopped run goes on with the unfinished stage."""
-    run_all(spark, settings, BUDGETS[args.budget], args.diversify)
+    run_all(spark, _diversified(settings, args), BUDGETS[args.budget])
 
 
 def _experiment(spark: SparkSession, settings: Settings, args: Arguments) -> None:
@@ -71,6 +82,22 @@ def _tune(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     run_tuning(prepared, settings, STUDIES[args.family, args.budget]).where("is_best").show(vertical=True)
 
 
+def _passes(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Find the re-ranking passes that help logged scores, and write settings with them to the reports folder."""
+    passes = choose_passes(read_scores(spark, args.source), read_offers(spark, settings.labelled_offers))
+    replace(settings, reranking=tuple(passes)).save(spark, f"{settings.reports}/settings.json")
+
+
+def _explain(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Write what each feature adds to the score of each unlabelled offer."""
+    save_table(explain_ranking(spark, settings), f"{settings.reports}/explanations", dictionaries=False)
+
+
+def _retrain(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Retrain with delivered offers, and put the new version live if it beats the current one."""
+    retrain(spark, settings, args.source, BUDGETS[args.budget])
+
+
 def _backtest(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Replay monthly retraining."""
     run_backtest(spark, settings, BUDGETS[args.budget], args.months)
@@ -78,7 +105,7 @@ def _backtest(spark: SparkSession, settings: Settings, args: Arguments) -> None:
 
 def _importance(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Show the features that a saved ranker gains most from."""
-    features = top_features(Ensemble.load(spark, settings.models).nodes, args.member, args.top)
+    features = top_features(Ensemble.load(spark, live(spark, settings).models).nodes, args.member, args.top)
     features.orderBy("feature_rank").show(args.top, truncate=False)
 
 
@@ -99,19 +126,20 @@ def _rows_or_share(text: str) -> int | float:
 
 _OPTIONS = {
     "--holdout": dict(type=_rows_or_share, metavar="CUT", help="train before this row number, or share such as 0.8"),
-    "--recipes": dict(choices=RECIPES, nargs="+", default=["ensemble"], help="which rankers to train and add up"),
+    "--recipes": dict(choices=RECIPES, nargs="+", help="which rankers to train and add up"),
     "--budget": dict(choices=BUDGETS, default="full", help="the tuned presets, or a few shallow trees"),
     "--validate": dict(action="store_true", help="also log and report quality on the validation table"),
-    "--diversify": dict(action="store_true", help="keep offers of the same hour from crowding the top"),
+    "--diversify": dict(action="store_true", help="re-rank by the outbound hours, whatever the settings say"),
+    "--keep-scores": dict(action="store_true", help="also store the scores in the reports folder"),
     "--single-file": dict(action="store_true", help="write the ranking as one CSV part"),
     "--family": dict(choices=("pairwise", "leafwise"), default="pairwise", help="trees limited by depth or by leaves"),
     "--months": dict(type=int, default=3, help="how many of the latest months to score"),
     "--member": dict(type=int, default=0, help="the ranker's number in the ensemble"),
     "--top": dict(type=int, default=10, help="how many features to show"),
     "--job": dict(choices=_STREAMS, required=True, help="which result to keep current"),
-    "--source": dict(required=True, help="the Parquet files that arrive"),
+    "--source": dict(required=True, help="the Parquet files of deliveries or logged scores"),
     "--folder": dict(required=True, help="where the job keeps its tables between runs"),
-    "--publish": dict(action="store_true", help="also replace the statistics and codes that ranking uses"),
+    "--publish": dict(action="store_true", help="also put the new statistics and codes live"),
     "--every": dict(metavar="INTERVAL", help='keep running, and look for files this often, such as "1 minute"'),
     "--files-per-batch": dict(type=int, metavar="N", help="take at most this many files at a time"),
     "--conf": dict(action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may be repeated"),
@@ -120,10 +148,13 @@ _OPTIONS = {
 _COMMANDS: dict[Callable[[SparkSession, Settings, Arguments], None], Sequence[str]] = {
     _prepare: ["--holdout"],
     _train: ["--recipes", "--budget", "--validate"],
-    _rank: ["--diversify", "--single-file"],
+    _rank: ["--diversify", "--single-file", "--keep-scores"],
     _run: ["--budget", "--diversify"],
     _experiment: ["--budget", "--holdout"],
     _tune: ["--family", "--budget"],
+    _passes: ["--source"],
+    _explain: [],
+    _retrain: ["--source", "--budget"],
     _backtest: ["--budget", "--months"],
     _importance: ["--member", "--top"],
     _upkeep: ["--source", "--folder", "--publish"],

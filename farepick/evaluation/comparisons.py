@@ -10,19 +10,22 @@ from farepick.evaluation.breakdowns import CHEAPEST_FIRST
 from farepick.evaluation.metrics import HIT_RATE, SEARCH_COUNTS, booked_ranks, count_hits
 from farepick.functions.parsing import rounded_hour
 from farepick.functions.sql import aggregate, array_of, extend, small_table, stack, sum_of
-from farepick.operators.offer_features import add_itinerary_features
+from farepick.operators.offer_features import add_itinerary_features, add_time_features
 from farepick.operators.ranking import SHORTLIST, top_k
 from farepick.operators.reranking import (
     CATEGORY_PENALTY,
     HOUR_PENALTY,
     OUTBOUND_HOURS,
+    Pass,
     Penalty,
     apply_penalties,
     hour_penalty,
 )
-from farepick.operators.skew import Skew, settle
+from farepick.operators.skew import Skew
 from farepick.schema import DOUBLE, FIRST_CARRIERS, ID, INT, LABEL, LEG_TIMES, LONG, SCORE, SEARCH
+from farepick.session import run_together
 from farepick.sources.sizes import sized
+from farepick.sources.workspace import materialize
 
 # Simple orderings as scores; a constant leaves the order to ``Id``.
 BASELINES = {"listed": "0", "cheapest": CHEAPEST_FIRST, "fastest": "-total_duration", "fewest_flights": "-l0_seg"}
@@ -76,7 +79,7 @@ def greedy_selection(scored: DataFrame, members: Sequence[str]) -> DataFrame:
 def compare_rankers(live: DataFrame, trial: DataFrame) -> DataFrame:
     """Compare two rankers search by search on the offers that both scored: who hits, and how alike their tops are."""
     trial_scores = sized(trial.selectExpr(ID, f"{SCORE} AS trial_score"))
-    both = settle(live.select(ID, SEARCH, LABEL, SCORE).join(trial_scores, ID))
+    both = materialize(live.select(ID, SEARCH, LABEL, SCORE).join(trial_scores, ID))
     searches = aggregate(both, [SEARCH], {"group_size": "count(*)"}).where(SEARCH_COUNTS)
     for name, score in (("live", SCORE), ("trial", "trial_score")):
         shortlist = {f"{name}_top": f"collect_list({ID})", f"{name}_hits": f"max({LABEL}) = 1"}
@@ -136,6 +139,13 @@ def penalty_sweep(
     return extend(hits.selectExpr(f"inline({cells})"), HIT_RATE)
 
 
+def with_penalty_candidates(scored: DataFrame, offers: DataFrame) -> DataFrame:
+    """Look the ``PENALTY_CANDIDATES`` up in raw offers. An unmatched offer counts as one whose values are all null."""
+    raw = [*LEG_TIMES, *(column for column in PENALTY_CANDIDATES if column in offers.columns)]
+    described = add_time_features(scored.join(offers.select(ID, *raw), ID, "left"))
+    return described.select(*scored.columns, *PENALTY_CANDIDATES)
+
+
 def penalty_by_column(
     scored: DataFrame, factors: Mapping[str, float] = PENALTY_CANDIDATES, skew: Skew | None = None
 ) -> DataFrame:
@@ -147,3 +157,22 @@ def penalty_by_column(
     hits = count_hits(booked_ranks(penalised, {"plain": SCORE} | {name: name for name in scores.values()}, skew))
     long = extend(stack(hits, scores, "column_name", "n_hits", keep=["n_searches", "plain"]), HIT_RATE)
     return long.selectExpr("column_name", "n_searches", "n_hits", "hit_rate", "n_hits - plain AS hits_gained")
+
+
+def choose_passes(scored: DataFrame, offers: DataFrame) -> list[Pass]:
+    """The re-ranking passes that would have helped some logged scores of ``offers``.
+
+    First the two outbound hours with the sweep's best setting, ties going to the gentler; then each further candidate
+    that gains hits by itself.
+    """
+    skew, described = Skew(scored), materialize(with_penalty_candidates(scored, offers))
+    further = {column: factor for column, factor in PENALTY_CANDIDATES.items() if column not in OUTBOUND_HOURS}
+    grid, alone = run_together(
+        scored.sparkSession,
+        penalty_sweep(described, skew=skew).collect,
+        penalty_by_column(described, further, skew).collect,
+    )
+    best = min(grid, key=lambda row: (-row.n_hits, row.penalty_percent, row.hour_round))
+    by_hour = [Pass(hour, best.penalty_percent / 100, best.hour_round) for hour in OUTBOUND_HOURS]
+    helpful = {row.column_name for row in alone if row.hits_gained > 0}
+    return (by_hour if best.penalty_percent else []) + [Pass(*one) for one in further.items() if one[0] in helpful]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from farepick.functions.parsing import DEFAULT_HOUR, hour_of, rounded_hour, wall_clock
-from farepick.functions.sql import extend
+from farepick.functions.sql import extend, quoted
 from farepick.operators.skew import Skew, spread_aggregates, window_aggregates
 from farepick.schema import ID, SCORE, SEARCH
 from farepick.sources.sizes import sized
@@ -21,6 +22,18 @@ HOUR_PENALTY = 0.1
 CATEGORY_PENALTY = 0.05
 
 
+@dataclass(frozen=True)
+class Pass:
+    """A re-ranking setting. Offers are alike if they share ``column``; an hour may be rounded by ``hour_round``."""
+
+    column: str
+    strength: float
+    hour_round: int = 1
+
+
+DIVERSIFY = tuple(Pass(hour, HOUR_PENALTY) for hour in OUTBOUND_HOURS)
+
+
 class Penalty(NamedTuple):
     """One pass: offers of a search are similar if they share ``column``; ``factors`` maps scores to strengths."""
 
@@ -53,6 +66,16 @@ def apply_penalties(scored: DataFrame, penalties: Sequence[Penalty], skew: Skew
     )
 
 
+def apply_passes(scored: DataFrame, passes: Sequence[Pass], skew: Skew | None = None) -> DataFrame:
+    """Make the passes in turn, each on the scores of the one before. Only ``pred_score`` changes."""
+    groups = {
+        f"_alike_{no}": quoted(one.column) if one.hour_round == 1 else rounded_hour(one.column, one.hour_round)
+        for no, one in enumerate(passes)
+    }
+    penalties = [Penalty(group, {SCORE: one.strength}) for group, one in zip(groups, passes)]
+    return apply_penalties(extend(scored, groups), penalties, skew).select(*map(quoted, scored.columns))
+
+
 def column_penalty(scored: DataFrame, column: str, factor: float = 0.2, skew: Skew | None = None) -> DataFrame:
     """Lower the scores of offers that trail a better one with the same value in ``column``."""
     return apply_penalties(scored, [Penalty(column, {SCORE: factor})], skew)

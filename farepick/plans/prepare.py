@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 
@@ -26,7 +26,8 @@ from farepick.operators.vocabulary import fit_vocabulary
 from farepick.plans.settings import Settings
 from farepick.schema import COMPANY, ID, LABEL, PROFILE, SEARCH, Entity
 from farepick.session import run_together
-from farepick.sources.fitted_state import Encodings, FittedState
+from farepick.sources.files import write_json
+from farepick.sources.fitted_state import QUIRKS_FILE, Encodings, FittedState
 from farepick.sources.inputs import read_offers, read_vocabulary
 from farepick.sources.outputs import save_table
 from farepick.sources.workspace import materialize
@@ -37,7 +38,7 @@ Side = TypeVar("Side", DataFrame, FeatureVectors)
 
 
 class Prepared(NamedTuple, Generic[Side]):
-    """The features of both sides, as loaded from storage; there is no validation side without a holdout."""
+    """The features of both sides; there is no validation side without a holdout."""
 
     training: Side
     validation: Side | None = None
@@ -86,7 +87,8 @@ def fit(offers: DataFrame, settings: Settings, keep_vocabulary: bool = False, sk
         lambda: save_table(carrier_rates(offers), f"{settings.statistics}/carrier_rates"),
         vocabulary,
     )
-    return Fit(offers, bookings, Encodings(*encodings), settings, skew)
+    write_json(spark, f"{settings.statistics}/{QUIRKS_FILE}", asdict(settings.quirks))
+    return Fit(offers, bookings, Encodings(*encodings, settings.quirks), settings, skew)
 
 
 def _prepare_sides(
@@ -107,6 +109,10 @@ def _prepare_sides(
     return Prepared(*run_together(split.train.sparkSession, store_training, fit_and_store_validation))
 
 
+def _split(offers: DataFrame, cut: int | float, settings: Settings, skew: Skew) -> Split:
+    return split_by_position(offers, cut, skew, whole_searches=not settings.quirks.split_by_row)
+
+
 def _save_as_table(vectors: FeatureVectors, path: str) -> DataFrame:
     return save_table(vectors.table(), path, dictionaries=False)
 
@@ -118,7 +124,7 @@ def prepare(spark: SparkSession, settings: Settings, holdout_cut: int | float |
     """
     offers = read_offers(spark, settings.labelled_offers)
     skew = Skew(offers)
-    split = Split(offers, None) if holdout_cut is None else split_by_position(offers, holdout_cut, skew)
+    split = Split(offers, None) if holdout_cut is None else _split(offers, holdout_cut, settings, skew)
     return _prepare_sides(split, settings, skew, _save_as_table)
 
 
@@ -128,18 +134,14 @@ def stash(vectors: FeatureVectors) -> FeatureVectors:
 
 
 def load_prepared(spark: SparkSession, settings: Settings, with_validation: bool) -> Prepared[FeatureVectors]:
-    """Read the tables that ``prepare`` saved, once, for training."""
-
-    def load(path: str) -> FeatureVectors:
-        return stash(stored_features(spark.read.parquet(path)))
-
+    """The features in the tables that ``prepare`` saved."""
     paths = [settings.training_table, settings.validation_table] if with_validation else [settings.training_table]
-    return Prepared(*run_together(spark, *(partial(load, path) for path in paths)))
+    return Prepared(*(stored_features(spark.read.parquet(path)) for path in paths))
 
 
 def prepare_for_experiment(split: Split, settings: Settings, skew: Skew) -> Prepared[FeatureVectors]:
     """``prepare`` and ``load_prepared`` in one step. The state is saved, but the wide tables are never written."""
-    return _prepare_sides(split, settings, skew, lambda vectors, _: stash(vectors))
+    return _prepare_sides(split, settings, skew, lambda vectors, _: vectors)
 
 
 def prepare_holdout(
@@ -148,4 +150,4 @@ def prepare_holdout(
     """``prepare_for_experiment`` on the labelled offers, split by their position in the export."""
     offers = read_offers(spark, settings.labelled_offers)
     skew = Skew(offers)
-    return prepare_for_experiment(split_by_position(offers, cut, skew), settings, skew)
+    return prepare_for_experiment(_split(offers, cut, settings, skew), settings, skew)

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farepick.functions.sql import quoted
 from farepick.learning.ensemble import Ensemble
+from farepick.learning.explanations import explain
 from farepick.operators.feature_table import scoring_features
+from farepick.operators.offer_features import add_offer_features
 from farepick.operators.ranking import rank_by_score
-from farepick.operators.reranking import hour_penalty
+from farepick.operators.reranking import Pass, apply_passes
 from farepick.operators.skew import Skew
+from farepick.plans.releases import live
 from farepick.plans.settings import Settings
 from farepick.plans.train import apply_ensemble
-from farepick.schema import SEARCH
+from farepick.schema import ID, SCORE, SEARCH
 from farepick.sources.fitted_state import FittedState, load_state
 from farepick.sources.inputs import read_unlabelled_offers
-from farepick.sources.outputs import save_ranking
+from farepick.sources.outputs import save_ranking, save_table
 from farepick.sources.workspace import materialize
 
 
@@ -23,18 +29,41 @@ def score_offers(offers: DataFrame, state: FittedState, ensemble: Ensemble, skew
     return apply_ensemble(scoring_features(offers, state, skew=skew), ensemble)
 
 
-def rank_raw_offers(offers: DataFrame, state: FittedState, ensemble: Ensemble, diversify: bool = False) -> DataFrame:
-    """Rank raw offers within their searches. ``diversify`` keeps offers of one hour from crowding the top."""
-    skew = Skew(offers)
+def load_live(spark: SparkSession, settings: Settings) -> tuple[FittedState, Ensemble]:
+    """The statistics, codes and models of the live version."""
+    version = live(spark, settings)
+    return load_state(spark, version.statistics, version.vocabulary), Ensemble.load(spark, version.models)
+
+
+def final_scores(
+    offers: DataFrame, state: FittedState, ensemble: Ensemble, passes: Sequence[Pass], skew: Skew
+) -> DataFrame:
+    """Score raw offers and re-rank them. A pass may name any raw column or single-offer feature, uncoded."""
     scored = score_offers(offers, state, ensemble, skew).drop("scores")
-    if skew.hot_keys(SEARCH):
+    if absent := sorted({one.column for one in passes} - set(scored.columns)):
+        scored = scored.join(add_offer_features(offers).select(ID, *map(quoted, absent)), ID)
+    if skew.has_hot_keys(SEARCH):
         # Ranking an oversized search reads its scores several times.
         scored = materialize(scored)
-    return rank_by_score(hour_penalty(scored, skew=skew) if diversify else scored, skew=skew)
+    return (apply_passes(scored, passes, skew) if passes else scored).select(ID, SEARCH, SCORE)
 
 
-def rank(spark: SparkSession, settings: Settings, diversify: bool = False, single_file: bool = False) -> DataFrame:
-    """Write the ranking of the unlabelled offers, and return it as read back."""
+def rank(spark: SparkSession, settings: Settings, single_file: bool = False, keep_scores: bool = False) -> DataFrame:
+    """Write the ranking of the unlabelled offers, and return it as read back.
+
+    With ``keep_scores``, the scores behind it are stored as ``scores`` in the reports folder.
+    """
     offers = read_unlabelled_offers(spark, settings.unlabelled_offers)
-    state, ensemble = load_state(spark, settings.statistics, settings.vocabulary), Ensemble.load(spark, settings.models)
-    return save_ranking(rank_raw_offers(offers, state, ensemble, diversify), settings.ranking, single_file)
+    skew = Skew(offers)
+    scored = final_scores(offers, *load_live(spark, settings), settings.reranking, skew)
+    if keep_scores:
+        scored = save_table(scored, f"{settings.reports}/scores")
+    return save_ranking(rank_by_score(scored, skew=skew), settings.ranking, single_file)
+
+
+def explain_ranking(spark: SparkSession, settings: Settings) -> DataFrame:
+    """What each feature adds to the score of each unlabelled offer, before any re-ranking."""
+    state, ensemble = load_live(spark, settings)
+    if ensemble.routes_newcomers:
+        raise ValueError("Only an ensemble whose members all count for every offer can be explained")
+    return explain(scoring_features(read_unlabelled_offers(spark, settings.unlabelled_offers), state), ensemble.nodes)

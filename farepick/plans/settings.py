@@ -1,19 +1,29 @@
-"""Where the jobs read and write."""
+"""Where the jobs read and write, and the choices that they share."""
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, fields
+from collections.abc import Mapping, Sequence
+from dataclasses import MISSING, asdict, dataclass, fields
 
 from pyspark.sql import SparkSession
 
+from farepick.operators.reranking import Pass
 from farepick.sources.files import read_json, write_json
+from farepick.sources.fitted_state import Quirks
+
+BEST_TRIAL = "best"
 
 _INPUTS = ("labelled_offers", "unlabelled_offers")
+_CHOICES = ("reranking", "trial", "quirks")
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Paths on any file system that Spark can reach. The first two are inputs; the jobs write the others."""
+    """Paths on any file system that Spark can reach, of which the first two are inputs, and three choices.
+
+    ``reranking`` lists the passes that ranking makes. ``trial`` has training use a stored tuning trial, by its number
+    or as "best". ``quirks`` has preparation behave like earlier runs.
+    """
 
     labelled_offers: str
     unlabelled_offers: str
@@ -24,23 +34,42 @@ class Settings:
     models: str
     reports: str
     ranking: str
+    releases: str
+    reranking: tuple[Pass, ...] = ()
+    trial: int | str | None = None
+    quirks: Quirks = Quirks()
 
     @classmethod
-    def under(cls, output_folder: str | None = None, **paths: str) -> Settings:
+    def under(
+        cls,
+        output_folder: str | None = None,
+        reranking: Sequence[Mapping] = (),
+        trial: int | str | None = None,
+        quirks: Mapping[str, bool] | None = None,
+        **paths: str,
+    ) -> Settings:
         """Settings in which every output that is not named lies in ``output_folder``."""
-        names = [field.name for field in fields(cls)]
+        names = [field.name for field in fields(cls) if field.default is MISSING]
         defaults = {name: f"{output_folder}/{name}" for name in names if output_folder and name not in _INPUTS}
+        defaults.setdefault("releases", f"{paths.get('reports')}/releases")
         if unknown := sorted(set(paths) - set(names)):
             raise ValueError(f"Unknown settings: {', '.join(unknown)}")
         if absent := [name for name in names if name not in defaults | paths]:
             raise ValueError(f"Missing settings: {', '.join(absent)}")
-        return cls(**defaults | paths)
+        passes = tuple(Pass(**one) for one in reranking)
+        return cls(**defaults | paths, reranking=passes, trial=trial, quirks=Quirks(**quirks or {}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Settings:
         """Read a JSON object whose keys are the arguments of ``under``."""
         return cls.under(**read_json(spark, path))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write a settings file."""
+    def save(self, spark: SparkSession, path: str) -> Settings:
+        """Write a settings file, and return it as the command line would load it."""
         write_json(spark, path, asdict(self))
+        return self.load(spark, path)
+
+    def writing_to(self, folder: str) -> Settings:
+        """The same inputs and choices, with all outputs in another folder."""
+        kept = {name: value for name, value in asdict(self).items() if name in _INPUTS + _CHOICES}
+        return self.under(folder, **kept)

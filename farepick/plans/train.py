@@ -8,9 +8,11 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from farepick.evaluation.comparisons import member_hit_rates
+from farepick.evaluation.metrics import hit_rate
 from farepick.learning.boosting import train_rankers
 from farepick.learning.ensemble import Ensemble
 from farepick.learning.params import (
@@ -24,13 +26,15 @@ from farepick.learning.params import (
     RankerParams,
 )
 from farepick.learning.scoring import score_members
-from farepick.learning.training_data import Sampling, build_training_data
+from farepick.learning.training_data import Sampling, pack_training_data, thin
+from farepick.learning.tuning import trial_params
 from farepick.operators.cold_start import route_scores
 from farepick.operators.feature_table import SCORING_CONTEXT, profile_history_features
 from farepick.operators.missing import MIN_MISSING_SHARE
 from farepick.operators.vectors import FeatureVectors
-from farepick.plans.prepare import Prepared, load_prepared
-from farepick.plans.settings import Settings
+from farepick.plans.prepare import Prepared, load_prepared, stash
+from farepick.plans.releases import publish
+from farepick.plans.settings import BEST_TRIAL, Settings
 from farepick.session import run_together
 from farepick.sources.outputs import save_table
 
@@ -47,9 +51,10 @@ class Recipe:
 
 
 _FOR_NEWCOMERS = replace(PAIRWISE_RANKER, hidden_features=tuple(profile_history_features()))
+_WITH_GAPS = Sampling(missing_share=MIN_MISSING_SHARE)
 
 RECIPES = {
-    "ensemble": Recipe(ENSEMBLE_MEMBERS, Sampling(missing_share=MIN_MISSING_SHARE)),
+    "ensemble": Recipe(ENSEMBLE_MEMBERS, _WITH_GAPS),
     "pairwise": Recipe((PAIRWISE_RANKER,)),
     "ndcg": Recipe((NDCG_RANKER,)),
     "leafwise": Recipe((LEAFWISE_RANKER,), Sampling(cap=LEAFWISE_CAP)),
@@ -75,32 +80,56 @@ def apply_ensemble(vectors: FeatureVectors, ensemble: Ensemble) -> DataFrame:
 def train(
     spark: SparkSession,
     settings: Settings,
-    recipes: Sequence[Recipe] = (RECIPES["ensemble"],),
+    recipes: Sequence[Recipe] | None = None,
     budget: Budget = FULL,
     validate: bool = False,
 ) -> Trained:
-    """``train_on`` the stored training table and, with ``validate``, the stored validation table."""
-    return train_on(load_prepared(spark, settings, validate), settings, recipes, budget)
+    """``train_on`` the stored training table and, with ``validate``, the stored validation table; then put it live.
+
+    Without ``recipes`` this trains the stored trial that the settings name, or else the ensemble.
+    """
+    trial = _stored_trial(spark, settings) if recipes is None and settings.trial is not None else None
+    if trial:
+        recipes, budget = [Recipe((trial_params(trial),), _WITH_GAPS)], budget.only_fewer_trees()
+    trained = train_on(load_prepared(spark, settings, validate), settings, recipes or [RECIPES["ensemble"]], budget)
+    if trial and validate:
+        beside = {"trial_no": F.lit(trial.trial_no), "trial_hit_rate": F.lit(trial.hit_rate).cast("double")}
+        report = save_table(hit_rate(trained.validation_scores).withColumns(beside), f"{settings.reports}/tuned")
+        logger.info("The ranker beside its trial: %s", report.first().asDict())
+    publish(spark, settings, settings)
+    return trained
+
+
+def _stored_trial(spark: SparkSession, settings: Settings) -> Row:
+    is_named = F.col("is_best") if settings.trial == BEST_TRIAL else F.col("trial_no") == int(settings.trial)
+    trial = spark.read.parquet(f"{settings.reports}/trials").where(is_named).first()
+    if trial is None:
+        raise ValueError(f"{settings.reports}/trials has no trial {settings.trial}")
+    return trial
 
 
 def train_on(
     prepared: Prepared[FeatureVectors], settings: Settings, recipes: Sequence[Recipe], budget: Budget = FULL
 ) -> Trained:
-    """Train the rankers of all recipes and save them as one ensemble.
+    """Train the rankers of all recipes and save them as one ensemble. A stopped run goes on from its last tree.
 
     A validation side is scored with the reloaded ensemble, and each member's hit rate on it is reported.
     """
-
-    def fit(recipe: Recipe) -> Ensemble:
-        data = build_training_data(*prepared, recipe.sampling, budget.max_bins)
-        ensemble = train_rankers(data, [budget.fit(params) for params in recipe.members], budget.log_every)
+    spark = prepared.training.rows.sparkSession
+    thinnings = (partial(thin, prepared.training, recipe.sampling) for recipe in recipes)
+    validation, *samples = run_together(spark, lambda: prepared.validation and stash(prepared.validation), *thinnings)
+
+    def fit(recipe: Recipe, sample: FeatureVectors) -> Ensemble:
+        data = pack_training_data(sample, validation, recipe.sampling, budget.max_bins, len(recipe.members))
+        members = [budget.fit(params) for params in recipe.members]
+        ensemble = train_rankers(data, members, budget.log_every, folder=f"{settings.models}/journal")
         return replace(ensemble, routes_newcomers=recipe.routes_newcomers)
 
-    parts = run_together(prepared.training.rows.sparkSession, *(partial(fit, recipe) for recipe in recipes))
+    parts = run_together(spark, *(partial(fit, *pair) for pair in zip(recipes, samples)))
     ensemble = reduce(Ensemble.joined_by, parts).save(settings.models)
-    if prepared.validation is None:
+    if validation is None:
         return Trained(ensemble)
-    scores = save_table(apply_ensemble(prepared.validation, ensemble), f"{settings.reports}/validation_scores")
+    scores = save_table(apply_ensemble(validation, ensemble), f"{settings.reports}/validation_scores")
     rates = save_table(member_hit_rates(scores, ensemble.member_scores), f"{settings.reports}/member_hit_rates")
     for member_no, _, alone, running in sorted(rates.collect()):
         logger.info("Member %d: hit rate %s alone, %s with the members before it", member_no, alone, running)

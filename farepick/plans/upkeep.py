@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -18,15 +19,18 @@ from farepick.operators.carriers import carrier_rates
 from farepick.operators.entity_stats import entity_stats, search_counts
 from farepick.operators.feed import as_initial_versions, newer_versions, with_merge_action
 from farepick.operators.history import booking_history, for_all_searches
-from farepick.operators.skew import Skew, fan_out, settle
+from farepick.operators.skew import Skew
 from farepick.operators.vocabulary import new_entries
+from farepick.plans import releases
 from farepick.plans.settings import Settings
 from farepick.schema import ENTITIES, ID, SEARCH, Entity
 from farepick.session import run_together
+from farepick.sources.files import write_json
+from farepick.sources.fitted_state import QUIRKS_FILE
 from farepick.sources.inputs import check_schema, read_feed, read_offers, read_vocabulary
 from farepick.sources.keyed_table import KeyedTable
 from farepick.sources.outputs import save_table
-from farepick.sources.sizes import sized
+from farepick.sources.sizes import KeySet
 from farepick.sources.workspace import materialize
 
 
@@ -38,11 +42,11 @@ class OfferTable:
 
     def start(self, offers: DataFrame) -> None:
         """Store the exported offers, unless that has been done."""
-        self.table.upsert(as_initial_versions(fan_out(offers)), version=0)
+        self.table.upsert(as_initial_versions(offers.repartitionByRange(ID)), version=0)
 
     def changes_in(self, feed: DataFrame) -> DataFrame:
         """The deliveries that are newer than what is stored, after checking that they have the stored columns."""
-        stored = self.table.read()
+        stored = self.table.read(only=KeySet(feed.select(ID)))
         check_schema(feed.schema, stored.drop("merge_action").schema, "offer feed")
         return with_merge_action(newer_versions(feed, stored, keep=["merge_action"])).select(*stored.columns)
 
@@ -125,7 +129,7 @@ class HistoryTable(BookingSummary):
         """Rewrite the touched searches, and each affected entity's searches after its earliest edited booking."""
         key = self.entity.key
         earliest = aggregate(change.edited, [key], {"edited_from": "min(requestDate)"}).dropna()
-        bookings = settle(change.skew.join(change.bookings, earliest, key, "inner"))
+        bookings = materialize(change.skew.join(change.bookings, earliest, key, "inner"))
         later = bookings.where(f"{ID} = anchor.{ID} AND requestDate > edited_from")
         outdated = later.select(SEARCH).unionByName(change.offers.select(SEARCH))
         history = booking_history(bookings, self.entity, change.skew)
@@ -162,7 +166,8 @@ class BookingLedger:
     def apply(self, feed: DataFrame) -> None:
         """Bring everything up to date. Only the touched searches are compared anew."""
         self._catch_up()
-        newer = newer_versions(feed, self._deliveries.read()).selectExpr("delivery_id", *self._exported.columns)
+        stored = self._deliveries.read(only=KeySet(feed.select(ID)))
+        newer = newer_versions(feed, stored).selectExpr("delivery_id", *self._exported.columns)
         self._deliveries.upsert(newer, version=self._bookings.version + 1)
         self._catch_up()
 
@@ -177,12 +182,12 @@ class BookingLedger:
             return
         offers = self._with_versions(self._exported, self._deliveries.read(before=version))
         # A correction can move an offer to another search, which touches both.
-        replaced = offers.join(sized(changes), ID, "left_semi")
+        replaced = KeySet(changes.select(ID)).rows_in(offers)
         searches = materialize(changes.select(SEARCH).unionByName(replaced.select(SEARCH)).distinct())
-        touched_offers = settle(self._with_versions(Skew(offers).join(offers, searches, SEARCH, "left_semi"), changes))
+        touched_offers = materialize(self._with_versions(KeySet(searches).rows_in(offers), changes))
 
         skew = Skew(bookings)
-        old = settle(skew.join(bookings, searches, SEARCH, "left_semi"))
+        old = materialize(skew.join(bookings, searches, SEARCH, "left_semi"))
         new = materialize(find_anchored_bookings(touched_offers))
         current = skew.join(bookings, searches, SEARCH, "left_anti").unionByName(new)
         change = BookingChange(searches, touched_offers, old.unionByName(new), current, Skew(bookings.unionByName(new)))
@@ -198,14 +203,14 @@ class BookingLedger:
     def _with_versions(offers: DataFrame, versions: DataFrame | None) -> DataFrame:
         if versions is None:
             return offers
-        return offers.join(sized(versions), ID, "left_anti").unionByName(versions.drop("delivery_id"))
+        return KeySet(versions.select(ID)).rows_not_in(offers).unionByName(versions.drop("delivery_id"))
 
 
 def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder: str, publish: bool = False) -> None:
     """Bring all tables under ``folder`` up to date. The first run starts them from the inputs in ``settings``.
 
-    ``publish`` then replaces the statistics and the code list that ranking uses. Saved models stay valid, because
-    no existing code changes.
+    ``publish`` then puts the new statistics and code list live as one version. Saved models stay valid, because no
+    existing code changes.
     """
     exported, feed = read_offers(spark, settings.labelled_offers), read_feed(spark, feed_path)
     offers, vocabulary = OfferTable(spark, f"{folder}/offers"), VocabularyTable(spark, f"{folder}/vocabulary")
@@ -215,15 +220,24 @@ def apply_feed(spark: SparkSession, settings: Settings, feed_path: str, folder:
 
     offers.start(exported)
     offers.merge(feed)
-    vocabulary.start(read_vocabulary(spark, settings.vocabulary))
+    vocabulary.start(read_vocabulary(spark, releases.live(spark, settings).vocabulary))
     vocabulary.extend(feed)
     ledger.start()
     ledger.apply(feed)
 
     if publish:
-        current = offers.table.read()
-        tables = {"search_counts": search_counts(current), "carrier_rates": carrier_rates(current)}
-        tables |= {f"{of_entity.entity.name}_stats": of_entity.table.read() for of_entity in stats}
-        for name, table in tables.items():
-            save_table(table, f"{settings.statistics}/{name}")
-        save_table(vocabulary.table.read(), settings.vocabulary)
+        _publish(settings, offers.table.read(), stats, vocabulary.table.read())
+
+
+def _publish(settings: Settings, offers: DataFrame, stats: Sequence[StatsTable], vocabulary: DataFrame) -> None:
+    spark = offers.sparkSession
+    current, version = releases.live(spark, settings), releases.new_version(settings)
+    if not read_vocabulary(spark, current.vocabulary).join(vocabulary, vocabulary.columns, "left_anti").isEmpty():
+        raise ValueError("The live models use other codes than these tables started from; use a new folder")
+    tables = {"search_counts": search_counts(offers), "carrier_rates": carrier_rates(offers)}
+    tables |= {f"{of_entity.entity.name}_stats": of_entity.table.read() for of_entity in stats}
+    for name, table in tables.items():
+        save_table(table, f"{version.statistics}/{name}")
+    save_table(vocabulary, version.vocabulary)
+    write_json(spark, f"{version.statistics}/{QUIRKS_FILE}", asdict(settings.quirks))
+    releases.publish(spark, settings, replace(version, models=current.models))

@@ -8,14 +8,13 @@ from farepick.evaluation import breakdowns, comparisons, metrics, model_checks
 from farepick.functions.sql import extend, sum_of
 from farepick.learning import importance
 from farepick.operators.feature_table import scoring_features
-from farepick.operators.offer_features import add_time_features
 from farepick.operators.reranking import add_outbound_hours
 from farepick.operators.skew import Skew
 from farepick.operators.splitting import split_by_position
 from farepick.operators.vectors import FeatureVectors
 from farepick.plans.prepare import VALIDATION_KEYS
 from farepick.queries.tables import fit_with_saved_codes, member_scores, saved_ensemble, scored_offers, train_offers
-from farepick.schema import ID, SCORE
+from farepick.schema import SCORE
 from farepick.sources.outputs import save_table
 from farepick.sources.workspace import new_folder
 
@@ -114,8 +113,8 @@ def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hour, carrier or fare rule is worth re-ranking by: the hit rate after one pass by each."""
     scored = scored_offers(spark, data_dir)
-    candidates = add_time_features(train_offers(spark, data_dir)).select(ID, *comparisons.PENALTY_CANDIDATES)
-    return comparisons.penalty_by_column(scored.join(candidates, ID, "left"), skew=Skew(scored))
+    described = comparisons.with_penalty_candidates(scored, train_offers(spark, data_dir))
+    return comparisons.penalty_by_column(described, skew=Skew(scored))
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farepick.evaluation.comparisons import choose_passes
 from farepick.functions.sql import extend
 from farepick.operators import reranking
 from farepick.operators.cold_start import add_prior_search_counts, route_scores
 from farepick.operators.ranking import rank_by_score, top_k
 from farepick.operators.skew import Skew
 from farepick.plans.prepare import fit
-from farepick.plans.rank import rank, score_offers
+from farepick.plans.rank import explain_ranking, rank, score_offers
 from farepick.plans.settings import Settings
 from farepick.queries.tables import (
     member_scores,
@@ -21,6 +25,7 @@ from farepick.queries.tables import (
     unseen_offers,
 )
 from farepick.schema import FIRST_CARRIERS, ID, LABEL, MISSING_TEXT, SCORE, SEARCH
+from farepick.session import run_together
 from farepick.sources.fitted_state import load_state
 from farepick.sources.outputs import save_ranking
 from farepick.sources.sizes import sized
@@ -49,7 +54,26 @@ def rank_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_offers_diversified(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rank_offers`` with re-ranking, so that offers of the same hour crowd the top less."""
-    return rank(spark, settings_for_saved_model(spark, data_dir), diversify=True)
+    return rank(spark, replace(settings_for_saved_model(spark, data_dir), reranking=reranking.DIVERSIFY))
+
+
+def tune_then_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the re-ranking passes that help the logged scores, save them as settings, and rank by those."""
+    settings, passes = run_together(
+        spark,
+        lambda: settings_for_saved_model(spark, data_dir),
+        lambda: choose_passes(scored_offers(spark, data_dir), train_offers(spark, data_dir)),
+    )
+    settings = replace(settings, reranking=tuple(passes)).save(spark, f"{settings.reports}/settings.json")
+    ranking = rank(spark, settings, keep_scores=True).drop(SEARCH)
+    names = [f"{one.column}:{round(100 * one.strength)}:{one.hour_round}" for one in settings.reranking]
+    ranked = spark.read.parquet(f"{settings.reports}/scores").join(ranking, ID)
+    return ranked.withColumn("passes", F.lit(names).cast("array<string>"))
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the saved ensemble's score of each unseen offer into a base and one Shapley value per feature."""
+    return explain_ranking(spark, settings_for_saved_model(spark, data_dir))
 
 
 def ranking_csv(spark: SparkSession, data_dir: str) -> DataFrame:

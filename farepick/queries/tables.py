@@ -70,8 +70,7 @@ def new_settings(spark: SparkSession, data_dir: str, job: str, saved_model: bool
         tables |= {"vocabulary": "category_codes", "models": "tree_nodes"}
     folder = new_folder(spark, job)
     paths = {setting: table_path(data_dir, table) for setting, table in tables.items()}
-    Settings.under(folder, **paths).save(spark, f"{folder}/settings.json")
-    return Settings.load(spark, f"{folder}/settings.json")
+    return Settings.under(folder, **paths).save(spark, f"{folder}/settings.json")
 
 
 def fit_with_saved_codes(offers: DataFrame, data_dir: str, skew: Skew | None = None) -> Fit:

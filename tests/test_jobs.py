@@ -12,6 +12,7 @@ from farepick import cli
 from farepick.evaluation.breakdowns import CHEAPEST_FIRST
 from farepick.evaluation.metrics import booked_ranks
 from farepick.learning.ensemble import Ensemble
+from farepick.learning.journal import TreeJournal
 from farepick.learning.params import QUICK
 from farepick.learning.tuning import QUICK_LEAFWISE_STUDY, QUICK_PAIRWISE_STUDY
 from farepick.operators.carriers import carrier_rates
@@ -19,6 +20,7 @@ from farepick.operators.feature_table import feature_names
 from farepick.plans import full_run
 from farepick.plans.experiment import run_backtest, run_experiment, run_tuning
 from farepick.plans.prepare import load_prepared, prepare
+from farepick.plans.releases import live
 from farepick.plans.settings import Settings
 from farepick.plans.train import RECIPES, train
 from farepick.queries.preparation import ranking_dataset
@@ -40,7 +42,7 @@ def assert_beats_cheapest_first(scores, offers) -> None:
     ranks = booked_ranks(priced, {"learned": "pred_score", "cheapest": CHEAPEST_FIRST}).toPandas()
     assert len(ranks) >= 50
     assert (ranks.learned / ranks.group_size).mean() < 0.4
-    assert (ranks.learned <= 3).mean() > (ranks.cheapest <= 3).mean()
+    assert (ranks.learned <= 3).mean() > (ranks.cheapest <= 3).mean() + (0.05 if len(ranks) >= 500 else 0)
 
 
 @pytest.fixture(scope="module")
@@ -175,6 +177,28 @@ def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, tiny_dir, tmp_pa
     assert calls == ["prepare", "train"] * 2 + ["train", "rank"] + ["prepare", "train", "rank"]
 
 
+def test_a_real_run_stopped_in_training_resumes_and_ignores_the_unseen_offers(spark, tiny_dir, tmp_path, monkeypatch):
+    whole, budget = settings_for(tiny_dir, tmp_path / "whole"), replace(QUICK, tree_share=0.002, max_depth=2)
+    full_run.run_all(spark, whole, budget)
+
+    unseen_offers(spark, tiny_dir).drop("selected").where("totalPrice > 20000").write.parquet(str(tmp_path / "other"))
+    stopped = replace(settings_for(tiny_dir, tmp_path / "stopped"), unlabelled_offers=str(tmp_path / "other"))
+    append, rounds = TreeJournal.append, []
+
+    def stop_once(journal, tree_no, *rest):
+        rounds.append(tree_no)
+        if rounds == [0, 1]:
+            raise InterruptedError
+        append(journal, tree_no, *rest)
+
+    monkeypatch.setattr(TreeJournal, "append", stop_once)
+    with pytest.raises(InterruptedError):
+        full_run.run_all(spark, stopped, budget)
+    monkeypatch.setattr(full_run, "prepare", None)
+    assert full_run.run_all(spark, stopped, budget).count() > 0 and rounds == [0, 1, 1, 2]
+    assert_same_rows(*(Ensemble.load(spark, one.models).nodes for one in (stopped, whole)), tolerance=0)
+
+
 def test_the_command_line_uses_further_input_columns_from_raw_files_to_ranks(spark, tiny_dir, tmp_path, capsys):
     further = ("*", "taxes * 2 AS `fuel surcharge`", "substr(searchRoute, 1, 3) AS origin")
     train_offers(spark, tiny_dir).selectExpr(*further).write.parquet(str(tmp_path / "labelled"))
@@ -204,7 +228,8 @@ def test_the_command_line_keeps_tables_current(spark, tiny_dir, tmp_path):
     cli.main(["upkeep", settings_file, *feed, "--publish"])
     for name in ("offers", "vocabulary", "profile_stats", "company_history"):
         assert KeyedTable(spark, str(kept / name), []).version == 1
-    state = load_state(spark, settings.statistics, settings.vocabulary)
+    published = live(spark, settings)
+    state = load_state(spark, published.statistics, published.vocabulary)
     assert_same_rows(state.company_stats, KeyedTable(spark, str(kept / "company_stats"), ["companyID"]).read())
     assert_same_rows(state.encodings.vocabulary, run_sql(EXTEND_VOCABULARY, tiny_dir).drop_columns("old_code"))
 
