@@ -12,7 +12,7 @@ from farepick.functions.sql import small_table
 from farepick.llm.decontamination import flag_contamination
 from farepick.llm.exact_dedup import ExactDeduplicator
 from farepick.llm.html_extraction import extract_main_text
-from farepick.llm.language_id import identify_page_languages, is_accepted
+from farepick.llm.language_id import identify_languages, identify_page_languages, is_accepted
 from farepick.llm.language_profiles import fit_language_profiles
 from farepick.llm.licenses import scan_licenses
 from farepick.llm.mixing import SourceMix, SourceSizes
@@ -82,16 +82,23 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, with text profiles fitted on the labelled documents."""
-    profiles = fit_language_profiles(read_table(spark, data_dir, "documents"))
-    pages = identify_page_languages(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), profiles)
-    return pages.select("page_id", "url", "declared", "language", "confidence", is_accepted().alias("accepted"))
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document (``doc_id``) and every page (``page_id``); the other id is null.
+
+    Pages bring their markup, suffix and host as evidence, and documents their source. A document's ``lang`` only labels
+    the sample that the text profiles are fitted on.
+    """
+    documents, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
+    profiles = fit_language_profiles(documents)
+    of_documents = identify_languages(documents.select("doc_id", "text", "source"), profiles, host=F.col("source"))
+    of_pages = identify_page_languages(pages.select("page_id", "url", "html"), profiles)
+    both = of_documents.unionByName(of_pages, allowMissingColumns=True)
+    return both.select("doc_id", "page_id", "declared", "language", "confidence", is_accepted().alias("accepted"))
 
 
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place, length and checksum as decoded from them."""
-    return export_tokens(read_table(spark, data_dir, "documents")).drop("folder")
+    return export_tokens(read_table(spark, data_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

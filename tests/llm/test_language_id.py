@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farepick.llm.language_id import identify_languages, identify_page_languages, is_accepted, markup_language
 from farepick.llm.language_profiles import fit_language_profiles
-from farepick.llm.queries import page_languages, read_table
+from farepick.llm.queries import read_table, text_languages
 from tests.llm.corpora import by_id, documents, table, with_clashing
 
 # Two made-up languages. They use one word equally often, so that it tells nothing.
@@ -34,10 +34,13 @@ def test_held_out_documents_are_identified_by_text_alone(spark, data_dir):
     assert found.selectExpr("avg(int(language = lang))").first()[0] > 0.98
 
 
-def test_pages_get_the_language_in_their_path_which_is_never_read(spark, data_dir):
-    found = page_languages(spark, data_dir).collect()
-    assert len(found) == read_table(spark, data_dir, "pages").count()
-    assert np.mean([row.accepted and row.language == row.url.split("/")[3] for row in found]) > 0.98
+def test_the_job_covers_both_tables_and_finds_the_language_in_a_pages_unread_path(spark, data_dir):
+    found = text_languages(spark, data_dir).collect()
+    truth = {(row.doc_id, None): row.lang for row in read_table(spark, data_dir, "documents").collect()}
+    truth |= {(None, row.page_id): row.url.split("/")[3] for row in read_table(spark, data_dir, "pages").collect()}
+    assert len(found) == len(truth)
+    for rows in ([row for row in found if row.doc_id is None], found):
+        assert np.mean([row.accepted and row.language == truth[row[:2]] for row in rows]) > 0.98
 
 
 @pytest.mark.parametrize("limit", [10 << 20, -1], ids=["broadcast", "shuffled"])

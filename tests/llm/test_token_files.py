@@ -95,7 +95,7 @@ def test_the_job_lists_what_the_tokenizer_gives(spark, data_dir, ids_of):
     rows = by_id(read_table(spark, data_dir, "documents"))
     ids = [np.array([*ids_of(row["text"]), 0], "<u4") for row in rows]
     expected = zip([row["doc_id"] for row in rows], accumulate(map(len, ids), initial=0), ids)
-    found = [tuple(row.values()) for row in by_id(token_index(spark, data_dir))]
+    found = [tuple(row.values()) for row in by_id(token_index(spark, data_dir).drop("folder"))]
     assert found == [(doc_id, start, len(own), zlib.crc32(own)) for doc_id, start, own in expected]
 
 
