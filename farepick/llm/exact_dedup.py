@@ -8,7 +8,6 @@ locators and compared byte for byte, so a hash collision cannot cost a document.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farepick.llm.joins import lookup
-from farepick.sources.files import exists, list_names, read_json, write_json
+from farepick.sources.files import as_pattern, list_names, write_bytes
 from farepick.sources.inputs import watch
 from farepick.sources.sizes import sized
 from farepick.sources.workspace import materialize, short_lived_scratch
@@ -40,9 +39,17 @@ def _located_texts(files: DataFrame) -> DataFrame:
     return files.select("doc_id", locator.alias("locator"), text.alias("text"))
 
 
-def _as_pattern(uri: str) -> str:
-    """The path pattern that matches just the file of a locator."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def _bitmaps(located: DataFrame) -> DataFrame:
+    """Locators as stored bitmaps over the rows of their files, which take a bit per row at most."""
+    bits = located.selectExpr("locator.file", "shiftright(locator.row, 6) AS word", "int(locator.row & 63) AS bit")
+    return materialize(bits.groupBy("file", "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
+
+
+def _picked(files: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    file, row = files.metadataColumn("_metadata")["file_path"], files.metadataColumn("_metadata")["row_index"]
+    is_set = F.getbit(bitmaps["bits"], row.bitwiseAND(63).cast("int")) == 1
+    is_picked = (file == bitmaps["file"]) & (F.shiftright(row, 6) == bitmaps["word"]) & is_set
+    return files.join(sized(bitmaps), is_picked, "semi")
 
 
 def _group_summary() -> list[Column]:
@@ -97,10 +104,9 @@ class ExactDeduplicator:
 
     def decisions(self) -> DataFrame:
         """For every row so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``."""
-        commits = list_names(self.spark, f"{self.folder}/commits/*")
-        batches = [read_json(self.spark, f"{self.folder}/commits/{name}") for name in commits]
-        ledger = self._read([f"{self.folder}/{batch}/ledger" for batch in batches], self._ledger_schema)
-        collisions = self._read([f"{self.folder}/{batch}/collisions" for batch in batches], "digest binary")
+        batches = [f"{self.folder}/batches/{name}" for name in list_names(self.spark, f"{self.folder}/commits/[0-9]*")]
+        ledger = self._read([f"{batch}/ledger" for batch in batches], self._ledger_schema)
+        collisions = self._read([f"{batch}/collisions" for batch in batches], "digest binary")
 
         rows = ledger.where("locator IS NOT NULL").select("digest", "doc_id", "locator")
         updates = ledger.where("group_size > 1").groupBy("digest")
@@ -121,45 +127,42 @@ class ExactDeduplicator:
 
     def kept_documents(self) -> DataFrame:
         """The rows that stay, with all the columns of their files."""
-        return self._rows_at(self.decisions().where("kept").select("locator"), schema=None).drop("_metadata")
+        files = self.spark.read.parquet(self.source, mergeSchema=True)
+        return _picked(files, _bitmaps(self.decisions().where("kept")))
 
     def _record(self, batch: DataFrame, batch_no: int) -> None:
-        """Store a batch in a new folder, check its hits, and only then name the folder in a commit file."""
-        commit, name = f"{self.folder}/commits/{batch_no:010d}", f"batches/{batch_no}-{uuid.uuid4().hex}"
-        if exists(self.spark, commit):
+        """Store a batch in a new folder, check its hits, and only then commit it by an empty file of the same name."""
+        if list_names(self.spark, f"{self.folder}/commits/{batch_no}-*"):
+            # A replayed batch is stored already, but only reading it advances the state.
             batch.write.format("noop").mode("append").save()
             return
-        batch.write.parquet(f"{self.folder}/{name}/ledger")
+        name = f"{batch_no}-{uuid.uuid4().hex}"
+        stored = f"{self.folder}/batches/{name}"
+        batch.write.parquet(f"{stored}/ledger")
         with short_lived_scratch():
-            ledger = self._read([f"{self.folder}/{name}/ledger"], self._ledger_schema)
-            self._collisions(ledger).write.parquet(f"{self.folder}/{name}/collisions")
-        write_json(self.spark, commit, name)
+            ledger = self._read([f"{stored}/ledger"], self._ledger_schema)
+            self._collisions(ledger).write.parquet(f"{stored}/collisions")
+        write_bytes(self.spark, f"{self.folder}/commits/{name}", b"", replace=False)
 
     def _collisions(self, ledger: DataFrame) -> DataFrame:
         """The digests under which some new row's bytes differ from those of the first row ever seen."""
         hit = ledger.where("group_size > 1").select("digest", "first")
         new = lookup(ledger.where("locator IS NOT NULL").select("digest", "locator"), materialize(hit), "digest")
         locators = new.where("first IS NOT NULL").select("locator").union(hit.select("first"))
-        variants = _located_texts(self._rows_at(locators, self._arrivals)).select("text").distinct()
+        variants = self._texts_at(locators).select("text").distinct()
         return variants.groupBy(self._digest(F.col("text")).alias("digest")).count().where("count > 1").drop("count")
 
     def _by_bytes(self, rows: DataFrame) -> DataFrame:
         """Group rows by their texts themselves."""
-        texts = materialize(_located_texts(self._rows_at(rows.select("locator"), self._arrivals)))
+        texts = materialize(self._texts_at(rows))
         grouped = lookup(texts, materialize(texts.groupBy("text").agg(*_group_summary())), "text")
         return grouped.withColumn("digest", self._digest(F.col("text"))).drop("text")
 
-    def _rows_at(self, locators: DataFrame, schema: StructType | None) -> DataFrame:
-        """Read just the files that locators name, and pick their rows by bitmaps, which take a bit per row at most."""
-        bits = locators.selectExpr("locator.file", "shiftright(locator.row, 6) AS word", "int(locator.row & 63) AS bit")
-        bitmaps = materialize(bits.groupBy("file", "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
-        paths = [_as_pattern(file) for (file,) in bitmaps.select("file").distinct().collect()]
-        reader = self.spark.read.schema(schema or self._arrivals) if schema or not paths else self.spark.read
-        files = reader.parquet(*paths or [self.source], mergeSchema=True)
-        file, row = files.metadataColumn("_metadata")["file_path"], files.metadataColumn("_metadata")["row_index"]
-        is_set = F.getbit(bitmaps["bits"], row.bitwiseAND(63).cast("int")) == 1
-        is_picked = (file == bitmaps["file"]) & (F.shiftright(row, 6) == bitmaps["word"]) & is_set
-        return files.join(sized(bitmaps), is_picked, "semi")
-
-    def _read(self, paths: list[str], schema: str) -> DataFrame:
+    def _texts_at(self, located: DataFrame) -> DataFrame:
+        """Fetch texts, reading only the files that their locators name."""
+        bitmaps = _bitmaps(located)
+        paths = [as_pattern(unquote(file)) for (file,) in bitmaps.select("file").distinct().collect()]
+        return _located_texts(_picked(self._read(paths, self._arrivals), bitmaps))
+
+    def _read(self, paths: list[str], schema: str | StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
