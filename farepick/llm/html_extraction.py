@@ -40,7 +40,8 @@ _THROUGH_PROSE, _WITHIN_ARTICLE, _THROUGH_LAYOUT = 0.95, 0.85, 0.3
 # What is left of a score outside the part that the page labels as its article, or as its main part.
 _OUTSIDE_LABEL = 0.02
 # The same outside the headline's part, for each of its first few blocks of prose: one or two may be just a byline.
-_AWAY_FROM_HEADLINE, _CONVINCING_BLOCKS = 0.3, 4
+# A long block counts as several.
+_AWAY_FROM_HEADLINE, _CONVINCING_BLOCKS, _LONG_BLOCK = 0.3, 4, 300
 
 
 @dataclass(slots=True)
@@ -96,10 +97,12 @@ def _furniture(paths: Sequence[TagPath], totals: Mapping[TagPath, _Totals]) -> s
     prose = _sums_below(paths, {path: total.n_plain for path, total in totals.items() if path.tag not in HEADINGS})
     mains = _sums_below(paths, {path: 1 for path in paths if path.tag == "main"})
     headlines = _sums_below(paths, {path: 1 for path in totals if path.tag == "h1"})
+    in_article = _within(paths, lambda path: path.tag == "article" and headlines[path])
 
     def is_labelled(path: TagPath) -> bool:
         wraps_article = mains[path] or (headlines[path] and 2 * prose[path] > prose[paths[0]])
-        return bool(path.tag in _FURNITURE_TAGS or path.names & _FURNITURE_WORDS) and not wraps_article
+        is_comment = path.tag == "article" and path.parent in in_article and not headlines[path]
+        return bool(is_comment or path.tag in _FURNITURE_TAGS or path.names & _FURNITURE_WORDS) and not wraps_article
 
     in_header = _within(paths, lambda path: (path.tag == "header" or "header" in path.names) and not mains[path])
     article_headings = {path for path in _within(paths, _is_main) if path.tag in HEADINGS} if in_header else set()
@@ -140,7 +143,8 @@ def _path_scores(paths: Sequence[TagPath], totals: Mapping[TagPath, _Totals]) ->
     headlines = [path for path in totals if path.tag == "h1"]
     headline = max(headlines, key=lambda path: (path in article, path in main, totals[path].n_plain), default=None)
     section = _section_of(headline, paths, totals).intersection(totals) if headline else set()
-    n_in_section = sum(totals[path].n_blocks for path in section if path.tag not in HEADINGS)
+    prose = [totals[path] for path in section if path.tag not in HEADINGS]
+    n_in_section = sum(total.n_blocks + total.n_plain // _LONG_BLOCK for total in prose)
 
     centres = [(part, _OUTSIDE_LABEL) for part in (article, main) if not part.isdisjoint(totals)]
     centres.append((section, _AWAY_FROM_HEADLINE ** min(n_in_section, _CONVINCING_BLOCKS)))

@@ -138,13 +138,17 @@ class Page:
         outer = self._open[-1]
         is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
         is_hidden |= outer.is_hidden or tag in _NOT_PROSE or not (is_block or names.isdisjoint(self._unwanted))
-        path = self._path_below(outer.path, tag, names) if is_block else outer.path
-        self._open.append(_Element(tag, path, is_block, is_link, is_hidden))
-        self._n_open[tag] += 1
+        # Plain formatting is not tracked, so that its end tags cannot close the blocks it was misnested with.
+        if is_block or self._n_open[tag] or (is_link, is_hidden) != (outer.is_link, outer.is_hidden):
+            path = self._path_below(outer.path, tag, names) if is_block else outer.path
+            self._open.append(_Element(tag, path, is_block, is_link, is_hidden))
+            self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
         if tag in HEADINGS and not self._n_open[tag] and self._open[-1].path.tag in HEADINGS:
             tag = self._open[-1].path.tag
+        if tag == "p":
+            self._end_block()
         while self._n_open[tag]:
             if self._open[-1].is_block:
                 self._end_block()

@@ -43,6 +43,7 @@ LAYOUTS = {
         <div class=t>{teaser}</div><div class=u>{chatter}</div></div><div>{notice}</div>""",
     "table": """<table><tr><td>{menu}<td>{title}{body}<td>{teaser}</table><center>{notice}</center>""",
     "one form": """<form action=/><div>{menu}</div><div id=a>{title}{body}</div><div id=b>{notice}</div></form>""",
+    "nested": """<a name=top><b><article>{title}</b>{body}<section><article>{chatter}</article></section></article>""",
     "flat": """{menu}{title}{body}<div>{notice}</div>""",
 }
 
@@ -59,6 +60,11 @@ def test_ratios_decide_where_nothing_is_labelled():
     assert "About us" in main_text(page, threshold=0.1)
 
 
+def test_one_long_paragraph_under_the_headline_outweighs_a_long_thread():
+    page = f"<div class=a>{PARTS['title']}<p>{prose(7, 160)}</p></div><div class=b>{PARTS['chatter']}</div>"
+    assert main_text(page).split("\n") == ["The headline", prose(7, 160)]
+
+
 def test_markup_is_removed_and_references_are_decoded():
     page = """<title>a <b></title><style>p{}</style><script>x = "</p><p>no"</script><!-- <p>no</p> -->
         <P title="a > b">One&nbsp;&amp;\t<b>t</b>w<i>o</i>,<span hidden>no</span> &#x1F600; &lt;p&gt; 1 < 2
