@@ -21,6 +21,7 @@ from farepick.functions.sql import quoted
 
 # Small enough for the arrays made from a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 17
+_BYTES_PER_ROW = 32
 PACKED = "_own_"
 
 Kernel = Callable[[list[bytes]], Iterable[tuple]]
@@ -51,7 +52,7 @@ def unpacked(rows: DataFrame, *outputs: str) -> DataFrame:
 
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts that hold about ``n_bytes`` each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // n_bytes, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
