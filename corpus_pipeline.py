@@ -1,7 +1,12 @@
 """From raw documents to token files: identify languages, drop near duplicates and benchmark leaks, mix, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns of ``docs``.
+columns of ``docs``, further ones included, whatever their names.
+
+Odd rows: null and empty texts have no language and go in the first stage. Given to a later stage, they form one group
+of duplicates, are clean, are never mixed in, and encode as the end id alone. A null ``lang`` or ``source`` is no
+evidence, and the null source is mixed like any other. Null and repeated ids, and repeated rows, are documents like
+others; ties go to the smallest id, with null last. Long texts are read whole. An empty table stays empty throughout.
 """
 
 from __future__ import annotations
