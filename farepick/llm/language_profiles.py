@@ -68,8 +68,9 @@ def fit_language_profiles(
 ) -> LanguageProfiles:
     """Count the trigrams of labelled texts. Rows whose label is null, empty or ``und`` are left out.
 
-    Each language is fitted on a hash sample of whole texts whose expected size is at most ``rows_per_language``, or on
-    all its rows if that is None. With no labelled rows there are no languages, and every text is undetermined.
+    Each language is fitted on a hash sample of distinct, whole texts whose expected size is at most
+    ``rows_per_language``, or on all its rows if that is None. With no labelled rows there are no languages, and every
+    text is undetermined.
     """
     labelled = labelled.select(F.lower(label).alias("label"), utf8("text").alias("text"))
     labelled = labelled.where(~F.col("label").isin("", UNDETERMINED))
@@ -81,7 +82,7 @@ def fit_language_profiles(
     sample = labelled.select(place.cast("int").alias("language"), "text")
     if rows_per_language is not None:
         n_rows = F.get(F.lit(list(sizes.values())).cast("array<long>"), "language")
-        sample = sample.where(F.pmod(F.xxhash64("text"), n_rows) < rows_per_language)
+        sample = sample.where(F.pmod(F.xxhash64("text"), n_rows) < rows_per_language).distinct()
     cells = sample.mapInArrow(_count_trigrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
 
     counts = np.zeros((len(sizes), _N_BUCKETS), np.float32)

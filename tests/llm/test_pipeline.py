@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from farepick.llm.__main__ import main
+from farepick.llm.__main__ import JOBS, main
 from farepick.llm.joins import lookup
-from farepick.llm.queries import read_table
+from farepick.llm.queries import read_table, text_languages
 from farepick.llm.token_files import TokenFiles
+from farepick.session import run_together
 from farepick.sources.workspace import materialize
 from tests.llm.corpora import by_id, table, with_clashing
 
@@ -70,6 +71,16 @@ def test_a_run_ends_in_readable_token_files(spark, tiny_dir):
     assert TokenFiles(spark, index[0]["folder"]).documents().where("element_at(ids, -1) = 0").count() == len(index) > 0
 
 
+@pytest.mark.parametrize("n_rows", [0, 2], ids=["empty", "all null"])
+def test_every_job_copes_with_blank_tables(spark, tmp_path, n_rows):
+    schemas = {"documents": SCHEMA, "pages": "page_id long, url string, html string"}
+    for name, schema in (schemas | {"benchmark": "item_id long, text string"}).items():
+        rows = with_clashing(table(spark, [()] * n_rows, schema), "score", "kept", "size", "language", "spans", "rule")
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    counts = run_together(spark, *(lambda job=job: len(job(spark, str(tmp_path)).collect()) for job in JOBS))
+    assert counts == [2 * n_rows if job is text_languages else n_rows for job in JOBS]
+
+
 def test_the_command_line_stores_a_jobs_result(spark, tiny_dir, tmp_path):
     main(["page_articles", tiny_dir, str(tmp_path / "articles")])
     assert spark.read.parquet(str(tmp_path / "articles")).count() == read_table(spark, tiny_dir, "pages").count()
