@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TABLES = ("train_offers", "test_offers", "offer_feed", "scored_offers", "member_scores", "tree_nodes", "category_codes")
+TABLES += ("documents", "pages")
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

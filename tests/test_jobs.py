@@ -22,7 +22,7 @@ from farepick.plans.experiment import run_backtest, run_experiment, run_tuning
 from farepick.plans.prepare import load_prepared, prepare
 from farepick.plans.releases import live
 from farepick.plans.settings import Settings
-from farepick.plans.train import RECIPES, train
+from farepick.plans.train import RECIPES, apply_ensemble, train
 from farepick.queries.preparation import ranking_dataset
 from farepick.queries.tables import category_codes, table_path, train_offers, unseen_offers
 from farepick.queries.upkeep_sql import EXTEND_VOCABULARY
@@ -197,6 +197,9 @@ def test_a_real_run_stopped_in_training_resumes_and_ignores_the_unseen_offers(sp
     monkeypatch.setattr(full_run, "prepare", None)
     assert full_run.run_all(spark, stopped, budget).count() > 0 and rounds == [0, 1, 1, 2]
     assert_same_rows(*(Ensemble.load(spark, one.models).nodes for one in (stopped, whole)), tolerance=0)
+    training = load_prepared(spark, whole, with_validation=False).training
+    scores = apply_ensemble(training, Ensemble.load(spark, whole.models))
+    assert_beats_cheapest_first(scores, train_offers(spark, tiny_dir))
 
 
 def test_the_command_line_uses_further_input_columns_from_raw_files_to_ranks(spark, tiny_dir, tmp_path, capsys):
