@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,12 +34,5 @@ def made_up_words(seed: int, n_words: int, vocabulary: int = 50_000) -> list[str
     return [f"w{draw.randrange(vocabulary)}" for _ in range(n_words)]
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-        return connection.sql(sql).to_arrow_table()
-
-
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
