@@ -68,8 +68,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 
 def _identity() -> Column:
-    """Orders documents by id, nulls last, and tells different texts under one id apart."""
-    return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64("text").alias("content"))
+    """Tells rows apart unless they agree in id and text."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -77,8 +77,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
     That holds for null and repeated ids and wholly repeated rows too. The texts are shuffled once, by id.
     """
-    members = _components(documents.select(_identity().alias("identity"), "text"), shingle_words, max_distance)
-    chosen = materialize(members.groupBy("root").agg(F.min("identity").alias("identity")).drop("root"))
+    named = documents.select("doc_id", _identity().alias("identity"), "text")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity"))["identity"].alias("identity")
+    chosen = materialize(_components(named, shingle_words, max_distance).groupBy("root").agg(first).drop("root"))
     details = F.struct(*map(quoted, documents.drop("text").columns)).cast("string")
     rows = packed(documents, identity=_identity(), details=details)
     # Each task drops its own repeats of a row before the shuffle.
