@@ -80,7 +80,7 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     end_id: int = 0,
-    segment_bytes: int = 6 << 20,
+    segment_bytes: int = 4 << 20,
     block_tokens: int = 1 << 14,
 ) -> None:
     """Encode every ``text``, append ``end_id`` to each, and write the ids to a new ``folder`` in ``doc_id`` order.

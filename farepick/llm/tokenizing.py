@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from farepick.llm.tasks import ranges, slices
 
-_MOST_REMEMBERED = 1_000_000
+_MOST_REMEMBERED = 450_000
 _PIECES_PER_CALL = 200
 # In UTF-8, the byte before the last of any white space beyond ASCII is one of these.
 _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
@@ -80,6 +80,7 @@ class TextEncoder:
         numbered = pa.chunked_array([self._pieces, *(pieces for pieces, _ in cut)]).dictionary_encode()
         numbers = np.concatenate([chunk.indices.to_numpy() for chunk in numbered.chunks])[len(self._pieces) :]
         self._remember(numbered.chunks[-1].dictionary)
+        pa.default_memory_pool().release_unused()
 
         ids, lengths = [], []
         for (_, bounds), part in zip(cut, np.split(numbers, np.cumsum([len(pieces) for pieces, _ in cut]))):
