@@ -88,7 +88,9 @@ class ExactDeduplicator:
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as "1 minute"; without one, stop once the present files are done."""
         rows = _located_texts(watch(self.spark, self.source, self._arrivals, files_per_batch))
-        rows = rows.select(self._digest(F.col("text")).alias("digest"), "doc_id", "locator")
+        # Both uses of the digests read them from this one narrow shuffle, so the texts are scanned and hashed once.
+        digests = rows.select(self._digest(F.col("text")).alias("digest"), F.struct("doc_id", "locator").alias("row"))
+        rows = digests.repartition("row").select("digest", "row.*")
         seen = rows.withColumn("seen", F.struct(F.current_timestamp(), "locator"))
         state = seen.groupBy("digest").agg(F.min("seen")["locator"].alias("first"), *_group_summary())
         # A batch is the new rows, followed by the state of every digest that they touched.
