@@ -85,14 +85,13 @@ def stored_features(table: DataFrame) -> FeatureVectors:
 
 
 def training_features(
-    offers: DataFrame, bookings: DataFrame, encodings: Encodings, skew: Skew | None = None
+    offers: DataFrame, bookings: DataFrame, encodings: Encodings, skew: Skew, booking_skew: Skew
 ) -> FeatureVectors:
     """The features of the offers that ``encodings`` were fitted on; each search sees only earlier ``bookings``.
 
     Lookups by traveller and carrier come first, so the shuffle by search is the last one. History then joins in
     place, and a table is written with each search's rows together, where its repeated values compress away.
     """
-    skew, booking_skew = skew or Skew(offers), Skew(bookings)
     of_profiles, of_companies = (booking_history(bookings, entity, booking_skew) for entity in ENTITIES)
     history = of_profiles.join(of_companies, SEARCH, "full")
     history = materialize(history) if skew.has_hot_keys(SEARCH) else history

@@ -53,16 +53,18 @@ class Fit:
     encodings: Encodings
     settings: Settings
     skew: Skew
+    booking_skew: Skew
 
     def training_features(self) -> FeatureVectors:
         """The features of the labelled offers themselves."""
-        return training_features(self.offers, self.bookings, self.encodings, self.skew)
+        return training_features(self.offers, self.bookings, self.encodings, self.skew, self.booking_skew)
 
     def state_for_scoring(self) -> FittedState:
         """Also fit and save the statistics over all bookings, which only other offers may see."""
 
         def save(entity: Entity) -> DataFrame:
-            return save_table(entity_stats(self.bookings, entity), f"{self.settings.statistics}/{entity.name}_stats")
+            stats = entity_stats(self.bookings, entity, self.booking_skew)
+            return save_table(stats, f"{self.settings.statistics}/{entity.name}_stats")
 
         saved = run_together(self.offers.sparkSession, partial(save, PROFILE), partial(save, COMPANY))
         return FittedState(*saved, self.encodings)
@@ -88,7 +90,7 @@ def fit(offers: DataFrame, settings: Settings, keep_vocabulary: bool = False, sk
         vocabulary,
     )
     write_json(spark, f"{settings.statistics}/{QUIRKS_FILE}", asdict(settings.quirks))
-    return Fit(offers, bookings, Encodings(*encodings, settings.quirks), settings, skew)
+    return Fit(offers, bookings, Encodings(*encodings, settings.quirks), settings, skew, Skew(bookings))
 
 
 def _prepare_sides(
