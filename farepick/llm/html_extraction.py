@@ -23,9 +23,9 @@ _FURNITURE_TAGS = frozenset(["aside", "dialog", "footer", "form", "menu", "nav"]
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """alert aside banner breadcrumb breadcrumbs byline comment commentlist comments complementary consent contentinfo
-    cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr login masthead menu menubar modal nav
-    navbar navigation newsletter notice pager pagination popup recommended related replies reply respond share sharing
-    side sidebar signup social subscribe toolbar topbar widget""".split()
+    cookie cookies copyright dialog disclaimer discussion disqus feedback foot footer gdpr login masthead menu menubar
+    meta modal nav navbar navigation newsletter notice pager pagination paywall popup recommended related replies reply
+    respond responses share sharing side sidebar signup social subscribe tags toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 _MAIN_WORDS = frozenset(["content", "main"])
@@ -40,8 +40,9 @@ _THROUGH_PROSE, _WITHIN_ARTICLE, _THROUGH_LAYOUT = 0.95, 0.85, 0.3
 # What is left of a score outside the part that the page labels as its article, or as its main part.
 _OUTSIDE_LABEL = 0.02
 # The same outside the headline's part, for each of its first few blocks of prose: one or two may be just a byline.
-# A long block counts as several.
-_AWAY_FROM_HEADLINE, _CONVINCING_BLOCKS, _LONG_BLOCK = 0.3, 4, 300
+# Short blocks count for less, and long ones for more.
+_AWAY_FROM_HEADLINE, _CONVINCING_BLOCKS = 0.3, 4
+_SHORT_BLOCK, _LONG_BLOCK = 60, 300
 
 
 @dataclass(slots=True)
@@ -53,6 +54,10 @@ class _Totals:
     n_linked: int = 0
     n_marks: int = 0
 
+    def n_prose_blocks(self) -> float:
+        """How many ordinary paragraphs the text outside links amounts to."""
+        return min(self.n_blocks, self.n_plain / _SHORT_BLOCK) + self.n_plain // _LONG_BLOCK
+
     def fused(self) -> float:
         """Length times punctuation, each as the geometric mean of its total and its ratio to the blocks."""
         text_ratio, punctuation_ratio = self.n_plain / self.n_blocks, self.n_marks / self.n_blocks
@@ -120,11 +125,13 @@ def _section_of(headline: TagPath, paths: Sequence[TagPath], totals: Mapping[Tag
 
 def _smooth(paths: Sequence[TagPath], scores: Mapping[TagPath, float], article: set[TagPath]) -> dict[TagPath, float]:
     """Add to each path the scores of all others, fading with every step between them in the tree of paths."""
+    beside_headline = {path.parent for path in paths if path.tag == "h1"}
 
     def downwards(path: TagPath) -> float:
         if path.tag in _PROSE_TAGS:
             return _THROUGH_PROSE
-        return _WITHIN_ARTICLE if path.parent in article else _THROUGH_LAYOUT
+        is_chapter = path.tag == "section" and path.parent in beside_headline
+        return _WITHIN_ARTICLE if is_chapter or path.parent in article else _THROUGH_LAYOUT
 
     def upwards(path: TagPath) -> float:
         return _THROUGH_LAYOUT if path.tag == "td" and path.parent not in article else downwards(path)
@@ -143,8 +150,7 @@ def _path_scores(paths: Sequence[TagPath], totals: Mapping[TagPath, _Totals]) ->
     headlines = [path for path in totals if path.tag == "h1"]
     headline = max(headlines, key=lambda path: (path in article, path in main, totals[path].n_plain), default=None)
     section = _section_of(headline, paths, totals).intersection(totals) if headline else set()
-    prose = [totals[path] for path in section if path.tag not in HEADINGS]
-    n_in_section = sum(total.n_blocks + total.n_plain // _LONG_BLOCK for total in prose)
+    n_in_section = sum(totals[path].n_prose_blocks() for path in section if path.tag not in HEADINGS)
 
     centres = [(part, _OUTSIDE_LABEL) for part in (article, main) if not part.isdisjoint(totals)]
     centres.append((section, _AWAY_FROM_HEADLINE ** min(n_in_section, _CONVINCING_BLOCKS)))

@@ -40,18 +40,22 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """All elements of a page that are reached through the same tags with the same class, id and role words."""
+    """All elements of a page that are reached through the same tags with the same class, id and role words.
+
+    Each ``column`` of a table has its own path, because tables also serve to lay out pages.
+    """
 
     parent: TagPath | None
     tag: str
     names: frozenset[str]
+    column: int = 0
 
 
 class Block(NamedTuple):
@@ -73,7 +77,7 @@ class _Element(NamedTuple):
 def _describe(tag: str, source: str) -> tuple[frozenset[str], bool]:
     """The words that an element's attributes name it by, and whether they hide it."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    # Classes such as has-sidebar or tag-social, and the ids of headings, tell nothing about the element's purpose.
+    # Classes such as has-sidebar or tag-social, and the ids of headings, tell nothing about an element's purpose.
     names = [name for name in attributes.get("class", "").split() if not re.match("(has|with|no|tag|category)-", name)]
     names += [attributes.get(name, "") for name in ("role", "itemprop", *([] if tag in HEADINGS else ["id"]))]
     is_hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
@@ -90,7 +94,6 @@ class Page:
         self.paths = [TagPath(None, "body", frozenset())]
         self.blocks: list[Block] = []
         self._unwanted = unwanted
-        self._known: dict[tuple, TagPath] = {}
         self._open = [_Element("body", self.paths[0], True, False, False)]
         self._n_open: Counter[str] = Counter()
         self._n_cells: Counter[TagPath] = Counter()
@@ -109,7 +112,10 @@ class Page:
             elif tag and tag not in _WITHOUT_CONTENT:
                 self._start(tag, found["attributes"])
         self._add_text(markup[position:])
+        while self._open[-1].is_hidden:
+            self._open.pop()
         self._end_block()
+        self._merge_equal_paths()
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_hidden:
@@ -158,11 +164,21 @@ class Page:
                 break
 
     def _path_below(self, parent: TagPath, tag: str, names: frozenset[str]) -> TagPath:
-        # Each column of a table has its own path, because tables also serve to lay out pages.
-        self._n_cells[parent] += tag == "td"
-        key = (parent, tag, names, self._n_cells[parent] if tag == "td" else 0)
-        if key not in self._known:
-            self._known[key] = TagPath(parent, tag, names)
-            self.paths.append(self._known[key])
-        self._n_cells[self._known[key]] = 0
-        return self._known[key]
+        if tag == "td":
+            self._n_cells[parent] += 1
+        self.paths.append(TagPath(parent, tag, names, self._n_cells[parent] if tag == "td" else 0))
+        return self.paths[-1]
+
+    def _merge_equal_paths(self) -> None:
+        """So far each element had a path of its own. Only a ``div`` around a headline stays apart from its likes."""
+        above_headline = {path for path in self.paths if path.tag == "h1"}
+        for path in reversed(self.paths):
+            if path in above_headline:
+                above_headline.add(path.parent)
+        merged, distinct = {None: None}, {}
+        for path in self.paths:
+            path.parent, stays_apart = merged[path.parent], path.tag == "div" and path in above_headline
+            key = path if stays_apart else (path.parent, path.tag, path.names, path.column)
+            merged[path] = distinct.setdefault(key, path)
+        self.paths = list(distinct.values())
+        self.blocks = [Block(merged[path], text, n_linked) for path, text, n_linked in self.blocks]

@@ -41,6 +41,9 @@ LAYOUTS = {
         </div></div></div><div class=sidebar>{teaser}</div></div><div class=footer>{notice}</div>""",
     "nameless": """<div class=x1>{menu}</div><div class=q>{notice}</div><div class=r><div class=s>{title}{body}</div>
         <div class=t>{teaser}</div><div class=u>{chatter}</div></div><div>{notice}</div>""",
+    "numbered": """<div class=c1>{menu}</div><div class=c2>{title}</div><div class=c3>{body}</div><div class=c4>{teaser}
+        </div><div class=c5><p>{notice}</div>""",
+    "bare": """<div><div>{menu}</div><div>{title}{body}</div><div>{teaser}</div><div>{chatter}</div><div><p>{notice}""",
     "table": """<table><tr><td>{menu}<td>{title}{body}<td>{teaser}</table><center>{notice}</center>""",
     "one form": """<form action=/><div>{menu}</div><div id=a>{title}{body}</div><div id=b>{notice}</div></form>""",
     "nested": """<a name=top><b><article>{title}</b>{body}<section><article>{chatter}</article></section></article>""",
@@ -65,6 +68,13 @@ def test_one_long_paragraph_under_the_headline_outweighs_a_long_thread():
     assert main_text(page).split("\n") == ["The headline", prose(7, 160)]
 
 
+def test_a_site_name_with_its_menu_is_no_headline_and_short_chapters_stay():
+    top = f"<div><h1>The site</h1><p>News, daily.</p>{PARTS['menu']}</div>"
+    assert main_text(f"{top}<div class=x>{BODY}</div>").split("\n") == BLOCKS
+    chapters = f"<section id=one>{BODY}</section><section id=two><p>The end.<button>Next"
+    assert main_text(f"<div>{PARTS['title']}{chapters}").split("\n") == ["The headline", *BLOCKS, "The end."]
+
+
 def test_markup_is_removed_and_references_are_decoded():
     page = """<title>a <b></title><style>p{}</style><script>x = "</p><p>no"</script><!-- <p>no</p> -->
         <P title="a > b">One&nbsp;&amp;\t<b>t</b>w<i>o</i>,<span hidden>no</span> &#x1F600; &lt;p&gt; 1 < 2
