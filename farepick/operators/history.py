@@ -122,10 +122,10 @@ def replay_in_blocks(events: DataFrame) -> DataFrame:
     return gather_measures(replay(seeded, [*SERIES, "block"], ["position"], ["value"], keep=[SEARCH, "measure"]))
 
 
-def gather_measures(by_measure: DataFrame) -> DataFrame:
-    """Concatenate a search's ``statistics`` in the order of their numbered ``measure``."""
+def gather_measures(by_measure: DataFrame, keys: Sequence[str] = (SEARCH,)) -> DataFrame:
+    """Concatenate each key's ``statistics`` in the order of their numbered ``measure``."""
     in_order = "flatten(sort_array(collect_list(struct(measure, statistics))).statistics)"
-    return aggregate(by_measure, [SEARCH], {"statistics": in_order})
+    return aggregate(by_measure, keys, {"statistics": in_order})
 
 
 def _block_seeds(changes: DataFrame, block_size: int) -> DataFrame:

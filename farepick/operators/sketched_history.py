@@ -11,10 +11,10 @@ import math
 
 from pyspark.sql import DataFrame
 
-from farepick.functions.sql import aggregate, array_of, union_all
+from farepick.functions.sql import aggregate, array_of, extend
 from farepick.operators.history import ADD, READ, SERIES, TIMELINE_ORDER, gather_measures, replay, timeline
 from farepick.operators.ordering import sums_before
-from farepick.operators.skew import Skew, spread_join
+from farepick.operators.skew import Skew
 from farepick.schema import ID, MEASURES, MISSING_NUMBER, SEARCH, STATISTICS, Entity
 from farepick.sources.workspace import materialize
 
@@ -23,7 +23,7 @@ from farepick.sources.workspace import materialize
 _EPOCH_GROWTH = 0.01
 _TOLERATED_OWN_SHARE = 0.005
 _POINTS_PER_EPOCH = 200
-_SKETCH_ACCURACY = 2_000
+_SKETCH_ACCURACY = 1_000
 
 _EPOCH = (*SERIES, "epoch")
 
@@ -40,29 +40,47 @@ def sketched_history(bookings: DataFrame, entity: Entity) -> DataFrame:
     skew = Skew(events)
     counted = materialize(sums_before(events, "entity", TIMELINE_ORDER, counters, skew))
 
-    states = array_of(f"struct({m} AS value, n_{m} AS n, added_{m} AS added)" for m in MEASURES)
-    series = counted.selectExpr("entity", SEARCH, ID, "step", f"posexplode({states}) AS (measure, state)")
-    series = series.selectExpr("*", "state.*", f"floor(log1p(state.added) / {math.log1p(_EPOCH_GROWTH)}D) AS epoch")
-    values, reads = series.where(f"step = {ADD} AND value IS NOT NULL"), series.where(f"step = {READ}")
-    is_typical = f"added - n <= n * {_TOLERATED_OWN_SHARE}D"
+    reads = counted.where(f"step = {READ}")
+    values = _by_measure(counted.where(f"step = {ADD}")).where("value IS NOT NULL")
+    is_typical = " AND ".join(f"added_{m} - n_{m} <= n_{m} * {_TOLERATED_OWN_SHARE}D" for m in MEASURES)
     shared = _from_epochs(reads.where(is_typical), values)
-    apart = _apart(reads.where(f"NOT {is_typical}"), values, skew)
-    return gather_measures(shared.unionByName(apart)).withColumnRenamed("statistics", entity.packed)
+    apart = gather_measures(_apart(_by_measure(reads.where(f"NOT ({is_typical})")), values, skew))
+    return shared.unionByName(apart).withColumnRenamed("statistics", entity.packed)
+
+
+def _epoch_of(n_added: str) -> str:
+    return f"floor(log1p({n_added}) / {math.log1p(_EPOCH_GROWTH)}D)"
+
+
+def _by_measure(counted: DataFrame) -> DataFrame:
+    states = array_of(f"struct({no} AS measure, {m} AS value, added_{m} AS added)" for no, m in enumerate(MEASURES))
+    return extend(counted.selectExpr("entity", SEARCH, ID, f"inline({states})"), {"epoch": _epoch_of("added")})
 
 
 def _from_epochs(reads: DataFrame, values: DataFrame) -> DataFrame:
-    """Replay the epochs' points, reading once per epoch. An epoch with fewer values than a sketch keeps its values."""
+    """Replay the epochs' points once for all searches that are in the same epoch of every measure.
+
+    Epochs only ever advance, so such searches are those with the same sum of epochs, their ``stamp``.
+    """
+    epochs = [_epoch_of(f"added_{measure}") for measure in MEASURES]
+    counts = array_of(f"n_{measure}" for measure in MEASURES)
+    reads = extend(reads, {"epochs": array_of(epochs), "stamp": " + ".join(epochs), "counts": counts})
+    stamps = reads.select("entity", "stamp", "epochs").distinct()
+    asked = stamps.selectExpr("entity", "stamp", "0L AS weight", "posexplode(epochs) AS (measure, epoch)")
+    events = _points(values).unionByName(asked, allowMissingColumns=True)
+    estimates = replay(events, SERIES, ["epoch", "weight", "value"], ["value"], keep=[*SERIES, "stamp"])
+    found = reads.join(gather_measures(estimates, ["entity", "stamp"]).hint("merge"), ["entity", "stamp"])
+    exact_count = f"IF(place % {len(STATISTICS)} = 0, get(counts, CAST(place / {len(STATISTICS)} AS INT)), figure)"
+    return found.selectExpr(SEARCH, f"transform(statistics, (figure, place) -> {exact_count}) AS statistics")
+
+
+def _points(values: DataFrame) -> DataFrame:
+    """Weighted points that stand in for each epoch. An epoch with fewer values than a sketch keeps its values."""
     is_long = f"{_EPOCH_GROWTH}D * pow({1 + _EPOCH_GROWTH}D, epoch) > {_POINTS_PER_EPOCH + 1}"
     shares = array_of(f"{(point + 0.5) / _POINTS_PER_EPOCH}D" for point in range(_POINTS_PER_EPOCH))
     sketch = {"weight": "count(*)", "points": f"percentile_approx(value, {shares}, {_SKETCH_ACCURACY})"}
-    points = [
-        aggregate(values.where(is_long), _EPOCH, sketch).selectExpr(*_EPOCH, "weight", "explode(points) AS value"),
-        values.where(f"NOT {is_long}").selectExpr(*_EPOCH, f"{_POINTS_PER_EPOCH}L AS weight", "value"),
-        reads.selectExpr(*_EPOCH, "0L AS weight", "CAST(NULL AS DOUBLE) AS value").distinct(),
-    ]
-    estimates = replay(union_all(points), SERIES, ["epoch", "weight", "value"], ["value"], keep=_EPOCH)
-    with_count = f"concat(array(CAST(n AS DOUBLE)), slice(statistics, 2, {len(STATISTICS) - 1})) AS statistics"
-    return spread_join(reads, estimates, _EPOCH, SEARCH).selectExpr(SEARCH, "measure", with_count)
+    long = aggregate(values.where(is_long), _EPOCH, sketch).selectExpr(*_EPOCH, "weight", "explode(points) AS value")
+    return long.union(values.where(f"NOT {is_long}").selectExpr(*_EPOCH, f"{_POINTS_PER_EPOCH}L AS weight", "value"))
 
 
 def _apart(reads: DataFrame, values: DataFrame, skew: Skew) -> DataFrame:
