@@ -177,12 +177,12 @@ def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, tiny_dir, tmp_pa
     assert calls == ["prepare", "train"] * 2 + ["train", "rank"] + ["prepare", "train", "rank"]
 
 
-def test_a_real_run_stopped_in_training_resumes_and_ignores_the_unseen_offers(spark, tiny_dir, tmp_path, monkeypatch):
-    whole, budget = settings_for(tiny_dir, tmp_path / "whole"), replace(QUICK, tree_share=0.002, max_depth=2)
+def test_a_real_run_stopped_in_training_resumes_and_ignores_the_unseen_offers(spark, data_dir, tmp_path, monkeypatch):
+    whole, budget = settings_for(data_dir, tmp_path / "whole"), replace(QUICK, tree_share=0.002, max_depth=2)
     full_run.run_all(spark, whole, budget)
 
-    unseen_offers(spark, tiny_dir).drop("selected").where("totalPrice > 20000").write.parquet(str(tmp_path / "other"))
-    stopped = replace(settings_for(tiny_dir, tmp_path / "stopped"), unlabelled_offers=str(tmp_path / "other"))
+    unseen_offers(spark, data_dir).drop("selected").where("totalPrice > 20000").write.parquet(str(tmp_path / "other"))
+    stopped = replace(settings_for(data_dir, tmp_path / "stopped"), unlabelled_offers=str(tmp_path / "other"))
     append, rounds = TreeJournal.append, []
 
     def stop_once(journal, tree_no, *rest):
@@ -199,7 +199,7 @@ def test_a_real_run_stopped_in_training_resumes_and_ignores_the_unseen_offers(sp
     assert_same_rows(*(Ensemble.load(spark, one.models).nodes for one in (stopped, whole)), tolerance=0)
     training = load_prepared(spark, whole, with_validation=False).training
     scores = apply_ensemble(training, Ensemble.load(spark, whole.models))
-    assert_beats_cheapest_first(scores, train_offers(spark, tiny_dir))
+    assert_beats_cheapest_first(scores, train_offers(spark, data_dir))
 
 
 def test_the_command_line_uses_further_input_columns_from_raw_files_to_ranks(spark, tiny_dir, tmp_path, capsys):
