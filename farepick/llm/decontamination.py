@@ -2,12 +2,13 @@
 
 Both sides are hashed under the same spaced seeds. The benchmark's hashes are broadcast and joined to each document's
 inside its task, and every hit is verified word by word on the spot. The corpus is read once and not shuffled.
+A benchmark too large for one broadcast is joined block by block, to just the excerpts that it could overlap.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farepick.functions.sql import union_all
+from farepick.llm.excerpts import excerpt_words, suspect_excerpts
 from farepick.llm.joins import lookup
 from farepick.llm.spaced_seeds import OverlapRule, Words, hash_words, seeds
 from farepick.llm.tasks import annotate, packed, ranges, share, spare_name, unpacked, utf8
@@ -22,6 +24,8 @@ from farepick.sources.workspace import materialize
 
 _HITS_AT_ONCE = 20_000
 _SLOTS_PER_SEED = 16
+# About eight bytes for each seed of ordinary prose.
+_FILTER_BYTES_PER_BYTE = 3
 
 
 def _around(words: Words, places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,15 +49,15 @@ class _BenchmarkIndex:
         self.occupied = np.zeros(1 << (_SLOTS_PER_SEED * len(usable)).bit_length(), bool)
         self.occupied[self._slots(self.hashes)] = True
 
-    def overlaps(self, texts: list[bytes]) -> Iterator[tuple]:
+    def overlaps(self, words: Words, n_texts: int) -> Iterator[tuple]:
         """For each text, the smallest id of an item that it overlaps, and the places of all its overlapping words."""
-        words, no_item = hash_words(texts), len(self.item_ids)
-        is_shared, first_item = np.zeros(len(words.hashes), bool), np.full(len(texts), no_item)
+        no_item = len(self.item_ids)
+        is_shared, first_item = np.zeros(len(words.hashes), bool), np.full(n_texts, no_item)
         for places, item_places in self._hits(words):
             hit, shared = self._verify(words, places, item_places)
             is_shared[shared] = True
             np.minimum.at(first_item, words.owners[shared], self.words.owners[item_places[hit]])
-        bounds = np.searchsorted(words.owners, np.arange(len(texts) + 1))
+        bounds = np.searchsorted(words.owners, np.arange(n_texts + 1))
         for item, (start, stop) in zip(first_item, pairwise(bounds)):
             yield (None, []) if item == no_item else (self.item_ids[item], np.flatnonzero(is_shared[start:stop]))
 
@@ -91,40 +95,52 @@ class _BenchmarkIndex:
         return hit, places[hit] + offsets[column]
 
 
+def _search(
+    rows: DataFrame, column: str, words_of: Callable[..., Words], items: DataFrame, rule: OverlapRule, fields: str
+) -> DataFrame:
+    """Broadcast one block of ``items``, and add the ``overlaps`` of each row as the two ``fields``."""
+    block = items.toArrow().sort_by("item_id")
+    index = share(rows.sparkSession, _BenchmarkIndex(block["item_id"].to_pylist(), block["text"].to_pylist(), rule))
+    return annotate(rows, column, lambda texts: index.value.overlaps(words_of(texts), len(texts)), fields)
+
+
 def flag_contamination(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = 8 << 20
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    block_bytes: int = 8 << 20,
+    max_filter_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Add whether each document is ``contaminated`` by an item of ``benchmark`` (``item_id``, ``text``), and how.
 
     ``item_id`` is the smallest id among the items that it overlaps under ``rule``. ``n_shared_words`` counts the
     document's words that agree with an item inside an overlap; ``first_word`` and ``last_word`` place them, from 0.
 
-    A benchmark is measured, and broadcast in blocks of about ``block_bytes`` of text. Each block costs one pass over
-    the documents. With several, the few findings are stored and joined back, with the same result.
+    A benchmark is measured, and broadcast in blocks of about ``block_bytes`` of text. If there are several, one pass
+    over the documents stores the excerpts around seeds that pass a filter of at most ``max_filter_bytes``. The blocks
+    search only those, and their findings are joined back. Neither size changes the result.
 
     Null, empty and clean documents get false, 0 and nulls. Null, empty and repeated items add nothing, and an item
     whose id is null contaminates like any other. Texts of any length are searched whole, and repeated documents are
     each flagged. The new columns replace any of the same name. An empty benchmark flags nothing.
     """
     items = materialize(benchmark.groupBy(utf8("text").alias("text")).agg(F.min("item_id").alias("item_id")))
-    n_blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes))
+    n_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
     item, shared = spare_name("item"), spare_name("shared")
+    fields = f"{item} {dict(items.dtypes)['item_id']}, {shared} array<long>"
 
-    def against_block(rows: DataFrame, block_no: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("text"), n_blocks) == block_no).toArrow().sort_by("item_id")
-        index = share(rows.sparkSession, _BenchmarkIndex(block["item_id"].to_pylist(), block["text"].to_pylist(), rule))
-        fields = f"{item} {dict(items.dtypes)['item_id']}, {shared} array<long>"
-        return annotate(rows, "text", lambda texts: index.value.overlaps(texts), fields)
-
-    if n_blocks == 1:
-        found = against_block(documents, 0)
+    if n_bytes <= block_bytes:
+        found = _search(documents, "text", hash_words, items, rule, fields)
     else:
-        digest = spare_name("digest")
+        digest, n_blocks = spare_name("digest"), math.ceil(n_bytes / block_bytes)
         documents = documents.withColumn(digest, F.sha2(utf8("text"), 256))
-        passes = (against_block(documents.select(digest, "text"), block_no) for block_no in range(n_blocks))
-        findings = union_all(materialize(rows.where(F.size(shared) > 0).drop("text")) for rows in passes)
+        filter_bytes = min(_FILTER_BYTES_PER_BYTE * n_bytes, max_filter_bytes)
+        excerpts = materialize(suspect_excerpts(documents.select(digest, "text"), items, rule, filter_bytes).distinct())
+        blocks = (items.where(F.pmod(F.xxhash64("text"), n_blocks) == block_no) for block_no in range(n_blocks))
+        passes = (_search(excerpts, "words", excerpt_words, block, rule, fields) for block in blocks)
+        findings = union_all(materialize(rows.where(F.size(shared) > 0).drop("words")) for rows in passes)
         places = findings.withColumn(shared, F.explode(shared)).groupBy(digest)
-        merged = places.agg(F.min(item).alias(item), F.collect_set(shared).alias(shared))
+        merged = places.agg(F.min(item).alias(item), F.collect_set(F.col("before") + F.col(shared)).alias(shared))
         found = lookup(documents, materialize(merged), digest).drop(digest)
 
     n_shared = F.coalesce(F.array_size(shared), F.lit(0)).cast("long")

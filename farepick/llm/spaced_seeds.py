@@ -54,7 +54,8 @@ def _ones(mask: str) -> list[int]:
     return [place for place, digit in enumerate(mask) if digit == "1"]
 
 
-def _scrambled(numbers: np.ndarray) -> np.ndarray:
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit numbers, in place."""
     for _ in range(2):
         numbers *= _ODD
         numbers ^= numbers >> 29
@@ -69,9 +70,9 @@ def hash_words(texts: Sequence[bytes]) -> Words:
     stands_alone = (letters >= _UNSPACED.start) & (letters < _UNSPACED.stop)
     starts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | stands_alone | np.roll(stands_alone, 1))
     within_word = np.arange(len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))
-    sums = np.add.reduceat(_scrambled((within_word << 21 | letters).view(np.uint64)), starts)
+    sums = np.add.reduceat(scrambled((within_word << 21 | letters).view(np.uint64)), starts)
     owners = np.searchsorted(text_starts, places[starts]) - 1
-    return Words(_scrambled(sums), owners.astype(np.int32))
+    return Words(scrambled(sums), owners.astype(np.int32))
 
 
 def seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:

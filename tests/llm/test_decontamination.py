@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
 
 from farepick.llm.decontamination import decontaminate, flag_contamination
+from farepick.llm.excerpts import suspect_excerpts
 from farepick.llm.queries import benchmark_overlaps, read_table
-from farepick.llm.spaced_seeds import OverlapRule
+from farepick.llm.spaced_seeds import OverlapRule, hash_words
 from tests.llm.corpora import by_id, documents, made_up_words, plan_of, table, with_clashing
 
 ITEMS = "item_id long, text string"
@@ -25,8 +27,12 @@ def shared_words(words: list[str], item: list[str]) -> set[int]:
     return shared
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 250], ids=["one block", "several blocks"])
-def test_overlaps_equal_brute_force(spark, no_broadcasts, block_bytes):
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"block_bytes": 250}, {"block_bytes": 250, "max_filter_bytes": 8}],
+    ids=["one block", "several blocks", "a crowded filter"],
+)
+def test_overlaps_equal_brute_force(spark, no_broadcasts, sizes):
     draw = random.Random(4)
     items = [made_up_words(seed, n_words, vocabulary=6) for seed, n_words in enumerate([5, 8, 12, 13, 20, 30, 30, 40])]
     texts = []
@@ -38,7 +44,7 @@ def test_overlaps_equal_brute_force(spark, no_broadcasts, block_bytes):
         texts.append(words)
 
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
-    found = by_id(flag_contamination(documents(spark, map(" ".join, texts)), benchmark, block_bytes=block_bytes))
+    found = by_id(flag_contamination(documents(spark, map(" ".join, texts)), benchmark, **sizes))
     assert 20 < sum(row["contaminated"] for row in found) < 100
     for row, words in zip(found, texts, strict=True):
         overlaps = {number: shared for number, item in enumerate(items) if (shared := shared_words(words, item))}
@@ -71,7 +77,19 @@ def test_the_job_finds_the_quoted_items_without_a_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(overlaps)
 
 
-def test_odd_rows(spark):
+def test_a_large_benchmark_searches_only_the_words_around_its_seeds(spark):
+    item, clean = made_up_words(1, 13), made_up_words(2, 5_000)
+    quoting = [*clean[:1_000], *item, *clean[1_000:2_000], *item]
+    corpus = documents(spark, [" ".join(quoting), " ".join(item), " ".join(clean), None])
+    items = table(spark, [(" ".join(item).encode(),)], "text binary")
+    found = sorted(suspect_excerpts(corpus, items, OverlapRule(), filter_bytes=1 << 10).collect())
+    expected = [(0, 988, quoting[988:1_019]), (0, 2_001, quoting[2_001:]), (1, 0, item)]
+    assert found == [(*place, hash_words([" ".join(words).encode()]).hashes.tobytes()) for *place, words in expected]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 200], ids=["one block", "several blocks"])
+def test_odd_rows(spark, block_bytes):
+    flag = partial(flag_contamination, block_bytes=block_bytes)
     item, unspaced = " ".join(f"é{word}" for word in made_up_words(2, 20)), "".join(map(chr, range(0x4E00, 0x4E14)))
     items = [(7, item), (3, item), (None, "again " * 15), (4, None), (5, ""), (6, unspaced)]
     benchmark = with_clashing(table(spark, items, ITEMS), "doc_id")
@@ -79,9 +97,9 @@ def test_odd_rows(spark):
     rows = [(0, None), (1, ""), (2, shouted), (2, shouted), (3, "again " * 9_000), (4, f"文{unspaced}"), (None, "fine")]
     corpus = with_clashing(table(spark, rows, "doc_id long, text string"), "contaminated", "item_id")
 
-    found = [(row["item_id"], row["n_shared_words"]) for row in by_id(flag_contamination(corpus, benchmark))]
+    found = [(row["item_id"], row["n_shared_words"]) for row in by_id(flag(corpus, benchmark))]
     assert found == [(None, 0), (None, 0), (3, 20), (3, 20), (None, 9_000), (6, 20), (None, 0)]
     assert by_id(decontaminate(corpus, benchmark)) == by_id(corpus.where("coalesce(doc_id, 0) < 2"))
     assert decontaminate(corpus, benchmark.limit(0)).count() == len(rows)
-    assert flag_contamination(corpus.limit(0), benchmark).collect() == []
-    assert flag_contamination(corpus.where("doc_id = 0"), benchmark).first().contaminated is False
+    assert flag(corpus.limit(0), benchmark).collect() == []
+    assert flag(corpus.where("doc_id = 0"), benchmark).first().contaminated is False
