@@ -1,4 +1,4 @@
-"""Token files: a corpus as one stream of token ids in ``doc_id`` order, entropy coded and readable in parallel.
+"""Token files: a corpus as one ordered stream of token ids, entropy coded and readable in parallel.
 
 A folder holds:
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farepick.functions.sql import quoted
 from farepick.llm import rans
 from farepick.llm.tasks import share, slices
 from farepick.llm.tokenizing import TextEncoder
@@ -75,6 +76,14 @@ def _runs_of_texts(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[
     yield from held
 
 
+def _in_stream_order(documents: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sorted texts. Equal rows are told apart by the task that read them, so that a flood of them spans many shards."""
+    keys = {f"key_{place}": F.col(quoted(name)) for place, name in enumerate(order)}
+    rows = documents.select("doc_id", "text", *(key.alias(name) for name, key in keys.items()))
+    rows = rows.withColumn("task", F.spark_partition_id())
+    return rows.orderBy(*map(F.asc_nulls_last, [*keys, "doc_id"]), F.xxhash64("text"), "task")
+
+
 def write_token_files(
     documents: DataFrame,
     folder: str,
@@ -82,11 +91,13 @@ def write_token_files(
     end_id: int = 0,
     segment_bytes: int = 4 << 20,
     block_tokens: int = 1 << 14,
+    order: Sequence[str] = (),
 ) -> None:
     """Encode every ``text``, append ``end_id`` to each, and write the ids to a new ``folder`` in ``doc_id`` order.
 
     ``tokenizer_file`` is a tokenizers JSON file on this machine; it travels to the executors. A segment takes about
-    ``segment_bytes`` of text, which bounds a task's memory, and is coded in blocks of ``block_tokens``.
+    ``segment_bytes`` of text, which bounds a task's memory, and is coded in blocks of ``block_tokens``. Columns named
+    in ``order`` sort the stream before ``doc_id`` does, with nulls last.
 
     A null or empty text is just the end id, and invalid UTF-8 becomes U+FFFD. A text longer than a segment is encoded
     whole, in a larger segment. Null ids come last. Rows that tie in id are ordered by a hash of their text, and
@@ -118,8 +129,7 @@ def write_token_files(
             offset += len(ids)
 
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).cast("binary").alias("text")
-    ordered = documents.select("doc_id", "text").orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    segments = ordered.select("doc_id", text).mapInArrow(encode, schema)
+    segments = _in_stream_order(documents, order).select("doc_id", text).mapInArrow(encode, schema)
     segments.write.options(**_SEGMENT_LAYOUT).parquet(f"{folder}/segments")
 
     # One row per shard, and so per task, meets in this window.

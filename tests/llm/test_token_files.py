@@ -115,6 +115,19 @@ def test_many_shards_and_segments_form_one_stream(spark, tiny_dir, tmp_path, ids
         assert list(chain.from_iterable(run.ids for run in runs)) == stream[start:stop]
 
 
+def test_other_columns_can_order_the_stream(spark, tmp_path):
+    corpus = table(spark, [(1, "d", None), (2, "c", 7), (4, "b", 5), (3, "a", 5)], "doc_id long, text string, task int")
+    write_token_files(corpus, str(tmp_path), BYTE_BPE, order=["task"])
+    assert [row["doc_id"] for row in by_id(TokenFiles(spark, str(tmp_path)).documents(), "start")] == [3, 4, 2, 1]
+
+
+def test_a_flood_of_equal_rows_spans_many_shards(spark, tmp_path, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    write_token_files(spark.range(0, 800, 1, 8).selectExpr("id div 800 AS doc_id", "'a' text"), str(tmp_path), BYTE_BPE)
+    assert max(pq.read_table(tmp_path / "segments")["n_tokens"].to_pylist()) <= 400
+    assert sorted(row.start for row in TokenFiles(spark, str(tmp_path)).documents().collect()) == [*range(0, 1_600, 2)]
+
+
 def test_odd_rows(spark, tmp_path, ids_of):
     rows = [(-5, None), (1, ""), (2, "twice"), (2, "twice"), (3, "many words " * 100_000 + "x" * 9_000), (None, "last")]
     corpus = with_clashing(table(spark, rows[::-1], "doc_id long, text string"), "start", "shard", "ids")
