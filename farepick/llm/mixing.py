@@ -20,6 +20,7 @@ from farepick.operators.ordering import running_totals
 from farepick.sources.workspace import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_WORD_AND_SPACE = rf"{_WORD}[\x20\x09-\x0D]*"
 _BY_NAME = ["source IS NULL", "source"]
 _CHUNKS_PER_TASK = 2
 
@@ -125,6 +126,25 @@ class SourceMix:
         """
         return self._schedule().drop("row_no", "draw")
 
+    def texts(self) -> DataFrame:
+        """The ``schedule`` with each piece's ``text``: its words, each with the white space that follows it.
+
+        A document meets all its pieces at once, so it is shuffled and split into words once however many it has.
+        """
+        columns = ["slot", "offset", "source", "doc_id", "epoch", "first_word", "n_words"]
+        pieces = self._schedule().groupBy("row_no").agg(F.collect_list(F.struct(*columns)).alias("pieces"))
+        names = self._sizes.documents.select("row_no", F.concat_ws(":", "doc_id", "identity").alias("name"))
+        named = self._sizes.corpus.select(F.concat_ws(":", "doc_id", _identity()).alias("name"), "text")
+        documents = lookup(materialize(pieces.join(names, "row_no")), materialize(named.distinct()), "name")
+
+        def with_text(piece: Column) -> Column:
+            words = F.slice("words", (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int"))
+            return piece.withField("text", F.array_join(words, ""))
+
+        # A generator keeps the optimiser from moving the split into the loop over pieces.
+        words = F.explode(F.array(F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0))).alias("words")
+        return documents.select("pieces", words).select(F.inline(F.transform("pieces", with_text)))
+
     def usage(self) -> DataFrame:
         """Each document's ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, and words ``taken`` in all."""
         taken = self._schedule().groupBy("row_no").agg(F.sum("n_words").alias("taken"))

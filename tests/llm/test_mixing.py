@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ import pytest
 from farepick.llm.mixing import SourceMix, SourceSizes
 from farepick.llm.queries import source_mix, standard_mix
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import by_id, plan_of, table, with_clashing
+from tests.llm.corpora import by_id, made_up_words, plan_of, table, with_clashing
 
 CORPUS, WEIGHTS = "doc_id long, source string, text string", "source string, weight double"
 
@@ -90,6 +90,21 @@ def test_resampling_gives_the_scheduled_documents_without_a_shuffle(mix):
     assert "hashpartitioning" not in plan_of(mix.resampled())
 
 
+def test_the_pieces_of_an_epoch_add_up_to_the_document(spark):
+    texts = {no: " \n"[no % 2].join(made_up_words(no, 7 * no)) + "\t" for no in range(1, 9)} | {None: "no  id"}
+    rows = [(no, "abc"[(no or 0) % 3], text) for no, text in texts.items()]
+    corpus = with_clashing(table(spark, [*rows, rows[0], (9, "a", None)], CORPUS), "name", "pieces", "words")
+    mix = SourceMix(sizes := SourceSizes(corpus), sizes.weighted_in_turn([1]), 2.0, max_epochs=2, block_words=16)
+    pieces = mix.texts().toArrow()
+    assert_same_rows(mix.schedule(), pieces.drop_columns("text"))
+
+    joined = defaultdict(str)
+    for piece in pieces.sort_by([("slot", "ascending"), ("offset", "ascending")]).to_pylist():
+        assert len(piece["text"].split()) == piece["n_words"]
+        joined[piece["doc_id"], piece["epoch"]] += piece["text"]
+    assert joined == {(no, epoch): text * (2 if no == 1 else 1) for no, text in texts.items() for epoch in (0, 1)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a b c"), (1, None, "a b c"), (None, "é", "a\x0bb c"), (2, "Z", None), (3, "", "")]
     rows += [(4, "a", "word " * 200_000), (5, "😀", "x " * 90_000), (6, "￿", "y " * 70_000)]
