@@ -46,9 +46,9 @@ def standard_mix(documents: DataFrame) -> SourceMix:
     return SourceMix(sizes, sizes.weighted_in_turn(SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
 
 
-def export_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to a new shared ``folder``, and list the documents as they are read back from there."""
-    spark, folder = documents.sparkSession, new_folder(documents.sparkSession, "tokens")
+def export_tokens(documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files to a new ``folder``, by default a shared one, and list the documents as read back from it."""
+    spark, folder = documents.sparkSession, folder or new_folder(documents.sparkSession, "tokens")
     write_token_files(documents, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return TokenFiles(spark, folder).documents(with_ids=False).withColumn("folder", F.lit(folder))
 
