@@ -1,7 +1,8 @@
 """From raw documents to token files: identify languages, drop near duplicates and benchmark leaks, mix, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns of ``docs``, further ones included, whatever their names.
+columns of ``docs``, further ones included, whatever their names. ``python corpus_pipeline.py DATA_DIR FOLDER`` runs
+them from the command line.
 
 Odd rows: null and empty texts have no language and go in the first stage. Given to a later stage, they form one group
 of duplicates, are clean, are never mixed in, and encode as the end id alone. A null ``lang`` or ``source`` is no
@@ -11,6 +12,11 @@ others; ties go to the smallest id, with null last. Long texts are read whole. A
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +26,8 @@ from farepick.llm.language_profiles import fit_language_profiles
 from farepick.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, export_tokens, read_table, standard_mix
 from farepick.llm.simhash import drop_near_duplicates
 from farepick.llm.tasks import packed, unpacked
+from farepick.session import build_session
+from farepick.sources.files import as_pattern, list_names, version_of, write_bytes
 from farepick.sources.workspace import ScratchTable
 
 
@@ -49,9 +57,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).resampled()
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write the token files, and return their index with the ``folder`` that they are in."""
-    return export_tokens(docs)
+    return export_tokens(docs, folder)
 
 
 STAGES = [
@@ -72,3 +80,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if previous:
             previous.discard()
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep the token files and each stage's result under ``folder``, and return those by stage.
+
+    A stopped run goes on with its unfinished stage, unless ``documents`` or ``benchmark`` have changed since. Every
+    attempt at a stage writes to a new folder, which counts once an empty file of its name is in ``finished``.
+    """
+    versions = [version_of(spark, f"{sf_dir}/{table}.parquet") for table in ("documents", "benchmark")]
+    inputs = uuid.uuid5(uuid.NAMESPACE_URL, f"{sf_dir}#{versions}").hex[:12]
+    stages = dict(STAGES) | {"token_output": partial(write_tokens, folder=f"{folder}/tokens-{uuid.uuid4().hex}")}
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in stages.items():
+        finished = list_names(spark, f"{as_pattern(folder)}/finished/{name}-{inputs}-*")
+        attempt = finished[0] if finished else f"{name}-{inputs}-{uuid.uuid4().hex}"
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}", compression="zstd")
+            write_bytes(spark, f"{folder}/finished/{attempt}", b"", replace=False)
+        docs = results[name] = spark.read.parquet(f"{as_pattern(folder)}/{attempt}")
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """``run_into`` in the active session or a new one. Prints how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where results are kept; name it again to go on after a stop")
+    args = parser.parse_args(argv)
+    for name, rows in run_into(SparkSession.getActiveSession() or build_session(), args.data_dir, args.folder).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
