@@ -13,7 +13,7 @@ from farepick.llm.queries import read_table, text_languages
 from farepick.llm.token_files import TokenFiles
 from farepick.session import run_together
 from farepick.sources.workspace import materialize
-from tests.llm.corpora import by_id, table, with_clashing
+from tests.llm.corpora import by_id, documents, made_up_words, table, with_clashing
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -71,6 +71,31 @@ def test_a_run_ends_in_readable_token_files(spark, tiny_dir):
     assert TokenFiles(spark, index[0]["folder"]).documents().where("element_at(ids, -1) = 0").count() == len(index) > 0
 
 
+def test_a_stopped_run_goes_on_with_its_unfinished_stage(spark, tmp_path, monkeypatch, capsys):
+    data_dir, folder, started = str(tmp_path / "data"), str(tmp_path / "results"), []
+    item = " ".join(made_up_words(1, 20))
+    documents(spark, ["a clean text", item]).write.parquet(f"{data_dir}/documents.parquet")
+    table(spark, [(0, item)], "item_id long, text string").write.parquet(f"{data_dir}/benchmark.parquet")
+
+    def counted(*args):
+        started.append(args)
+        return corpus_pipeline.drop_benchmark_leaks(*args)
+
+    def stopping(spark, docs, _):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("leaks", counted), ("copies", stopping)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, data_dir, folder)
+    corpus_pipeline.STAGES[1] = ("copies", lambda spark, docs, _: docs.distinct())
+    [row] = corpus_pipeline.run_into(spark, data_dir, folder)["token_output"].collect()
+    assert (len(started), row.doc_id) == (1, 0) and row.folder.startswith(folder)
+
+    documents(spark, ["a later text"]).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+    corpus_pipeline.main([data_dir, folder])
+    assert len(started) == 2 and capsys.readouterr().out.endswith("token_output: 2 rows\n")
+
+
 @pytest.mark.parametrize("n_rows", [0, 2], ids=["empty", "all null"])
 def test_every_job_copes_with_blank_tables(spark, tmp_path, n_rows):
     schemas = {"documents": SCHEMA, "pages": "page_id long, url string, html string"}
