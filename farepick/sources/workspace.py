@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,11 @@ _LARGE_ROW_LAYOUT = {
 _short_lived: ContextVar[list[ScratchTable]] = ContextVar("short_lived")
 
 
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='farepick-')}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -35,8 +41,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farepick-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

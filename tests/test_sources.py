@@ -127,6 +127,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_gets_one_folder_without_a_change_to_its_session():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert shared_root(session) == shared_root(session) and shared_root(session).startswith("file:/")
+
+
 def test_settings_name_what_is_wrong(spark, tmp_path):
     settings = Settings.under("/out", labelled_offers="/a", unlabelled_offers="/b", models="/elsewhere")
     settings.save(spark, str(tmp_path / "settings.json"))
