@@ -71,6 +71,7 @@ class ProfileStatsStream(StreamJob):
 
     A new version of an offer withdraws the old one, possibly from another traveller. So the job stores the few
     columns it needs of each current offer, and summarises anew the travellers that a batch adds to or takes from.
+    They are stored once by offer and once by traveller, so that both lookups can skip what the batch does not touch.
     """
 
     arrivals = OFFER_FEED
@@ -79,6 +80,7 @@ class ProfileStatsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._offers = self._table("offers", [ID])
+        self._by_traveller = self._table("offers_by_traveller", [PROFILE.key, ID])
         self._profiles = self._table("profiles", [PROFILE.key])
 
     def result(self) -> DataFrame | None:
@@ -91,14 +93,16 @@ class ProfileStatsStream(StreamJob):
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         before = self._offers.read(before=batch_no, only=KeySet(batch.select(ID)))
         self._offers.upsert(newer_versions(batch, before), version=batch_no)
-        touched = self._offers.written_in(batch_no)
-        if before is not None:
-            touched = touched.unionByName(before.join(sized(touched), ID, "left_semi"))
-        affected = materialize(touched.select(PROFILE.key).dropna().distinct())
+        is_indexed = self._by_traveller.read(before=batch_no) is not None
+        added = self._offers.written_in(batch_no) if is_indexed else self._offers.read()
+        replaced = added.limit(0) if before is None else before.join(sized(added), ID, "left_semi")
+        added, replaced = (offers.dropna(subset=PROFILE.key) for offers in (added, replaced))
+        self._by_traveller.upsert(added, stale=replaced, version=batch_no)
+        affected = materialize(added.unionByName(replaced).select(PROFILE.key).distinct())
 
         summary = {"ranker_count": f"count(DISTINCT {SEARCH})", "n_bookings": f"count_if({LABEL} = 1)"}
         for measure in self.measures:
             summary[PROFILE.feature(measure, "mean")] = f"avg(IF({LABEL} = 1, {measure}, NULL))"
             summary[PROFILE.feature(measure, "std")] = f"stddev_samp(IF({LABEL} = 1, {measure}, NULL))"
-        theirs = KeySet(affected).rows_in(self._offers.read())
+        theirs = self._by_traveller.read(only=KeySet(affected))
         self._profiles.upsert(aggregate(theirs, [PROFILE.key], summary), stale=affected, version=batch_no)

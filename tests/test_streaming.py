@@ -96,6 +96,18 @@ def test_a_traveller_whose_offers_are_all_withdrawn_disappears(spark, tmp_path):
         assert job.catch_up(str(source)).collect() == [(current, 1, 1, 12.0, None, 0.0, None)]
 
 
+def test_offers_are_stored_in_traveller_order_until_they_lose_their_traveller(spark, tmp_path):
+    job, source = ProfileStatsStream(spark, str(tmp_path / "job")), str(tmp_path / "arrivals")
+    keys = ["id AS Id", "id AS delivery_id", "xxhash64(id) AS profileId", "'a' AS ranker_id", "0L AS selected"]
+    spark.range(0, 100, 1, 1).selectExpr(*keys).to(OFFER_FEED).write.parquet(source)
+    job.catch_up(source)
+    [stored] = (tmp_path / "job/offers_by_traveller/data").glob("*/*.parquet")
+    assert (np.diff(pq.read_table(stored)["profileId"].to_numpy() / 2) >= 0).all()
+
+    write_table(tmp_path / "arrivals/late.parquet", [{"Id": 7, "delivery_id": 200, "profileId": None}], OFFER_FEED)
+    assert job.catch_up(source).count() == 99
+
+
 def test_a_file_that_lacks_a_column_stops_the_stream_by_name(spark, tmp_path):
     job, source = CarrierRateStream(spark, str(tmp_path / "job")), tmp_path / "arrivals"
     offer = {"legs0_segments0_marketingCarrier_code": "SU", "selected": 1}
