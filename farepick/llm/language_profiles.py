@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farepick.llm.characters import folded_characters
-from farepick.llm.tasks import slices, utf8
+from farepick.llm.tasks import limit_batches, slices, utf8
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -72,6 +72,7 @@ def fit_language_profiles(
     ``rows_per_language``, or on all its rows if that is None. With no labelled rows there are no languages, and every
     text is undetermined.
     """
+    limit_batches(labelled.sparkSession)
     labelled = labelled.select(F.lower(label).alias("label"), utf8("text").alias("text"))
     labelled = labelled.where(~F.col("label").isin("", UNDETERMINED))
     sizes = dict(labelled.groupBy("label").count().orderBy("label").limit(MAX_LANGUAGES + 1).collect())

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from farepick.functions.sql import quoted
 from farepick.llm import rans
-from farepick.llm.tasks import share, slices
+from farepick.llm.tasks import limit_batches, share, slices
 from farepick.llm.tokenizing import TextEncoder
 from farepick.sources.files import read_json, write_json
 from farepick.sources.sizes import sized
@@ -106,6 +106,7 @@ def write_token_files(
     if block_tokens < 1 or block_tokens % rans.LANES:
         raise ValueError(f"A block's tokens must be a positive multiple of {rans.LANES}")
     spark, definition = documents.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
+    limit_batches(spark)
     id_type = documents.select("doc_id").dtypes[0][1]
     schema = StructType.fromDDL(_SEGMENTS.format(id_type))
     arrow_schema, worker = to_arrow_schema(schema), share(spark, _WorkerEncoder(definition))
@@ -156,6 +157,7 @@ class TokenFiles:
         self.manifest = read_json(spark, f"{folder}/manifest.json")
         if not FORMAT.items() <= self.manifest.items():
             raise ValueError(f"{folder} is in another format than {FORMAT}")
+        limit_batches(spark)
         segments = spark.read.schema(_SEGMENTS.format(self.manifest["id_type"])).parquet(f"{folder}/segments")
         shards = spark.read.schema("shard int, shard_start long").parquet(f"{folder}/shards")
         self._segments = segments.join(sized(shards), "shard").selectExpr("*", "shard_start + offset AS start")
