@@ -14,6 +14,7 @@ from tests.rows import random_offers, write_table
 
 LOOKUPS_BY_ID = [
     ranking.cold_start_routing,
+    ranking.column_penalty,
 ]
 
 
