@@ -13,7 +13,7 @@ from farepick.functions.sql import aggregate, extend, union_all
 from farepick.operators.ranking import SHORTLIST, top_k
 from farepick.operators.search_features import SMALL_SEARCH
 from farepick.schema import ID, LABEL, SCORE, SCORED_OFFERS, SEARCH
-from farepick.sources.sizes import KeySet
+from farepick.sources.sizes import KeySet, sized
 from farepick.sources.workspace import materialize
 from farepick.streaming.job import StreamJob
 
@@ -77,7 +77,7 @@ class DailyHitRateStream(_DigestStream):
         return None if days is None else extend(days.where("n_searches > 0").drop("day_key"), HIT_RATE)
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        dated = materialize(batch.join(KeySet(batch.select(ID)).rows_in(self._request_dates), ID, "left"))
+        dated = materialize(batch.join(sized(KeySet(batch.select(ID)).rows_in(self._request_dates)), ID, "left"))
         stored = self._merge_digests(dated, batch_no)
         changes = _day_totals([_contributions(self._digests.written_in(batch_no), 1)])
         if stored is not None:

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from farepick.queries import evaluation, ranking
+from farepick.queries import evaluation, ranking, streams
 from farepick.schema import DOUBLE, SCORED_OFFERS, struct_of
 from farepick.sources.workspace import ScratchTable
 from tests.rows import random_offers, write_table
@@ -16,6 +16,7 @@ LOOKUPS_BY_ID = [
     ranking.cold_start_routing,
     ranking.column_penalty,
     evaluation.hit_rate_by_history_depth,
+    streams.stream_daily_hit_rate,
 ]
 
 
