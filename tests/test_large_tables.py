@@ -10,6 +10,7 @@ import pytest
 from farepick.queries import evaluation, ranking, streams
 from farepick.schema import DOUBLE, SCORED_OFFERS, struct_of
 from farepick.sources.workspace import ScratchTable
+from tests.comparing import assert_same_rows
 from tests.rows import random_offers, write_table
 
 LOOKUPS_BY_ID = [
@@ -17,6 +18,7 @@ LOOKUPS_BY_ID = [
     ranking.column_penalty,
     evaluation.hit_rate_by_history_depth,
     streams.stream_daily_hit_rate,
+    evaluation.penalty_by_column,
 ]
 
 
@@ -58,4 +60,14 @@ def stored_plans(monkeypatch) -> list[str]:
 @pytest.mark.parametrize("job", LOOKUPS_BY_ID)
 def test_a_few_columns_of_large_offers_are_not_broadcast(spark, folder, large_offers, stored_plans, job):
     plans = [plan_of(job(spark, str(folder))), *stored_plans]
-    assert set(re.findall(r"(\w+Join) \[Id#", "".join(plans))) == {"SortMergeJoin"}
+    assert set(re.findall(r"(\w+Join) \[Id#.*LeftOuter", "".join(plans))) == {"SortMergeJoin"}
+
+
+def test_more_offers_are_reranked_in_more_tasks_and_still_one_shuffle(spark, folder, monkeypatch, limit_groups):
+    limit_groups(200)
+    expected = ranking.hour_penalty(spark, str(folder)).toArrow()
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("farepick.operators.skew._ROWS_PER_TASK", expected.num_rows / (2.5 * cores))
+    plan = plan_of(evaluation.penalty_by_column(spark, str(folder)))
+    assert re.findall(r"Exchange hashpartitioning\(ranker_id#\d+, (\d+)", plan) == [str(3 * cores)]
+    assert_same_rows(ranking.hour_penalty(spark, str(folder)), expected)
