@@ -19,6 +19,7 @@ LOOKUPS_BY_ID = [
     evaluation.hit_rate_by_history_depth,
     streams.stream_daily_hit_rate,
     evaluation.penalty_by_column,
+    ranking.hour_penalty,
 ]
 
 
