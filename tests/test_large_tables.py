@@ -20,6 +20,7 @@ LOOKUPS_BY_ID = [
     streams.stream_daily_hit_rate,
     evaluation.penalty_by_column,
     ranking.hour_penalty,
+    evaluation.rerank_hit_rate,
 ]
 
 
