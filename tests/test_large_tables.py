@@ -21,6 +21,7 @@ LOOKUPS_BY_ID = [
     evaluation.penalty_by_column,
     ranking.hour_penalty,
     evaluation.rerank_hit_rate,
+    evaluation.hit_rate_by_company,
 ]
 
 
