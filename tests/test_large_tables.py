@@ -22,6 +22,7 @@ LOOKUPS_BY_ID = [
     ranking.hour_penalty,
     evaluation.rerank_hit_rate,
     evaluation.hit_rate_by_company,
+    evaluation.penalty_sweep,
 ]
 
 
