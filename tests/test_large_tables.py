@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pytest
 
+from farepick.operators.search_features import search_features
 from farepick.queries import evaluation, ranking, streams
+from farepick.queries.tables import train_offers
 from farepick.schema import DOUBLE, SCORED_OFFERS, struct_of
 from farepick.sources.workspace import ScratchTable
 from tests.comparing import assert_same_rows
@@ -75,3 +77,13 @@ def test_more_offers_are_reranked_in_more_tasks_and_still_one_shuffle(spark, fol
     plan = plan_of(evaluation.penalty_by_column(spark, str(folder)))
     assert re.findall(r"Exchange hashpartitioning\(ranker_id#\d+, (\d+)", plan) == [str(3 * cores)]
     assert_same_rows(ranking.hour_penalty(spark, str(folder)), expected)
+
+
+def test_more_offers_are_compared_within_their_searches_in_more_tasks(spark, folder, monkeypatch, limit_groups):
+    limit_groups(200)
+    offers, cores = train_offers(spark, str(folder)), spark.sparkContext.defaultParallelism
+    expected = search_features(offers).toArrow()
+    monkeypatch.setattr("farepick.operators.skew._ROWS_PER_TASK", expected.num_rows / (2.5 * cores))
+    compared = search_features(offers)
+    assert re.findall(r"Exchange hashpartitioning\(ranker_id#\d+, (\d+)", plan_of(compared)) == [str(3 * cores)]
+    assert_same_rows(compared, expected)
