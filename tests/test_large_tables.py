@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from farepick.operators.feature_table import ranking_matrix
 from farepick.operators.search_features import search_features
+from farepick.plans.prepare import fit
 from farepick.queries import evaluation, ranking, streams
-from farepick.queries.tables import train_offers
+from farepick.queries.tables import new_settings, train_offers
 from farepick.schema import DOUBLE, SCORED_OFFERS, struct_of
 from farepick.sources.workspace import ScratchTable
 from tests.comparing import assert_same_rows
@@ -87,3 +89,11 @@ def test_more_offers_are_compared_within_their_searches_in_more_tasks(spark, fol
     compared = search_features(offers)
     assert re.findall(r"Exchange hashpartitioning\(ranker_id#\d+, (\d+)", plan_of(compared)) == [str(3 * cores)]
     assert_same_rows(compared, expected)
+
+
+def test_the_training_matrix_is_laid_out_without_shuffling_its_vectors(spark, folder):
+    offers = train_offers(spark, str(folder))
+    vectors = fit(offers, new_settings(spark, str(folder), "matrix")).training_features()
+    # The offers' own branch is printed first, from the last step down to the scan.
+    branch = plan_of(ranking_matrix(vectors, offers)).split("FileScan")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", branch) == ["ranker_id"]
