@@ -19,6 +19,7 @@ from farepick.operators.carriers import carrier_rates
 from farepick.operators.entity_stats import entity_stats, search_counts
 from farepick.operators.feed import as_initial_versions, newer_versions, with_merge_action
 from farepick.operators.history import booking_history, for_all_searches
+from farepick.operators.ordering import in_ascending_runs
 from farepick.operators.skew import Skew
 from farepick.operators.vocabulary import new_entries
 from farepick.plans import releases
@@ -42,7 +43,7 @@ class OfferTable:
 
     def start(self, offers: DataFrame) -> None:
         """Store the exported offers, unless that has been done."""
-        self.table.upsert(as_initial_versions(offers.repartitionByRange(ID)), version=0)
+        self.table.upsert(as_initial_versions(in_ascending_runs(offers, ID)), version=0, is_ordered=True)
 
     def changes_in(self, feed: DataFrame) -> DataFrame:
         """The deliveries that are newer than what is stored, after checking that they have the stored columns."""

@@ -30,7 +30,7 @@ class KeyedTable:
     An upsert writes only its own rows, then an empty marker file that makes them visible. So a stop at any moment
     leaves the previous version readable, and nothing is ever rewritten in place. To keep reads short, every
     ``max_changes`` change folders are folded into one. The snapshot itself is renewed only once the changes have
-    grown to ``max_change_share`` of it, and then in key ranges. Every file is sorted by key, so that a read of a few
+    grown to ``max_change_share`` of it, and then in key ranges. Files hold sorted runs of keys, so that a read of a few
     keys skips most of them. Keys are never null, and there is one writer at a time. Without keys, rows only add up.
     """
 
@@ -72,10 +72,13 @@ class KeyedTable:
         first = next(commit for commit in self._commits() if commit.version == version)
         return self._load([first]).where("NOT _removed").drop(*_BOOKKEEPING)
 
-    def upsert(self, rows: DataFrame, stale: DataFrame | None = None, version: int | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, stale: DataFrame | None = None, version: int | None = None, is_ordered: bool = False
+    ) -> None:
         """Insert or replace ``rows``, and remove those keys of ``stale`` that ``rows`` does not renew.
 
         A stream passes its batch number as ``version``; a version that is already stored is not written again.
+        Set ``is_ordered`` for rows that come in long ascending runs of their keys, to store them without a sort.
         """
         commits = self._live_commits()
         latest = commits[-1].version if commits else -1
@@ -88,7 +91,7 @@ class KeyedTable:
         elif stale is not None:
             gone = stale.select(*self.keys).distinct().join(sized(rows), self.keys, "left_anti")
             changes = changes.unionByName(_stamped(gone, version, removed=True), allowMissingColumns=True)
-        self._commit(changes, version, _CHANGES if commits else _SNAPSHOT)
+        self._commit(changes, version, _CHANGES if commits else _SNAPSHOT, is_ordered)
         if len(commits) >= self.max_changes:
             self._compact(version)
 
@@ -116,9 +119,9 @@ class KeyedTable:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
         return extend(changes, {"_age": age}).where("_age = 1").drop("_age")
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _commit(self, rows: DataFrame, version: int, kind: str, is_ordered: bool = False) -> None:
         folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        in_key_order = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        in_key_order = rows.sortWithinPartitions(*self.keys) if self.keys and not is_ordered else rows
         in_key_order.write.parquet(f"{self.path}/data/{folder}", compression="zstd")
         write_bytes(self.spark, f"{self.path}/commits/{folder}", b"", replace=False)
         self._known = sorted({*self._known, _Commit(version, kind, folder)})

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from farepick.operators.feature_table import ranking_matrix
+from farepick.operators.ordering import in_ascending_runs
 from farepick.operators.search_features import search_features
 from farepick.plans.prepare import fit
+from farepick.plans.upkeep import OfferTable
 from farepick.queries import evaluation, ranking, streams
 from farepick.queries.tables import new_settings, train_offers
 from farepick.schema import DOUBLE, SCORED_OFFERS, struct_of
+from farepick.sources.sizes import KeySet
 from farepick.sources.workspace import ScratchTable
 from tests.comparing import assert_same_rows
 from tests.rows import random_offers, write_table
+from tests.test_streaming import shuffled_bytes
 
 LOOKUPS_BY_ID = [
     ranking.cold_start_routing,
@@ -97,3 +102,26 @@ def test_the_training_matrix_is_laid_out_without_shuffling_its_vectors(spark, fo
     # The offers' own branch is printed first, from the last step down to the scan.
     branch = plan_of(ranking_matrix(vectors, offers)).split("FileScan")[0]
     assert re.findall(r"Exchange hashpartitioning\((\w+)", branch) == ["ranker_id"]
+
+
+def test_merging_many_deliveries_shuffles_little_of_the_stored_offers(spark, tmp_path, no_broadcasts):
+    offers = spark.range(40_000).selectExpr("id AS Id", "sha2(string(id), 512) AS fare")
+    feed = spark.range(0, 41_000, 50).selectExpr("id AS Id", "'new' AS fare", "id AS delivery_id")
+    stored, before = OfferTable(spark, str(tmp_path)), shuffled_bytes(spark)
+    stored.start(offers)
+    stored.merge(feed)
+    merged = stored.table.read().toArrow()
+    assert shuffled_bytes(spark) - before < merged.nbytes / 10
+    assert Counter(merged["merge_action"].to_pylist()) == {"kept": 39_200, "updated": 800, "inserted": 20}
+
+
+def test_rows_without_any_of_many_keys_keep_their_nulls_and_repeats(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("farepick.sources.sizes._MAX_WORDS", 20)
+    rows = spark.range(6_000).selectExpr("int(nullif(id % 3000, 7)) AS key", "id")
+    keys = spark.range(1, 3_000, 3).selectExpr("nullif(id, 7) AS key")
+    assert_same_rows(KeySet(keys).rows_not_in(rows), rows.join(keys, "key", "left_anti"))
+
+
+def test_offers_out_of_order_are_sorted_for_storing(spark):
+    rows = spark.range(1_000).selectExpr("id * 7 % 1000 AS Id")
+    assert [row.Id for row in in_ascending_runs(rows, "Id").collect()] == list(range(1_000))
