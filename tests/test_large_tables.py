@@ -12,6 +12,7 @@ from farepick.operators.feature_table import ranking_matrix
 from farepick.operators.ordering import in_ascending_runs
 from farepick.operators.search_features import search_features
 from farepick.plans.prepare import fit
+from farepick.plans.retrain import _with_deliveries
 from farepick.plans.upkeep import OfferTable
 from farepick.queries import evaluation, ranking, streams
 from farepick.queries.tables import new_settings, train_offers
@@ -19,7 +20,7 @@ from farepick.schema import DOUBLE, SCORED_OFFERS, struct_of
 from farepick.sources.sizes import KeySet
 from farepick.sources.workspace import ScratchTable
 from tests.comparing import assert_same_rows
-from tests.rows import random_offers, write_table
+from tests.rows import random_offers, values, write_table
 from tests.test_streaming import shuffled_bytes
 
 LOOKUPS_BY_ID = [
@@ -125,3 +126,10 @@ def test_rows_without_any_of_many_keys_keep_their_nulls_and_repeats(spark, no_br
 def test_offers_out_of_order_are_sorted_for_storing(spark):
     rows = spark.range(1_000).selectExpr("id * 7 % 1000 AS Id")
     assert [row.Id for row in in_ascending_runs(rows, "Id").collect()] == list(range(1_000))
+
+
+def test_retraining_merges_the_deliveries_once_for_all_its_reads(spark, no_broadcasts):
+    exported = spark.range(4).selectExpr("id AS Id", "'old' AS fare")
+    offers = _with_deliveries(exported, spark.range(3, 5).selectExpr("id AS Id", "'new' AS fare", "id AS delivery_id"))
+    assert "Join" not in plan_of(offers)
+    assert values(offers, "fare") == ["old", "old", "old", "new", "new"]
