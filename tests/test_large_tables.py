@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 from farepick.operators.feature_table import ranking_matrix
 from farepick.operators.ordering import in_ascending_runs
 from farepick.operators.search_features import search_features
+from farepick.plans import experiment
 from farepick.plans.prepare import fit
 from farepick.plans.retrain import _with_deliveries
 from farepick.plans.upkeep import OfferTable
@@ -20,7 +22,7 @@ from farepick.schema import DOUBLE, SCORED_OFFERS, struct_of
 from farepick.sources.sizes import KeySet
 from farepick.sources.workspace import ScratchTable
 from tests.comparing import assert_same_rows
-from tests.rows import random_offers, values, write_table
+from tests.rows import day, random_offers, values, write_table
 from tests.test_streaming import shuffled_bytes
 
 LOOKUPS_BY_ID = [
@@ -133,3 +135,18 @@ def test_retraining_merges_the_deliveries_once_for_all_its_reads(spark, no_broad
     offers = _with_deliveries(exported, spark.range(3, 5).selectExpr("id AS Id", "'new' AS fare", "id AS delivery_id"))
     assert "Join" not in plan_of(offers)
     assert values(offers, "fare") == ["old", "old", "old", "new", "new"]
+
+
+def test_the_backtest_trains_its_months_in_turn_on_offers_that_are_dated_once(spark, tmp_path, monkeypatch):
+    offers = [{"ranker_id": f"s{month}", "requestDate": day(31 * month)} for month in range(4) for _ in range(11)]
+    write_table(tmp_path / "train_offers.parquet", offers)
+    folds = []
+
+    def train_on(split, *_):
+        folds.append((threading.current_thread(), split.train.count(), "Join" in plan_of(split.train)))
+        return None, split.validation.selectExpr("*", "0D AS pred_score")
+
+    monkeypatch.setattr(experiment, "prepare_for_experiment", lambda split, *_: split)
+    monkeypatch.setattr(experiment, "train_on", train_on)
+    assert experiment.run_backtest(spark, new_settings(spark, str(tmp_path), "backtest")).count() == 33
+    assert folds == [(threading.current_thread(), n_offers, False) for n_offers in (11, 22, 33)]
