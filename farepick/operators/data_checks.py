@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farepick.functions.sql import aggregate, array_of, extend, quoted, text_literal, union_all
-from farepick.operators.missing import unless_missing
+from farepick.operators.missing import MARKER_TOLERANCE, unless_missing
 from farepick.operators.skew import Skew
 from farepick.operators.vectors import FEATURES, FeatureVectors
-from farepick.schema import ID, LABEL, SEARCH
+from farepick.schema import ID, LABEL, MISSING_NUMBER, SEARCH
 
 _CONTEXT = ("profileId", "companyID", "requestDate")
 _FAULTS = {
@@ -22,6 +24,7 @@ _FAULTS = {
 }
 _PROBED_ROWS = 1_000
 _COLUMNS_PER_SCAN = 32
+_TOTALS = "place bigint, n_rows bigint, n_values bigint, total double, lowest double, highest double"
 
 
 def audit_searches(offers: DataFrame) -> DataFrame:
@@ -87,19 +90,34 @@ def _summarise_features(vectors: FeatureVectors, summary: Mapping[str, str]) ->
     return summaries.selectExpr(f"{array_of(map(text_literal, vectors.types))}[place] AS feature", *summary)
 
 
+def _feature_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each batch of vectors to one row of ``_TOTALS`` per feature. As in SQL, NaN is the highest value."""
+    for batch in filter(len, batches):
+        cells = batch[FEATURES].flatten().fill_null(float(MISSING_NUMBER))
+        values = cells.to_numpy().reshape(len(batch), -1)
+        is_present = ~(np.abs(values - MISSING_NUMBER) <= MARKER_TOLERANCE)
+        n_values = is_present.sum(axis=0)
+        counts = {"place": np.arange(len(n_values)), "n_rows": np.full(len(n_values), len(batch)), "n_values": n_values}
+        folds = {"total": (np.add, 0.0), "lowest": (np.fmin, np.nan), "highest": (np.maximum, -np.inf)}
+        totals = {name: fold.reduce(values, where=is_present, initial=start) for name, (fold, start) in folds.items()}
+        yield pa.record_batch(counts | {name: pa.array(own, mask=n_values == 0) for name, own in totals.items()})
+
+
 def feature_skew(training: FeatureVectors, scoring: FeatureVectors) -> DataFrame:
     """Per feature, its missing share, mean and extremes in training next to those at scoring time."""
-    summary = {
-        "missing_share": "(count(*) - count(value)) / count(*)",
-        "mean": "avg(value)",
-        "min": "min(value)",
-        "max": "max(value)",
-    }
-    trained, scored = (
-        _summarise_features(vectors, {f"{side}_{name}": sql for name, sql in summary.items()})
-        for side, vectors in (("train", training), ("scoring", scoring))
-    )
-    return trained.join(scored, "feature", "full")
+
+    def describe(vectors: FeatureVectors, side: str) -> DataFrame:
+        summary = {
+            f"{side}_missing_share": "(sum(n_rows) - sum(n_values)) / sum(n_rows)",
+            f"{side}_mean": "try_divide(sum(total), sum(n_values))",
+            f"{side}_min": "min(lowest)",
+            f"{side}_max": "max(highest)",
+        }
+        totals = vectors.rows.select(FEATURES).mapInArrow(_feature_totals, _TOTALS)
+        name = f"{array_of(map(text_literal, vectors.types))}[place] AS feature"
+        return aggregate(totals, ["place"], summary).selectExpr(name, *summary)
+
+    return describe(training, "train").join(describe(scoring, "scoring"), "feature", "full")
 
 
 def equal_frequency_cuts(vectors: FeatureVectors, n_bins: int = 256, accuracy: int = 2_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import threading
 from collections import Counter
@@ -9,9 +10,11 @@ from pathlib import Path
 
 import pytest
 
+from farepick.operators.data_checks import feature_skew
 from farepick.operators.feature_table import ranking_matrix
 from farepick.operators.ordering import in_ascending_runs
 from farepick.operators.search_features import search_features
+from farepick.operators.vectors import FeatureVectors
 from farepick.plans import experiment
 from farepick.plans.prepare import fit
 from farepick.plans.retrain import _with_deliveries
@@ -150,3 +153,12 @@ def test_the_backtest_trains_its_months_in_turn_on_offers_that_are_dated_once(sp
     monkeypatch.setattr(experiment, "train_on", train_on)
     assert experiment.run_backtest(spark, new_settings(spark, str(tmp_path), "backtest")).count() == 33
     assert folds == [(threading.current_thread(), n_offers, False) for n_offers in (11, 22, 33)]
+
+
+def test_the_skew_report_makes_no_row_per_value(spark):
+    cells = [(1.0, None, math.nan), (-1.0, -1.0, 2.0), (None, None, 3.0), (4.0, None, None)]
+    vectors = FeatureVectors.of(spark.createDataFrame(cells, "a double, b double, c double").coalesce(2), list("abc"))
+    report = feature_skew(vectors, vectors)
+    assert "Generate" not in plan_of(report)
+    found = {row.feature: repr(row[1:5]) for row in report.collect()}
+    assert found == {"a": "(0.5, 2.5, 1.0, 4.0)", "b": "(1.0, None, None, None)", "c": "(0.25, nan, 2.0, nan)"}
