@@ -18,12 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from farepick.functions.sql import quoted
+from farepick.session import BATCH_SETTING as BATCH_SETTING
+from farepick.session import limit_batches
 
 # Small enough for the arrays made from a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 17
 _BYTES_PER_ROW = 32
 PACKED = "_own_"
-BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Kernel = Callable[[list[bytes]], Iterable[tuple]]
 
@@ -64,15 +65,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have a session that sets no limit of its own hand Python a few megabytes of rows at a time.
-
-    Spark's default lets a batch of texts reach 64 MB, which the JVM and Python both hold outside the executor's heap.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, _BATCH_BYTES)
-
-
 def annotate(rows: DataFrame, column: str, kernel: Kernel, fields: str) -> DataFrame:
     """Add the columns that the DDL ``fields`` lists. ``kernel`` turns UTF-8 texts into one tuple of them each."""
     limit_batches(rows.sparkSession)

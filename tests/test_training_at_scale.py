@@ -11,6 +11,7 @@ from farepick.functions.batches import in_batches_of
 from farepick.learning.binning import MAX_BINS, ValueCounts, bin_offers, summarise_features
 from farepick.learning.training_data import Sampling, thin
 from farepick.operators.vectors import FeatureVectors
+from farepick.session import BATCH_SETTING
 from tests.rows import values
 
 N_OFFERS, N_HABITS = 6_000, 40
@@ -43,3 +44,12 @@ def test_batches_are_recut_without_losing_or_moving_a_row():
     batches = [pa.record_batch({"n": part}) for part in np.split(np.arange(23), [0, 2, 3, 15, 15, 20])]
     recut = [batch["n"].to_pylist() for batch in in_batches_of(batches, 5)]
     assert recut == [list(range(start, min(start + 5, 23))) for start in range(0, 23, 5)]
+
+
+def test_training_hands_python_small_batches_unless_the_session_names_a_size(spark, vectors, set_option):
+    set_option(BATCH_SETTING, "32m")
+    vectors.stashed()
+    assert spark.conf.get(BATCH_SETTING) == "32m"
+    spark.conf.unset(BATCH_SETTING)
+    vectors.stashed()
+    assert spark.conf.get(BATCH_SETTING) == str(4 << 20)
