@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from farepick.functions.batches import in_batches_of
+from farepick.learning import gaps
 from farepick.learning.binning import MAX_BINS, ValueCounts, bin_offers, summarise_features
-from farepick.learning.training_data import Sampling, thin
+from farepick.learning.training_data import Sampling, member_training_sets, thin
 from farepick.operators.vectors import FeatureVectors
 from farepick.session import BATCH_SETTING
 from tests.rows import values
@@ -53,3 +55,17 @@ def test_training_hands_python_small_batches_unless_the_session_names_a_size(spa
     spark.conf.unset(BATCH_SETTING)
     vectors.stashed()
     assert spark.conf.get(BATCH_SETTING) == str(4 << 20)
+
+
+def test_tickets_that_surely_win_a_gap_are_counted_where_they_are_drawn(vectors, monkeypatch):
+    sent, find_limits = [], gaps.limits_in_bands
+
+    def recording(tickets_for, quotas):
+        return find_limits(lambda *bands: sent.append(tickets_for(*bands)) or sent[-1], quotas)
+
+    monkeypatch.setattr(gaps, "limits_in_bands", recording)
+    sets = member_training_sets(vectors, Sampling(missing_share=0.5), n_members=2).collect()
+    n_blanked = Counter((row.member_no, name) for row in sets for name in row.blanked)
+    shortfalls = dict.fromkeys(vectors.names, N_OFFERS // 2) | {"price": N_OFFERS // 2 - 3 * N_OFFERS // 500}
+    assert n_blanked == {(member, name): n for member in range(2) for name, n in shortfalls.items()}
+    assert sum(tickets.count() for tickets in sent) < n_blanked.total() / 3
