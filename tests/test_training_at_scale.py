@@ -11,7 +11,7 @@ import pytest
 from farepick.functions.batches import in_batches_of
 from farepick.learning import gaps
 from farepick.learning.binning import MAX_BINS, ValueCounts, bin_offers, summarise_features
-from farepick.learning.training_data import Sampling, member_training_sets, thin
+from farepick.learning.training_data import Sampling, member_training_sets, thin, thin_each
 from farepick.operators.vectors import FeatureVectors
 from farepick.session import BATCH_SETTING
 from tests.rows import values
@@ -69,3 +69,23 @@ def test_tickets_that_surely_win_a_gap_are_counted_where_they_are_drawn(vectors,
     shortfalls = dict.fromkeys(vectors.names, N_OFFERS // 2) | {"price": N_OFFERS // 2 - 3 * N_OFFERS // 500}
     assert n_blanked == {(member, name): n for member in range(2) for name, n in shortfalls.items()}
     assert sum(tickets.count() for tickets in sent) < n_blanked.total() / 3
+
+
+def test_several_thinnings_compute_the_features_once(spark, vectors):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    def described(sample):
+        edges, n_present = summarise_features(sample)
+        bins = values(bin_offers(sample, edges), "Id", "bins")
+        return [own.tolist() for own in edges], n_present, bins, sorted(sample.searches.collect())
+
+    costly = FeatureVectors(vectors.rows.mapInArrow(counting, vectors.rows.schema), vectors.types, vectors.rows)
+    samplings = [Sampling(cap=20), Sampling(cap=10, seed=1)]
+    together = [described(sample) for sample in thin_each(costly, samplings)]
+    assert n_computed.value == N_OFFERS
+    assert together == [described(thin(vectors, sampling)) for sampling in samplings]
