@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,8 +14,11 @@ from farepick.learning import gaps
 from farepick.learning.binning import MAX_BINS, ValueCounts, bin_offers, summarise_features
 from farepick.learning.training_data import Sampling, member_training_sets, thin, thin_each
 from farepick.operators.vectors import FeatureVectors
+from farepick.operators.vocabulary import fit_vocabulary
 from farepick.session import BATCH_SETTING
+from farepick.sources.workspace import materialize
 from tests.rows import values
+from tests.test_large_tables import plan_of
 
 N_OFFERS, N_HABITS = 6_000, 40
 
@@ -89,3 +93,14 @@ def test_several_thinnings_compute_the_features_once(spark, vectors):
     together = [described(sample) for sample in thin_each(costly, samplings)]
     assert n_computed.value == N_OFFERS
     assert together == [described(thin(vectors, sampling)) for sampling in samplings]
+
+
+def test_categories_are_made_distinct_before_their_columns_are_named(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "farepick.operators.vocabulary.materialize", lambda rows: stored.append(rows) or materialize(rows)
+    )
+    offers = spark.range(4).selectExpr("id % 2 AS fare", "nullif(string(id div 2), '0') AS cabin")
+    codes = sorted(map(tuple, fit_vocabulary(offers, offers.columns).collect()))
+    assert codes == [("cabin", "1", 0), ("fare", "0", 0), ("fare", "1", 1)]
+    assert set(re.findall(r"HashAggregate\(keys=\[(\w+)", plan_of(stored[0]))) == {"_place"}
