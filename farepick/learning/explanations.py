@@ -4,14 +4,20 @@ Along the path to a leaf, a feature has a *share* z, the part of the cover that
 offer a *match* o, 1 if the offer takes all those splits. The leaf gives feature i its value times (o_i - z_i) times the
 integral, over t from 0 to 1, of the product of z (1 - t) + o t for the other features. That is a polynomial, so a few
 Gauss-Legendre points give it exactly, and leaves share their products in one walk down and up each tree.
+
+Offers that take the same branch at every split of a tree get the same values from it, so only one of them walks it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from farepick.learning.scoring import MAX_BROADCAST_NODES, Forest, Scorer, sum_trees
@@ -20,6 +26,8 @@ from farepick.schema import SCORE
 
 # The branches of a node are no, yes and missing.
 _MISSING = 2
+# As digits in base 3, so many branches fit 64 bits beside the number of an offer.
+_SPLITS_AT_ONCE = 20
 
 
 class _Condition(NamedTuple):
@@ -45,27 +53,66 @@ def _most_features(forest: Forest, path: tuple[int, ...]) -> int:
     return max((_most_features(forest, (*path, child)) for child in children), default=0)
 
 
+def _splits(forest: Forest, root: int) -> list[int]:
+    """The nodes that can be reached from a root and are no leaves."""
+    reached, waiting = set(), [root]
+    while waiting:
+        if (node := waiting.pop()) not in reached and not forest["is_leaf"][node]:
+            reached.add(node)
+            waiting += forest["next"][3 * node : 3 * node + 3].tolist()
+    return sorted(reached)
+
+
+def _branches(values: np.ndarray, threshold: float) -> np.ndarray:
+    return (values < threshold).view(np.uint8) + _MISSING * np.isnan(values).view(np.uint8)
+
+
+def _kinds(forest: Forest, splits: list[int], matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the offers alike if they take the same branch at all splits, and name one offer of each kind."""
+    kinds = np.zeros(matrix.shape[1], np.int64)
+    for some in batched(splits, _SPLITS_AT_ONCE):
+        for node in some:
+            kinds *= 3
+            kinds += _branches(matrix[forest["feature"][node]], forest["threshold"][node])
+        kinds = pd.factorize(kinds)[0]
+    examples = np.empty(kinds.max() + 1, np.intp)
+    examples[kinds] = np.arange(len(kinds))
+    return kinds, examples
+
+
+@cache
+def _quadrature(n_points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points and weights for the interval from 0 to 1."""
+    points, weights = np.polynomial.legendre.leggauss(n_points)
+    return (points + 1) / 2, weights / 2
+
+
 class _TreeWalk:
     """Adds one tree's Shapley values to ``totals``, which is shaped like ``matrix``, and finds its ``base`` value."""
 
     def __init__(self, forest: Forest, root: int, matrix: np.ndarray, totals: np.ndarray):
-        points, weights = np.polynomial.legendre.leggauss(max(1, (_most_features(forest, (root,)) + 1) // 2))
-        self._points, self._weights = (points + 1) / 2, weights / 2
-        self._forest, self._matrix, self._totals = forest, matrix, totals
-        self._unasked, self.base = _Condition(1.0, np.ones(matrix.shape[1], bool)), 0.0
-        self._below((root,), np.ones((matrix.shape[1], len(points))), {})
+        self._points, self._weights = _quadrature(max(1, (_most_features(forest, (root,)) + 1) // 2))
+        splits = _splits(forest, root)
+        kinds, examples = _kinds(forest, splits, matrix)
+        self._forest, self._absent = forest, len(matrix) - 1
+        self._values = {feature: matrix[feature].take(examples) for feature in set(forest["feature"][splits].tolist())}
+        self._totals = {feature: np.zeros(len(examples)) for feature in self._values}
+        self._unasked, self.base = _Condition(1.0, np.ones(len(examples), bool)), 0.0
+        self._below((root,), np.ones((len(examples), len(self._points))), {})
+        for feature, per_kind in self._totals.items():
+            totals[feature] += per_kind.take(kinds)
 
     def _below(self, path: tuple[int, ...], product: np.ndarray, asked: dict[int, _Condition]) -> np.ndarray:
         """The sum over the leaves below of their values times their products, per offer and point."""
         forest, node = self._forest, path[-1]
         if forest["is_leaf"][node]:
-            self.base += forest["value"][node] * np.prod([condition.share for condition in asked.values()])
+            self.base += forest["value"][node] * math.prod(condition.share for condition in asked.values())
             return product * forest["value"][node]
         feature, total = forest["feature"][node], np.zeros_like(product)
-        values, before = self._matrix[feature], asked.get(feature, self._unasked)
-        branches = np.where(np.isnan(values), _MISSING, values < forest["threshold"][node])
+        before = asked.get(feature, self._unasked)
+        branches = _branches(self._values[feature], forest["threshold"][node])
         for child, is_taken, share in _children(forest, node, path):
-            if feature == len(self._matrix) - 1:
+            if feature == self._absent:
                 # A feature that the offers lack is always missing, and nothing is credited to it.
                 total += self._below((*path, child), product, asked) if is_taken[_MISSING] else 0.0
                 continue

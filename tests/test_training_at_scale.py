@@ -10,14 +10,16 @@ import pyarrow as pa
 import pytest
 
 from farepick.functions.batches import in_batches_of
-from farepick.learning import gaps
+from farepick.learning import explanations, gaps
 from farepick.learning.binning import MAX_BINS, ValueCounts, bin_offers, summarise_features
+from farepick.learning.scoring import Scorer
 from farepick.learning.training_data import Sampling, member_training_sets, thin, thin_each
 from farepick.operators.vectors import FeatureVectors
 from farepick.operators.vocabulary import fit_vocabulary
+from farepick.schema import TREE_NODES
 from farepick.session import BATCH_SETTING
 from farepick.sources.workspace import materialize
-from tests.rows import values
+from tests.rows import frame, stump, values
 from tests.test_large_tables import plan_of
 
 N_OFFERS, N_HABITS = 6_000, 40
@@ -104,3 +106,20 @@ def test_categories_are_made_distinct_before_their_columns_are_named(spark, monk
     codes = sorted(map(tuple, fit_vocabulary(offers, offers.columns).collect()))
     assert codes == [("cabin", "1", 0), ("fare", "0", 0), ("fare", "1", 1)]
     assert set(re.findall(r"HashAggregate\(keys=\[(\w+)", plan_of(stored[0]))) == {"_place"}
+
+
+def test_offers_that_take_the_same_branches_are_explained_in_one_walk(spark, monkeypatch):
+    walked, below = [], explanations._TreeWalk._below
+
+    def recording(walk, path, product, asked):
+        walked.append(len(product))
+        return below(walk, path, product, asked)
+
+    monkeypatch.setattr(explanations._TreeWalk, "_below", recording)
+    nodes = frame(spark, stump(0), TREE_NODES)
+    forest = Scorer(nodes)._share(nodes, ["price"]).value
+    matrix = np.array([[*range(20), np.nan], [np.nan] * 21])
+    totals = np.zeros_like(matrix)
+    assert explanations._TreeWalk(forest, 0, matrix, totals).base == 1.5
+    assert totals[0] == pytest.approx([-0.5] * 10 + [0.5] * 10 + [1.5])
+    assert set(walked) == {3}
