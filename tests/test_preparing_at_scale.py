@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from farepick.functions.batches import matrix_of, parts_of
+from farepick.operators.feature_table import SCORING_CONTEXT, scoring_features
 from farepick.plans.prepare import Fit, fit
 from farepick.queries.tables import new_settings, train_offers
 from farepick.session import BATCH_SETTING, METHOD_SETTING
-from tests.rows import random_offers, write_table
+from tests.rows import frame, random_offers, write_table
 
 
 @pytest.fixture(scope="module")
@@ -27,3 +31,17 @@ def test_features_are_built_in_short_methods_and_small_batches_in_any_session(sp
         spark.conf.unset(name)
     fitted.training_features()
     assert [spark.conf.get(name) for name in own] == ["8000", str(4 << 20)]
+
+
+@pytest.mark.parametrize("side", ["training", "scoring", "scoring with large statistics"])
+def test_history_reaches_tasks_as_bytes_with_the_same_values(spark, fitted, set_option, side):
+    if side.endswith("large statistics"):
+        set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    unseen = frame(spark, [*random_offers(4, 10), {"Id": 999, "profileId": 99, "companyID": 99}])
+    vectors = fitted.training_features() if side == "training" else scoring_features(unseen, fitted.state_for_scoring())
+    vectors = vectors.with_columns(SCORING_CONTEXT)
+    whole, sent = (rows.toArrow().sort_by("Id") for rows in (vectors.rows, vectors.for_tasks))
+    assert [field.type for field in sent["features"].type][-2:] == [pa.binary()] * 2
+    assert sent.select(vectors.keys).to_pylist() == whole.select(vectors.keys).to_pylist()
+    found = np.hstack(parts_of(sent["features"].combine_chunks()))
+    np.testing.assert_array_equal(found, matrix_of(whole["features"].combine_chunks()))

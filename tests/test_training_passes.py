@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farepick.functions.batches import binary_column
-from farepick.learning import blocks
+from farepick.functions.batches import binary_column, unmarked
+from farepick.learning import blocks, chunks
 from farepick.learning.gaps import Gaps
 from farepick.learning.trees import BinnedTree
 
@@ -59,3 +59,14 @@ def test_small_and_large_trees_lead_offers_with_gaps_to_their_leaves(stored_bloc
             node = tree.left[node] + (tested > tree.last_bin[node] if tested else tree.missing_right[node])
         expected.append(node)
     assert block.leaves_of(0, tree).tolist() == expected
+
+
+def test_what_a_search_shares_is_read_once_when_offers_are_coded(monkeypatch):
+    ids, read = np.arange(N_OFFERS), []
+    matrix = np.column_stack([ids // 10, ids % 7, ids // 20]) - 1.0
+    offers = pa.record_batch({"ranker_id": (ids // 10).astype(str), "features": binary_column(matrix)})
+    monkeypatch.setattr(chunks, "unmarked", lambda *args: read.append(unmarked(*args)) or read[-1])
+    [chunk] = chunks._coded([offers], [2, 1, 0])
+    assert sum(part.size for part in read) == N_OFFERS + 2 * N_OFFERS // 10
+    found = [chunk.per_offer(feature, values) for feature, values in enumerate(chunk.values)]
+    np.testing.assert_array_equal(found, np.where(matrix == -1, np.nan, matrix).T[::-1])
