@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from farepick.functions.batches import binary_column, unmarked
-from farepick.learning import blocks, chunks
+from farepick.learning import blocks, chunks, splits
 from farepick.learning.gaps import Gaps
+from farepick.learning.params import RankerParams
 from farepick.learning.trees import BinnedTree
 
 N_OFFERS, N_FEATURES, N_BINS = 600, 6, 9
@@ -70,3 +71,18 @@ def test_what_a_search_shares_is_read_once_when_offers_are_coded(monkeypatch):
     assert sum(part.size for part in read) == N_OFFERS + 2 * N_OFFERS // 10
     found = [chunk.per_offer(feature, values) for feature, values in enumerate(chunk.values)]
     np.testing.assert_array_equal(found, np.where(matrix == -1, np.nan, matrix).T[::-1])
+
+
+@pytest.mark.parametrize(("features", "most_added"), [([2, 3], N_OFFERS / 4), (range(N_FEATURES), 4 * N_OFFERS)])
+def test_offers_in_a_features_usual_bin_are_summed_by_subtraction(stored_block, monkeypatch, features, most_added):
+    [block], tree, features, added = blocks.read_blocks([stored_block]), random_tree(3), np.array(features), []
+    n_bins, add_at = np.full(len(features), N_BINS), splits._Histograms._add_at
+    request = splits.Request(0, RankerParams(min_leaf_rows=2), tree, [3, 4, 6], features, n_bins, {})
+    monkeypatch.setattr(splits._Histograms, "_add_at", lambda *args: added.append(len(args[1])) or add_at(*args))
+    histograms = splits._Histograms(request)
+    histograms.add(block)
+    assert sum(added) < most_added
+    for leaf, sums in histograms.by_leaf():
+        inside = (block.leaves_of(0, tree) == leaf) & ~np.isnan(block.gradients[0, 0])
+        expected = splits._histogram(block.gradients[0][:, inside], block.bins_for(0, features)[:, inside], request)
+        np.testing.assert_array_equal(sums, expected)
