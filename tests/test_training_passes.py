@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farepick.functions.batches import binary_column, unmarked
+from farepick.functions.batches import binary_column, by_feature, unmarked
 from farepick.learning import blocks, chunks, splits
 from farepick.learning.gaps import Gaps
 from farepick.learning.params import RankerParams
@@ -86,3 +86,9 @@ def test_offers_in_a_features_usual_bin_are_summed_by_subtraction(stored_block,
         inside = (block.leaves_of(0, tree) == leaf) & ~np.isnan(block.gradients[0, 0])
         expected = splits._histogram(block.gradients[0][:, inside], block.bins_for(0, features)[:, inside], request)
         np.testing.assert_array_equal(sums, expected)
+
+
+def test_scoring_reads_only_the_features_that_trees_test():
+    own, history = pa.array([[1.0, None], [2.0, 3.0]]), binary_column(np.array([[4.0, 5.0], [6.0, -1.0]]))
+    matrix = by_feature(pa.StructArray.from_arrays([own, history], ["own", "history"]), np.array([1, 3, 4]), 1)
+    np.testing.assert_array_equal(matrix, [[0, 0], [np.nan, 3], [0, 0], [5, np.nan], [np.nan, np.nan]])
