@@ -9,6 +9,7 @@ import pytest
 from farepick.functions.batches import binary_column, by_feature, unmarked
 from farepick.learning import blocks, chunks, splits
 from farepick.learning.gaps import Gaps
+from farepick.learning.objective import GRID
 from farepick.learning.params import RankerParams
 from farepick.learning.trees import BinnedTree
 
@@ -92,3 +93,14 @@ def test_scoring_reads_only_the_features_that_trees_test():
     own, history = pa.array([[1.0, None], [2.0, 3.0]]), binary_column(np.array([[4.0, 5.0], [6.0, -1.0]]))
     matrix = by_feature(pa.StructArray.from_arrays([own, history], ["own", "history"]), np.array([1, 3, 4]), 1)
     np.testing.assert_array_equal(matrix, [[0, 0], [np.nan, 3], [0, 0], [5, np.nan], [np.nan, np.nan]])
+
+
+@pytest.mark.parametrize(("extreme", "n_bytes"), [(2048 - GRID, 4), (GRID - 2048, 4), (2048, 8), (-2048, 8)])
+def test_gradients_are_kept_exactly_and_in_half_the_space_unless_huge(stored_block, extreme, n_bytes):
+    [block] = blocks.read_blocks([stored_block])
+    gradients = np.concatenate([block.gradients, -block.gradients])
+    gradients[1, 0, 1] = extreme
+    kept = block.beside_gradients(gradients)
+    assert kept.nbytes // gradients.size == n_bytes
+    joined = {name: row[name] for row in (stored_block, kept) for name in row.schema.names}
+    np.testing.assert_array_equal(next(blocks.read_blocks([pa.record_batch(joined)])).gradients, gradients)
