@@ -1,15 +1,19 @@
-"""Writing feature tables column by column. All offers here are made up for the tests."""
+"""Writing and reading feature tables column by column. All offers here are made up for the tests."""
 
 from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
 
+from farepick.learning.binning import bin_offers, summarise_features
+from farepick.learning.chunks import ChunkedOffers
+from farepick.learning.training_data import Sampling, thin
 from farepick.operators.vectors import FeatureVectors
 from farepick.sources import feature_files
-from farepick.sources.feature_files import save_features
+from farepick.sources.feature_files import load_features, save_features
 from farepick.sources.outputs import save_files
 from tests.rows import values
+from tests.test_large_tables import plan_of
 
 FEATURES = {
     "price": "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN double('nan') ELSE id / 7 END",
@@ -69,3 +73,20 @@ def test_files_of_failed_attempts_never_join_the_table(spark, tmp_path):
         return ["part-done.parquet"]
 
     assert save_files(spark.range(0), str(tmp_path), write_into).count() == 3
+
+
+def test_thinning_a_stored_table_shuffles_no_feature(spark, vectors, tmp_path, monkeypatch, no_broadcasts, set_option):
+    def described(sample):
+        edges, n_present = summarise_features(sample)
+        return [own.tolist() for own in edges], n_present, values(bin_offers(sample, edges), "Id", "bins")
+
+    labelled = FeatureVectors(vectors.rows.selectExpr("*", "bigint(id = 9) AS selected"), vectors.types)
+    sampling, path = Sampling(cap=2, shifts=(-1, 0)), str(tmp_path / "stored table")
+    expected, plans, stash = described(thin(labelled, sampling)), [], ChunkedOffers.stashed
+    monkeypatch.setattr(feature_files, "_OFFERS_PER_ROW_GROUP", 3)
+    monkeypatch.setattr(ChunkedOffers, "stashed", lambda *args: plans.append(plan_of(args[0].rows)) or stash(*args))
+    save_features(labelled, path)
+    set_option("spark.sql.files.maxPartitionBytes", 1_500)
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    assert described(thin(load_features(spark, path), sampling)) == expected
+    assert "SortMergeJoin" in plans[0] and not any(name in plans[0] for name in FEATURES)
