@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from farepick.functions.batches import matrix_of, parts_of
 from farepick.operators.feature_table import SCORING_CONTEXT, scoring_features
+from farepick.operators.splitting import split_by_position
+from farepick.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from farepick.plans.prepare import Fit, fit
 from farepick.queries.tables import new_settings, train_offers
 from farepick.session import BATCH_SETTING, METHOD_SETTING
-from tests.rows import frame, random_offers, write_table
+from farepick.sources.feature_files import save_features
+from tests.comparing import assert_same_rows
+from tests.rows import frame, random_offers, values, write_table
+from tests.test_large_tables import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +53,51 @@ def test_history_reaches_tasks_as_bytes_with_the_same_values(spark, fitted, set_
     assert sent.select(vectors.keys).to_pylist() == whole.select(vectors.keys).to_pylist()
     found = np.hstack(parts_of(sent["features"].combine_chunks()))
     np.testing.assert_array_equal(found, matrix_of(whole["features"].combine_chunks()))
+
+
+def offers_branch(rows) -> str:
+    """The offers' own branch of a plan, which is printed first, from the last step down to the scan."""
+    return plan_of(rows).split("Scan")[0]
+
+
+def test_training_offers_are_shuffled_once_when_search_counts_are_large(fitted, monkeypatch):
+    expected = fitted.training_features().rows.toArrow()
+    counts = fitted.encodings.search_counts
+    for module in ("skew", "entity_stats"):
+        monkeypatch.setattr(f"farepick.operators.{module}.is_broadcastable", lambda table: table is not counts)
+    rows = fitted.training_features().rows
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", offers_branch(rows)) == ["ranker_id"]
+    assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("side", ["training", "scoring"])
+def test_stored_offers_visit_python_once_and_get_the_same_codes(spark, fitted, tmp_path, monkeypatch, side):
+    unseen = frame(spark, [*random_offers(4, 10), {"Id": 999, "profileId": 99, "companyID": 99}])
+    vectors = fitted.training_features() if side == "training" else scoring_features(unseen, fitted.state_for_scoring())
+    sent, send = [], type(unseen).mapInArrow
+    monkeypatch.setattr(type(unseen), "mapInArrow", lambda rows, *args: sent.append(rows) or send(rows, *args))
+    stored = save_features(vectors, str(tmp_path))
+    assert ["Python" in offers_branch(rows) for rows in sent] == [False]
+    assert_same_rows(stored, vectors.table().toArrow())
+
+
+def test_code_lists_too_long_to_broadcast_give_the_same_stored_table(fitted, tmp_path, monkeypatch):
+    expected = fitted.training_features().table().toArrow()
+    monkeypatch.setattr("farepick.operators.vocabulary._columns_within", lambda *args: {*args[1]} - {"companyID"})
+    reloaded = fitted.encodings._replace(vocabulary=fitted.encodings.vocabulary.select("*"))
+    assert_same_rows(save_features(replace(fitted, encodings=reloaded).training_features(), str(tmp_path)), expected)
+
+
+def test_no_text_is_taken_for_the_border_between_two_categories(spark):
+    texts, columns = ["", "\0", "\x1f", ",", "a,b", "\xfe", "\xff", "\ufffd"], ["searchRoute", "frequentFlyer"]
+    rows = frame(spark, [dict(zip(columns, pair)) for pair in zip([*texts, None], [None, *texts])])
+    coded, codes = apply_vocabulary(rows, fit_vocabulary(rows, columns), columns), range(len(texts))
+    assert values(coded, *columns) == list(zip([*codes, -1], [-1, *codes]))
+
+
+def test_the_training_side_is_bounded_in_the_scan(spark, tmp_path, set_option):
+    set_option("spark.sql.maxMetadataStringLength", 1_000)
+    write_table(tmp_path / "train_offers.parquet", [{"ranker_id": f"s{number // 15}"} for number in range(100)])
+    train = split_by_position(train_offers(spark, str(tmp_path))).train
+    assert values(train, "Id") == list(range(90))
+    assert "LessThanOrEqual(Id,89)" in plan_of(train)
